@@ -1,0 +1,129 @@
+"""Pixels of baseline JPEG files (ITU-T T.81), for executors that have no imaging library."""
+
+import re
+import struct
+from functools import lru_cache
+from typing import NamedTuple
+
+import numpy as np
+
+SIGNATURE = b"\xff\xd8"
+
+# Marker codes of the segments that a baseline file needs.
+FRAME, HUFFMAN, SCAN, QUANTIZATION, RESTART_INTERVAL = 0xC0, 0xC4, 0xDA, 0xDB, 0xDD
+RESTART, END_OF_IMAGE = re.compile(rb"\xff[\xd0-\xd7]"), b"\xff\xd9"
+
+# Red, green and blue as mixes of luma and the two centred chroma values (JFIF).
+TO_RGB = np.array([[1, 0, 1.402], [1, -0.344136, -0.714136], [1, 1.772, 0]], np.float32)
+
+
+class Component(NamedTuple):
+    """One colour plane: its blocks per coding unit and the tables that code them."""
+
+    across: int
+    down: int
+    steps: np.ndarray
+    dc_codes: list
+    ac_codes: list
+
+
+def decode(content: bytes, max_pixels: int) -> np.ndarray:
+    """Height x width x channel bytes of a whole file; damaged or cut-off content raises."""
+    segments, scan = _read_segments(content)
+    depth, height, width, count = struct.unpack_from(">BHHB", segments[FRAME])
+    if depth != 8 or count not in (1, 3) or not 0 < width * height <= max_pixels:
+        raise ValueError("unsupported kind or size of JPEG")
+    parts = _components(segments, count)
+    across, down = max(p.across for p in parts), max(p.down for p in parts)
+    rows, columns = -(-height // (8 * down)), -(-width // (8 * across))
+    units = rows * columns
+    interval = int.from_bytes(segments.get(RESTART_INTERVAL, b""), "big") or units
+    pieces = zip(range(0, units, interval), RESTART.split(scan), strict=True)
+    blocks = np.concatenate([_read_blocks(p, parts, min(interval, units - at)) for at, p in pieces])
+
+    planes = []
+    for part in parts:
+        own, blocks = np.split(blocks, [part.across * part.down], axis=1)
+        tiles = (own * part.steps).reshape(-1, 64) @ _cosine_basis()
+        tiles = tiles.reshape(rows, columns, part.down, part.across, 8, 8)
+        plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(rows * part.down * 8, -1)
+        plane = plane.repeat(down // part.down, axis=0).repeat(across // part.across, axis=1)
+        planes.append(plane[:height, :width].clip(-128, 127))
+    centred = np.stack(planes, axis=-1)
+    if count == 3:
+        centred = centred @ TO_RGB.T
+    return (centred + 128).round().clip(0, 255).astype(np.uint8)
+
+
+def _read_segments(content: bytes) -> tuple[dict[int, bytes], bytes]:
+    segments, at = {}, len(SIGNATURE)
+    while SCAN not in segments:
+        lead, marker, length = struct.unpack_from(">BBH", content, at)
+        if lead != 0xFF:
+            raise ValueError("damaged JPEG segment")
+        if marker == 0xFF:
+            at += 1
+            continue
+        segments[marker] = segments.get(marker, b"") + content[at + 4 : at + 2 + length]
+        at += 2 + length
+    return segments, content[at : content.index(END_OF_IMAGE, at)]
+
+
+def _components(segments: dict[int, bytes], count: int) -> list[Component]:
+    if segments[SCAN][0] != count:
+        raise ValueError("JPEG with more than one scan")
+    tables = np.frombuffer(segments[QUANTIZATION], np.uint8).reshape(-1, 65)
+    steps = {int(table[0]): table[1:].astype(np.float32) for table in tables}
+    codes = _code_tables(segments[HUFFMAN])
+    parts = []
+    for i in range(count):
+        sampling, table = segments[FRAME][7 + 3 * i : 9 + 3 * i]
+        dc, ac = divmod(segments[SCAN][2 + 2 * i], 16)
+        across, down = divmod(sampling, 16) if count > 1 else (1, 1)
+        parts.append(Component(across, down, steps[table], codes[dc], codes[16 + ac]))
+    return parts
+
+
+@lru_cache(maxsize=8)
+def _code_tables(segment: bytes) -> dict[int, list]:
+    """Per table, the (code length, high nibble, low nibble) that each 16-bit prefix starts with."""
+    tables, stream = {}, iter(segment)
+    for table_id in stream:
+        table = tables[table_id] = []
+        for length, count in list(zip(range(1, 17), stream)):
+            for _, symbol in zip(range(count), stream):
+                table += [(length, *divmod(symbol, 16))] * (1 << (16 - length))
+    return tables
+
+
+def _read_blocks(piece: bytes, parts: list[Component], units: int) -> np.ndarray:
+    """The unit x block x 64 coefficients between two restart markers, in zigzag order."""
+    data = piece.replace(b"\xff\x00", b"\xff") + bytes(8)
+    words = np.ndarray(len(data) - 7, ">u8", data, strides=1).tolist()
+    owners = [i for i, part in enumerate(parts) for _ in range(part.across * part.down)]
+    blocks = np.zeros((units * len(owners), 64), np.float32)
+    levels, bit = [0] * len(parts), 0
+    for block, owner in zip(blocks, owners * units):
+        codes, ac_codes, k = parts[owner].dc_codes, parts[owner].ac_codes, 0
+        while k < 64:
+            ahead = words[bit >> 3] >> (32 - (bit & 7))
+            length, zeros, size = codes[(ahead >> 16) & 0xFFFF]
+            bit += length + size
+            if size:
+                mask = (1 << size) - 1
+                value = (ahead >> (32 - length - size)) & mask
+                block[k + zeros] = value if value > mask >> 1 else value - mask
+            elif k and zeros != 15:
+                break
+            codes, k = ac_codes, k + zeros + 1
+        block[0] = levels[owner] = levels[owner] + block[0]
+    return blocks.reshape(units, len(owners), 64)
+
+
+@lru_cache(maxsize=1)
+def _cosine_basis() -> np.ndarray:
+    """The 8 x 8 pattern of each coefficient, flattened, with coefficients in zigzag order."""
+    waves = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
+    waves[0] /= np.sqrt(2)
+    zigzag = sorted(np.ndindex(8, 8), key=lambda c: (sum(c), c[0] if sum(c) % 2 else c[1]))
+    return np.array([np.outer(waves[v], waves[u]).ravel() for v, u in zigzag], np.float32)

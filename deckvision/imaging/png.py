@@ -1,0 +1,76 @@
+"""Pixels of 8-bit, non-interlaced PNG files, for executors that have no imaging library."""
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Stored values per pixel for each PNG colour type.
+CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+PALETTE_COLOUR = 3
+NO_FILTER, SUB, UP, AVERAGE, PAETH = range(5)
+
+
+def decode(content: bytes, max_pixels: int) -> np.ndarray:
+    """Height x width x channel bytes of a whole file; damaged or cut-off content raises."""
+    chunks = _read_chunks(content)
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if depth != 8 or interlaced or not 0 < width * height <= max_pixels:
+        raise ValueError("unsupported kind or size of PNG")
+    channels = CHANNELS[colour]
+    raw = zlib.decompressobj().decompress(chunks[b"IDAT"], height * (1 + width * channels))
+    lines = np.frombuffer(raw, np.uint8).reshape(height, 1 + width * channels)
+    pixels = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, channels))
+    if colour == PALETTE_COLOUR:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[:, :, 0]]
+    return pixels
+
+
+def _read_chunks(content: bytes) -> dict[bytes, bytearray]:
+    chunks, start = {}, len(SIGNATURE)
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", content, start)
+        end = start + 8 + length
+        if (zlib.crc32(content[start + 4 : end]),) != struct.unpack_from(">I", content, end):
+            raise ValueError("damaged PNG chunk")
+        chunks.setdefault(kind, bytearray()).extend(content[start + 8 : end])
+        start = end + 4
+    return chunks
+
+
+def _unfilter(filters: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    pixels = lines.copy()
+    for y, kind in enumerate(filters.tolist()):
+        if kind == NO_FILTER:
+            continue
+        line = pixels[y]
+        above = pixels[y - 1] if y else np.zeros_like(line)
+        if kind == SUB:
+            np.cumsum(line, axis=0, dtype=np.uint8, out=line)
+        elif kind == UP:
+            line += above
+        else:
+            restore = {AVERAGE: _undo_average, PAETH: _undo_paeth}[kind]
+            line.T[:] = [restore(*pair) for pair in zip(line.T.tolist(), above.T.tolist())]
+    return pixels
+
+
+def _undo_average(deltas: list[int], above: list[int]) -> list[int]:
+    left = 0
+    return [left := (delta + ((left + up) >> 1)) & 255 for delta, up in zip(deltas, above)]
+
+
+def _undo_paeth(deltas: list[int], above: list[int]) -> list[int]:
+    values, left, corner = [], 0, 0
+    for delta, up in zip(deltas, above):
+        nearest = left
+        if up != corner:
+            to_left, to_up = abs(up - corner), abs(left - corner)
+            to_corner = abs(left + up - 2 * corner)
+            if to_left > to_up or to_left > to_corner:
+                nearest = up if to_up <= to_corner else corner
+        left, corner = (delta + nearest) & 255, up
+        values.append(left)
+    return values
