@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from deckvision.imaging import resize as resizing
 from deckvision.runtime import ship_package
 
-TENSOR = "struct<shape: array<int>, data: array<float>>"
+TENSOR = "struct<shape: array<int>, data: array<double>>"
+FLOAT_TENSOR = "struct<shape: array<int>, data: array<float>>"
 MOMENTS = ("mean_value", "mean_square", "row_moment", "col_moment")
 
 # Tensors are handed on as soon as they hold this many values.
@@ -50,7 +51,7 @@ def _pack(tensors: Iterator[np.ndarray | None]) -> Iterator[pa.StructArray]:
 
 
 def _struct_array(tensors: list[np.ndarray | None]) -> pa.StructArray:
-    filled = [np.empty(0, np.float32) if tensor is None else tensor for tensor in tensors]
+    filled = [np.empty(0) if tensor is None else tensor for tensor in tensors]
     offsets = np.cumsum([0] + [tensor.size for tensor in filled], dtype=np.int32)
     values = filled[0].ravel() if len(filled) == 1 else np.concatenate(filled, axis=None)
     shapes = pa.array([tensor.shape for tensor in filled], pa.list_(pa.int32()))
@@ -74,7 +75,7 @@ def to_tensor(height="height", width="width", pixels="pixels") -> Column:
 
     def scaled(batches):
         return _pack(
-            None if picture is None else resizing.to_planes(picture)
+            None if picture is None else resizing.to_planes(picture, np.float64)
             for batch in batches
             for picture in pixel_arrays(*batch.flatten())
         )
@@ -108,6 +109,11 @@ def normalize(tensor: Column, mean=resizing.NORMAL_MEAN, std=resizing.NORMAL_STD
     return _map_tensors(normalized, tensor)
 
 
+def single_precision(tensor: Column) -> Column:
+    """The tensor in 32-bit floats, for storing. The other functions compute in doubles."""
+    return tensor.cast(FLOAT_TENSOR)
+
+
 def channel_means(tensor: Column) -> Column:
     """The height x width mean over all channels."""
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckvision.operators.ordering import index_rows
@@ -22,11 +22,16 @@ def select_split(df: DataFrame, *names: str) -> DataFrame:
     return df.where(F.col("split").isin(*names))
 
 
+def _finds(path: Column, pattern: str) -> Column:
+    # With (?d), Java's dot matches all but a line feed, as in most regular expression dialects.
+    return path.rlike(f"(?d){pattern}")
+
+
 def exclude_paths(df: DataFrame, patterns: Iterable[str], split: str | None = None) -> DataFrame:
     """Drop the rows, of one split or of all, in whose path any regular expression finds a match."""
     is_junk = F.lit(False)
     for pattern in patterns:
-        is_junk |= F.col("path").rlike(pattern)
+        is_junk |= _finds(F.col("path"), pattern)
     return df.where(~is_junk if split is None else (F.col("split") != split) | ~is_junk)
 
 
@@ -93,7 +98,7 @@ class Splits:
         outcome = F.when(split.isNull() | ~split.isin(*SPLITS), "unknown_split")
         outcome = outcome.when(path.isNull(), "no_path")
         for reason, pattern in JUNK_PATHS.items():
-            outcome = outcome.when((split == TRAIN) & path.rlike(pattern), reason)
+            outcome = outcome.when((split == TRAIN) & _finds(path, pattern), reason)
         outcome = outcome.when(label.isin(list(self.target.dropped_codes)), "dropped_class")
         outcome = outcome.when(label.between(0, self.target.classes - 1), "kept")
         return self.labelled.withColumn("outcome", outcome.otherwise("bad_label"))
