@@ -12,7 +12,9 @@ def _itself(value: Column) -> Column:
 
 def total(values: Column, term: Callable[[Column], Column] = _itself) -> Column:
     """The sum of ``term(value)`` over an array."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value.cast("double")))
+    return F.aggregate(
+        values, F.lit(0.0), lambda so_far, value: so_far + term(value.cast("double"))
+    )
 
 
 def index_moment(values: Column, term: Callable[[Column], Column] = _itself) -> Column:

@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deckvision.functions.arrays import total
+
 
 def is_finite(value: Column) -> Column:
     """Spark orders NaN above infinity, so one comparison rules out both."""
@@ -45,10 +47,12 @@ def score_problem(logits: Column, label: Column) -> Column:
 
 def cross_entropy(logits: Column, label: Column) -> Column:
     """ln(sum(exp(logit))) minus the label's logit, with the largest logit taken out first."""
-    top = F.array_max(logits).cast("double")
-    shares = F.zip_with(logits, F.array_repeat(top, F.size(logits)), lambda z, t: F.exp(z - t))
-    total = F.aggregate(shares, F.lit(0.0), lambda so_far, share: so_far + share)
-    return F.log(total) + (top - F.get(logits, label))
+
+    def given(top: Column) -> Column:
+        return F.log(total(logits, lambda logit: F.exp(logit - top))) + (top - F.get(logits, label))
+
+    # As an array's only element, the largest logit is found once and not again for each term.
+    return F.transform(F.array(F.array_max(logits).cast("double")), given)[0]
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -86,7 +86,9 @@ def to_tensor(height="height", width="width", pixels="pixels") -> Column:
 def pixel_arrays(height: pa.Array, width: pa.Array, pixels: pa.Array) -> list[np.ndarray | None]:
     """Height x width x channel views of decoded pictures, inside a task."""
     return [
-        np.frombuffer(data.as_buffer(), np.uint8).reshape(rows, columns, -1) if data.is_valid else None
+        np.frombuffer(data.as_buffer(), np.uint8).reshape(rows, columns, -1)
+        if data.is_valid
+        else None
         for rows, columns, data in zip(height.to_pylist(), width.to_pylist(), pixels)
     ]
 

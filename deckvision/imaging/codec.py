@@ -1,5 +1,10 @@
-"""Tell a picture's format from its first bytes and decode it."""
+"""Tell a picture's format from its first bytes and decode it.
 
+Executors that have Pillow use it: it is faster, and also reads progressive JPEG and interlaced
+or 16-bit PNG. The others fall back on the small decoders beside this module.
+"""
+
+import io
 import struct
 import zlib
 
@@ -7,19 +12,39 @@ import numpy as np
 
 from deckvision.imaging import jpeg, png
 
+try:
+    from PIL import Image
+except ImportError:
+    Image = None
+
 # A small file can claim any size; larger claims count as damage rather than exhaust a worker.
-MAX_PIXELS = 2**27
+MAX_PIXELS = 2**26
 
 FORMATS = {"png": png, "jpeg": jpeg}
+EIGHT_BIT_MODES = ("L", "LA", "RGB", "RGBA", "CMYK")
 SIGNS_OF_DAMAGE = (ValueError, LookupError, ZeroDivisionError, struct.error, zlib.error)
 
 
+def _decode_with_pillow(content: bytes, max_pixels: int) -> np.ndarray:
+    try:
+        Image.open(io.BytesIO(content)).verify()
+        image = Image.open(io.BytesIO(content))
+        if image.width * image.height > max_pixels:
+            raise ValueError("too many pixels")
+        if image.mode not in EIGHT_BIT_MODES:
+            image = image.convert("RGB" if image.mode == "P" else "L")
+        return np.frombuffer(image.tobytes(), np.uint8).reshape(image.height, image.width, -1)
+    except (OSError, SyntaxError, Image.DecompressionBombError) as error:
+        raise ValueError("damaged picture") from error
+
+
 def decode(content: bytes | None) -> tuple[str, np.ndarray] | None:
     """The format and the height x width x channel bytes of a whole picture, else None."""
-    for name, codec in FORMATS.items():
-        if content and content.startswith(codec.SIGNATURE):
+    for name, fallback in FORMATS.items():
+        if content and content.startswith(fallback.SIGNATURE):
+            decoder = fallback.decode if Image is None else _decode_with_pillow
             try:
-                return name, codec.decode(content, MAX_PIXELS)
+                return name, decoder(content, MAX_PIXELS)
             except SIGNS_OF_DAMAGE:
                 return None
     return None

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from deckvision.imaging.resize import resize
+
 SIGNATURE = b"\xff\xd8"
 
 # Marker codes of the segments that a baseline file needs.
@@ -47,14 +49,21 @@ def decode(content: bytes, max_pixels: int) -> np.ndarray:
         tiles = (own * part.steps).reshape(-1, 64) @ _cosine_basis()
         tiles = tiles.reshape(rows, columns, part.down, part.across, 8, 8)
         plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(rows * part.down * 8, -1)
-        plane = plane.repeat(down // part.down, axis=0).repeat(across // part.across, axis=1)
-        planes.append(plane[:height, :width].clip(-128, 127))
+        factors = down // part.down, across // part.across
+        planes.append(_upsample(plane.clip(-128, 127), height, width, *factors))
     centred = np.stack(planes, axis=-1)
     if count == 3:
         centred = centred @ TO_RGB.T
     return (centred + 128).round().clip(0, 255).astype(np.uint8)
 
 
+def _upsample(plane: np.ndarray, height: int, width: int, tall: int, wide: int) -> np.ndarray:
+    plane = plane[: -(-height // tall), : -(-width // wide)]
+    if tall * wide > 1:
+        plane = resize(plane[None], plane.shape[0] * tall, plane.shape[1] * wide)[0]
+    return plane[:height, :width]
+
+
 def _read_segments(content: bytes) -> tuple[dict[int, bytes], bytes]:
     segments, at = {}, len(SIGNATURE)
     while SCAN not in segments:

@@ -19,19 +19,20 @@ def to_planes(pixels: np.ndarray, dtype=np.float32) -> np.ndarray:
 
 @lru_cache(maxsize=256)
 def axis_weights(size: int, target: int, antialias: bool, dtype: np.dtype) -> np.ndarray:
-    """The target x size matrix of a bilinear resize; antialiasing widens it when shrinking."""
+    """The size x target matrix of a bilinear resize; antialiasing widens it when shrinking."""
     scale = size / target
     reach = max(scale, 1.0) if antialias else 1.0
-    distance = np.abs(np.arange(size) + 0.5 - (np.arange(target)[:, None] + 0.5) * scale)
+    distance = np.abs(np.arange(size)[:, None] + 0.5 - (np.arange(target) + 0.5) * scale)
     weights = np.maximum(0.0, 1.0 - distance / reach)
-    return (weights / weights.sum(axis=1, keepdims=True)).astype(dtype)
+    return (weights / weights.sum(axis=0)).astype(dtype)
 
 
 def resize(planes: np.ndarray, height: int, width: int, antialias: bool = True) -> np.ndarray:
     """Resize channel x height x width floats, ignoring the aspect ratio and without rounding."""
-    down = axis_weights(planes.shape[1], height, antialias, planes.dtype)
-    across = axis_weights(planes.shape[2], width, antialias, planes.dtype)
-    return down @ (planes @ across.T)
+    channels, rows, columns = planes.shape
+    across = planes.reshape(-1, columns) @ axis_weights(columns, width, antialias, planes.dtype)
+    down = axis_weights(rows, height, antialias, planes.dtype).T
+    return down @ across.reshape(channels, rows, width)
 
 
 @dataclass(frozen=True)

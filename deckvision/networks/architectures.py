@@ -59,6 +59,11 @@ def _resnet() -> Chain:
 NETWORKS = {"strided": _strided(), "batchnorm": _batchnorm(), "resnet": _resnet()}
 
 
+def head_of(network: str) -> str:
+    """The name of the last layer."""
+    return NETWORKS[network].layers[-1].name
+
+
 def layer_of(param: str) -> str:
     """'layer1.0.bn2' for 'layer1.0.bn2.weight'."""
     return param.rpartition(".")[0]
@@ -80,7 +85,9 @@ def tensor_shapes(network: str, side: int, widths: dict[str, int]) -> Shapes:
 
 def check_shapes(network: str, side: int, shapes: Shapes) -> None:
     """Raise ValueError unless the tensors form this network. Convolutions may lack a bias."""
-    widths = {layer_of(p): shape[0] for p, shape in shapes.items() if p.endswith(".weight") and shape}
+    widths = {
+        layer_of(p): shape[0] for p, shape in shapes.items() if p.endswith(".weight") and shape
+    }
     needed = tensor_shapes(network, side, widths)
     optional = {f"{layer_of(param)}.bias" for param, shape in needed.items() if len(shape) == 4}
     for param in sorted(shapes.keys() | (needed.keys() - optional)):

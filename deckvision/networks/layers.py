@@ -5,8 +5,9 @@ is one matrix product and a batch norm works on contiguous rows, even in very na
 ``apply`` returns a layer's output and the function that carries a gradient back through it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -14,6 +15,10 @@ NORM_EPSILON, NORM_MOMENTUM = 1e-5, 0.1
 NORM_TENSORS = ("weight", "bias", "running_mean", "running_var")
 DROPOUT_RATE = 0.2
 
+# A convolution works on bands of about this many multiply-adds, whose windows stay in the
+# processor's cache. Wide layers still get enough columns to repay the loading of their weights.
+BAND_PRODUCTS, BAND_COLUMNS_PER_OUTPUT = 10**6, 4
+
 Applied = tuple[np.ndarray, Callable]
 
 
@@ -35,32 +40,39 @@ class Layer:
         raise NotImplementedError
 
 
-def _padded(x: np.ndarray, pad: int, fill: float = 0.0) -> np.ndarray:
-    if not pad:
-        return np.ascontiguousarray(x)
-    channels, side, _, count = x.shape
-    framed = np.full((channels, side + 2 * pad, side + 2 * pad, count), fill, x.dtype)
-    framed[:, pad:-pad, pad:-pad] = x
-    return framed
+def _frame(shape: tuple, pad: int, dtype, fill: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """A filled array with a border of ``pad`` around ``shape``, and the view of its inside."""
+    channels, side, _, count = shape
+    framed = np.full((channels, side + 2 * pad, side + 2 * pad, count), fill, dtype)
+    return framed, framed[:, pad : pad + side, pad : pad + side]
 
 
-def _windows(x: np.ndarray, kernel: int, stride: int) -> np.ndarray:
+def _windows(x: np.ndarray, kernel: int, stride: int, pad: int = 0, fill: float = 0.0):
     """A channel x kernel x kernel x height x width x picture view of all windows."""
+    if pad or not x.flags.c_contiguous:
+        framed, inside = _frame(x.shape, pad, x.dtype, fill)
+        inside[...], x = x, framed
     side = (x.shape[1] - kernel) // stride + 1
     plane, row, cell, item = x.strides
     shape = (len(x), kernel, kernel, side, side, x.shape[3])
     return np.ndarray(shape, x.dtype, x, 0, (plane, row, cell, row * stride, cell * stride, item))
 
 
-def _scatter(parts, shape: tuple, kernel: int, stride: int, dtype) -> np.ndarray:
-    """Sum one gradient per window position into the gradient of an input of ``shape``."""
-    pad, (channels, side, _, count) = (kernel - 1) // 2, shape
-    total = np.zeros((channels, side + 2 * pad, side + 2 * pad, count), dtype)
-    windows = _windows(total, kernel, stride)
-    for position, part in enumerate(parts):
-        target = windows[:, position // kernel, position % kernel]
-        target[...] = part if stride >= kernel else target + part
-    return np.ascontiguousarray(total[:, pad : pad + side, pad : pad + side])
+def _bands(windows: np.ndarray, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """The windows of a few output rows at a time, and their span in the flattened output."""
+    side, per_row = windows.shape[3], windows.shape[4] * windows.shape[5]
+    columns = max(BAND_PRODUCTS // matrix.size, BAND_COLUMNS_PER_OUTPUT * len(matrix))
+    rows = max(1, columns // per_row)
+    for top in range(0, side, rows):
+        yield windows[:, :, :, top : top + rows], slice(top * per_row, (top + rows) * per_row)
+
+
+def _correlate(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    y = np.empty((len(matrix), *windows.shape[3:]), windows.dtype)
+    flat = y.reshape(len(y), -1)
+    for band, span in _bands(windows, matrix):
+        np.matmul(matrix, band.reshape(matrix.shape[1], -1), out=flat[:, span])
+    return y
 
 
 @dataclass(frozen=True)
@@ -77,32 +89,37 @@ class Conv(Layer):
         shapes[f"{self.name}.bias"] = (widths[self.name],)
         return widths[self.name], (side - 1) // self.stride + 1
 
-    def _correlate(self, x, weight):
-        windows = _windows(_padded(x, self.kernel // 2), self.kernel, self.stride)
-        columns = windows.reshape(weight[0].size, -1)
-        y = weight.reshape(len(weight), -1) @ columns
-        return y.reshape(-1, *windows.shape[3:]), columns
-
     def apply(self, x, run):
         weight, bias = run.values[f"{self.name}.weight"], run.values.get(f"{self.name}.bias")
-        y, columns = self._correlate(x, weight)
+        windows = _windows(x, self.kernel, self.stride, self.kernel // 2)
+        matrix = weight.reshape(len(weight), -1)
+        y = _correlate(windows, matrix)
         if bias is not None:
             y += bias[:, None, None, None]
 
         def backward(dy):
-            rows = dy.reshape(len(dy), -1)
-            run.gradients[f"{self.name}.weight"].reshape(len(dy), -1)[:] = rows @ columns.T
+            rows, total = dy.reshape(len(dy), -1), run.gradients[f"{self.name}.weight"]
+            total = total.reshape(matrix.shape)
+            for band, span in _bands(windows, matrix):
+                total += rows[:, span] @ band.reshape(matrix.shape[1], -1).T
             if bias is not None:
                 run.gradients[f"{self.name}.bias"][:] = np.einsum("ij->i", rows)
-            if self.is_first:
-                return None
-            if self.stride == 1 and (self.kernel == 1 or rows.shape[1] > len(dy)):
-                return self._correlate(dy, weight[:, :, ::-1, ::-1].swapaxes(0, 1))[0]
-            parts = (weight.reshape(len(dy), -1).T @ rows).reshape(len(x), -1, *dy.shape[1:])
-            return _scatter(parts.swapaxes(0, 1), x.shape, self.kernel, self.stride, x.dtype)
+            return None if self.is_first else self._input_gradient(dy, weight, x.shape)
 
         return y, backward
 
+    def _input_gradient(self, dy, weight, shape):
+        if self.stride == 1 and (self.kernel == 1 or dy[0].size > len(dy)):
+            mirrored = weight[:, :, ::-1, ::-1].swapaxes(0, 1).reshape(shape[0], -1)
+            return _correlate(_windows(dy, self.kernel, 1, self.kernel // 2), mirrored)
+        matrix, rows = weight.reshape(len(weight), -1), dy.reshape(len(dy), -1)
+        framed, dx = _frame(shape, self.kernel // 2, dy.dtype)
+        for band, span in _bands(_windows(framed, self.kernel, self.stride), matrix):
+            parts = (matrix.T @ rows[:, span]).reshape(band.shape)
+            for i, j in product(range(self.kernel), repeat=2):
+                band[:, i, j] += parts[:, i, j]
+        return np.ascontiguousarray(dx)
+
 
 @dataclass(frozen=True)
 class Dense(Layer):
@@ -182,17 +199,21 @@ class MaxPool(Layer):
         return channels, (side + self.kernel % 2) // 2
 
     def apply(self, x, run):
-        windows = _windows(_padded(x, (self.kernel - 1) // 2, -np.inf), self.kernel, 2)
-        cells = np.moveaxis(windows, 0, 2).reshape(self.kernel**2, len(x), *windows.shape[3:])
+        pad = (self.kernel - 1) // 2
+        windows = _windows(x, self.kernel, 2, pad, -np.inf)
+        cells = windows.transpose(1, 2, 0, 3, 4, 5).reshape(-1, len(x), *windows.shape[3:])
         y = cells.max(axis=0)
 
-        def credited(dy):
-            for cell in cells:
-                part = dy * (cell == y)
-                dy = dy - part
-                yield part
+        def backward(dy):
+            framed, dx = _frame(x.shape, pad, x.dtype)
+            targets = _windows(framed, self.kernel, 2)
+            for (i, j), cell in zip(product(range(self.kernel), repeat=2), cells):
+                credit = dy * (cell == y)
+                dy = dy - credit
+                targets[:, i, j] = targets[:, i, j] + credit if self.kernel > 2 else credit
+            return dx
 
-        return y, lambda dy: _scatter(credited(dy), x.shape, self.kernel, 2, x.dtype)
+        return y, backward
 
 
 class ChannelMean(Layer):

@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 
 from deckvision.imaging.resize import Preprocessing
-from deckvision.networks.architectures import NETWORKS, Shapes, check_shapes
+from deckvision.networks.architectures import NETWORKS, Shapes, check_shapes, head_of
 from deckvision.networks.layers import Chain, Pass
 
 # Adam's decay rates for the two moments, and the term that keeps its divisor above zero.
@@ -49,8 +49,7 @@ class Model:
 
     @property
     def head(self) -> str:
-        """The name of the last layer."""
-        return self.chain.layers[-1].name
+        return head_of(self.network)
 
     @property
     def classes(self) -> int:
@@ -108,6 +107,7 @@ class Gradient:
 
     def compute(self, pictures, labels: np.ndarray, dropout=None) -> tuple[float, int]:
         """Fill ``vector`` for one batch; return its mean loss and its number of right answers."""
+        self.vector.fill(0)
         run = Pass(*self._views, dropout)
         logits, backward = self.model.chain.apply(self.model.inputs(pictures), run)
         shifted = logits - logits.max(axis=0)

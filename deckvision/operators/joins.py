@@ -1,12 +1,11 @@
 """Left joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckvision.runtime import small_copy
+from deckvision.runtime import local_if_small
 
 # Only the most frequent keys are salted. Any other key holds under a thousandth of the rows.
 HOT_KEYS = 1024
@@ -14,7 +13,7 @@ ROWS_PER_SALT = 128
 MAX_SALTS = 8192
 
 # The Bloom filter has at most this many 64-bit words, which bounds its broadcast.
-FILTER_WORDS = 2**22
+FILTER_WORDS = 2**21
 FILTER_BITS_PER_KEY = 3
 
 
@@ -24,26 +23,26 @@ def salt(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     The rows of a hot key are dealt over many salts, and the table's row is repeated for each.
     """
     digest = F.xxhash64(*keys).alias("_digest")
-    counts = rows.groupBy(digest).count().where(F.col("count") > ROWS_PER_SALT)
+    counts = rows.groupBy(digest).count().where(f"count > {ROWS_PER_SALT}")
     hottest = counts.orderBy(F.desc("count"), "_digest").limit(HOT_KEYS)
-    wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(hottest.select("_digest", wanted.alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
+    hot = hottest.selectExpr(
+        "_digest", f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts"
+    )
 
-    def salted(side: DataFrame, value: Column) -> DataFrame:
-        marked = side.select("*", digest).join(hot, "_digest", "left")
-        return marked.select(*side.columns, value.alias("_salt"))
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        marked = side.select("*", digest).join(F.broadcast(hot), "_digest", "left")
+        return marked.selectExpr("* EXCEPT (_digest, _salts)", f"{value} AS _salt")
 
     return (
-        salted(rows, F.pmod(F.xxhash64(*rows.columns), salts)),
-        salted(table, F.explode(F.sequence(F.lit(0), salts - 1))),
+        salted(rows, "pmod(xxhash64(*), coalesce(_salts, 1))"),
+        salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
     )
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key: broadcast if it is found small, else salted."""
-    copy = table if table.isLocal() else small_copy(table)
-    if copy is not None:
+    copy = local_if_small(table)
+    if copy is not table:
         return rows.join(F.broadcast(copy), list(keys), "left")
     rows, table = salt(rows, table, keys)
     return rows.join(table, [*keys, "_salt"], "left").drop("_salt")
@@ -54,11 +53,10 @@ def keep_likely_matches(table: DataFrame, rows: DataFrame, key: str) -> DataFram
 
     The keys of ``rows`` are folded into a blocked Bloom filter, which never loses a match.
     """
-    digest = F.xxhash64(key)
-    word = F.pmod(digest, F.lit(FILTER_WORDS)).alias("_word")
-    places = [F.shiftrightunsigned(digest, 58 - 6 * i) % 64 for i in range(FILTER_BITS_PER_KEY)]
-    flags = [F.call_function("shiftleft", F.lit(1).cast("bigint"), p.cast("int")) for p in places]
-    bits = reduce(lambda left, right: left.bitwiseOR(right), flags)
-    words = rows.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    probed = table.select("*", word).join(F.broadcast(words), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*table.columns)
+    word = f"pmod(xxhash64({key}), {FILTER_WORDS}) AS _word"
+    # Each six of the digest's top bits pick one bit of the word.
+    places = [f"int((xxhash64({key}) >> {58 - 6 * i}) & 63)" for i in range(FILTER_BITS_PER_KEY)]
+    bits = " | ".join(f"(1L << {place})" for place in places)
+    words = rows.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = table.selectExpr("*", word).join(F.broadcast(words), "_word")
+    return probed.where(f"(_bits | {bits}) = _bits").drop("_word", "_bits")

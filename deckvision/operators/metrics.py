@@ -38,7 +38,7 @@ def unusable_scores(scores: DataFrame) -> DataFrame:
 
 
 def accuracy(predictions: DataFrame, by: Sequence[str] = (), *extra) -> DataFrame:
-    """``n``, ``correct`` and ``accuracy_pct`` of rows with ``label`` and ``pred``, and any extras."""
+    """``n``, ``correct`` and ``accuracy_pct`` per group, and any extra aggregates."""
     n, correct = F.count("*"), F.count_if(F.col("pred") == F.col("label"))
     return predictions.groupBy(*by).agg(
         n.alias("n"), correct.alias("correct"), percent(correct, n).alias("accuracy_pct"), *extra
@@ -47,7 +47,9 @@ def accuracy(predictions: DataFrame, by: Sequence[str] = (), *extra) -> DataFram
 
 def cross_entropy_loss(losses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sum and the mean of the batch means of ``loss``; batches weigh the same at any size."""
-    batches = losses.groupBy(*by, "batch_no").agg(F.count("*").alias("n"), F.avg("loss").alias("loss"))
+    batches = losses.groupBy(*by, "batch_no").agg(
+        F.count("*").alias("n"), F.avg("loss").alias("loss")
+    )
     return batches.groupBy(*by).agg(
         F.sum("n").alias("n"),
         F.count("*").alias("batches"),

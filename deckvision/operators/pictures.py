@@ -24,6 +24,7 @@ from deckvision.runtime import map_batches, spread, task_count
 from deckvision.sources.folders import find_files, read_file
 
 DECODED = "file_format string, height int, width int, channels int, pixels binary"
+PICTURE_COLUMNS = ("height", "width", "pixels")
 
 # A decoding task hands its pictures on whenever they reach this size.
 DECODED_BATCH_BYTES = 16 * 2**20
@@ -101,7 +102,9 @@ def decode_images(files: DataFrame, strict: bool = False, keep_pixels: bool = Tr
     return pictures.drop("has_file", *[] if keep_pixels else ["pixels"])
 
 
-def read_images(spark: SparkSession, source: str | Sequence[str], strict: bool = False) -> DataFrame:
+def read_images(
+    spark: SparkSession, source: str | Sequence[str], strict: bool = False
+) -> DataFrame:
     """The decoded pictures of all files below a folder, or of a list of files."""
     return decode_images(find_files(spark, source), strict)
 
@@ -148,7 +151,11 @@ def pictures_in(batch: pa.RecordBatch) -> list[np.ndarray | None]:
 
 
 def map_pictures(
-    pictures: DataFrame, function: Callable, columns: str, group: int = 256, colour_only: bool = True
+    pictures: DataFrame,
+    function: Callable,
+    columns: str,
+    group: int = 256,
+    colour_only: bool = True,
 ) -> DataFrame:
     """Replace ``pixels`` by ``columns``, for which ``function`` turns pictures into tuples.
 

@@ -13,7 +13,7 @@ from deckvision.functions.scores import top_class
 from deckvision.networks.layers import Conv, Pass
 from deckvision.networks.model import Model
 from deckvision.operators.pictures import decode_images, map_pictures
-from deckvision.operators.vocabulary import decode_labels
+from deckvision.operators.vocabulary import ClassNames
 
 # Small inputs are stacked to fill the matrix products; one large input does so by itself.
 STACKED_PICTURES, LARGE_SIDE = 32, 128
@@ -51,16 +51,18 @@ def score_images(pictures: DataFrame, model: Model | Broadcast) -> DataFrame:
     return score_with_models(pictures, {"logits": model})
 
 
-def classify(pictures: DataFrame, model: Model) -> DataFrame:
-    """Replace ``pixels`` by ``pred``, the class with the largest logit."""
-    return score_images(pictures, model).withColumn("pred", top_class(F.col("logits"))).drop("logits")
+def classify(pictures: DataFrame, model: Model | Broadcast, names: ClassNames) -> DataFrame:
+    """Replace ``pixels`` by ``pred``, the class with the largest logit, and its ``pred_name``."""
+    scored = score_images(pictures, model).withColumn("pred", top_class(F.col("logits")))
+    return scored.withColumn("pred_name", names.name_of("pred")).drop("logits")
 
 
-def predict_files(files: DataFrame, model: Model, names: DataFrame) -> DataFrame:
+def predict_files(files: DataFrame, model: Model | Broadcast, names: ClassNames) -> DataFrame:
     """Each file's ``status``, ``class_id`` and ``class_name`` in place of its content."""
     kept = [name for name in files.columns if name not in ("content", "location")]
-    classes = classify(decode_images(files), model).withColumnRenamed("pred", "class_id")
-    return decode_labels(classes.select(*kept, "status", "class_id"), "class_id", names)
+    return classify(decode_images(files), model, names).select(
+        *kept, "status", F.col("pred").alias("class_id"), F.col("pred_name").alias("class_name")
+    )
 
 
 def extract_features(pictures: DataFrame, model: Model) -> DataFrame:
@@ -94,5 +96,7 @@ def feature_maps(pictures: DataFrame, model: Model) -> DataFrame:
 
     layer = "layer_no: int, layer_name: string, channels: int, height: int, width: int"
     column = f"layers array<struct<{layer}, map: array<double>>>"
-    mapped = map_pictures(pictures, maps, column, stack_size(model)).drop("channels", "height", "width")
+    mapped = map_pictures(pictures, maps, column, stack_size(model)).drop(
+        "channels", "height", "width"
+    )
     return mapped.select("*", F.inline("layers")).drop("layers")

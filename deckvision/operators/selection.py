@@ -54,7 +54,8 @@ def best_epochs(history: DataFrame) -> DataFrame:
     accuracy = F.col("test_accuracy_pct")
     on_page = F.max(accuracy).over(_earlier("run_id", "page", order="epoch"))
     is_saved = accuracy > F.col("prev_best_pct")
-    return epochs.withColumn("prev_best_pct", F.greatest(F.lit(0.0), "earlier_peak", on_page)).select(
+    best_before = F.greatest(F.lit(0.0), "earlier_peak", on_page)
+    return epochs.withColumn("prev_best_pct", best_before).select(
         "run_id",
         "epoch",
         accuracy.alias("accuracy_pct"),
@@ -117,7 +118,9 @@ def _read_page(pages: DataFrame, keep_trace: bool) -> DataFrame:
 
     def extend(states: Column, logged: Column) -> Column:
         last = F.element_at(states, -1)
-        return F.when(_is_stopped(last), states).otherwise(F.array_append(states, _after(last, logged)))
+        return F.when(_is_stopped(last), states).otherwise(
+            F.array_append(states, _after(last, logged))
+        )
 
     if not keep_trace:
         return pages.withColumn("state", F.aggregate("epochs", "state", advance)).drop("epochs")

@@ -7,15 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckvision.operators.ordering import index_rows
-from deckvision.operators.vocabulary import (
-    decode_labels,
-    encode_labels,
-    sorted_vocab_head,
-    stated_vocab,
-    vocab_of,
-)
+from deckvision.operators.vocabulary import ClassNames, sorted_names, stated_names
 from deckvision.presets import CARDS, JUNK_PATHS, RANKS, SPLITS, SUITS, SUITS_ONLY, TRAIN, Target
-from deckvision.runtime import local_table
 
 
 def select_split(df: DataFrame, *names: str) -> DataFrame:
@@ -47,28 +40,24 @@ def select_target(manifest: DataFrame, column: str) -> DataFrame:
     )
 
 
-def class_names(manifest: DataFrame, target: Target) -> DataFrame:
-    """A target's vocabulary, fitted on the whole manifest before any filter.
-
-    It has at most one row per code of the target, so it is computed once and kept at hand.
-    """
-    spark = manifest.sparkSession
+def class_names(manifest: DataFrame, target: Target) -> ClassNames:
+    """A target's vocabulary, fitted on the whole manifest before any filter."""
     if target == RANKS:
-        return sorted_vocab_head(manifest, "card_type", target.classes + len(target.dropped_codes))
+        return sorted_names(manifest, "card_type", target.classes + len(target.dropped_codes))
     if target == SUITS_ONLY:
-        return vocab_of(spark, SUITS)
-    coded = manifest.where(F.col("class_index").between(0, target.classes - 1))
-    names = stated_vocab(coded, "class_index", "labels")
-    return local_table(spark, names.collect(), names.schema)
+        return ClassNames(SUITS)
+    return stated_names(manifest, "class_index", "labels", target.classes)
 
 
-def _with_labels(manifest: DataFrame, target: Target, names: DataFrame) -> DataFrame:
+def _label_columns(target: Target, names: ClassNames) -> dict[str, Column]:
+    """What a row has ``stated`` as its class, and the code for that as ``label``."""
     if target == RANKS:
-        return encode_labels(manifest.withColumn("stated", F.col("card_type")), "stated", names)
-    if target == SUITS_ONLY:
-        suit = F.regexp_extract("labels", rf" of ({'|'.join(SUITS)})\z", 1)
-        return encode_labels(manifest.withColumn("stated", suit), "stated", names)
-    return manifest.withColumns({"stated": F.col("class_index"), "label": F.col("class_index")})
+        stated = F.col("card_type")
+    elif target == SUITS_ONLY:
+        stated = F.regexp_substr("labels", F.lit(rf"(?<= of )({'|'.join(SUITS)})\z"))
+    else:
+        return {"stated": F.col("class_index"), "label": F.col("class_index")}
+    return {"stated": stated, "label": names.code_of(stated)}
 
 
 @dataclass(frozen=True)
@@ -76,7 +65,7 @@ class Splits:
     """A manifest labelled for one target, and the class names that its three splits share."""
 
     target: Target
-    names: DataFrame
+    names: ClassNames
     labelled: DataFrame
 
     def rows(self, *splits: str) -> DataFrame:
@@ -89,8 +78,11 @@ class Splits:
     def numbered(self, *splits: str) -> DataFrame:
         """``rows`` with their ``class_name`` and their ``ordinal`` in the split by ``row_id``."""
         rows = index_rows(self.rows(*splits), ["row_id"], by=["split"])
-        named = decode_labels(rows, "label", self.names)
-        return named.select("row_id", "split", "path", "label", "class_name", "ordinal")
+        class_name = self.names.name_of("label").alias("class_name")
+        return rows.select("row_id", "split", "path", "label", class_name, "ordinal")
+
+    def vocabulary(self) -> DataFrame:
+        return self.names.table(self.labelled.sparkSession).coalesce(1)
 
     def outcomes(self) -> DataFrame:
         """Every manifest row with its ``outcome``: 'kept', or the first filter that drops it."""
@@ -115,7 +107,7 @@ class Splits:
 def prepare_splits(manifest: DataFrame, target: Target = CARDS) -> Splits:
     """Label a manifest by rank, by suit, or for any other target by its ``class_index``."""
     names = class_names(manifest, target)
-    return Splits(target, names, _with_labels(manifest, target, names))
+    return Splits(target, names, manifest.withColumns(_label_columns(target, names)))
 
 
 def split_sizes(rows: DataFrame, by: Iterable[str] = ()) -> DataFrame:

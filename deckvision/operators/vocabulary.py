@@ -3,15 +3,45 @@
 Names are compared exactly. Case, white space and Unicode form all matter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckvision.operators.joins import lookup
 from deckvision.operators.ordering import index_rows
 from deckvision.runtime import local_table
 
+SHORT_VOCABULARY = 1000
+
+
+@dataclass(frozen=True)
+class ClassNames:
+    """The few names that one model can answer with, by code. A code may lack its name.
+
+    They are no more than the model has outputs, so they enter plans as a literal, not a join.
+    """
+
+    names: tuple[str | None, ...]
+
+    @classmethod
+    def of(cls, by_code: Mapping[int, str], size: int) -> "ClassNames":
+        return cls(tuple(by_code.get(code) for code in range(size)))
+
+    def _literal(self) -> Column:
+        return F.lit(list(self.names)).cast("array<string>")
+
+    def name_of(self, code: str) -> Column:
+        return F.get(self._literal(), code)
+
+    def code_of(self, name: Column) -> Column:
+        return F.nullifzero(F.array_position(self._literal(), name)).cast("int") - 1
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        named = [(code, name) for code, name in enumerate(self.names) if name is not None]
+        return local_table(spark, named, "class_id int, class_name string")
+
 
 def _numbered(names: DataFrame, order: str) -> DataFrame:
     class_id = F.col("ordinal").cast("int").alias("class_id")
@@ -27,10 +57,18 @@ def sorted_vocab(df: DataFrame, column: str) -> DataFrame:
     return _numbered(_by_name(df, column).agg(F.count("*").alias("n")), "class_name")
 
 
-def sorted_vocab_head(df: DataFrame, column: str, size: int) -> DataFrame:
-    """Codes 0 to ``size - 1`` of ``sorted_vocab``: all that a model of that size can tell apart."""
+def sorted_names(df: DataFrame, column: str, size: int) -> ClassNames:
+    """Codes 0 to ``size - 1`` of ``sorted_vocab``."""
     names = df.select(column).dropna().distinct().orderBy(column).take(size)
-    return vocab_of(df.sparkSession, [name for (name,) in names])
+    return ClassNames(tuple(name for (name,) in names))
+
+
+def sorted_codes(df: DataFrame, column: str) -> DataFrame:
+    """``sorted_vocab`` without counts, which is much cheaper if the vocabulary turns out short."""
+    head = sorted_names(df, column, SHORT_VOCABULARY + 1)
+    if len(head.names) <= SHORT_VOCABULARY:
+        return head.table(df.sparkSession)
+    return sorted_vocab(df, column).drop("n")
 
 
 def first_seen_vocab(df: DataFrame, column: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -52,8 +90,10 @@ def stated_vocab(df: DataFrame, code: str, name: str) -> DataFrame:
     return named.agg(F.min_by(name, "row_id").alias("class_name"))
 
 
-def vocab_of(spark, names: Sequence[str]) -> DataFrame:
-    return local_table(spark, enumerate(names), "class_id int, class_name string")
+def stated_names(df: DataFrame, code: str, name: str, size: int) -> ClassNames:
+    """Codes 0 to ``size - 1`` of ``stated_vocab``."""
+    vocab = stated_vocab(df.where(F.col(code).between(0, size - 1)), code, name)
+    return ClassNames.of(dict(vocab.collect()), size)
 
 
 def _translate(df: DataFrame, pairs: DataFrame, column: str, output: str, strict: bool):
@@ -62,7 +102,9 @@ def _translate(df: DataFrame, pairs: DataFrame, column: str, output: str, strict
         shown = F.coalesce(F.col(column).cast("string"), F.lit("null"))
         message = F.concat(F.lit(f"{column} '"), shown, F.lit("' is not in the vocabulary"))
         result = F.when(result.isNull(), F.raise_error(message)).otherwise(result)
-    return lookup(df, pairs.toDF(column, output), [column]).select(*df.columns, result.alias(output))
+    return lookup(df, pairs.toDF(column, output), [column]).select(
+        *df.columns, result.alias(output)
+    )
 
 
 def encode_labels(

@@ -38,7 +38,9 @@ class CheckpointError(ValueError):
 
 
 def shape_size(shape: Column) -> Column:
-    return F.aggregate(shape, F.lit(1).cast("bigint"), lambda size, axis: F.try_multiply(size, axis))
+    return F.aggregate(
+        shape, F.lit(1).cast("bigint"), lambda size, axis: F.try_multiply(size, axis)
+    )
 
 
 def shape_text(shape: Column) -> Column:
@@ -60,7 +62,9 @@ def init_weights(shapes: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFr
     shape, param = F.col("shape"), F.col("param")
     layer = Window.partitionBy(*by, F.regexp_replace(param, r"\.[^.]*\z", ""))
     fan_in = F.max(F.when(F.size(shape) > 1, shape_size(F.slice(shape, 2, F.size(shape)))))
-    tensors = shapes.withColumns({"bound": 1 / F.sqrt(fan_in.over(layer)), "size": shape_size(shape)})
+    tensors = shapes.withColumns(
+        {"bound": 1 / F.sqrt(fan_in.over(layer)), "size": shape_size(shape)}
+    )
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(CHUNK_VALUES))
     chunks = tensors.withColumn("start", F.explode(starts))
     chunks = chunks.repartition(cores(shapes.sparkSession), *by, "param", "start")
@@ -68,14 +72,17 @@ def init_weights(shapes: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFr
 
     places = F.sequence("start", F.least(F.col("start") + CHUNK_VALUES, "size") - 1)
     drawn = F.transform(places, lambda place: F.col("bound") * signed_uniform(F.col("key"), place))
-    constant = F.array_repeat(param.rlike(r"\.(weight|running_var)\z").cast("double"), F.size(places))
+    constant = F.array_repeat(
+        param.rlike(r"\.(weight|running_var)\z").cast("double"), F.size(places)
+    )
+    values = F.when(F.col("bound").isNull(), constant).otherwise(drawn)
     return chunks.select(
         *by,
         param,
         F.lit("value").alias("slot"),
         shape,
         (F.col("start") / CHUNK_VALUES).cast("int").alias("chunk_no"),
-        F.when(F.col("bound").isNull(), constant).otherwise(drawn).cast("array<float>").alias("vals"),
+        values.cast("array<float>").alias("vals"),
         "bound",
     )
 
@@ -129,7 +136,9 @@ def _collect_slots(weights: DataFrame, slots: Sequence[str]) -> dict[str, dict[s
     chunks = weights.where(F.col("slot").isin(*slots)).select(*WEIGHT_COLUMNS)
     size = chunks.agg(F.sum(F.size("vals"))).first()[0] or 0
     if size > MAX_MODEL_VALUES:
-        raise CheckpointError(f"{size} values are too many to broadcast; the most is {MAX_MODEL_VALUES}")
+        raise CheckpointError(
+            f"{size} values are too many to broadcast; the most is {MAX_MODEL_VALUES}"
+        )
     table = chunks.toArrow()
     parts = defaultdict(dict)
     for row, values in zip(table.drop_columns("vals").to_pylist(), table["vals"]):
@@ -176,7 +185,7 @@ def assemble_state(
 
 
 def state_chunks(shared_state, spark: SparkSession) -> DataFrame:
-    """The weight table of a broadcast ``TrainingState``, cut into chunks by the tasks that write it."""
+    """The weight table of a broadcast ``TrainingState``, cut up by the tasks that write it."""
     schema = to_arrow_schema(StructType.fromDDL(WEIGHTS))
     tasks = 1 + 3 * shared_state.value.model.values.size // (CHUNK_VALUES * CHUNKS_PER_TASK)
 
@@ -190,7 +199,8 @@ def state_chunks(shared_state, spark: SparkSession) -> DataFrame:
 
     def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            for rows in batched(list(chunks(shared_state.value))[task::tasks], CHUNKS_PER_TASK // 4):
+            own = list(chunks(shared_state.value))[task::tasks]
+            for rows in batched(own, CHUNKS_PER_TASK // 4):
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return map_batches(spark.range(tasks, numPartitions=tasks), own_share, WEIGHTS)

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckvision.functions.arrays import total
+from deckvision.networks.architectures import head_of
 from deckvision.operators import weights
 from deckvision.plans.dataset import RESNET_BACKBONE, Dataset
-from deckvision.presets import DEFAULT_SEED, RANKS
+from deckvision.presets import DEFAULT_SEED, RANKS, RESNET
 from deckvision.runtime import broadcast_if_small, in_parallel, materialize
 from deckvision.sources.checkpoints import PLACE, SAVE_KEY, CheckpointStore
 from deckvision.sources.outputs import Commits, Outputs
 
 TRAINED_FROM_SCRATCH = ("strided", "batchnorm")
-RESNET_HEAD = "fc"
+RESNET_HEAD = head_of(RESNET.network)
 
 
-def publish_checkpoints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_checkpoints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Copy the complete checkpoints to the store in ``output_dir``, and report on every save.
 
     The totals are read back from the store. The tensors of the other saves go to ``quarantine``.
@@ -25,7 +28,9 @@ def publish_checkpoints(spark: SparkSession, data_dir: str, output_dir: str | No
     outputs = Outputs(spark, output_dir, "publish_checkpoints")
     store = CheckpointStore(spark, outputs.folder)
     status = F.when(~F.col("has_header"), "no_header").when(~F.col("is_complete"), "incomplete")
-    saves = materialize(source.audit().select(*SAVE_KEY, *PLACE, status.otherwise("published").alias("status")))
+    saves = materialize(
+        source.audit().select(*SAVE_KEY, *PLACE, status.otherwise("published").alias("status"))
+    )
     is_published = F.col("status") == "published"
 
     def quarantine() -> None:
@@ -62,7 +67,7 @@ def load_best_checkpoints(
 def init_weights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write fresh ``weights`` shaped like each model that trains from scratch, and describe them."""
+    """Write fresh ``weights`` for each model that trains from scratch, and describe them."""
     store = Dataset(spark, data_dir).checkpoints
     headers = store.best_headers().where(F.col("network").isin(*TRAINED_FROM_SCRATCH))
     chunks = store.tensors_of(headers).where(F.col("slot") == "value")

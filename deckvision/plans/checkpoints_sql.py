@@ -27,7 +27,7 @@ BEST_TENSORS = """
 WITH best AS (
   SELECT * FROM checkpoints
   QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY
-    CASE WHEN NOT isnan(accuracy_pct) THEN accuracy_pct END DESC NULLS LAST, epoch, checkpoint_id) = 1
+    if(isnan(accuracy_pct), NULL, accuracy_pct) DESC NULLS LAST, epoch, checkpoint_id) = 1
 ), restored AS (
   SELECT model_name, param, checkpoint_id, epoch, arg_min(shape, chunk_no) AS sizes,
          flatten(list(vals ORDER BY chunk_no))::DOUBLE[] AS whole

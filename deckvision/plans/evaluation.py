@@ -3,17 +3,17 @@
 from functools import partial, reduce
 from itertools import batched, combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckvision.functions.scores import cross_entropy, top_class
 from deckvision.operators.batching import assign_batches, draw_rows
-from deckvision.operators.evaluation import evaluate, predict_samples
-from deckvision.operators.joins import lookup
+from deckvision.operators.evaluation import evaluate
 from deckvision.operators.ordering import index_rows
 from deckvision.operators.pictures import load_pictures, set_aside
 from deckvision.operators.scoring import classify, score_with_models
-from deckvision.operators.vocabulary import encode_labels, stated_vocab
+from deckvision.operators.vocabulary import stated_names
 from deckvision.plans.dataset import (
     CARD_SMALL,
     RANK_FULL,
@@ -34,7 +34,7 @@ RESCORED = "checkpoint_id bigint, batch_size int, row_id bigint, is_right boolea
 def _validate(data: Dataset, model_name: str, target: Target, output_dir: str | None) -> DataFrame:
     model, splits = data.model_and_splits(model_name, target)
     outputs = Outputs(data.spark, output_dir, f"evaluate_{model_name}")
-    scored = predict_samples(load_pictures(splits.rows(VALID), data.images), model, splits.names)
+    scored = classify(load_pictures(splits.rows(VALID), data.images), model, splits.names)
     columns = "row_id", "path", "status", "label", "pred", "pred_name"
     predictions = outputs.write("predictions", scored.select(*columns))
     tables = outputs.write_all(
@@ -46,7 +46,9 @@ def _validate(data: Dataset, model_name: str, target: Target, output_dir: str |
     )
 
 
-def evaluate_rank_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_rank_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The class report and accuracy of the full-size rank network on the valid split.
 
     Writes ``predictions``, ``set_aside``, ``accuracy``, ``confusion_matrix``, ``class_report``
@@ -55,37 +57,38 @@ def evaluate_rank_model(spark: SparkSession, data_dir: str, output_dir: str | No
     return _validate(Dataset(spark, data_dir), RANK_FULL, RANKS, output_dir)
 
 
-def evaluate_card_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_card_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Like ``evaluate_rank_model``, for the full-card network."""
     return _validate(Dataset(spark, data_dir), CARD_SMALL, CARDS, output_dir)
 
 
-def evaluate_resnet_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_resnet_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Like ``evaluate_rank_model``, for the fine-tuned residual network."""
     return _validate(Dataset(spark, data_dir), RESNET_SMALL, RANKS, output_dir)
 
 
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each two of the three narrow models: on how many valid ranks either, both or none is right.
+    """For each two narrow models: how often either, both or neither gets a valid rank right.
 
     Every picture is decoded once and scored by all three in the same pass.
     """
     data = Dataset(spark, data_dir)
     loads = [partial(data.checkpoints.load_checkpoint, name) for name in NARROW_MODELS]
-    splits, *loaded = in_parallel(spark, partial(data.splits, RANKS), *loads)
+    find_types = partial(stated_names, data.manifest, "class_index", "card_type", CARDS.classes)
+    splits, card_types, *loaded = in_parallel(
+        spark, partial(data.splits, RANKS), find_types, *loads
+    )
     models = {
         name: check_classes(model, name, preset.target)
         for (name, preset), model in zip(NARROW_MODELS.items(), loaded)
     }
     scored = score_with_models(data.pictures(splits.rows(VALID)), models)
     answers = scored.select("label", *[top_class(F.col(name)).alias(name) for name in models])
-
-    cards = data.manifest.where(F.col("class_index").between(0, CARDS.classes - 1))
-    card_types = stated_vocab(cards, "class_index", "card_type")
-    ranks = encode_labels(card_types, "class_name", splits.names, "rank_code")
-    answers = lookup(answers, ranks.select(F.col("class_id").alias(CARD_SMALL), "rank_code"), [CARD_SMALL])
-    answers = answers.withColumn(CARD_SMALL, F.col("rank_code"))
-
+    answers = answers.withColumn(CARD_SMALL, splits.names.code_of(card_types.name_of(CARD_SMALL)))
     duels = [_duel(a, b) for a, b in combinations(sorted(models), 2)]
     return answers.agg(F.array(*duels).alias("duels")).select(F.inline("duels"))
 
@@ -110,9 +113,9 @@ def _rescore(data: Dataset, headers: DataFrame, target: Target) -> DataFrame:
     pictures = data.pictures(data.splits(target).rows(TEST))
     passes = [local_table(data.spark, [], RESCORED)]
     for group in batched(headers.toLocalIterator(), CHECKPOINTS_PER_PASS):
-        loaded = in_parallel(data.spark, *[partial(data.checkpoints.model, header) for header in group])
+        loads = [partial(data.checkpoints.model, header, np.float64) for header in group]
         models, results = {}, []
-        for header, model in zip(group, loaded):
+        for header, model in zip(group, in_parallel(data.spark, *loads)):
             column = f"logits_{len(models)}"
             models[column] = check_classes(model, header.model_name, target)
             results.append(
@@ -124,7 +127,9 @@ def _rescore(data: Dataset, headers: DataFrame, target: Target) -> DataFrame:
                     cross_entropy(F.col(column), F.col("label")).alias("loss"),
                 )
             )
-        passes.append(materialize(score_with_models(pictures, models).select(F.inline(F.array(*results)))))
+        passes.append(
+            materialize(score_with_models(pictures, models).select(F.inline(F.array(*results))))
+        )
     return reduce(DataFrame.union, passes)
 
 
@@ -149,9 +154,11 @@ def rescore_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
         "batched_correct": F.count_if(F.col("is_complete") & F.col("is_right")),
     }
     totals = (
-        assign_batches(numbered, F.col("batch_size"))
+        assign_batches(numbered, "batch_size")
         .groupBy("checkpoint_id")
-        .agg(F.avg("loss").alias("mean_loss"), *[count.alias(name) for name, count in counts.items()])
+        .agg(
+            F.avg("loss").alias("mean_loss"), *[count.alias(name) for name, count in counts.items()]
+        )
     )
     ranking = Window.partitionBy("model_name").orderBy(F.desc("correct"), "epoch", "checkpoint_id")
     judged = headers.join(totals, "checkpoint_id", "left").fillna(0, list(counts))
@@ -178,7 +185,7 @@ def sampled_accuracy_estimate(
     drawn = materialize(draw_rows(splits.rows(), sample_size, seed, ["split"]))
     scored, correct = F.count("pred"), F.count_if(F.col("pred") == F.col("label"))
     estimates = (
-        classify(load_pictures(drawn, data.images), model)
+        classify(load_pictures(drawn, data.images), model, splits.names)
         .groupBy("split")
         .agg(
             F.count("*").alias("drawn"),

@@ -11,9 +11,9 @@ from deckvision.operators.batching import assign_batches, shuffle_epoch
 from deckvision.operators.ordering import index_rows
 from deckvision.operators.splits import exclude_paths, split_sizes
 from deckvision.operators.vocabulary import (
-    decode_labels,
     encode_labels,
     first_seen_vocab,
+    sorted_codes,
     sorted_vocab,
 )
 from deckvision.plans.dataset import Dataset
@@ -22,6 +22,7 @@ from deckvision.presets import (
     CARDS,
     DEFAULT_SEED,
     JUNK_PATHS,
+    PRESETS,
     RANK,
     RANKS,
     RESNET,
@@ -29,6 +30,8 @@ from deckvision.presets import (
     SUITS_ONLY,
     TEST,
     TRAIN,
+    VALID,
+    Preset,
     Target,
 )
 from deckvision.runtime import in_parallel, materialize
@@ -64,7 +67,7 @@ def read_manifest_files(
 
 
 def rank_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card types of the unfiltered manifest in sorted order; their places are the rank codes."""
+    """The card types of the unfiltered manifest, sorted; their places are the rank codes."""
     return sorted_vocab(Dataset(spark, data_dir).manifest, "card_type")
 
 
@@ -86,7 +89,7 @@ def encode_delivered_labels(spark: SparkSession, data_dir: str, strict: bool = F
     """
     data = Dataset(spark, data_dir)
     lines = good_lines(_delivered_lines(data)).select("file_name", "line_no", "card_type")
-    vocab = sorted_vocab(data.manifest, "card_type")
+    vocab = sorted_codes(data.manifest, "card_type")
     coded = encode_labels(lines, "card_type", vocab, "rank_code", strict)
     return coded.withColumn("is_known", F.col("rank_code").isNotNull())
 
@@ -124,12 +127,31 @@ def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each split every filter drops, and how many are kept, for rank and card."""
     split = F.when(F.col("outcome") == "unknown_split", "other").otherwise(F.col("data_set"))
     ranks, cards = (
-        splits.outcomes().select(F.lit(splits.target.name).alias("target"), split.alias("split"), "outcome")
+        splits.outcomes().select(
+            F.lit(splits.target.name).alias("target"), split.alias("split"), "outcome"
+        )
         for splits in _rank_and_card_splits(Dataset(spark, data_dir))
     )
     return ranks.union(cards).groupBy("target", "split", "outcome").agg(F.count("*").alias("n"))
 
 
+def preset_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work that each preset faces: rows, complete batches and left-over rows per split."""
+    data = Dataset(spark, data_dir)
+
+    def sizes(preset: Preset) -> DataFrame:
+        # Validation goes picture by picture, so it leaves none over.
+        batch_size = F.when(F.col("split") == VALID, 1).otherwise(preset.batch_size)
+        return split_sizes(data.splits(preset.target).rows()).select(
+            F.lit(preset.name).alias("preset"), "*", batch_size.alias("batch_size")
+        )
+
+    each = in_parallel(spark, *[partial(sizes, preset) for preset in PRESETS.values()])
+    return reduce(DataFrame.union, each).selectExpr(
+        "*", "n div batch_size AS batches", "n % batch_size AS left_over"
+    )
+
+
 def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per split and card, zeros included, to show imbalance and classes that a split lacks."""
     splits = Dataset(spark, data_dir).splits(CARDS)
@@ -138,10 +160,10 @@ def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = grid.join(split_sizes(splits.rows(), ["label"]), ["split", "label"], "left").fillna(0)
     counts = counts.withColumn("split_n", F.sum("n").over(Window.partitionBy("split")))
-    return decode_labels(counts, "label", splits.names).select(
+    return counts.select(
         "split",
         "label",
-        "class_name",
+        splits.names.name_of("label").alias("class_name"),
         "n",
         "distinct_paths",
         "split_n",
@@ -152,21 +174,31 @@ def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None, target: Target):
     splits = Dataset(spark, data_dir).splits(target)
     outputs = Outputs(spark, output_dir, f"prepare_{target.name}_splits")
-    tables = {"vocabulary": splits.names.coalesce(1), "set_aside": splits.set_aside()}
-    return outputs.write_all(splits=splits.numbered(), **tables)["splits"]
+    rows, _ = in_parallel(
+        spark,
+        lambda: outputs.write("splits", splits.numbered(), partition_by=["split"]),
+        lambda: outputs.write_all(vocabulary=splits.vocabulary(), set_aside=splits.set_aside()),
+    )
+    return rows
 
 
-def prepare_rank_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean splits labelled by rank, without jokers. Writes ``splits``, ``vocabulary``, ``set_aside``."""
+def prepare_rank_splits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean splits by rank, without jokers. Writes ``splits``, ``vocabulary``, ``set_aside``."""
     return _prepare(spark, data_dir, output_dir, RANKS)
 
 
-def prepare_card_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_card_splits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean splits labelled by full card. Writes ``splits``, ``vocabulary`` and ``set_aside``."""
     return _prepare(spark, data_dir, output_dir, CARDS)
 
 
-def prepare_suit_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_suit_splits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean splits labelled by suit alone. Writes ``splits``, ``vocabulary`` and ``set_aside``."""
     return _prepare(spark, data_dir, output_dir, SUITS_ONLY)
 
@@ -177,21 +209,25 @@ def shuffled_train_batches(
     """The complete training batches of the first epochs, each epoch in a new random order."""
     train = index_rows(Dataset(spark, data_dir).splits(RANKS).rows(TRAIN).drop("path"), ["row_id"])
     repeated = train.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    shuffled = shuffle_epoch(repeated, train.count(), seed, F.col("epoch"))
+    shuffled = shuffle_epoch(repeated, train.count(), seed, "epoch")
     batches = assign_batches(shuffled, RANK.batch_size, drop_last=True)
     return batches.select("epoch", "ordinal", "batch_no", "row_id", "label")
 
 
 def ordered_test_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each preset's test batches in manifest order, with the trailing rows that are never scored."""
-    by_target = {splits.target: splits for splits in _rank_and_card_splits(Dataset(spark, data_dir))}
+    """Each preset's test batches in manifest order, and the trailing rows that go unscored."""
+    by_target = {
+        splits.target: splits for splits in _rank_and_card_splits(Dataset(spark, data_dir))
+    }
     tests = [
         by_target[preset.target]
         .rows(TEST)
-        .select(F.lit(preset.name).alias("preset"), F.lit(preset.batch_size).alias("size"), "row_id")
+        .select(
+            F.lit(preset.name).alias("preset"), F.lit(preset.batch_size).alias("size"), "row_id"
+        )
         for preset in (RANK, RESNET, CARD)
     ]
     numbered = index_rows(reduce(DataFrame.union, tests), ["row_id"], by=["preset"])
-    return assign_batches(numbered, F.col("size")).select(
+    return assign_batches(numbered, "size").select(
         "preset", "row_id", "ordinal", "batch_no", F.col("is_complete").alias("is_scored")
     )

@@ -150,3 +150,16 @@ SELECT preset, row_id, ordinal, ordinal // size AS batch_no,
        count(*) OVER (PARTITION BY preset, ordinal // size) = size AS is_scored
 FROM tests WHERE split = 'test'
 """
+
+PRESET_SPLIT_SIZES = f"""
+WITH prepared AS (
+  SELECT 'rank' AS preset, 32 AS size, split, path FROM ({RANK_SPLITS})
+  UNION ALL SELECT 'resnet', 12, split, path FROM ({RANK_SPLITS})
+  UNION ALL SELECT 'card', 12, split, path FROM ({CARD_SPLITS})
+  UNION ALL SELECT 'suit', 12, split, path FROM ({SUIT_SPLITS})
+)
+SELECT preset, split, count(*) AS n, count(DISTINCT path) AS distinct_paths,
+       if(split = 'valid', 1, size) AS batch_size, n // batch_size AS batches,
+       n - batches * batch_size AS left_over
+FROM prepared GROUP BY preset, split, size
+"""

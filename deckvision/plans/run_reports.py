@@ -30,7 +30,10 @@ def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping(
-    spark: SparkSession, data_dir: str, patience: int = RANK.patience, min_delta: float = RANK.min_delta
+    spark: SparkSession,
+    data_dir: str,
+    patience: int = RANK.patience,
+    min_delta: float = RANK.min_delta,
 ) -> DataFrame:
     """Early stopping replayed on every run's test loss, epoch by epoch up to the stop."""
     return selection.early_stop(_epochs(spark, data_dir), patience, min_delta)
@@ -38,7 +41,9 @@ def early_stopping(
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run would have stopped, and whether loss and accuracy pick the same epoch."""
-    outcomes = selection.stopping_outcomes(_epochs(spark, data_dir), [(RANK.patience, RANK.min_delta)])
+    outcomes = selection.stopping_outcomes(
+        _epochs(spark, data_dir), [(RANK.patience, RANK.min_delta)]
+    )
     runs = _presets(spark, data_dir).join(outcomes, "run_id", "left").fillna({"epochs_run": 0})
     return runs.select(
         "run_id",
@@ -74,13 +79,17 @@ def early_stopping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The best runs of each preset by their best test accuracy."""
-    winners = selection.winning_epochs(_epochs(spark, data_dir)).join(_presets(spark, data_dir), "run_id")
-    leaders = top_rows(winners, places, [F.desc("accuracy_pct"), "best_epoch", "run_id"], ["preset"])
+    winners = selection.winning_epochs(_epochs(spark, data_dir)).join(
+        _presets(spark, data_dir), "run_id"
+    )
+    leaders = top_rows(
+        winners, places, [F.desc("accuracy_pct"), "best_epoch", "run_id"], ["preset"]
+    )
     return leaders.select("preset", "place", "run_id", "best_epoch", "accuracy_pct")
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Losses and test accuracy per preset and epoch, across all runs; diverged values are left out."""
+    """Losses and test accuracy per preset and epoch across all runs, without diverged values."""
 
     def finite(value: Column) -> Column:
         return F.when(is_finite(value), value)

@@ -14,10 +14,10 @@ from deckvision.operators import metrics
 from deckvision.operators.joins import lookup
 from deckvision.operators.ordering import top_rows
 from deckvision.operators.selection import winning_epochs
-from deckvision.operators.vocabulary import decode_labels, sorted_vocab, stated_vocab
+from deckvision.operators.vocabulary import decode_labels, sorted_codes, stated_vocab
 from deckvision.plans.dataset import Dataset
 from deckvision.presets import CARD, RANK, RESNET, TEST, VALID
-from deckvision.runtime import small_copy
+from deckvision.runtime import local_if_small
 from deckvision.sources.outputs import Outputs
 
 RUN_EPOCH = ["run_id", "epoch"]
@@ -31,7 +31,9 @@ SKETCH_BITS = 15
 
 def _scores(data: Dataset, *splits: str) -> DataFrame:
     logged = data.table("score_log")
-    return metrics.usable_scores(logged.where(F.col("data_set").isin(*splits)) if splits else logged)
+    return metrics.usable_scores(
+        logged.where(F.col("data_set").isin(*splits)) if splits else logged
+    )
 
 
 def _valid_counts(data: Dataset) -> DataFrame:
@@ -46,11 +48,13 @@ def _names_by_preset(data: Dataset) -> DataFrame:
     """``preset``, ``class_id`` and ``class_name``: card types for ranks, card names for cards."""
 
     def used_by(vocab: DataFrame, *presets: str) -> DataFrame:
-        return vocab.select(F.explode(F.lit(list(presets))).alias("preset"), "class_id", "class_name")
+        return vocab.select(
+            F.explode(F.lit(list(presets))).alias("preset"), "class_id", "class_name"
+        )
 
-    ranks = used_by(sorted_vocab(data.manifest, "card_type"), RANK.name, RESNET.name)
+    ranks = used_by(sorted_codes(data.manifest, "card_type"), RANK.name, RESNET.name)
     names = ranks.union(used_by(stated_vocab(data.manifest, "class_index", "labels"), CARD.name))
-    return small_copy(names) or names
+    return local_if_small(names)
 
 
 def _with_name(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def top_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The accuracy of every run, epoch and split. Writes the unusable scores to ``set_aside``."""
     data = Dataset(spark, data_dir)
-    unusable = metrics.unusable_scores(data.table("score_log")).dropDuplicates(list(metrics.SCORE_KEY))
+    unusable = metrics.unusable_scores(data.table("score_log")).distinct()
     Outputs(spark, output_dir, "epoch_accuracy").write("set_aside", unusable)
     return metrics.accuracy(_scores(data), RUN_EPOCH_SPLIT)
 
@@ -97,7 +101,9 @@ def report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best epoch by test accuracy, and how that epoch did on the valid split."""
-    counts = metrics.confusion_counts(_scores(Dataset(spark, data_dir), TEST, VALID), RUN_EPOCH_SPLIT)
+    counts = metrics.confusion_counts(
+        _scores(Dataset(spark, data_dir), TEST, VALID), RUN_EPOCH_SPLIT
+    )
 
     def on(split: str, measure: str):
         return F.when(F.col("data_set") == split, F.col(measure))
@@ -113,9 +119,14 @@ def select_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     history = (
         metrics.class_report(counts, RUN_EPOCH_SPLIT)
         .groupBy(*RUN_EPOCH)
-        .agg(accuracy_on(TEST).alias("test_accuracy_pct"), *[m.alias(name) for name, m in valid.items()])
+        .agg(
+            accuracy_on(TEST).alias("test_accuracy_pct"),
+            *[m.alias(name) for name, m in valid.items()],
+        )
+    )
+    return winning_epochs(history, carry=list(valid)).withColumnRenamed(
+        "accuracy_pct", "test_accuracy_pct"
     )
-    return winning_epochs(history, carry=list(valid)).withColumnRenamed("accuracy_pct", "test_accuracy_pct")
 
 
 def most_confused_pairs(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
@@ -148,15 +159,18 @@ def hardest_valid_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     hard = samples.where(2 * wrong > n).join(data.manifest, "row_id", "left")
-    return hard.select("row_id", "filepaths", "labels", n, wrong, "runs", (wrong / n).alias("error_rate"))
+    return hard.select(
+        "row_id", "filepaths", "labels", n, wrong, "runs", (wrong / n).alias("error_rate")
+    )
 
 
 def rank_suit_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """For full-card runs: how often the card, the rank alone and the suit alone are right."""
     data = Dataset(spark, data_dir)
-    cells = lookup(_valid_counts(data), _presets(data), ["run_id"]).where(F.col("preset") == CARD.name)
-    names = stated_vocab(data.manifest, "class_index", "labels")
-    names = small_copy(names) or names
+    cells = lookup(_valid_counts(data), _presets(data), ["run_id"]).where(
+        F.col("preset") == CARD.name
+    )
+    names = local_if_small(stated_vocab(data.manifest, "class_index", "labels"))
     for side in ("label", "pred"):
         cells = decode_labels(cells, side, names, f"{side}_name")
     is_right = F.col("label") == F.col("pred")
@@ -169,7 +183,10 @@ def rank_suit_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = {"card": is_right, "rank": is_right | share_part(1), "suit": is_right | share_part(-1)}
     return cells.groupBy(*RUN_EPOCH).agg(
         F.sum("n").alias("n"),
-        *[F.sum(F.when(met, F.col("n")).otherwise(0)).alias(f"{level}_correct") for level, met in levels.items()],
+        *[
+            F.sum(F.when(met, F.col("n")).otherwise(0)).alias(f"{level}_correct")
+            for level, met in levels.items()
+        ],
     )
 
 
@@ -179,7 +196,9 @@ def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _scores(Dataset(spark, data_dir))
         .groupBy(*RUN_EPOCH_SPLIT)
-        .agg(F.count("*").alias("n"), *[estimates[i].alias(name) for i, name in enumerate(QUANTILES)])
+        .agg(
+            F.count("*").alias("n"), *[estimates[i].alias(name) for i, name in enumerate(QUANTILES)]
+        )
     )
 
 

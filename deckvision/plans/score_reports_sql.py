@@ -88,7 +88,8 @@ WITH weighed AS (
   FROM ({CLASS_REPORTS})
 )
 SELECT run_id, epoch, average, sum(w * prec) / sum(w) AS prec, sum(w * recall) / sum(w) AS recall,
-       sum(w * f1) / sum(w) AS f1, sum(support)::BIGINT AS n, sum(correct) / sum(support) AS accuracy
+       sum(w * f1) / sum(w) AS f1, sum(support)::BIGINT AS n,
+       sum(correct) / sum(support) AS accuracy
 FROM weighed GROUP BY run_id, epoch, average
 """
 

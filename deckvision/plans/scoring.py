@@ -5,14 +5,22 @@ the winning class use single precision, which is about twice as fast.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckvision.functions.arrays import index_moment, total
-from deckvision.operators.pictures import current_uploads, file_sources
-from deckvision.operators.scoring import extract_features, feature_maps, predict_files, score_images
+from deckvision.functions.scores import top_class
+from deckvision.operators.pictures import current_uploads, decode_images, file_sources, is_usable
+from deckvision.operators.scoring import (
+    extract_features,
+    feature_maps,
+    predict_files,
+    score_images,
+    score_with_models,
+)
 from deckvision.plans.dataset import (
     CARD_SMALL,
     RANK_FULL,
@@ -39,12 +47,16 @@ def _all_logits(spark: SparkSession, data_dir: str, model_name: str) -> DataFram
     return scored.select("path", F.posexplode("logits").alias("class_id", "logit"))
 
 
-def score_strided_cnn(spark: SparkSession, data_dir: str, model_name: str = RANK_SMALL) -> DataFrame:
+def score_strided_cnn(
+    spark: SparkSession, data_dir: str, model_name: str = RANK_SMALL
+) -> DataFrame:
     """The rank logits of the four-convolution network for every stored picture."""
     return _all_logits(spark, data_dir, model_name)
 
 
-def score_batchnorm_cnn(spark: SparkSession, data_dir: str, model_name: str = CARD_SMALL) -> DataFrame:
+def score_batchnorm_cnn(
+    spark: SparkSession, data_dir: str, model_name: str = CARD_SMALL
+) -> DataFrame:
     """The full-card logits of the batch-norm network for every stored picture."""
     return _all_logits(spark, data_dir, model_name)
 
@@ -54,7 +66,9 @@ def score_resnet(spark: SparkSession, data_dir: str, model_name: str = RESNET_SM
     return _all_logits(spark, data_dir, model_name)
 
 
-def backbone_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backbone_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the pretrained backbone's pooled ``features`` of every picture, and summarize them."""
     data = Dataset(spark, data_dir)
     backbone = data.checkpoints.load_checkpoint(RESNET_BACKBONE, dtype=np.float64)
@@ -73,7 +87,7 @@ def backbone_features(spark: SparkSession, data_dir: str, output_dir: str | None
 def feature_maps_valid_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the ``feature_maps`` of every validation picture and convolution, and summarize them."""
+    """Write the ``feature_maps`` of every valid picture and convolution, and summarize them."""
     data = Dataset(spark, data_dir)
     model, splits = data.model_and_splits(RANK_SMALL, RANKS, np.float64)
     layer = "row_id", "layer_no", "layer_name", "channels", "height", "width"
@@ -136,3 +150,27 @@ def predict_photos_resnet(
 ) -> DataFrame:
     """Like ``predict_photos_rank``, with the fine-tuned residual network."""
     return _predict_photos(Dataset(spark, data_dir), RESNET_SMALL, RANKS, output_dir, photos)
+
+
+def photo_normalization_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each photo's card with the model's own preprocessing and with its normalization flipped.
+
+    It shows which answers a service gets wrong if it prepares photos differently from training.
+    """
+    data = Dataset(spark, data_dir)
+    model, splits = data.model_and_splits(CARD_SMALL, CARDS)
+    flipped = replace(model.preprocessing, is_normalized=not model.preprocessing.is_normalized)
+    models = {"class_id": model, "mismatched_id": replace(model, preprocessing=flipped)}
+    photos = decode_images(current_uploads(data.table("photo_uploads"))).where(is_usable())
+    answers = score_with_models(photos, models).withColumns(
+        {m: top_class(F.col(m)) for m in models}
+    )
+    return answers.select(
+        "path",
+        "upload_id",
+        "class_id",
+        splits.names.name_of("class_id").alias("class_name"),
+        "mismatched_id",
+        splits.names.name_of("mismatched_id").alias("mismatched_name"),
+        (F.col("class_id") != F.col("mismatched_id")).alias("is_changed"),
+    )

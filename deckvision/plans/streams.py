@@ -14,33 +14,43 @@ from deckvision.sources.tables import stream_table
 from deckvision.streaming import deliveries, monitors
 
 
-def stream_epoch_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_epoch_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Accuracy and loss of every run, epoch and split, kept current while scores arrive."""
     folder = Outputs(spark, output_dir, "stream_epoch_metrics").folder
     return monitors.keep_epoch_metrics(stream_table(spark, data_dir, "score_log"), folder).result()
 
 
-def stream_confusion_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_confusion_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The validation confusion counts of every run and epoch, kept current while scores arrive."""
     folder = Outputs(spark, output_dir, "stream_confusion_counts").folder
     valid = stream_table(spark, data_dir, "score_log").where(F.col("data_set") == VALID)
     return monitors.keep_confusion_counts(valid, folder).result()
 
 
-def stream_best_epochs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_best_epochs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A registry of each run's best epoch, kept current while epochs arrive."""
     folder = Outputs(spark, output_dir, "stream_best_epochs").folder
     return monitors.keep_best_epochs(stream_table(spark, data_dir, "epoch_log"), folder).result()
 
 
-def stream_early_stopping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_early_stopping(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each run's early-stopping counter and verdict, kept current while epochs arrive."""
     folder = Outputs(spark, output_dir, "stream_early_stopping").folder
     epochs = stream_table(spark, data_dir, "epoch_log")
     return monitors.keep_early_stopping(epochs, folder, RANK.patience, RANK.min_delta).result()
 
 
-def stream_manifest_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_manifest_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The manifest with one row per picture path, kept current while CSV files are delivered."""
     folder = Outputs(spark, output_dir, "stream_manifest_upsert").folder
     files = stream_table(spark, data_dir, "manifest_files")
@@ -50,7 +60,9 @@ def stream_manifest_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def stream_photo_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_photo_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The card in the current upload of each path, kept current while photos are uploaded."""
     folder = Outputs(spark, output_dir, "stream_photo_predictions").folder
     model, splits = Dataset(spark, data_dir).model_and_splits(CARD_SMALL, CARDS)

@@ -120,36 +120,40 @@ def task_count(scan: DataFrame) -> int:
 
 
 def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Give every core some of ``df`` if the scan it comes from has too few splits to do so.
+    """Give every core an even share of ``df`` if the scan it comes from is too small to do so.
 
     A picture costs far more to score than to move, so a few megabytes can deserve the whole
-    cluster. Tables with enough splits are left alone and not shuffled.
+    cluster. Tables with several splits per core are left alone and not shuffled.
     """
     wanted = cores(df.sparkSession)
-    splits = (df if scan is None else scan).rdd.getNumPartitions()
-    return df.repartition(wanted, key) if splits < wanted else df
+    if (df if scan is None else scan).rdd.getNumPartitions() > 2 * wanted:
+        return df
+    # By a digest, or Spark would reuse an earlier shuffle by the key and merge its partitions.
+    return df.repartition(wanted, F.xxhash64(key))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few rows that Spark can read without starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def small_copy(df: DataFrame) -> DataFrame | None:
-    """A broadcastable copy of ``df`` if a check finds it small, else None."""
+def local_if_small(df: DataFrame) -> DataFrame:
+    """A copy that needs no more computing if a check finds ``df`` small, else ``df`` itself."""
     rows = df.take(MAX_BROADCAST_ROWS + 1)
     text = sum(len(value) for row in rows for value in row if isinstance(value, str))
     if len(rows) > MAX_BROADCAST_ROWS or text > MAX_BROADCAST_BYTES:
-        return None
+        return df
     return local_table(df.sparkSession, rows, df.schema)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` as the side of a join: broadcast if it is found small, shuffled otherwise."""
-    copy = small_copy(df)
-    return df if copy is None else F.broadcast(copy)
+    copy = local_if_small(df)
+    return df if copy is df else F.broadcast(copy)
 
 
 @contextmanager

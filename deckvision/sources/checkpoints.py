@@ -32,6 +32,7 @@ from deckvision.runtime import (
     local_table,
     materialize,
     path_exists,
+    spread,
 )
 from deckvision.sources.tables import SCHEMAS
 
@@ -55,7 +56,8 @@ class CheckpointStore:
         self.spark, self.folder = spark, folder
 
     def _read(self, name: str, optional: str = "") -> DataFrame:
-        path, schema = f"{self.folder}/{name}.parquet", f"{SCHEMAS[name]}, {optional} save_id string"
+        path = f"{self.folder}/{name}.parquet"
+        schema = f"{SCHEMAS[name]}, {optional} save_id string"
         if not path_exists(self.spark, path):
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(path).fillna({"save_id": ""})
@@ -86,7 +88,9 @@ class CheckpointStore:
         header = self._first(model_name, _best_first(), epoch)
         if header is None:
             of_epoch = "" if epoch is None else f" of epoch {epoch}"
-            raise CheckpointError(f"model '{model_name}' has no checkpoint{of_epoch} in {self.folder}")
+            raise CheckpointError(
+                f"model '{model_name}' has no checkpoint{of_epoch} in {self.folder}"
+            )
         return header
 
     def latest_header(self, model_name: str) -> Row | None:
@@ -95,12 +99,16 @@ class CheckpointStore:
 
     def weights(self, header: Row) -> DataFrame:
         """One checkpoint's weight table; only its own partition is read."""
-        is_own = (F.col("checkpoint_id") == header.checkpoint_id) & (F.col("save_id") == header.save_id)
+        is_own = (F.col("checkpoint_id") == header.checkpoint_id) & (
+            F.col("save_id") == header.save_id
+        )
         return self.tensors().where(is_own).select(*WEIGHT_COLUMNS)
 
     def _restore(self, header: Row, assemble: Callable, **options):
         try:
-            return assemble(self.weights(header), header.network, preprocessing_of(header), **options)
+            return assemble(
+                self.weights(header), header.network, preprocessing_of(header), **options
+            )
         except CheckpointError as error:
             which = f"checkpoint {header.checkpoint_id} of model '{header.model_name}'"
             raise CheckpointError(f"{which}: {error}") from None
@@ -120,7 +128,9 @@ class CheckpointStore:
         for name, table in (("checkpoint_tensors", tensors), ("checkpoints", headers)):
             writer = table.drop("save_id").write.partitionBy(*PLACE)
             # Weights hardly repeat, so building dictionaries of them is wasted work.
-            writer.option("parquet.enable.dictionary", False).parquet(f"{self.folder}/{name}.parquet/{save}")
+            writer.option("parquet.enable.dictionary", False).parquet(
+                f"{self.folder}/{name}.parquet/{save}"
+            )
 
     def save_checkpoint(
         self,
@@ -149,7 +159,7 @@ class CheckpointStore:
         return checkpoint_id
 
     def audit(self) -> DataFrame:
-        """Every save that has a header or tensors, with its totals and whether it ``is_complete``."""
+        """Every save with a header or tensors: its totals and whether it ``is_complete``."""
         totals = (
             tensor_summaries(self.tensors(), SAVE_KEY)
             .groupBy(*SAVE_KEY)
@@ -171,4 +181,4 @@ class CheckpointStore:
         wanted = source.headers().join(saves.select(*SAVE_KEY), SAVE_KEY, "left_semi")
         new = materialize(wanted.join(self.headers().select(*identity), identity, "left_anti"))
         if not new.isEmpty():
-            self._commit(new, source.tensors_of(new))
+            self._commit(new, spread(source.tensors_of(new), "checkpoint_id", source.tensors()))

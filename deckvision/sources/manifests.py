@@ -26,7 +26,9 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """
     names, wanted = F.col("names"), HEADER_NAMES.values()
     repeats = [F.size(names) - F.size(F.array_remove(names, name)) for name in wanted]
-    places = [(F.array_position(names, n) - 1).cast("int").alias(c) for c, n in HEADER_NAMES.items()]
+    places = [
+        (F.array_position(names, n) - 1).cast("int").alias(c) for c, n in HEADER_NAMES.items()
+    ]
     layout = F.when(
         F.array(*repeats) == F.lit([1] * len(wanted)),
         F.struct(F.size(names).alias("size"), *places),
@@ -71,7 +73,9 @@ def parse_manifests(files: DataFrame, with_bad_headers: bool = False) -> DataFra
     """
     kept = [name for name in files.columns if name != "content"]
     texts = files.select(*kept, F.split("content", r"\r?\n").alias("texts"))
-    lines = _with_layout(texts, F.col("texts")[0]).select(*kept, "layout", F.posexplode_outer("texts"))
+    lines = _with_layout(texts, F.col("texts")[0]).select(
+        *kept, "layout", F.posexplode_outer("texts")
+    )
     lines = lines.select(
         *kept, (F.col("pos") + 1).alias("line_no"), F.col("col").alias("raw_line"), "layout"
     )
@@ -96,7 +100,9 @@ def read_manifest_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = index_rows(scanned, ["split_start", "scan_order"], by=["file_name"])
     lines = lines.select("file_name", (F.col("ordinal") + 1).alias("line_no"), "raw_line")
     layouts = _with_layout(lines.where(F.col("line_no") == 1), F.col("raw_line"))
-    records = lookup(lines.where(_is_record()), layouts.select("file_name", "layout"), ["file_name"])
+    records = lookup(
+        lines.where(_is_record()), layouts.select("file_name", "layout"), ["file_name"]
+    )
     return _parse_lines(records)
 
 

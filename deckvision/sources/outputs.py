@@ -34,11 +34,8 @@ class Outputs:
         return write_table(df, self.path(name), partition_by)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Write independent tables side by side. Those with a split are partitioned by it."""
-        writes = [
-            partial(self.write, name, df, ["split"] if "split" in df.columns else [])
-            for name, df in tables.items()
-        ]
+        """Write independent tables side by side."""
+        writes = [partial(self.write, name, df) for name, df in tables.items()]
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
 

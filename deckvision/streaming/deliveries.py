@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deckvision.networks.model import Model
 from deckvision.operators.pictures import distinct_uploads, set_aside
 from deckvision.operators.scoring import predict_files
+from deckvision.operators.vocabulary import ClassNames
 from deckvision.runtime import cached, local_table
 from deckvision.sources.manifests import HEADER_NAMES, bad_lines, good_lines, parse_manifests
 from deckvision.streaming.upserts import CATCH_UP, KeyedTable, LiveTable, start_query
@@ -51,12 +52,14 @@ def keep_manifest(
 
 
 def keep_photo_predictions(
-    uploads: DataFrame, model: Model, names: DataFrame, folder: str, trigger: dict = CATCH_UP
+    uploads: DataFrame, model: Model, names: ClassNames, folder: str, trigger: dict = CATCH_UP
 ) -> LiveTable:
     """The prediction for the current upload of each path. Unusable uploads go to quarantine."""
     spark, identity = uploads.sparkSession, ("upload_id", "path", "uploaded_at")
     like = local_table(spark, [], PREDICTIONS)
-    table = KeyedTable(f"{folder}/predictions", like, ["path"], F.struct("uploaded_at", "upload_id"))
+    table = KeyedTable(
+        f"{folder}/predictions", like, ["path"], F.struct("uploaded_at", "upload_id")
+    )
     quarantine = KeyedTable(f"{folder}/quarantine", set_aside(like, *identity), ["upload_id"])
     shared = spark.sparkContext.broadcast(model)
 

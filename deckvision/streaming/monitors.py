@@ -48,7 +48,9 @@ def keep_best_epochs(epochs: DataFrame, folder: str, trigger: dict = CATCH_UP) -
     def register(batch: DataFrame) -> None:
         table.upsert(selection.winning_epochs(batch, carry=["logged_at"]))
 
-    return LiveTable(table, [start_query(epochs, register, f"{folder}/progress/best_epochs", trigger)])
+    return LiveTable(
+        table, [start_query(epochs, register, f"{folder}/progress/best_epochs", trigger)]
+    )
 
 
 def keep_early_stopping(
@@ -79,4 +81,6 @@ def keep_early_stopping(
             outcomes = selection.stopping_outcomes(history, [(patience, min_delta)])
             table.upsert(outcomes.withColumnRenamed("epoch", "last_epoch"))
 
-    return LiveTable(table, [start_query(arriving, judge, f"{folder}/progress/run_states", trigger)])
+    return LiveTable(
+        table, [start_query(arriving, judge, f"{folder}/progress/run_states", trigger)]
+    )

@@ -12,8 +12,12 @@ from deckvision.sources.outputs import Commits
 # Process what has arrived and stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class KeyedTable:
@@ -27,7 +31,9 @@ class KeyedTable:
     COMPACTED = "_COMPACTED"
     MAX_OPEN_COMMITS = 64
 
-    def __init__(self, path: str, like: DataFrame, key: Sequence[str], precedence: Column | None = None):
+    def __init__(
+        self, path: str, like: DataFrame, key: Sequence[str], precedence: Column | None = None
+    ):
         self._commits = Commits(like.sparkSession, path)
         self._schema, self._key = like.schema, list(key)
         self._precedence = F.col("commit") if precedence is None else precedence
@@ -45,7 +51,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         others = F.struct(*(name for name in self._schema.names if name not in self._key))
-        winners = self.versions().groupBy(*self._key).agg(F.max_by(others, self._precedence).alias("_row"))
+        winners = self.versions().groupBy(*self._key).agg(
+            F.max_by(others, self._precedence).alias("_row")
+        )
         return winners.select(*self._key, "_row.*").select(*self._schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -69,13 +77,15 @@ def start_query(
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: write(rows))
     writer = writer.option("checkpointLocation", progress_folder).trigger(**trigger)
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        return writer.start()
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    # A query copies the session's settings when it starts, so they are only needed until then.
+    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, STATE_STORE_DEFAULTS[name])
         return writer.start()
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)

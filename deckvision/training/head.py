@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from deckvision.networks.model import Model
 
-PENALTY, MAX_ITERATIONS = 1e-3, 100
+# Each iteration is a pass over the features, and held-out accuracy levels off after about 20.
+PENALTY, MAX_ITERATIONS = 1e-3, 25
 
 
 def _as_vectors(features: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def _as_vectors(features: DataFrame) -> DataFrame:
 
 
 def fit_head(features: DataFrame, classes: int) -> LogisticRegressionModel:
-    """A dense layer trained by cross-entropy is multinomial logistic regression, so MLlib fits it."""
+    """A dense layer under cross-entropy is multinomial logistic regression, so MLlib fits it."""
     # Declaring the classes keeps an output for those that the samples happen to lack.
     declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     label = F.col("label").cast("double").alias("label", metadata=declared)

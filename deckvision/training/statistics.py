@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deckvision.networks.layers import BatchNorm
 from deckvision.networks.model import Model
-from deckvision.operators.pictures import pictures_in
+from deckvision.operators.pictures import PICTURE_COLUMNS, pictures_in
 from deckvision.operators.scoring import stack_size
 from deckvision.runtime import broadcasting, local_table, map_batches
 
@@ -19,7 +19,7 @@ STATISTICS = "layer string, channel int, n_values bigint, running_mean double, r
 
 
 def channel_statistics(pictures: DataFrame, shared: Broadcast, layer: str) -> DataFrame:
-    """Count, mean and unbiased variance of each channel that enters a layer of a broadcast model."""
+    """Count, mean and unbiased variance of each channel entering a broadcast model's layer."""
 
     def power_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -58,7 +58,7 @@ def refresh_statistics(pictures: DataFrame, model: Model) -> tuple[Model, DataFr
     if len(norms) != sum(param.endswith(".running_mean") for param in model.shapes):
         raise ValueError(f"the {model.network} network has batch norms inside branches")
     spark, model, found = pictures.sparkSession, model.copy(), []
-    pictures = pictures.select("height", "width", "pixels")
+    pictures = pictures.select(*PICTURE_COLUMNS)
     for layer in norms:
         with broadcasting(spark, model) as shared:
             rows = channel_statistics(pictures, shared, layer).collect()

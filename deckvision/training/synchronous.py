@@ -14,7 +14,7 @@ from deckvision.networks.architectures import layer_of
 from deckvision.networks.model import AdamW, Gradient, Model, TrainingState
 from deckvision.runtime import broadcasting, cores
 from deckvision.training.reduction import Vectors, sum_over_partitions
-from deckvision.training.samples import minibatches
+from deckvision.training.samples import SAMPLE_COLUMNS, minibatches
 
 # Every task returns a whole gradient, so tasks are made long; but one is also what a lost
 # executor costs, so they get no more batches than this.
@@ -23,7 +23,7 @@ MAX_BATCHES_PER_TASK = 2048
 
 @dataclass(frozen=True)
 class Batches:
-    """Samples laid out in ``tasks`` partitions, in which each ``size`` rows in a row are a batch."""
+    """Samples in ``tasks`` partitions, in which every ``size`` consecutive rows are a batch."""
 
     rows: DataFrame
     size: int
@@ -35,7 +35,7 @@ def _deal(samples: DataFrame, size: int, batches: int) -> Batches:
     tasks = min(batches, wanted)
     dealt = samples.repartitionById(tasks, (F.col("batch_no") % tasks).cast("int"))
     ordered = dealt.sortWithinPartitions("batch_no", "ordinal")
-    return Batches(ordered.select("label", "height", "width", "pixels"), size, tasks)
+    return Batches(ordered.select(*SAMPLE_COLUMNS), size, tasks)
 
 
 def consecutive_batches(samples: DataFrame, n: int, size: int) -> Batches:
@@ -82,7 +82,11 @@ def synchronous_step(batches: Batches, start: TrainingState, optimizer: AdamW) -
         stored = shared.value
         gradient, trained = Gradient(stored.copy()), stored.trained_size
         running = gradient.model.values[trained:]
-        sums = {"gradient": np.zeros(trained), "running": np.zeros(len(running)), "tally": np.zeros(2)}
+        sums = {
+            "gradient": np.zeros(trained),
+            "running": np.zeros(len(running)),
+            "tally": np.zeros(2),
+        }
         for pictures, labels in minibatches(rows, size):
             running[:] = stored.values[trained:]
             loss, _ = gradient.compute(pictures, labels)
@@ -93,7 +97,9 @@ def synchronous_step(batches: Batches, start: TrainingState, optimizer: AdamW) -
 
     size, model = batches.size, start.model
     with broadcasting(batches.rows.sparkSession, model) as shared:
-        sums = sum_over_partitions(batches.rows, differentiate, batches.tasks * 8 * model.values.size)
+        sums = sum_over_partitions(
+            batches.rows, differentiate, batches.tasks * 8 * model.values.size
+        )
     n, loss_sum = sums["tally"].tolist()
     gradient = (sums["gradient"] / n).astype(model.values.dtype)
     state = optimizer.update(start.copy(), gradient)

@@ -14,7 +14,9 @@ def decode(content: bytes | None) -> np.ndarray | None:
     """Pixels by Java's ImageIO, or None if it cannot read them."""
     jvm = SparkSession.active()._jvm
     try:
-        image = content and jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(content))
+        image = content and jvm.javax.imageio.ImageIO.read(
+            jvm.java.io.ByteArrayInputStream(content)
+        )
     except Py4JJavaError:
         return None
     if not image:
@@ -44,7 +46,9 @@ def samples(folder: str, splits_sql: str, *splits: str) -> list[dict]:
 def _resize_weights(size: int, side: int, antialias: bool) -> np.ndarray:
     s = size / side
     r = max(s, 1) if antialias else 1
-    rows = [[max(0, 1 - abs(j + 0.5 - (i + 0.5) * s) / r) for j in range(size)] for i in range(side)]
+    rows = [
+        [max(0, 1 - abs(j + 0.5 - (i + 0.5) * s) / r) for j in range(size)] for i in range(side)
+    ]
     return np.array([np.array(row) / sum(row) for row in rows])
 
 
@@ -132,7 +136,7 @@ def losses(logits: np.ndarray, labels) -> np.ndarray:
 
 
 def stored_tensors(folder: str, checkpoint_id: int) -> dict[str, dict[str, np.ndarray]]:
-    sql = f"""SELECT slot, param, any_value(shape) AS sizes, flatten(list(vals ORDER BY chunk_no)) AS v
+    sql = f"""SELECT slot, param, any_value(shape) sizes, flatten(list(vals ORDER BY chunk_no)) v
               FROM checkpoint_tensors WHERE checkpoint_id = {checkpoint_id} GROUP BY ALL"""
     slots = defaultdict(dict)
     for row in run_sql(folder, sql).to_pylist():

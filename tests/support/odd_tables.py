@@ -24,8 +24,27 @@ def manifest() -> list[tuple]:
         name = f"{rank} of {SUIT_NAMES[code % 4]}" if code < 52 else "joker"
         odd = [
             [None, -1, 53, 2**31 - 1, 7],
-            [None, "", "a.lnk", "a_xlnk.png", "lnk.png", "a.LNK", "output/a", "OUTPUT", "a\rlnk", "a\nlnk"],
-            [None, "", "Ace of Spades", "ace of spades ", "ace of spades\n", "a of b of clubs", " of hearts"],
+            [
+                None,
+                "",
+                "a.lnk",
+                "a_xlnk.png",
+                "lnk.png",
+                "a.LNK",
+                "output/a",
+                "OUTPUT",
+                "a\rlnk",
+                "a\nlnk",
+            ],
+            [
+                None,
+                "",
+                "Ace of Spades",
+                "ace of spades ",
+                "ace of spades\n",
+                "a of b of clubs",
+                " of hearts",
+            ],
             [None, "xxx ", "áce", "ｔｅｎ", "🃏"],
             [None, "", "Train", "train ", "val"],
         ]
@@ -40,13 +59,17 @@ def manifest_files() -> list[tuple]:
     texts = {
         "plain.csv": f"{HEADER}\n1,a.png,ace of clubs,ace,train\n1,a.png,ace of clubs,ace,test\n",
         "windows.csv": f"\ufeff{HEADER}\r\n\r\n2,b.png,x,two,valid\r\n007,hot.png,x,Ace,train",
-        "reordered.csv": 'note,data set,"card type",labels,filepaths,class index\n,test,ten,t,a.png,9\n',
+        "reordered.csv": 'note,data set,"card type",labels,filepaths,class index\n'
+        ",test,ten,t,a.png,9\n",
         "quotes.csv": f'{HEADER}\n3,"c, ""d"".png","",ace,train\n3,"c, ""d"".png","""",ace,train\n'
         '3,c"d,x,ace,train\n3,"c"d,x,ace,train\n3,"open,x,ace,train\n3, "c",x,ace,train\n'
         '"3","e\\","x","🃏","a\rb"\n',
         "lengths.csv": f"{HEADER}\n1,a,b,c\n1,a,b,c,d,e\n1,a,b,c,d,\n,,,,\n \n\n\n1, , , , \n",
         "indexes.csv": HEADER
-        + "".join(f"\n{index},i.png,x,ace,train" for index in ("-1", "+1", "1.0", " 1", "١", "1" * 10, "9" * 9)),
+        + "".join(
+            f"\n{index},i.png,x,ace,train"
+            for index in ("-1", "+1", "1.0", " 1", "١", "1" * 10, "9" * 9)
+        ),
         "twice.csv": f"{HEADER},labels\n1,a.png,x,ace,train,y\n",
         "cased.csv": "Class Index,filepaths,labels,card type,data set\n1,a.png,x,ace,train\n",
         "late header.csv": f"\n{HEADER}\n1,a.png,x,ace,train\n",
@@ -71,7 +94,9 @@ def score_log() -> list[tuple]:
         for epoch in (0, 1, 5):
             for place, row_id in enumerate(row_ids):
                 label = rng.randrange(classes)
-                logits = [float(rng.randrange(-3, 4)) * rng.choice([1, 1, 1500]) for _ in range(classes)]
+                logits = [
+                    float(rng.randrange(-3, 4)) * rng.choice([1, 1, 1500]) for _ in range(classes)
+                ]
                 if run != 6:
                     logits[label] += 4500 * (rng.random() < 0.5)
                 else:
@@ -79,11 +104,15 @@ def score_log() -> list[tuple]:
                 if rng.random() < 0.1:
                     logits[rng.randrange(classes)] = rng.choice([None, nan, inf, -inf])
                 if rng.random() < 0.05:
-                    logits = rng.choice([None, [], [nan, inf, nan], [-0.0, 0.0], [-inf, -inf], [None]])
+                    logits = rng.choice(
+                        [None, [], [nan, inf, nan], [-0.0, 0.0], [-inf, -inf], [None]]
+                    )
                 if rng.random() < 0.05:
                     label = rng.choice([None, -1, classes, 2**31 - 1])
                 split = ("train", "test", "valid", "valid", "Valid")[place % 5]
-                rows.append((run, epoch, split, place // 40 * 7, row_id, label, logits, at(rng.random())))
+                rows.append(
+                    (run, epoch, split, place // 40 * 7, row_id, label, logits, at(rng.random()))
+                )
     # Accuracies of 1 and of 3 in 32 lie exactly between two rounded values.
     for epoch, right in enumerate((1, 3, 3)):
         rows += [(8, epoch, "test", 0, i, int(i < right), [0.0, 1.0], at(0)) for i in range(32)]
@@ -114,7 +143,13 @@ def epoch_log() -> list[tuple]:
 
 def checkpoints() -> tuple[list[tuple], list[tuple]]:
     standings = [("a", 3, nan), ("a", 2, 50.0), ("a", 2, 50.0), ("a", 1, None), ("b/c=1", 0, None)]
-    standings += [("007", 0, 1.0), ("gap", 0, 1.0), ("short", 0, 1.0), ("mixed", 0, 1.0), ("bare", 0, 1.0)]
+    standings += [
+        ("007", 0, 1.0),
+        ("gap", 0, 1.0),
+        ("short", 0, 1.0),
+        ("mixed", 0, 1.0),
+        ("bare", 0, 1.0),
+    ]
     headers = [
         (i, name, "strided", 32, False, epoch, 1, accuracy, 0.0, at(i))
         for i, (name, epoch, accuracy) in enumerate(standings)
@@ -122,7 +157,10 @@ def checkpoints() -> tuple[list[tuple], list[tuple]]:
     tensors = []
     for i in (0, 1, 2, 3, 4, 5, 99):
         for slot in ("value", "m"):
-            tensors += [(i, "w", slot, [2, 3], 1, [4.0, -5.5, i]), (i, "w", slot, [2, 3], 0, [0.1, -2.0])]
+            tensors += [
+                (i, "w", slot, [2, 3], 1, [4.0, -5.5, i]),
+                (i, "w", slot, [2, 3], 0, [0.1, -2.0]),
+            ]
             tensors += [(i, "w", slot, [2, 3], 2, [6.0]), (i, "b", slot, [1], 0, [-1e-30])]
     tensors += [(6, "w", "value", [2], 0, [1.0]), (6, "w", "value", [2], 2, [2.0])]
     tensors += [(7, "w", "value", [3], 0, [1.0, 2.0]), (7, "b", "value", [1], 0, [1.0])]

@@ -31,7 +31,9 @@ def add_rows(folder, name: str, rows) -> str:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     part = table / f"part-{len(list(table.iterdir())):03}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), part)
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(records, schema), table / "_writing")
+    (table / "_writing").rename(part)
     return str(folder)
 
 
@@ -40,8 +42,9 @@ def rows_of(folder, name: str) -> list[dict]:
 
 
 def copy_tables(source, target, *names: str) -> str:
+    Path(target).mkdir(parents=True, exist_ok=True)
     for name in names:
-        add_rows(target, name, rows_of(source, name))
+        pq.write_table(pq.read_table(f"{source}/{name}.parquet"), f"{target}/{name}.parquet")
     return str(target)
 
 

@@ -26,6 +26,7 @@ STATEMENTS = [
     (manifests.encode_delivered_labels, manifests_sql.DELIVERED_RANK_CODES, LINE),
     (manifests.audit_class_names, manifests_sql.CLASS_NAME_AUDIT, "first_row_id"),
     (manifests.filter_funnel, manifests_sql.FILTER_FUNNEL, "target split outcome"),
+    (manifests.preset_split_sizes, manifests_sql.PRESET_SPLIT_SIZES, "preset split"),
     (manifests.split_class_counts, manifests_sql.SPLIT_CLASS_COUNTS, "split label"),
     (manifests.prepare_rank_splits, manifests_sql.RANK_SPLITS, "row_id"),
     (manifests.prepare_card_splits, manifests_sql.CARD_SPLITS, "row_id"),
