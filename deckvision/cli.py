@@ -83,6 +83,7 @@ def _train(args: argparse.Namespace) -> None:
         args.output,
         _photos(spark, args.photos),
         backbone,
+        args.sample_store,
     )
     run = Run(spark, args.output, preset.name)
     run.history().orderBy("epoch").show(preset.epochs)
@@ -135,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--full-size", action="store_true", help="256-pixel inputs and full-width layers")
     argument("--backbone", help="checkpoint store with pretrained weights to start from")
     argument("--backbone-name", default=RESNET_BACKBONE)
+    argument("--sample-store", help="folder that keeps decoded pictures from run to run")
     argument("--epochs", type=int)
     argument("--workers", type=int, help="1 trains strictly batch after batch")
     argument("--seed", type=int)

@@ -1,4 +1,4 @@
-"""Sums over numeric arrays, in double precision."""
+"""Small expressions over arrays. Sums are in double precision."""
 
 from collections.abc import Callable
 
@@ -12,11 +12,19 @@ def _itself(value: Column) -> Column:
 
 def total(values: Column, term: Callable[[Column], Column] = _itself) -> Column:
     """The sum of ``term(value)`` over an array."""
-    return F.aggregate(
-        values, F.lit(0.0), lambda so_far, value: so_far + term(value.cast("double"))
-    )
+    doubles = values.cast("array<double>")
+    return F.aggregate(doubles, F.lit(0.0), lambda so_far, value: so_far + term(value))
 
 
 def index_moment(values: Column, term: Callable[[Column], Column] = _itself) -> Column:
     """The sum of ``term(value)`` times the value's 0-based index."""
-    return total(F.transform(values, lambda value, index: term(value.cast("double")) * index))
+    doubles = values.cast("array<double>")
+    return total(F.transform(doubles, lambda value, index: term(value) * index))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters read, where Catalyst would copy its expression into them.
+
+    It is an explode of a single element, so it must be a column of its own in a ``select``.
+    """
+    return F.explode_outer(F.array(value))

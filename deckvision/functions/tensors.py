@@ -21,6 +21,7 @@ MOMENTS = ("mean_value", "mean_square", "row_moment", "col_moment")
 
 # Tensors are handed on as soon as they hold this many values.
 BATCH_VALUES = 2**17
+MOMENT_BATCH_ROWS = 1024
 
 
 def _udf(function: Callable, return_type: str, column: Column) -> Column:
@@ -55,10 +56,11 @@ def _struct_array(tensors: list[np.ndarray | None]) -> pa.StructArray:
     offsets = np.cumsum([0] + [tensor.size for tensor in filled], dtype=np.int32)
     values = filled[0].ravel() if len(filled) == 1 else np.concatenate(filled, axis=None)
     shapes = pa.array([tensor.shape for tensor in filled], pa.list_(pa.int32()))
+    is_null = [tensor is None for tensor in tensors]
     return pa.StructArray.from_arrays(
         [shapes, pa.ListArray.from_arrays(offsets, values)],
         ["shape", "data"],
-        mask=pa.array([tensor is None for tensor in tensors]),
+        mask=pa.array(is_null) if any(is_null) else None,
     )
 
 
@@ -128,16 +130,17 @@ def channel_means(tensor: Column) -> Column:
 def channel_moments(tensor: Column) -> Column:
     """Per channel, the means of v, v * v, v * row and v * column: a tensor's fingerprint."""
 
-    def of_plane(plane):
-        plane = plane.astype(np.float64)
-        rows, columns = plane.sum(axis=1), plane.sum(axis=0)
-        placed = rows @ np.arange(len(rows)), columns @ np.arange(len(columns))
-        return tuple(total / plane.size for total in (rows.sum(), np.vdot(plane, plane), *placed))
+    def of_tensor(planes):
+        channels, height, width = planes.shape
+        flat = planes.reshape(channels, -1)
+        rows, by_column = planes @ np.ones(width), planes @ np.arange(width, dtype=float)
+        totals = rows.sum(1), np.vecdot(flat, flat), rows @ np.arange(height), by_column.sum(1)
+        return list(zip(*(np.array(totals) / (height * width)).tolist()))
 
     def moments(batches):
         kind = pa.list_(pa.struct([(name, pa.float64()) for name in MOMENTS]))
-        found = (None if t is None else [of_plane(plane) for plane in t] for t in _unpack(batches))
-        return (pa.array(rows, kind) for rows in batched(found, 1024))
+        found = (None if planes is None else of_tensor(planes) for planes in _unpack(batches))
+        return (pa.array(rows, kind) for rows in batched(found, MOMENT_BATCH_ROWS))
 
     fields = ", ".join(f"{name}: double" for name in MOMENTS)
     return _udf(moments, f"array<struct<{fields}>>", tensor)

@@ -66,13 +66,22 @@ def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The square matrix over the classes seen on either side, zeros included.
 
-    The list of a group's classes is no longer than one of its score vectors.
+    Only the cells that occur are shuffled; zeros are filled in last. A matrix is as small as the
+    model's number of classes makes it, however many rows its group has.
     """
-    seen = F.array_union(F.collect_set("label"), F.collect_set("pred"))
-    classes = counts.groupBy(*by).agg(seen.alias("classes"))
-    lines = classes.select(*by, F.explode("classes").alias("label"), "classes")
-    cells = lines.select(*by, "label", F.explode("classes").alias("pred"))
-    return cells.join(counts, [*by, "label", "pred"], "left").fillna({"n": 0})
+
+    def by_class(key: str, value: str):
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+    lines = counts.groupBy(*by, "label").agg(by_class("pred", "n").alias("line"))
+    seen = F.array_union(F.collect_list("label"), F.flatten(F.collect_list(F.map_keys("line"))))
+    matrices = lines.groupBy(*by).agg(by_class("label", "line").alias("lines"), seen.alias("seen"))
+    return (
+        matrices.withColumn("label", F.explode("seen"))
+        .withColumn("line", F.try_element_at("lines", "label"))
+        .withColumn("pred", F.explode("seen"))
+        .select(*by, "label", "pred", F.zeroifnull(F.try_element_at("line", "pred")).alias("n"))
+    )
 
 
 def class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -207,9 +207,12 @@ def antialias_effect(pictures: DataFrame, side: int) -> DataFrame:
 
 
 def images_to_tensors(pictures: DataFrame, preprocessing: Preprocessing) -> DataFrame:
-    """Replace ``pixels`` by ``tensor``: a network's input as a struct of shape and float data."""
-    side = preprocessing.side
-    tensor = tensors.resize(tensors.to_tensor(), side, side, preprocessing.antialias)
+    """Replace ``pixels`` by ``tensor``: a network's input as a struct of shape and float data.
+
+    Resizing takes weighted means, so normalizing before it gives the same values as after it.
+    """
+    tensor, side = tensors.to_tensor(), preprocessing.side
     if preprocessing.is_normalized:
         tensor = tensors.normalize(tensor)
-    return pictures.withColumn("tensor", tensor).drop("pixels")
+    resized = tensors.resize(tensor, side, side, preprocessing.antialias)
+    return pictures.withColumn("tensor", resized).drop("pixels")

@@ -19,7 +19,7 @@ PAGE_BITS = 13
 # What a run knows after an epoch. Epochs without a loss leave the last three as they are.
 BEFORE_FIRST_EPOCH = (
     "named_struct('epoch', cast(null as int), 'epochs_run', 0L, "
-    "'accuracy_epoch', cast(null as int), 'accuracy_pct', 0D, "
+    "'accuracy_epoch', cast(null as int), 'accuracy_pct', double('-inf'), "
     "'counter', 0, 'best_epoch', cast(null as int), 'best_loss', cast(null as double))"
 )
 
@@ -94,7 +94,7 @@ def _after(state: Column, logged: Column) -> Column:
     gain = state["best_loss"] - loss
     is_gain = ~F.isnan(gain) & (gain >= F.col("min_delta"))
     improves = loss.isNotNull() & (state["best_epoch"].isNull() | is_gain)
-    is_saved = ~F.isnan(accuracy) & (accuracy > state["accuracy_pct"])
+    is_peak = ~F.isnan(accuracy) & (accuracy > state["accuracy_pct"])
 
     def renewed(name: str, condition: Column, value: Column) -> Column:
         return F.when(condition, value).otherwise(state[name]).alias(name)
@@ -102,8 +102,8 @@ def _after(state: Column, logged: Column) -> Column:
     return F.struct(
         epoch.alias("epoch"),
         (state["epochs_run"] + 1).alias("epochs_run"),
-        renewed("accuracy_epoch", is_saved, epoch),
-        renewed("accuracy_pct", is_saved, accuracy),
+        renewed("accuracy_epoch", is_peak, epoch),
+        renewed("accuracy_pct", is_peak, accuracy),
         renewed("counter", loss.isNotNull(), F.when(improves, 0).otherwise(state["counter"] + 1)),
         renewed("best_epoch", improves, epoch),
         renewed("best_loss", improves, loss),

@@ -34,7 +34,7 @@ from deckvision.presets import (
     Preset,
     Target,
 )
-from deckvision.runtime import in_parallel, materialize
+from deckvision.runtime import in_parallel, materialize, spread
 from deckvision.sources.manifests import (
     HEADER_NAMES,
     bad_lines,
@@ -208,7 +208,7 @@ def shuffled_train_batches(
 ) -> DataFrame:
     """The complete training batches of the first epochs, each epoch in a new random order."""
     train = index_rows(Dataset(spark, data_dir).splits(RANKS).rows(TRAIN).drop("path"), ["row_id"])
-    repeated = train.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    repeated = spread(train, "row_id").withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
     shuffled = shuffle_epoch(repeated, train.count(), seed, "epoch")
     batches = assign_batches(shuffled, RANK.batch_size, drop_last=True)
     return batches.select("epoch", "ordinal", "batch_no", "row_id", "label")

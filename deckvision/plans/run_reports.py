@@ -45,26 +45,32 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         _epochs(spark, data_dir), [(RANK.patience, RANK.min_delta)]
     )
     runs = _presets(spark, data_dir).join(outcomes, "run_id", "left").fillna({"epochs_run": 0})
-    return runs.select(
+    is_saved = F.col("accuracy_pct") > 0
+    saved = {name: F.when(is_saved, F.col(name)) for name in ("accuracy_epoch", "accuracy_pct")}
+    return runs.withColumns(saved).select(
         "run_id",
         "preset",
         "epochs_run",
         F.when(F.col("is_stopped"), F.col("epoch")).alias("stop_epoch"),
         F.col("best_epoch").alias("loss_epoch"),
         "accuracy_epoch",
-        F.nullifzero("accuracy_pct").alias("accuracy_pct"),
+        "accuracy_pct",
         (F.col("best_epoch") == F.col("accuracy_epoch")).alias("epochs_agree"),
     )
 
 
 def early_stopping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each early-stopping setting, the epochs it would have saved and the accuracy it costs."""
-    losses = _epochs(spark, data_dir).where(F.col("test_loss_sum").isNotNull())
-    outcomes = selection.stopping_outcomes(losses, list(product(SWEEP_PATIENCES, SWEEP_MIN_DELTAS)))
-    accuracy = F.greatest(F.nanvl("test_accuracy_pct", F.lit(0.0)), F.lit(0.0))
+    accuracy = F.zeroifnull(F.nanvl("test_accuracy_pct", F.lit(0.0)))
+    logged = _epochs(spark, data_dir).withColumn("test_accuracy_pct", accuracy)
+    losses = logged.where(F.col("test_loss_sum").isNotNull())
+    settings = list(product(SWEEP_PATIENCES, SWEEP_MIN_DELTAS))
+    outcomes = selection.stopping_outcomes(losses, settings)
     whole_runs = losses.groupBy("run_id").agg(
-        F.count_distinct("epoch").alias("epochs_logged"), F.max(accuracy).alias("peak_pct")
+        F.count_distinct("epoch").alias("epochs_logged"),
+        F.max("test_accuracy_pct").alias("peak_pct"),
     )
+    lost = F.when(F.col("is_stopped"), F.col("peak_pct") - F.col("accuracy_pct")).otherwise(0)
     return (
         outcomes.join(whole_runs, "run_id")
         .groupBy("patience", "min_delta")
@@ -72,7 +78,7 @@ def early_stopping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("runs"),
             F.count_if("is_stopped").alias("stopped_runs"),
             F.sum(F.col("epochs_logged") - F.col("epochs_run")).alias("epochs_saved"),
-            F.avg(F.col("peak_pct") - F.col("accuracy_pct")).alias("mean_accuracy_lost"),
+            F.avg(lost).alias("mean_accuracy_lost"),
         )
     )
 

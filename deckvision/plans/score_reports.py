@@ -17,7 +17,7 @@ from deckvision.operators.selection import winning_epochs
 from deckvision.operators.vocabulary import decode_labels, sorted_codes, stated_vocab
 from deckvision.plans.dataset import Dataset
 from deckvision.presets import CARD, RANK, RESNET, TEST, VALID
-from deckvision.runtime import local_if_small
+from deckvision.runtime import local_if_small, materialize
 from deckvision.sources.outputs import Outputs
 
 RUN_EPOCH = ["run_id", "epoch"]
@@ -132,7 +132,7 @@ def select_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_confused_pairs(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The class mix-ups that each preset's runs make most often in their last validated epoch."""
     data = Dataset(spark, data_dir)
-    counts = _valid_counts(data)
+    counts = materialize(_valid_counts(data))
     last_epochs = counts.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
     final = counts.join(last_epochs.join(_presets(data), "run_id"), RUN_EPOCH)
     pooled = final.groupBy("preset", "label", "pred").agg(F.sum("n").alias("n"))
@@ -167,9 +167,7 @@ def hardest_valid_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_suit_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """For full-card runs: how often the card, the rank alone and the suit alone are right."""
     data = Dataset(spark, data_dir)
-    cells = lookup(_valid_counts(data), _presets(data), ["run_id"]).where(
-        F.col("preset") == CARD.name
-    )
+    cells = _valid_counts(data)
     names = local_if_small(stated_vocab(data.manifest, "class_index", "labels"))
     for side in ("label", "pred"):
         cells = decode_labels(cells, side, names, f"{side}_name")
@@ -181,13 +179,12 @@ def rank_suit_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.element_at(truth, index) == F.element_at(answer, index)
 
     levels = {"card": is_right, "rank": is_right | share_part(1), "suit": is_right | share_part(-1)}
-    return cells.groupBy(*RUN_EPOCH).agg(
-        F.sum("n").alias("n"),
-        *[
-            F.sum(F.when(met, F.col("n")).otherwise(0)).alias(f"{level}_correct")
-            for level, met in levels.items()
-        ],
-    )
+    counts = [
+        F.sum(F.when(is_met, F.col("n")).otherwise(0)).alias(f"{level}_correct")
+        for level, is_met in levels.items()
+    ]
+    epochs = cells.groupBy(*RUN_EPOCH).agg(F.sum("n").alias("n"), *counts)
+    return epochs.join(_presets(data).where(F.col("preset") == CARD.name), "run_id", "left_semi")
 
 
 def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """What every job needs from the cluster: shared scratch space, task counts and safe broadcasts."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -12,7 +11,7 @@ from contextlib import contextmanager
 from importlib import resources
 
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -74,21 +73,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers, once per Spark context."""
+    """Make this package importable in the Python workers, once per Spark context.
+
+    The archive lies among the files that Spark itself serves to executors, also to later ones.
+    """
     context = spark.sparkContext
     with _shipping:
         if context in _shipped_to:
             return
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w") as archive:
+        path = f"{SparkFiles.getRootDirectory()}/{__package__}-{uuid.uuid4().hex}.zip"
+        with zipfile.ZipFile(path, "x") as archive:
             _pack(archive, resources.files(__package__), __package__)
-        filesystem, location = hadoop_path(spark, f"{scratch_folder(spark, __package__)}.zip")
-        stream = filesystem.create(location, False)
-        try:
-            stream.write(packed.getvalue())
-        finally:
-            stream.close()
-        context.addPyFile(location.toUri().toString())
+        context.addPyFile(path)
         _shipped_to.add(context)
 
 

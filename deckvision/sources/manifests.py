@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckvision.functions.arrays import computed_once
 from deckvision.functions.csv import csv_fields
 from deckvision.operators.joins import lookup
 from deckvision.operators.ordering import index_rows
@@ -33,7 +34,8 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
         F.array(*repeats) == F.lit([1] * len(wanted)),
         F.struct(F.size(names).alias("size"), *places),
     )
-    named = files.withColumn("names", csv_fields(F.regexp_replace(header, BYTE_ORDER_MARK, "")))
+    fields = csv_fields(F.regexp_replace(header, BYTE_ORDER_MARK, ""))
+    named = files.withColumn("names", computed_once(fields))
     return named.withColumn("layout", layout).drop("names")
 
 
@@ -41,22 +43,18 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
     """Replace ``layout`` by ``status`` and the typed columns, which are null unless it is 'ok'."""
     kept = [name for name in lines.columns if name != "layout"]
     fields, layout = F.col("fields"), F.col("layout")
-    records = lines.withColumn("fields", csv_fields(F.col("raw_line"))).select(
-        *kept,
-        "layout",
-        (F.size(fields) == layout["size"]).alias("is_well_formed"),
-        *[F.get(fields, layout[name]).alias(name) for name in HEADER_NAMES],
-    )
+    values = {name: F.get(fields, layout[name]) for name in HEADER_NAMES}
     status = (
         F.when(layout.isNull(), "bad_header")
-        .when(~F.col("is_well_formed").eqNullSafe(True), "malformed")
-        .when(F.array_contains(F.array(*HEADER_NAMES), ""), "missing_value")
-        .when(~F.col("class_index").rlike(CLASS_INDEX), "bad_index")
+        .when(fields.isNull() | (F.size(fields) != layout["size"]), "malformed")
+        .when(F.array_contains(F.array(*values.values()), ""), "missing_value")
+        .when(~values["class_index"].rlike(CLASS_INDEX), "bad_index")
         .otherwise("ok")
     )
-    values = {name: F.when(F.col("status") == "ok", F.col(name)) for name in HEADER_NAMES}
-    values["class_index"] = values["class_index"].cast("int")
-    return records.select(*kept, status.alias("status"), *HEADER_NAMES).withColumns(values)
+    values["class_index"] = values["class_index"].try_cast("int")
+    records = lines.withColumn("fields", computed_once(csv_fields(F.col("raw_line"))))
+    typed = [F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items()]
+    return records.withColumn("status", computed_once(status)).select(*kept, "status", *typed)
 
 
 def _is_record() -> Column:

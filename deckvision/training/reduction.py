@@ -1,5 +1,6 @@
 """Summing model-sized vectors over the partitions of a table."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
@@ -8,16 +9,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from deckvision.runtime import cores, map_batches
+from deckvision.runtime import map_batches
 
 Vectors = dict[str, np.ndarray]
 
 SLICES = "name string, slice_no bigint, task bigint, dtype string, data binary"
 SLICE_ORDER = ("name", "slice_no", "task")
-SLICE_VALUES = 2**18
+MAX_SLICE_BYTES = 2**20
 
-# Up to this size, the tasks' vectors are fetched as they are; a shuffle would cost more.
-MAX_DIRECT_BYTES = 64 * 2**20
+# The most that any one process adds up. The more tasks there are, the finer vectors are sliced.
+MAX_SUMMED_BYTES = 64 * 2**20
 
 
 def _row(name: str, slice_no: int, task: int, values: np.ndarray) -> pa.RecordBatch:
@@ -37,27 +38,32 @@ def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, np.nd
 
 
 def sum_over_partitions(
-    df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Vectors], total_bytes: int
+    df: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Vectors],
+    tasks: int,
+    bytes_per_task: int,
 ) -> Vectors:
-    """Run ``compute`` on each partition and add up the vectors of equal name.
+    """Run ``compute`` on each of the ``tasks`` partitions and add up the vectors of equal name.
 
-    ``total_bytes`` bounds what all tasks return together. Beyond a small size, slices of the
-    vectors are summed on the executors and only one copy is fetched, however many tasks there
-    are. Terms are always added in task order, so a repeated job gives the same bits.
+    Unless they are small all together, slices of the vectors are summed on the executors and
+    only one copy is fetched. Terms are added in task order, so a repeated job gives the same bits.
     """
+    slice_bytes = min(MAX_SLICE_BYTES, MAX_SUMMED_BYTES // tasks)
+    reducers = math.ceil(tasks * bytes_per_task / MAX_SUMMED_BYTES)
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for name, vector in compute(batches).items():
-            for slice_no, start in enumerate(range(0, len(vector), SLICE_VALUES)):
-                yield _row(name, slice_no, task, vector[start : start + SLICE_VALUES])
+            size = math.ceil(slice_bytes / vector.itemsize)
+            for slice_no, start in enumerate(range(0, len(vector), size)):
+                yield _row(name, slice_no, task, vector[start : start + size])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_row(name, slice_no, 0, total) for name, slice_no, total in _totals(batches))
 
     slices = map_batches(df, sliced, SLICES)
-    if total_bytes > MAX_DIRECT_BYTES:
-        by_slice = slices.repartition(cores(df.sparkSession), "name", "slice_no")
+    if reducers > 1:
+        by_slice = slices.repartition(reducers, "name", "slice_no")
         slices = map_batches(by_slice.sortWithinPartitions(*SLICE_ORDER), summed, SLICES)
     fetched = slices.toArrow().sort_by([(name, "ascending") for name in SLICE_ORDER])
     vectors = groupby(_totals(fetched.to_batches()), key=lambda total: total[0])

@@ -98,7 +98,7 @@ def synchronous_step(batches: Batches, start: TrainingState, optimizer: AdamW) -
     size, model = batches.size, start.model
     with broadcasting(batches.rows.sparkSession, model) as shared:
         sums = sum_over_partitions(
-            batches.rows, differentiate, batches.tasks * 8 * model.values.size
+            batches.rows, differentiate, batches.tasks, 8 * model.values.size
         )
     n, loss_sum = sums["tally"].tolist()
     gradient = (sums["gradient"] / n).astype(model.values.dtype)

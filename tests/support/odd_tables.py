@@ -131,6 +131,8 @@ def epoch_log() -> list[tuple]:
             values = [rng.random(), 50.0, loss, 4, accuracy]
             odd = [[None, nan, inf], [None], [None, nan, inf, -inf], [None, 0, -1], [None, nan]]
             values = [rng.choice(o) if rng.random() < 0.08 else v for o, v in zip(odd, values)]
+            if run % 13 == 5:
+                values[4] = turn - 100.0
             if run % 13 == 1:
                 values[2] = None
             if run in (2, 3) and turn < 2:

@@ -101,15 +101,17 @@ def test_workers_grow_with_the_data_up_to_the_cluster():
     ] == [1, 1, 104, 4000]
 
 
-@pytest.mark.parametrize("claimed_bytes", [0, 2**40], ids=["fetched", "summed by executors"])
+@pytest.mark.parametrize("claimed_bytes", [52, 2**24], ids=["fetched", "summed by executors"])
 def test_vectors_are_summed_over_partitions(spark, monkeypatch, claimed_bytes):
-    monkeypatch.setattr(reduction, "SLICE_VALUES", 4)
+    monkeypatch.setattr(reduction, "MAX_SLICE_BYTES", 16)
 
     def compute(batches):
         total = sum(sum(batch["id"].to_pylist()) for batch in batches)
         return {"long": np.arange(11, dtype=np.float32) * total, "short": np.ones(1)}
 
-    sums = reduction.sum_over_partitions(spark.range(100, numPartitions=13), compute, claimed_bytes)
+    sums = reduction.sum_over_partitions(
+        spark.range(100, numPartitions=13), compute, 13, claimed_bytes
+    )
     assert sums["long"].dtype == np.float32
     assert sums["long"].tolist() == [4950 * i for i in range(11)]
     assert sums["short"].tolist() == [13]
