@@ -34,7 +34,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("deckvision").getOrCreate()
+    builder = SparkSession.builder.appName("deckvision")
+    # Noting the call site of every expression would slow down the planning of each epoch.
+    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
 
 
 def _photos(spark: SparkSession, paths: Sequence[str] | None) -> str | Sequence[str] | None:

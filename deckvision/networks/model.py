@@ -14,6 +14,9 @@ from deckvision.networks.layers import Chain, Pass
 # Adam's decay rates for the two moments, and the term that keeps its divisor above zero.
 BETA1, BETA2, ADAM_EPSILON = 0.9, 0.999, 1e-8
 
+# An update goes through the weights in blocks that stay in the processor's cache.
+UPDATE_BLOCK = 2**14
+
 
 def is_trained(param: str) -> bool:
     """Weights and biases are trained; running statistics are only observed."""
@@ -145,19 +148,14 @@ class AdamW:
 
     def update(self, state: TrainingState, gradient: np.ndarray) -> TrainingState:
         """One update, made in place in the arrays of ``state``."""
-        step, weights, m, v = state.step + 1, state.model.values[: len(gradient)], state.m, state.v
-        work = gradient * (1 - BETA1)
-        m *= BETA1
-        m += work
-        np.square(gradient, out=work)
-        work *= 1 - BETA2
-        v *= BETA2
-        v += work
+        step = state.step + 1
         correction = math.sqrt(1 - BETA2**step)
-        np.sqrt(v, out=work)
-        work += ADAM_EPSILON * correction
-        np.divide(m, work, out=work)
-        work *= self.rate * correction / (1 - BETA1**step)
-        weights *= 1 - self.rate * self.decay
-        weights -= work
+        stride = self.rate * correction / (1 - BETA1**step)
+        for start in range(0, len(gradient), UPDATE_BLOCK):
+            block = slice(start, min(start + UPDATE_BLOCK, len(gradient)))
+            g, m, v, w = gradient[block], state.m[block], state.v[block], state.model.values[block]
+            m += (1 - BETA1) * (g - m)
+            v += (1 - BETA2) * (g * g - v)
+            w *= 1 - self.rate * self.decay
+            w -= stride * m / (np.sqrt(v) + ADAM_EPSILON * correction)
         return replace(state, step=step)

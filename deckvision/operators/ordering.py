@@ -34,7 +34,8 @@ def index_ranges(
     stretches = placed.groupBy(*by, "_range").agg(
         F.count("*").alias("rows"), F.max("_place").alias("last")
     )
-    # These windows see one row per partition, not the table's rows.
+    # These windows see one row per partition, not the table's rows. Without groups, a key that is
+    # always false spares them Spark's warning about windows over a whole table.
     group = Window.partitionBy(*by or [F.col("_range") < 0]).orderBy("_range")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shifts = stretches.select(

@@ -37,14 +37,15 @@ def attach_images(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each row the columns of the file with its ``path``, and whether it ``has_file``.
 
     Files that no row wants are mostly dropped at the scan. The rest are shuffled once, into as
-    many partitions as decoding needs, and stream past a hash table of the narrow rows unsorted.
+    many partitions as decoding needs. Both sides grow with the set, so the join is one that spills.
     """
     wanted = keep_likely_matches(files, rows, "path").withColumn("has_file", F.lit(True))
     sides = salt(rows, wanted, ["path"])
     partitions, keys = task_count(files), ["path", "_salt"]
     left, right = (side.repartition(partitions, *keys) for side in sides)
-    joined = left.hint("shuffle_hash").join(right, keys, "left")
-    return joined.drop("_salt").fillna({"has_file": False})
+    joined = left.hint("merge").join(right, keys, "left")
+    # Spark widens a join to the session's shuffle partitions, too many tasks for a small table.
+    return joined.drop("_salt").fillna({"has_file": False}).coalesce(partitions)
 
 
 def _extended(df: DataFrame, dropped: str, added: str) -> tuple[StructType, pa.Schema]:

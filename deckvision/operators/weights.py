@@ -132,29 +132,29 @@ def tensor_summaries(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _collect_slots(weights: DataFrame, slots: Sequence[str]) -> dict[str, dict[str, np.ndarray]]:
-    chunks = weights.where(F.col("slot").isin(*slots)).select(*WEIGHT_COLUMNS)
+def collect_tensors(chunks: DataFrame, by: str) -> dict[object, dict[str, np.ndarray]]:
+    """The whole tensors for each value of a column, once their total size has been checked."""
     size = chunks.agg(F.sum(F.size("vals"))).first()[0] or 0
     if size > MAX_MODEL_VALUES:
         raise CheckpointError(
             f"{size} values are too many to broadcast; the most is {MAX_MODEL_VALUES}"
         )
-    table = chunks.toArrow()
+    table = chunks.select(by, "param", "shape", "chunk_no", "vals").toArrow()
     parts = defaultdict(dict)
     for row, values in zip(table.drop_columns("vals").to_pylist(), table["vals"]):
-        parts[row["slot"], row["param"]][row["chunk_no"]] = tuple(row["shape"]), values.values
-    tensors = {slot: {} for slot in slots}
-    for (slot, param), numbered in parts.items():
+        parts[row[by], row["param"]][row["chunk_no"]] = tuple(row["shape"]), values.values
+    tensors = defaultdict(dict)
+    for (group, param), numbered in parts.items():
         shapes, pieces = zip(*(numbered[number] for number in sorted(numbered)))
         values = pa.concat_arrays(pieces)
         is_whole = sorted(numbered) == list(range(len(numbered))) and len(set(shapes)) == 1
         if not is_whole or values.null_count or len(values) != math.prod(shapes[0]):
-            raise CheckpointError(f"the chunks of {param} ({slot}) do not make a whole tensor")
-        tensors[slot][param] = values.to_numpy().reshape(shapes[0])
+            raise CheckpointError(f"chunks of {param} ({by} {group}) do not make a whole tensor")
+        tensors[group][param] = values.to_numpy().reshape(shapes[0])
     return tensors
 
 
-def _as_model(tensors: dict[str, np.ndarray], network: str, preprocessing: Preprocessing, dtype):
+def as_model(tensors: dict, network: str, preprocessing: Preprocessing, dtype) -> Model:
     try:
         return Model.of(network, preprocessing, tensors, dtype)
     except ValueError as error:
@@ -165,15 +165,16 @@ def assemble_model(
     weights: DataFrame, network: str, preprocessing: Preprocessing, dtype=np.float32
 ) -> Model:
     """The model in a weight table, once its size and its fit to the network are checked."""
-    return _as_model(_collect_slots(weights, ["value"])["value"], network, preprocessing, dtype)
+    tensors = collect_tensors(weights.where(F.col("slot") == "value"), by="slot")["value"]
+    return as_model(tensors, network, preprocessing, dtype)
 
 
 def assemble_state(
     weights: DataFrame, network: str, preprocessing: Preprocessing, step: int, dtype=np.float32
 ) -> TrainingState:
     """``assemble_model`` with the optimizer's moments, which only an untrained model may lack."""
-    slots = _collect_slots(weights, ["value", "m", "v"])
-    state = TrainingState.start(_as_model(slots["value"], network, preprocessing, dtype))
+    slots = collect_tensors(weights, by="slot")
+    state = TrainingState.start(as_model(slots["value"], network, preprocessing, dtype))
     if step == 0:
         return state
     for slot, moment in (("m", state.m), ("v", state.v)):

@@ -1,13 +1,15 @@
 """Jobs that judge stored models on the labelled set."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import batched, combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckvision.functions.scores import cross_entropy, top_class
+from deckvision.networks.model import Model
 from deckvision.operators.batching import assign_batches, draw_rows
 from deckvision.operators.evaluation import evaluate
 from deckvision.operators.ordering import index_rows
@@ -71,21 +73,30 @@ def evaluate_resnet_model(
     return _validate(Dataset(spark, data_dir), RESNET_SMALL, RANKS, output_dir)
 
 
+def _narrow_models(data: Dataset, headers: Sequence[Row], dtype) -> list[Model]:
+    return [
+        check_classes(model, header.model_name, NARROW_MODELS[header.model_name].target)
+        for header, model in zip(headers, data.checkpoints.models(headers, dtype))
+    ]
+
+
+def _best_narrow_models(data: Dataset) -> dict[str, Model]:
+    headers = [data.checkpoints.header(name) for name in NARROW_MODELS]
+    return dict(zip(NARROW_MODELS, _narrow_models(data, headers, np.float32)))
+
+
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two narrow models: how often either, both or neither gets a valid rank right.
 
     Every picture is decoded once and scored by all three in the same pass.
     """
     data = Dataset(spark, data_dir)
-    loads = [partial(data.checkpoints.load_checkpoint, name) for name in NARROW_MODELS]
-    find_types = partial(stated_names, data.manifest, "class_index", "card_type", CARDS.classes)
-    splits, card_types, *loaded = in_parallel(
-        spark, partial(data.splits, RANKS), find_types, *loads
+    models, splits, card_types = in_parallel(
+        spark,
+        partial(_best_narrow_models, data),
+        partial(data.splits, RANKS),
+        partial(stated_names, data.manifest, "class_index", "card_type", CARDS.classes),
     )
-    models = {
-        name: check_classes(model, name, preset.target)
-        for (name, preset), model in zip(NARROW_MODELS.items(), loaded)
-    }
     scored = score_with_models(data.pictures(splits.rows(VALID)), models)
     answers = scored.select("label", *[top_class(F.col(name)).alias(name) for name in models])
     answers = answers.withColumn(CARD_SMALL, splits.names.code_of(card_types.name_of(CARD_SMALL)))
@@ -108,28 +119,27 @@ def _duel(a: str, b: str) -> Column:
     )
 
 
-def _rescore(data: Dataset, headers: DataFrame, target: Target) -> DataFrame:
-    """Whether each of these checkpoints gets each test sample right, and at what loss."""
+def _verdict(header: Row, logits: Column) -> Column:
+    return F.struct(
+        F.lit(header.checkpoint_id).cast("bigint").alias("checkpoint_id"),
+        F.lit(NARROW_MODELS[header.model_name].batch_size).alias("batch_size"),
+        "row_id",
+        (top_class(logits) == F.col("label")).alias("is_right"),
+        cross_entropy(logits, F.col("label")).alias("loss"),
+    )
+
+
+def _rescore(data: Dataset, target: Target) -> DataFrame:
+    """Whether each checkpoint for this target gets each test sample right, and at what loss."""
+    names = [name for name, preset in NARROW_MODELS.items() if preset.target == target]
+    headers = data.checkpoints.headers().where(F.col("model_name").isin(names))
     pictures = data.pictures(data.splits(target).rows(TEST))
     passes = [local_table(data.spark, [], RESCORED)]
     for group in batched(headers.toLocalIterator(), CHECKPOINTS_PER_PASS):
-        loads = [partial(data.checkpoints.model, header, np.float64) for header in group]
-        models, results = {}, []
-        for header, model in zip(group, in_parallel(data.spark, *loads)):
-            column = f"logits_{len(models)}"
-            models[column] = check_classes(model, header.model_name, target)
-            results.append(
-                F.struct(
-                    F.lit(header.checkpoint_id).cast("bigint").alias("checkpoint_id"),
-                    F.lit(NARROW_MODELS[header.model_name].batch_size).alias("batch_size"),
-                    "row_id",
-                    (top_class(F.col(column)) == F.col("label")).alias("is_right"),
-                    cross_entropy(F.col(column), F.col("label")).alias("loss"),
-                )
-            )
-        passes.append(
-            materialize(score_with_models(pictures, models).select(F.inline(F.array(*results))))
-        )
+        columns = [f"logits_{place}" for place in range(len(group))]
+        models = dict(zip(columns, _narrow_models(data, group, np.float64)))
+        verdicts = F.array(*map(_verdict, group, map(F.col, columns)))
+        passes.append(materialize(score_with_models(pictures, models).select(F.inline(verdicts))))
     return reduce(DataFrame.union, passes)
 
 
@@ -140,12 +150,7 @@ def rescore_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     headers = data.checkpoints.headers().where(F.col("model_name").isin(*NARROW_MODELS))
-
-    def rescore(target: Target) -> DataFrame:
-        names = [name for name, preset in NARROW_MODELS.items() if preset.target == target]
-        return _rescore(data, headers.where(F.col("model_name").isin(names)), target)
-
-    ranks, cards = in_parallel(spark, partial(rescore, RANKS), partial(rescore, CARDS))
+    ranks, cards = in_parallel(spark, *[partial(_rescore, data, t) for t in (RANKS, CARDS)])
     numbered = index_rows(ranks.union(cards), ["row_id"], by=["checkpoint_id"])
     counts = {
         "n": F.count("*"),

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deckvision.functions import scores as score
+from deckvision.functions import scores
 from deckvision.operators import metrics
 from deckvision.operators.joins import lookup
 from deckvision.operators.ordering import top_rows
@@ -31,9 +31,9 @@ SKETCH_BITS = 15
 
 def _scores(data: Dataset, *splits: str) -> DataFrame:
     logged = data.table("score_log")
-    return metrics.usable_scores(
-        logged.where(F.col("data_set").isin(*splits)) if splits else logged
-    )
+    if splits:
+        logged = logged.where(F.col("data_set").isin(*splits))
+    return metrics.usable_scores(logged)
 
 
 def _valid_counts(data: Dataset) -> DataFrame:
@@ -64,7 +64,7 @@ def _with_name(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
 def top_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted class of every logged score, and its name under the run's preset."""
     data = Dataset(spark, data_dir)
-    pred = score.checked_top_class(F.col("logits")).alias("pred")
+    pred = scores.checked_top_class(F.col("logits")).alias("pred")
     predictions = data.table("score_log").select(*metrics.SCORE_KEY, pred).distinct()
     with_preset = lookup(predictions, _presets(data), ["run_id"])
     named = _with_name(with_preset, "pred", _names_by_preset(data))
@@ -109,7 +109,7 @@ def select_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.col("data_set") == split, F.col(measure))
 
     def accuracy_on(split: str):
-        return score.percent(F.sum(on(split, "correct")), F.sum(on(split, "support")))
+        return scores.percent(F.sum(on(split, "correct")), F.sum(on(split, "support")))
 
     valid = {
         "valid_n": F.sum(on(VALID, "support").otherwise(0)),
@@ -124,9 +124,8 @@ def select_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
             *[m.alias(name) for name, m in valid.items()],
         )
     )
-    return winning_epochs(history, carry=list(valid)).withColumnRenamed(
-        "accuracy_pct", "test_accuracy_pct"
-    )
+    winners = winning_epochs(history, carry=list(valid))
+    return winners.withColumnRenamed("accuracy_pct", "test_accuracy_pct")
 
 
 def most_confused_pairs(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
@@ -173,12 +172,12 @@ def rank_suit_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         cells = decode_labels(cells, side, names, f"{side}_name")
     is_right = F.col("label") == F.col("pred")
 
-    def share_part(index: int):
+    def same_part(index: int):
         # 'ace of spades' has a rank and a suit; 'joker' is its own first and last part.
         truth, answer = (F.split(f"{side}_name", " of ", 2) for side in ("label", "pred"))
         return F.element_at(truth, index) == F.element_at(answer, index)
 
-    levels = {"card": is_right, "rank": is_right | share_part(1), "suit": is_right | share_part(-1)}
+    levels = {"card": is_right, "rank": is_right | same_part(1), "suit": is_right | same_part(-1)}
     counts = [
         F.sum(F.when(is_met, F.col("n")).otherwise(0)).alias(f"{level}_correct")
         for level, is_met in levels.items()
@@ -206,10 +205,10 @@ def approx_distinct_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     logits, label, row_id = F.col("logits"), F.col("label"), F.col("row_id")
-    missed_id = F.when(score.top_class(logits) != label, row_id)
+    missed_id = F.when(scores.top_class(logits) != label, row_id)
     per_run = (
         data.table("score_log")
-        .where(score.score_problem(logits, label).isNull())
+        .where(scores.score_problem(logits, label).isNull())
         .groupBy("run_id", "data_set")
         .agg(
             F.hll_sketch_agg(row_id, SKETCH_BITS).alias("scored"),

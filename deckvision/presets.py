@@ -66,7 +66,7 @@ RANK = Preset(
     optimizer=AdamW(rate=0.001, decay=0.01),
     epochs=20,
     batch_size=32,
-    min_updates=300,
+    min_updates=200,
     patience=10,
 )
 CARD = Preset(
@@ -96,7 +96,7 @@ SUIT = replace(
     target=SUITS_ONLY,
     widths={"conv1": 8, "conv2": 16, "conv3": 16, "lin1": 64, "out": SUITS_ONLY.classes},
     epochs=12,
-    min_updates=600,
+    min_updates=300,
 )
 
 PRESETS = {preset.name: preset for preset in (RANK, CARD, RESNET, SUIT)}

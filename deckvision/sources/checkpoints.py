@@ -8,8 +8,11 @@ be made again, and never touches another one. Plain unpartitioned tables are rea
 import secrets
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -21,8 +24,9 @@ from deckvision.operators.ordering import top_rows
 from deckvision.operators.weights import (
     WEIGHT_COLUMNS,
     CheckpointError,
-    assemble_model,
+    as_model,
     assemble_state,
+    collect_tensors,
     state_chunks,
     tensor_summaries,
 )
@@ -34,6 +38,7 @@ from deckvision.runtime import (
     path_exists,
     spread,
 )
+from deckvision.sources.outputs import write_parquet
 from deckvision.sources.tables import SCHEMAS
 
 SAVE_KEY = ["checkpoint_id", "save_id"]
@@ -49,6 +54,19 @@ def preprocessing_of(header: Row) -> Preprocessing:
     return Preprocessing(header.input_side, header.is_normalized, header.antialias is not False)
 
 
+def _belongs_to(header: Row) -> Column:
+    return (F.col("checkpoint_id") == header.checkpoint_id) & (F.col("save_id") == header.save_id)
+
+
+@contextmanager
+def _blaming(*headers: Row) -> Iterator[None]:
+    try:
+        yield
+    except CheckpointError as error:
+        named = (f"checkpoint {h.checkpoint_id} of model '{h.model_name}'" for h in headers)
+        raise CheckpointError(f"{', '.join(named)}: {error}") from None
+
+
 class CheckpointStore:
     """The checkpoints in a folder, which need not exist until the first save."""
 
@@ -99,25 +117,27 @@ class CheckpointStore:
 
     def weights(self, header: Row) -> DataFrame:
         """One checkpoint's weight table; only its own partition is read."""
-        is_own = (F.col("checkpoint_id") == header.checkpoint_id) & (
-            F.col("save_id") == header.save_id
-        )
-        return self.tensors().where(is_own).select(*WEIGHT_COLUMNS)
-
-    def _restore(self, header: Row, assemble: Callable, **options):
-        try:
-            return assemble(
-                self.weights(header), header.network, preprocessing_of(header), **options
-            )
-        except CheckpointError as error:
-            which = f"checkpoint {header.checkpoint_id} of model '{header.model_name}'"
-            raise CheckpointError(f"{which}: {error}") from None
+        return self.tensors().where(_belongs_to(header)).select(*WEIGHT_COLUMNS)
+
+    def models(self, headers: Sequence[Row], dtype=np.float32) -> list[Model]:
+        """The models of several checkpoints, fetched together."""
+        wanted = reduce(or_, map(_belongs_to, headers)) & (F.col("slot") == "value")
+        with _blaming(*headers):
+            tensors = collect_tensors(self.tensors().where(wanted), by="checkpoint_id")
+        models = []
+        for header in headers:
+            with _blaming(header):
+                own = tensors[header.checkpoint_id]
+                models.append(as_model(own, header.network, preprocessing_of(header), dtype))
+        return models
 
     def model(self, header: Row, dtype=np.float32) -> Model:
-        return self._restore(header, assemble_model, dtype=dtype)
+        return self.models([header], dtype)[0]
 
     def state(self, header: Row, dtype=np.float32) -> TrainingState:
-        return self._restore(header, assemble_state, step=header.step, dtype=dtype)
+        with _blaming(header):
+            inputs = preprocessing_of(header)
+            return assemble_state(self.weights(header), header.network, inputs, header.step, dtype)
 
     def load_checkpoint(self, model_name: str, epoch: int | None = None, dtype=np.float32) -> Model:
         """A model at its best or at the given epoch, computing in the given precision."""
@@ -126,11 +146,7 @@ class CheckpointStore:
     def _commit(self, headers: DataFrame, tensors: DataFrame) -> None:
         save = f"save_id={uuid.uuid4()}"
         for name, table in (("checkpoint_tensors", tensors), ("checkpoints", headers)):
-            writer = table.drop("save_id").write.partitionBy(*PLACE)
-            # Weights hardly repeat, so building dictionaries of them is wasted work.
-            writer.option("parquet.enable.dictionary", False).parquet(
-                f"{self.folder}/{name}.parquet/{save}"
-            )
+            write_parquet(table.drop("save_id"), f"{self.folder}/{name}.parquet/{save}", PLACE)
 
     def save_checkpoint(
         self,

@@ -12,10 +12,20 @@ from deckvision.runtime import hadoop_path, in_parallel, local_table, scratch_fo
 
 log = logging.getLogger(__name__)
 
+# Spark decodes thousands of a row group's rows at once, which is too much of these columns.
+WIDE_COLUMNS = {"pixels", "tensor", "vals", "features", "map"}
+WIDE_ROW_OPTIONS = {"parquet.block.row.count.limit": 256, "parquet.enable.dictionary": False}
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet table; it is an error if there already is one."""
+    options = WIDE_ROW_OPTIONS if WIDE_COLUMNS & set(df.columns) else {}
+    df.write.options(**options).partitionBy(*partition_by).parquet(path)
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back, so that later steps reuse the work."""
-    df.write.partitionBy(*partition_by).parquet(path)
+    write_parquet(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -71,7 +81,7 @@ class Commits:
 
     def append(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         with self.writing() as folder:
-            df.write.partitionBy(*partition_by).parquet(folder)
+            write_parquet(df, folder, partition_by)
         return folder
 
     def read(self, schema: StructType, numbers: Sequence[int]) -> DataFrame:

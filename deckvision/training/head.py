@@ -17,6 +17,8 @@ def _as_vectors(features: DataFrame) -> DataFrame:
 
 def fit_head(features: DataFrame, classes: int) -> LogisticRegressionModel:
     """A dense layer under cross-entropy is multinomial logistic regression, so MLlib fits it."""
+    if features.isEmpty():
+        raise ValueError("there are no usable train samples to fit a layer to")
     # Declaring the classes keeps an output for those that the samples happen to lack.
     declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     label = F.col("label").cast("double").alias("label", metadata=declared)

@@ -66,4 +66,4 @@ def refresh_statistics(pictures: DataFrame, model: Model) -> tuple[Model, DataFr
             for statistic in ("running_mean", "running_var"):
                 model.weights[f"{layer}.{statistic}"][row.channel] = row[statistic]
         found += rows
-    return model, local_table(spark, found, STATISTICS)
+    return model, local_table(spark, found, STATISTICS).coalesce(1)

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,14 +13,20 @@ from pyspark.sql import functions as F
 
 from deckvision.networks.architectures import layer_of
 from deckvision.networks.model import AdamW, Gradient, Model, TrainingState
-from deckvision.runtime import broadcasting, cores
+from deckvision.presets import TRAIN, Preset
+from deckvision.runtime import broadcasting, cached, cores, local_table
 from deckvision.training.reduction import Vectors, sum_over_partitions
-from deckvision.training.samples import SAMPLE_COLUMNS, minibatches
+from deckvision.training.samples import SAMPLE_COLUMNS, Samples, minibatches
 
 # Every task returns a whole gradient, so tasks are made long; but one is also what a lost
 # executor costs, so they get no more batches than this.
 MAX_BATCHES_PER_TASK = 2048
 
+STEP_REPORT = (
+    "update_no int, layer string, n bigint, batches bigint, loss double, gradient_norm double, "
+    "change_norm double"
+)
+
 
 @dataclass(frozen=True)
 class Batches:
@@ -107,3 +114,27 @@ def synchronous_step(batches: Batches, start: TrainingState, optimizer: AdamW) -
     if "running" in sums:
         state.model.values[len(gradient) :] = sums["running"] / n
     return Step(state, loss_sum / n, _layer_norms(model, gradient), _layer_norms(model, change))
+
+
+def train_synchronously(
+    samples: Samples, state: TrainingState, preset: Preset, updates: int
+) -> tuple[TrainingState, DataFrame]:
+    """Make updates over the whole train split, and report each layer by layer.
+
+    Batch norms need complete batches. Without them, batches only cut up the sum, and every sample
+    takes part. If there is nothing to train on, the state stays and the report is empty.
+    """
+    train, n, size = samples.split(TRAIN), samples.size(TRAIN), preset.batch_size
+    has_norms = state.model.trained_size < state.model.values.size
+    report = []
+    if n >= (size if has_norms else 1):
+        batches = (interleaved_batches if has_norms else consecutive_batches)(train, n, size)
+        with cached(batches.rows) if updates > 1 else nullcontext():
+            for number in range(1, updates + 1):
+                step = synchronous_step(batches, state, preset.optimizer)
+                state = step.state
+                report += [
+                    (number, layer, n, n // size, step.loss, norm, step.change_norms[layer])
+                    for layer, norm in step.gradient_norms.items()
+                ]
+    return state, local_table(train.sparkSession, report, STEP_REPORT).coalesce(1)

@@ -96,9 +96,8 @@ def test_workers_are_averaged_by_their_updates(samples):
 
 
 def test_workers_grow_with_the_data_up_to_the_cluster():
-    assert [
-        worker_count(RANK, size, 4000) for size in (32, 500, 50_000, 10**9)
-    ] == [1, 1, 104, 4000]
+    preset, sizes = replace(RANK, min_updates=300), (32, 500, 50_000, 10**9)
+    assert [worker_count(preset, size, 4000) for size in sizes] == [1, 1, 104, 4000]
 
 
 @pytest.mark.parametrize("claimed_bytes", [52, 2**24], ids=["fetched", "summed by executors"])
