@@ -1,3 +1,3 @@
-"""Spark jobs that prepare picture sets and train, score and judge image classifiers on them."""
+"""Spark jobs that prepare picture sets and train, score and evaluate image classifiers on them."""
 
 __version__ = "0.1.0"

@@ -22,7 +22,9 @@ def salt(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFr
 
     The rows of a hot key are dealt over many salts, and the table's row is repeated for each.
     """
-    digest = F.xxhash64(*keys).alias("_digest")
+    # Equal keys of different types hash differently, so both sides hash them in one type.
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    digest = F.xxhash64(*typed).alias("_digest")
     counts = rows.groupBy(digest).count().where(f"count > {ROWS_PER_SALT}")
     hottest = counts.orderBy(F.desc("count"), "_digest").limit(HOT_KEYS)
     hot = hottest.selectExpr(
@@ -39,15 +41,20 @@ def salt(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key: broadcast if it is found small, else salted."""
-    copy = local_if_small(table)
-    if copy is not table:
-        return rows.join(F.broadcast(copy), list(keys), "left")
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table of any size that has only a few rows per key."""
     rows, table = salt(rows, table, keys)
     return rows.join(table, [*keys, "_salt"], "left").drop("_salt")
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``salted_join``, but without shuffling the rows if a check finds the table small."""
+    copy = local_if_small(table)
+    if copy is table:
+        return salted_join(rows, table, keys)
+    return rows.join(F.broadcast(copy), list(keys), "left")
+
+
 def keep_likely_matches(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Drop most rows of a wide table that match none of ``rows``, before it is shuffled.
 

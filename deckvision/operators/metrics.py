@@ -24,11 +24,11 @@ def usable_scores(scores: DataFrame, with_loss: bool = True) -> DataFrame:
     """
     logits, label = F.col("logits"), F.col("label")
     sound = scores.where(score_problem(logits, label).isNull())
-    judged = sound.withColumn("pred", top_class(logits))
+    reduced = sound.withColumn("pred", top_class(logits))
     if with_loss:
-        judged = judged.withColumn("loss", cross_entropy(logits, label))
+        reduced = reduced.withColumn("loss", cross_entropy(logits, label))
     # With the only string in the key, the other columns fit a hash aggregate and need no sort.
-    return judged.drop("logits").dropDuplicates([*SCORE_KEY, "data_set"])
+    return reduced.drop("logits").dropDuplicates([*SCORE_KEY, "data_set"])
 
 
 def unusable_scores(scores: DataFrame) -> DataFrame:

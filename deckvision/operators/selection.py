@@ -1,36 +1,29 @@
-"""Checkpoint selection and early stopping, replayed over the logged epochs of any number of runs.
+"""Checkpoint selection, replayed over the logged epochs of any number of runs.
 
-A history has ``run_id``, ``epoch``, ``test_accuracy_pct`` and, for early stopping,
-``test_loss_sum``. Rows may be repeated. A run is handled in pages of consecutive epochs, so no
-task or array ever holds more than a page of it, however long it is.
+A history has ``run_id``, ``epoch`` and ``test_accuracy_pct``, and its rows may be repeated.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckvision.functions.scores import is_number
-from deckvision.runtime import materialize
 
 PAGE_BITS = 13
 
-# What a run knows after an epoch. Epochs without a loss leave the last three as they are.
-BEFORE_FIRST_EPOCH = (
-    "named_struct('epoch', cast(null as int), 'epochs_run', 0L, "
-    "'accuracy_epoch', cast(null as int), 'accuracy_pct', double('-inf'), "
-    "'counter', 0, 'best_epoch', cast(null as int), 'best_loss', cast(null as double))"
-)
 
-
-def _page() -> Column:
+def page_of_epoch() -> Column:
     return F.shiftright("epoch", PAGE_BITS).alias("page")
 
 
-def _pages(history: DataFrame, *measures: str) -> DataFrame:
-    epochs = F.sort_array(F.collect_set(F.struct("epoch", *measures)))
-    return history.groupBy("run_id", _page()).agg(epochs.alias("epochs"))
+def epoch_pages(history: DataFrame, measure: str) -> DataFrame:
+    """Each run cut into pages of consecutive ``epochs``, in order and without copies.
+
+    A page has a fixed greatest size, so a run of any length spreads over tasks.
+    """
+    epochs = F.sort_array(F.collect_set(F.struct("epoch", measure)))
+    return history.groupBy("run_id", page_of_epoch()).agg(epochs.alias("epochs"))
 
 
 def _earlier(*group: str, order: str):
@@ -42,7 +35,8 @@ def best_epochs(history: DataFrame) -> DataFrame:
 
     An epoch is saved if it strictly beats 0 and all earlier ones; the last one saved wins.
     """
-    pages = _pages(history.where(is_number(F.col("test_accuracy_pct"))), "test_accuracy_pct")
+    accuracy = F.col("test_accuracy_pct")
+    pages = epoch_pages(history.where(is_number(accuracy)), "test_accuracy_pct")
     peak = F.max(F.array_max("epochs.test_accuracy_pct"))
     context = pages.select(
         "run_id",
@@ -51,7 +45,6 @@ def best_epochs(history: DataFrame) -> DataFrame:
         peak.over(Window.partitionBy("run_id")).alias("run_peak"),
     )
     epochs = pages.join(context, ["run_id", "page"]).select(*context.columns, F.inline("epochs"))
-    accuracy = F.col("test_accuracy_pct")
     on_page = F.max(accuracy).over(_earlier("run_id", "page", order="epoch"))
     is_saved = accuracy > F.col("prev_best_pct")
     best_before = F.greatest(F.lit(0.0), "earlier_peak", on_page)
@@ -82,113 +75,3 @@ def winning_epochs(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The winners of ``best_epochs`` alone, with their ``carry`` columns, by one aggregate."""
     winner = F.max_by(F.struct("best_epoch", "accuracy_pct", *carry), merit()).alias("winner")
     return candidate_epochs(history).groupBy("run_id").agg(winner).select("run_id", "winner.*")
-
-
-def _is_stopped(state: Column) -> Column:
-    return state["counter"] >= F.col("patience")
-
-
-def _after(state: Column, logged: Column) -> Column:
-    """A run's state one epoch later. An equal loss improves at min_delta 0; NaN never does."""
-    epoch, loss, accuracy = logged["epoch"], logged["test_loss_sum"], logged["test_accuracy_pct"]
-    gain = state["best_loss"] - loss
-    is_gain = ~F.isnan(gain) & (gain >= F.col("min_delta"))
-    improves = loss.isNotNull() & (state["best_epoch"].isNull() | is_gain)
-    is_peak = ~F.isnan(accuracy) & (accuracy > state["accuracy_pct"])
-
-    def renewed(name: str, condition: Column, value: Column) -> Column:
-        return F.when(condition, value).otherwise(state[name]).alias(name)
-
-    return F.struct(
-        epoch.alias("epoch"),
-        (state["epochs_run"] + 1).alias("epochs_run"),
-        renewed("accuracy_epoch", is_peak, epoch),
-        renewed("accuracy_pct", is_peak, accuracy),
-        renewed("counter", loss.isNotNull(), F.when(improves, 0).otherwise(state["counter"] + 1)),
-        renewed("best_epoch", improves, epoch),
-        renewed("best_loss", improves, loss),
-    )
-
-
-def _read_page(pages: DataFrame, keep_trace: bool) -> DataFrame:
-    """Move ``state`` through a page's epochs until the run stops; ``trace`` holds each step."""
-
-    def advance(state: Column, logged: Column) -> Column:
-        return F.when(_is_stopped(state), state).otherwise(_after(state, logged))
-
-    def extend(states: Column, logged: Column) -> Column:
-        last = F.element_at(states, -1)
-        return F.when(_is_stopped(last), states).otherwise(
-            F.array_append(states, _after(last, logged))
-        )
-
-    if not keep_trace:
-        return pages.withColumn("state", F.aggregate("epochs", "state", advance)).drop("epochs")
-    traced = pages.withColumn("trace", F.aggregate("epochs", F.array("state"), extend))
-    steps = {"state": F.element_at("trace", -1), "trace": F.slice("trace", 2, F.size("trace"))}
-    return traced.withColumns(steps).drop("epochs")
-
-
-def _replay(history: DataFrame, settings: Sequence[tuple[int, float]], keep_trace: bool):
-    """One row per run, setting and page that the run reaches, with the ``state`` after it."""
-    if any(patience < 1 for patience, _ in settings):
-        raise ValueError("patience must be at least 1")
-    options = [
-        F.struct(F.lit(patience).alias("patience"), F.lit(float(min_delta)).alias("min_delta"))
-        for patience, min_delta in settings
-    ]
-    start = F.inline(F.array(*options)), F.expr(BEFORE_FIRST_EPOCH).alias("state")
-    pages = _pages(history, "test_loss_sum", "test_accuracy_pct")
-    first, last = history.agg(F.min(_page()), F.max(_page())).first()
-    if first == last:
-        whole_runs = pages.withColumn("next_page", F.lit(None).cast("int"))
-        return _read_page(whole_runs.select("*", *start), keep_trace)
-
-    # Some run may span pages. Each job reads one more page of every run that has not stopped.
-    in_order = Window.partitionBy("run_id").orderBy("page")
-    links = {"next_page": F.lead("page").over(in_order), "previous": F.lag("page").over(in_order)}
-    keys = ["run_id", "page"]
-    pages = materialize(pages.join(pages.select(*keys).withColumns(links), keys))
-    due, done = pages.where(F.col("previous").isNull()).select("*", *start), []
-    while True:
-        done.append(materialize(_read_page(due, keep_trace)))
-        going = done[-1].where(~_is_final())
-        if going.isEmpty():
-            return reduce(DataFrame.unionByName, done)
-        page = F.col("next_page").alias("page")
-        due = going.select("run_id", page, "patience", "min_delta", "state").join(pages, keys)
-
-
-def _is_final() -> Column:
-    return F.col("next_page").isNull() | _is_stopped(F.col("state"))
-
-
-def early_stop(history: DataFrame, patience: int = 10, min_delta: float = 0.0) -> DataFrame:
-    """Each epoch with a loss, up to the stop: its status, the counter and the best loss so far.
-
-    A loss at least ``min_delta`` below the best replaces it and zeroes the counter. Any other
-    adds 1, and the run stops when the counter reaches ``patience``.
-    """
-    losses = history.where(F.col("test_loss_sum").isNotNull())
-    steps = _replay(losses, [(patience, min_delta)], keep_trace=True)
-    status = (
-        F.when(F.col("epochs_run") == 1, "first")
-        .when(F.col("counter") == 0, "improved")
-        .when(F.col("counter") < patience, "waiting")
-        .otherwise("stopped")
-    )
-    best_loss = F.when(~F.isnan("best_loss"), F.col("best_loss")).alias("best_loss")
-    return steps.select("run_id", F.inline_outer("trace")).select(
-        "run_id", "epoch", status.alias("status"), "counter", "best_epoch", best_loss
-    )
-
-
-def stopping_outcomes(history: DataFrame, settings: Sequence[tuple[int, float]]) -> DataFrame:
-    """How each run ends under each (patience, min_delta) setting.
-
-    ``epoch`` is the last one that the run reaches and ``epochs_run`` their number; ``best_epoch``
-    has the best loss and ``accuracy_epoch`` the best accuracy until then.
-    """
-    ends = _replay(history, settings, keep_trace=False).where(_is_final())
-    states = ends.select("run_id", "patience", "min_delta", "state.*")
-    return states.withColumn("is_stopped", F.col("counter") >= F.col("patience"))

@@ -1,4 +1,4 @@
-"""Jobs that judge stored models on the labelled set."""
+"""Jobs that evaluate stored models on the labelled set."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -166,8 +166,8 @@ def rescore_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     ranking = Window.partitionBy("model_name").orderBy(F.desc("correct"), "epoch", "checkpoint_id")
-    judged = headers.join(totals, "checkpoint_id", "left").fillna(0, list(counts))
-    return judged.select(
+    rescored = headers.join(totals, "checkpoint_id", "left").fillna(0, list(counts))
+    return rescored.select(
         "checkpoint_id",
         "model_name",
         "epoch",

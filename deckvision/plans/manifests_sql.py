@@ -44,7 +44,7 @@ WITH files AS (
   WHERE r.line_no > 1 AND r.line <> ''
 ), valued AS (
   SELECT *, [fields[list_position(names, w)] FOR w IN wanted] AS v FROM picked
-), judged AS (
+), checked AS (
   SELECT file_name, line_no, v, CASE
     WHEN list_sort([n FOR n IN names IF list_contains(wanted, n)])
          IS DISTINCT FROM list_sort(wanted) THEN 'bad_header'
@@ -56,7 +56,7 @@ WITH files AS (
 )
 SELECT file_name, line_no, status, ok[1]::INT AS class_index, ok[2] AS filepaths,
        ok[3] AS labels, ok[4] AS card_type, ok[5] AS data_set
-FROM (SELECT *, CASE WHEN status = 'ok' THEN v END AS ok FROM judged)
+FROM (SELECT *, CASE WHEN status = 'ok' THEN v END AS ok FROM checked)
 """
 
 DELIVERED_RANK_CODES = f"""

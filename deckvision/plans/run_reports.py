@@ -5,8 +5,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckvision.functions.scores import is_finite
-from deckvision.operators import selection
+from deckvision.functions.scores import is_finite, is_number
+from deckvision.operators import selection, stopping
 from deckvision.operators.joins import lookup
 from deckvision.operators.ordering import top_rows
 from deckvision.presets import RANK
@@ -36,50 +36,44 @@ def early_stopping(
     min_delta: float = RANK.min_delta,
 ) -> DataFrame:
     """Early stopping replayed on every run's test loss, epoch by epoch up to the stop."""
-    return selection.early_stop(_epochs(spark, data_dir), patience, min_delta)
+    return stopping.early_stop(_epochs(spark, data_dir), patience, min_delta)
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run would have stopped, and whether loss and accuracy pick the same epoch."""
-    outcomes = selection.stopping_outcomes(
-        _epochs(spark, data_dir), [(RANK.patience, RANK.min_delta)]
-    )
-    runs = _presets(spark, data_dir).join(outcomes, "run_id", "left").fillna({"epochs_run": 0})
-    is_saved = F.col("accuracy_pct") > 0
-    saved = {name: F.when(is_saved, F.col(name)) for name in ("accuracy_epoch", "accuracy_pct")}
-    return runs.withColumns(saved).select(
-        "run_id",
-        "preset",
-        "epochs_run",
-        F.when(F.col("is_stopped"), F.col("epoch")).alias("stop_epoch"),
-        F.col("best_epoch").alias("loss_epoch"),
-        "accuracy_epoch",
-        "accuracy_pct",
-        (F.col("best_epoch") == F.col("accuracy_epoch")).alias("epochs_agree"),
+    epochs = stopping.with_outcomes(_epochs(spark, data_dir), [(RANK.patience, RANK.min_delta)])
+    accuracy = F.col("test_accuracy_pct")
+    standing = F.struct(accuracy, F.bitwise_not("epoch"), "epoch")
+    winner = F.max(F.when(is_number(accuracy) & (accuracy > 0), standing))
+    runs = (
+        epochs.where("is_reached")
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("epochs_run"),
+            F.max(F.when(F.col("is_stopped"), F.col("last_epoch"))).alias("stop_epoch"),
+            F.max("best_epoch").alias("loss_epoch"),
+            winner["epoch"].alias("accuracy_epoch"),
+            winner["test_accuracy_pct"].alias("accuracy_pct"),
+        )
     )
+    listed = _presets(spark, data_dir).join(runs, "run_id", "left").fillna({"epochs_run": 0})
+    return listed.withColumn("epochs_agree", F.col("loss_epoch") == F.col("accuracy_epoch"))
 
 
 def early_stopping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each early-stopping setting, the epochs it would have saved and the accuracy it costs."""
+    losses = _epochs(spark, data_dir).where(F.col("test_loss_sum").isNotNull())
+    epochs = stopping.with_outcomes(losses, list(product(SWEEP_PATIENCES, SWEEP_MIN_DELTAS)))
     accuracy = F.zeroifnull(F.nanvl("test_accuracy_pct", F.lit(0.0)))
-    logged = _epochs(spark, data_dir).withColumn("test_accuracy_pct", accuracy)
-    losses = logged.where(F.col("test_loss_sum").isNotNull())
-    settings = list(product(SWEEP_PATIENCES, SWEEP_MIN_DELTAS))
-    outcomes = selection.stopping_outcomes(losses, settings)
-    whole_runs = losses.groupBy("run_id").agg(
-        F.count_distinct("epoch").alias("epochs_logged"),
-        F.max("test_accuracy_pct").alias("peak_pct"),
+    runs = epochs.groupBy("patience", "min_delta", "run_id", "is_stopped").agg(
+        F.count_if(~F.col("is_reached")).alias("saved"),
+        (F.max(accuracy) - F.max(F.when(F.col("is_reached"), accuracy))).alias("lost"),
     )
-    lost = F.when(F.col("is_stopped"), F.col("peak_pct") - F.col("accuracy_pct")).otherwise(0)
-    return (
-        outcomes.join(whole_runs, "run_id")
-        .groupBy("patience", "min_delta")
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if("is_stopped").alias("stopped_runs"),
-            F.sum(F.col("epochs_logged") - F.col("epochs_run")).alias("epochs_saved"),
-            F.avg(lost).alias("mean_accuracy_lost"),
-        )
+    return runs.groupBy("patience", "min_delta").agg(
+        F.count("*").alias("runs"),
+        F.count_if("is_stopped").alias("stopped_runs"),
+        F.sum("saved").alias("epochs_saved"),
+        F.avg(F.when(F.col("is_stopped"), F.col("lost")).otherwise(0)).alias("mean_accuracy_lost"),
     )
 
 

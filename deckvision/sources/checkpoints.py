@@ -41,6 +41,9 @@ from deckvision.runtime import (
 from deckvision.sources.outputs import write_parquet
 from deckvision.sources.tables import SCHEMAS
 
+# Headers without the last column stand for models that resize with antialiasing.
+HEADERS = f"{SCHEMAS['checkpoints']}, antialias boolean"
+TENSORS = SCHEMAS["checkpoint_tensors"]
 SAVE_KEY = ["checkpoint_id", "save_id"]
 PLACE = ["model_name", "epoch"]
 
@@ -73,19 +76,18 @@ class CheckpointStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def _read(self, name: str, optional: str = "") -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        schema = f"{SCHEMAS[name]}, {optional} save_id string"
+    def _read(self, name: str, columns: str) -> DataFrame:
+        path, schema = f"{self.folder}/{name}.parquet", f"{columns}, save_id string"
         if not path_exists(self.spark, path):
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(path).fillna({"save_id": ""})
 
     def headers(self) -> DataFrame:
-        return self._read("checkpoints", optional="antialias boolean,")
+        return self._read("checkpoints", HEADERS)
 
     def tensors(self) -> DataFrame:
         """All chunks, also those of saves without a header."""
-        return self._read("checkpoint_tensors").select(*SAVE_KEY, *WEIGHT_COLUMNS)
+        return self._read("checkpoint_tensors", TENSORS).select(*SAVE_KEY, *WEIGHT_COLUMNS)
 
     def tensors_of(self, headers: DataFrame, carry: Sequence[str] = PLACE) -> DataFrame:
         """The chunks of these checkpoints, with the ``carry`` columns of their headers."""
@@ -161,15 +163,22 @@ class CheckpointStore:
         Returns the new id. Ids grow with time and need no coordination between runs.
         """
         checkpoint_id = (time.time_ns() // 10**6) << 20 | secrets.randbits(20)
-        network, inputs = state.model.network, state.model.preprocessing
-        row = (checkpoint_id, model_name, network, inputs.side, inputs.is_normalized, epoch)
-        row += (state.step, accuracy_pct, best_before_pct, datetime.now(UTC), inputs.antialias)
-        header = local_table(self.spark, [row], f"{SCHEMAS['checkpoints']}, antialias boolean")
-        owner = {
-            "checkpoint_id": F.lit(checkpoint_id),
-            "model_name": F.lit(model_name),
-            "epoch": F.lit(epoch),
+        inputs = state.model.preprocessing
+        fields = {
+            "checkpoint_id": checkpoint_id,
+            "model_name": model_name,
+            "network": state.model.network,
+            "input_side": inputs.side,
+            "is_normalized": inputs.is_normalized,
+            "epoch": epoch,
+            "step": state.step,
+            "accuracy_pct": accuracy_pct,
+            "best_acc": best_before_pct,
+            "saved_at": datetime.now(UTC),
+            "antialias": inputs.antialias,
         }
+        header = local_table(self.spark, [fields.values()], HEADERS)
+        owner = {name: F.lit(fields[name]) for name in ("checkpoint_id", *PLACE)}
         with broadcasting(self.spark, state) as shared:
             self._commit(header, state_chunks(shared, self.spark).withColumns(owner))
         return checkpoint_id

@@ -7,7 +7,7 @@ Each function keeps its tables and its progress in ``folder``, and goes on from
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckvision.operators import metrics, selection
+from deckvision.operators import metrics, selection, stopping
 from deckvision.runtime import broadcast_if_small, cached, local_table
 from deckvision.streaming.upserts import CATCH_UP, KeyedTable, LiveTable, start_query
 
@@ -48,9 +48,8 @@ def keep_best_epochs(epochs: DataFrame, folder: str, trigger: dict = CATCH_UP) -
     def register(batch: DataFrame) -> None:
         table.upsert(selection.winning_epochs(batch, carry=["logged_at"]))
 
-    return LiveTable(
-        table, [start_query(epochs, register, f"{folder}/progress/best_epochs", trigger)]
-    )
+    query = start_query(epochs, register, f"{folder}/progress/best_epochs", trigger)
+    return LiveTable(table, [query])
 
 
 def keep_early_stopping(
@@ -63,24 +62,22 @@ def keep_early_stopping(
     """Each run's early-stopping counter, and whether it should stop.
 
     A late epoch can revise or withdraw a stop, so a counter alone would not do as state. The
-    losses are kept in a table, and the runs that a micro-batch touches are judged afresh.
+    losses are kept in a table, and the runs that a micro-batch touches are replayed.
     """
-    columns = "run_id", "epoch", "test_loss_sum", "test_accuracy_pct"
-    arriving = epochs.select(*columns).where(F.col("test_loss_sum").isNotNull())
+    loss = F.col("test_loss_sum")
+    arriving = epochs.where(loss.isNotNull()).select("run_id", "epoch", loss)
     losses = KeyedTable(f"{folder}/losses", arriving, ["run_id", "epoch"])
     states = local_table(epochs.sparkSession, [], RUN_STATE)
     table = KeyedTable(f"{folder}/run_states", states, ["run_id"])
 
-    def judge(batch: DataFrame) -> None:
+    def replay(batch: DataFrame) -> None:
         with cached(batch):
             losses.upsert(batch)
             # Live runs have recent ids, so this range lets Parquet skip the finished ones.
             in_range = F.col("run_id").between(*batch.agg(F.min("run_id"), F.max("run_id")).first())
             touched = broadcast_if_small(batch.select("run_id").distinct())
             history = losses.versions().where(in_range).join(touched, "run_id", "left_semi")
-            outcomes = selection.stopping_outcomes(history, [(patience, min_delta)])
-            table.upsert(outcomes.withColumnRenamed("epoch", "last_epoch"))
+            table.upsert(stopping.stopping_outcomes(history, [(patience, min_delta)]))
 
-    return LiveTable(
-        table, [start_query(arriving, judge, f"{folder}/progress/run_states", trigger)]
-    )
+    query = start_query(arriving, replay, f"{folder}/progress/run_states", trigger)
+    return LiveTable(table, [query])

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from tests.support import odd_tables
 
+# The tests are thousands of tiny jobs, which never repay the JVM's optimizing compiler.
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", SHORT_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -75,7 +75,7 @@ class Network:
     def conv(self, name, x, stride=1):
         w = self.weights[f"{name}.weight"]
         taps = self._taps(x, w.shape[2], stride, w.shape[2] // 2, 0)
-        y = sum(np.einsum("nchw,oc->nohw", tap, w[:, :, i, j], optimize=True) for i, j, tap in taps)
+        y = sum(np.tensordot(w[:, :, i, j], tap, (1, 1)) for i, j, tap in taps).swapaxes(0, 1)
         return y + self.weights.get(f"{name}.bias", np.zeros(1))[:, None, None]
 
     def pool(self, x, kernel=2, pad=0):

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from deckvision.functions import scores
-from deckvision.operators import metrics, selection
+from deckvision.operators import metrics, selection, stopping
 from deckvision.plans import run_reports, run_reports_sql, score_reports, score_reports_sql
 from deckvision.runtime import local_table
 from deckvision.training.epochs import Measures
@@ -133,7 +133,7 @@ def test_only_strictly_better_epochs_are_saved(spark):
     ],
 )
 def test_replay_and_training_stop_alike(spark, losses, min_delta, counters, best_epoch):
-    steps = selection.early_stop(history_of(spark, losses), 2, min_delta).orderBy("epoch").collect()
+    steps = stopping.early_stop(history_of(spark, losses), 2, min_delta).orderBy("epoch").collect()
     assert [step.counter for step in steps] == counters
     assert (steps[-1].status, steps[-1].best_epoch) == ("stopped", best_epoch)
 

@@ -120,7 +120,7 @@ def test_lookup_is_a_left_join_at_any_size(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 200 END AS key"
     rows = spark.range(6000).selectExpr("id", key)
-    table = spark.range(100).selectExpr("id AS key", "-id AS v")
+    table = spark.range(100).selectExpr("int(id) AS key", "-id AS v")
     found = joins.lookup(rows, table, ["key"])
     assert_same_rows(found, rows.join(table, "key", "left"), "id")
     assert ("_salt" in final_plan(found)) == (broadcast_rows == 10)
