@@ -71,7 +71,7 @@ class Splits:
     def rows(self, *splits: str) -> DataFrame:
         """``row_id``, ``split``, ``path`` and ``label`` of the kept rows. Files are not opened."""
         rows = select_split(select_target(self.labelled, "label"), *splits or SPLITS)
-        rows = exclude_paths(rows.dropna(subset="path"), JUNK_PATHS.values(), split=TRAIN)
+        rows = exclude_paths(rows.where("path IS NOT NULL"), JUNK_PATHS.values(), split=TRAIN)
         rows = exclude_classes(rows, "label", self.target.dropped_codes)
         return rows.where(F.col("label").between(0, self.target.classes - 1))
 
