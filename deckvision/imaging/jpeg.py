@@ -50,7 +50,9 @@ def decode(content: bytes, max_pixels: int) -> np.ndarray:
         tiles = tiles.reshape(rows, columns, part.down, part.across, 8, 8)
         plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(rows * part.down * 8, -1)
         factors = down // part.down, across // part.across
-        planes.append(_upsample(plane.round().clip(-128, 127), height, width, *factors))
+        # Flat blocks often land on exact halves, which common decoders take upwards.
+        levels = np.floor(plane + 0.5).clip(-128, 127)
+        planes.append(_upsample(levels, height, width, *factors))
     centred = np.stack(planes, axis=-1)
     if count == 3:
         centred = centred @ TO_RGB.T

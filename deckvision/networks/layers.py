@@ -1,7 +1,7 @@
 """The layers of the three networks.
 
 Activations are channel x height x width x picture. With pictures on the last axis a convolution
-is one matrix product and a batch norm works on contiguous rows, even in very narrow networks.
+is a matrix product and a batch norm works on contiguous rows, even in very narrow networks.
 ``apply`` returns a layer's output and the function that carries a gradient back through it.
 """
 
@@ -24,7 +24,7 @@ Applied = tuple[np.ndarray, Callable]
 
 @dataclass(frozen=True)
 class Pass:
-    """One trip through a network: inference unless there are ``gradients`` to fill."""
+    """One trip through a network: inference unless there are zeroed ``gradients`` to fill."""
 
     values: dict[str, np.ndarray]
     gradients: dict[str, np.ndarray] | None = None
@@ -77,7 +77,10 @@ def _correlate(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Conv(Layer):
-    """Convolution with zero padding, and with a bias if the model holds one."""
+    """Convolution with zero padding, and with a bias if the model holds one.
+
+    A layer that ``is_first`` passes no gradient back, since pictures need none.
+    """
 
     name: str
     kernel: int = 3
@@ -109,6 +112,7 @@ class Conv(Layer):
         return y, backward
 
     def _input_gradient(self, dy, weight, shape):
+        """By the mirrored kernel where that is cheaper, else by adding into each window."""
         if self.stride == 1 and (self.kernel == 1 or dy[0].size > len(dy)):
             mirrored = weight[:, :, ::-1, ::-1].swapaxes(0, 1).reshape(shape[0], -1)
             return _correlate(_windows(dy, self.kernel, 1, self.kernel // 2), mirrored)

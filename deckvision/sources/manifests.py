@@ -28,7 +28,8 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     names, wanted = F.col("names"), HEADER_NAMES.values()
     repeats = [F.size(names) - F.size(F.array_remove(names, name)) for name in wanted]
     places = [
-        (F.array_position(names, n) - 1).cast("int").alias(c) for c, n in HEADER_NAMES.items()
+        (F.array_position(names, name) - 1).cast("int").alias(column)
+        for column, name in HEADER_NAMES.items()
     ]
     layout = F.when(
         F.array(*repeats) == F.lit([1] * len(wanted)),
