@@ -1,11 +1,10 @@
 """Column functions over channel x height x width float tensors.
 
 They are iterator Arrow UDFs, so Spark runs a nest of them in one Python worker, a few rows at
-a time. ``channel_moments(normalize(resize(to_tensor())))`` never sends a tensor to the JVM.
+a time. ``channel_means(normalize(resize(to_tensor())))`` sends only its result to the JVM.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,6 @@ MOMENTS = ("mean_value", "mean_square", "row_moment", "col_moment")
 
 # Tensors are handed on as soon as they hold this many values.
 BATCH_VALUES = 2**17
-MOMENT_BATCH_ROWS = 1024
 
 
 def _udf(function: Callable, return_type: str, column: Column) -> Column:
@@ -39,26 +37,30 @@ def _unpack(batches: Iterator[pa.StructArray]) -> Iterator[np.ndarray | None]:
             yield data.values.to_numpy().reshape(shape.as_py()) if data.is_valid else None
 
 
-def _pack(tensors: Iterator[np.ndarray | None]) -> Iterator[pa.StructArray]:
+def _lots(tensors: Iterator[np.ndarray | None]) -> Iterator[list[np.ndarray | None]]:
     held, size = [], 0
     for tensor in tensors:
         held.append(tensor)
         size += 1 if tensor is None else tensor.size
         if size >= BATCH_VALUES:
-            yield _struct_array(held)
+            yield held
             held, size = [], 0
     if held:
-        yield _struct_array(held)
+        yield held
+
+
+def _pack(tensors: Iterator[np.ndarray | None]) -> Iterator[pa.StructArray]:
+    return map(_struct_array, _lots(tensors))
 
 
-def _struct_array(tensors: list[np.ndarray | None]) -> pa.StructArray:
+def _struct_array(tensors: list[np.ndarray | None], dtype=np.float64) -> pa.StructArray:
     filled = [np.empty(0) if tensor is None else tensor for tensor in tensors]
     offsets = np.cumsum([0] + [tensor.size for tensor in filled], dtype=np.int32)
     values = filled[0].ravel() if len(filled) == 1 else np.concatenate(filled, axis=None)
     shapes = pa.array([tensor.shape for tensor in filled], pa.list_(pa.int32()))
     is_null = [tensor is None for tensor in tensors]
     return pa.StructArray.from_arrays(
-        [shapes, pa.ListArray.from_arrays(offsets, values)],
+        [shapes, pa.ListArray.from_arrays(offsets, values.astype(dtype, copy=False))],
         ["shape", "data"],
         mask=pa.array(is_null) if any(is_null) else None,
     )
@@ -113,11 +115,6 @@ def normalize(tensor: Column, mean=resizing.NORMAL_MEAN, std=resizing.NORMAL_STD
     return _map_tensors(normalized, tensor)
 
 
-def single_precision(tensor: Column) -> Column:
-    """The tensor in 32-bit floats, for storing. The other functions compute in doubles."""
-    return tensor.cast(FLOAT_TENSOR)
-
-
 def channel_means(tensor: Column) -> Column:
     """The height x width mean over all channels."""
 
@@ -127,8 +124,9 @@ def channel_means(tensor: Column) -> Column:
     return _map_tensors(mean_plane, tensor)
 
 
-def channel_moments(tensor: Column) -> Column:
-    """Per channel, the means of v, v * v, v * row and v * column: a tensor's fingerprint."""
+def floats_and_moments(tensor: Column) -> Column:
+    """A struct of the ``tensor`` rounded to 32-bit floats, as networks take it, and its ``moments``:
+    per channel, the means of v, v * v, v * row and v * column."""
 
     def of_tensor(planes):
         channels, height, width = planes.shape
@@ -137,10 +135,13 @@ def channel_moments(tensor: Column) -> Column:
         totals = rows.sum(1), np.vecdot(flat, flat), rows @ np.arange(height), by_column.sum(1)
         return list(zip(*(np.array(totals) / (height * width)).tolist()))
 
-    def moments(batches):
+    def finished(batches):
         kind = pa.list_(pa.struct([(name, pa.float64()) for name in MOMENTS]))
-        found = (None if planes is None else of_tensor(planes) for planes in _unpack(batches))
-        return (pa.array(rows, kind) for rows in batched(found, MOMENT_BATCH_ROWS))
+        for lot in _lots(_unpack(batches)):
+            moments = [None if planes is None else of_tensor(planes) for planes in lot]
+            parts = _struct_array(lot, np.float32), pa.array(moments, kind)
+            yield pa.StructArray.from_arrays(parts, ["tensor", "moments"])
 
     fields = ", ".join(f"{name}: double" for name in MOMENTS)
-    return _udf(moments, f"array<struct<{fields}>>", tensor)
+    result = f"struct<tensor: {FLOAT_TENSOR}, moments: array<struct<{fields}>>>"
+    return _udf(finished, result, tensor)

@@ -1,50 +1,49 @@
-"""Tell a picture's format from its first bytes and decode it.
+"""PNG and JPEG decoding inside the executors' JVMs, by Java's ImageIO.
 
-Executors that have Pillow use it: it is faster, and also reads progressive JPEG and interlaced
-or 16-bit PNG. The others fall back on the small decoders beside this module.
+Spark's image source uses the same decoder, but reads only files and skips some of them.
+``PictureDecoder.java`` offers it for binary columns. It is compiled on first use by Janino, which
+comes with Spark, so the package needs neither a build step nor a JDK.
 """
 
-import io
-import struct
-import zlib
-
-import numpy as np
-
-from deckvision.imaging import jpeg, png
-
-try:
-    from PIL import Image
-except ImportError:
-    Image = None
-
-# A small file can claim any size; larger claims count as damage rather than exhaust a worker.
-MAX_PIXELS = 2**26
-
-FORMATS = {"png": png, "jpeg": jpeg}
-EIGHT_BIT_MODES = ("L", "LA", "RGB", "RGBA", "CMYK")
-SIGNS_OF_DAMAGE = (ValueError, LookupError, ZeroDivisionError, struct.error, zlib.error)
-
-
-def _decode_with_pillow(content: bytes, max_pixels: int) -> np.ndarray:
-    try:
-        Image.open(io.BytesIO(content)).verify()
-        image = Image.open(io.BytesIO(content))
-        if image.width * image.height > max_pixels:
-            raise ValueError("too many pixels")
-        if image.mode not in EIGHT_BIT_MODES:
-            image = image.convert("RGB" if image.mode == "P" else "L")
-        return np.frombuffer(image.tobytes(), np.uint8).reshape(image.height, image.width, -1)
-    except (OSError, SyntaxError, Image.DecompressionBombError) as error:
-        raise ValueError("damaged picture") from error
-
-
-def decode(content: bytes | None) -> tuple[str, np.ndarray] | None:
-    """The format and the height x width x channel bytes of a whole picture, else None."""
-    for name, fallback in FORMATS.items():
-        if content and content.startswith(fallback.SIGNATURE):
-            decoder = fallback.decode if Image is None else _decode_with_pillow
-            try:
-                return name, decoder(content, MAX_PIXELS)
-            except SIGNS_OF_DAMAGE:
-                return None
-    return None
+import threading
+import uuid
+import weakref
+import zipfile
+from importlib import resources
+
+from pyspark import SparkContext, SparkFiles
+from pyspark.sql import Column, SparkSession
+
+DECODED = "file_format string, height int, width int, channels int, pixels binary"
+
+_decoders = weakref.WeakKeyDictionary()
+_building = threading.Lock()
+
+
+def decoded(path: Column, content: Column) -> Column:
+    """A struct of ``DECODED``, or null for content that is empty, cut off, damaged or no picture.
+
+    The format is told from the first bytes. Pixels are 8-bit values by row, column and channel;
+    a palette gives its colours. A picture that does not fit in memory is an error naming ``path``.
+    """
+    context = SparkSession.active().sparkContext
+    with _building:
+        if context not in _decoders:
+            _decoders[context] = _build_decoder(context)
+    return Column(_decoders[context].apply(context._jvm.PythonUtils.toSeq([path._jc, content._jc])))
+
+
+def _build_decoder(context: SparkContext):
+    """Compile the decoder, have Spark serve it to the executors, and wrap it as a Java UDF."""
+    jvm = context._jvm
+    compiler = jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook((resources.files(__package__) / "PictureDecoder.java").read_text())
+    jar = f"{SparkFiles.getRootDirectory()}/picture-decoder-{uuid.uuid4().hex}.jar"
+    with zipfile.ZipFile(jar, "x") as archive:
+        for name, code in compiler.getBytecodes().items():
+            archive.writestr(f"{name.replace('.', '/')}.class", bytes(code))
+    context._jsc.addJar(jar)
+    decoder = compiler.getClassLoader().loadClass(f"{__package__}.PictureDecoder").newInstance()
+    sql = jvm.org.apache.spark.sql
+    function = sql.functions.udf(decoder, sql.types.DataType.fromDDL(DECODED))
+    return function.withName("decode_picture")

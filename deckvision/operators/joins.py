@@ -12,10 +12,6 @@ HOT_KEYS = 1024
 ROWS_PER_SALT = 128
 MAX_SALTS = 8192
 
-# The Bloom filter has at most this many 64-bit words, which bounds its broadcast.
-FILTER_WORDS = 2**21
-FILTER_BITS_PER_KEY = 3
-
 
 def salt(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` to join on beside the keys.
@@ -53,17 +49,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     if copy is table:
         return salted_join(rows, table, keys)
     return rows.join(F.broadcast(copy), list(keys), "left")
-
-
-def keep_likely_matches(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Drop most rows of a wide table that match none of ``rows``, before it is shuffled.
-
-    The keys of ``rows`` are folded into a blocked Bloom filter, which never loses a match.
-    """
-    word = f"pmod(xxhash64({key}), {FILTER_WORDS}) AS _word"
-    # Each six of the digest's top bits pick one bit of the word.
-    places = [f"int((xxhash64({key}) >> {58 - 6 * i}) & 63)" for i in range(FILTER_BITS_PER_KEY)]
-    bits = " | ".join(f"(1L << {place})" for place in places)
-    words = rows.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    probed = table.selectExpr("*", word).join(F.broadcast(words), "_word")
-    return probed.where(f"(_bits | {bits}) = _bits").drop("_word", "_bits")

@@ -16,36 +16,48 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deckvision.functions import tensors
-from deckvision.imaging import codec
+from deckvision.functions.arrays import computed_once
+from deckvision.imaging.codec import decoded
 from deckvision.imaging.resize import Preprocessing
 from deckvision.networks.architectures import COLOUR_CHANNELS
-from deckvision.operators.joins import keep_likely_matches, salt
-from deckvision.runtime import map_batches, spread, task_count
-from deckvision.sources.folders import find_files, read_file
+from deckvision.operators.joins import salt
+from deckvision.runtime import (
+    broadcast_if_small,
+    cores,
+    local_if_small,
+    map_batches,
+    spread,
+    task_count,
+)
+from deckvision.sources.folders import find_files, with_content
 
-DECODED = "file_format string, height int, width int, channels int, pixels binary"
 PICTURE_COLUMNS = ("height", "width", "pixels")
 
-# A decoding task hands its pictures on whenever they reach this size.
-DECODED_BATCH_BYTES = 16 * 2**20
-
-# Results can be far larger than small pictures, so they too are handed on in short batches.
+# Results can be far larger than small pictures, so they are handed on in short batches.
 MEASURED_BATCH_ROWS = 256
 
 
 def attach_images(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each row the columns of the file with its ``path``, and whether it ``has_file``.
 
-    Files that no row wants are mostly dropped at the scan. The rest are shuffled once, into as
-    many partitions as decoding needs. Both sides grow with the set, so the join is one that spills.
+    Rows that measure small are broadcast to the scan of the files, and only the wanted files move.
+    Otherwise both sides are shuffled once, with hot paths salted, into as many partitions as the
+    files have splits.
     """
-    wanted = keep_likely_matches(files, rows, "path").withColumn("has_file", F.lit(True))
-    sides = salt(rows, wanted, ["path"])
+    present = files.withColumn("has_file", F.lit(True))
+    few = local_if_small(rows)
+    if few is not rows:
+        found = present.join(F.broadcast(few), "path")
+        stored = files.select("path").join(F.broadcast(few.select("path")), "path", "left_semi")
+        lacking = few.join(F.broadcast(stored), "path", "left_anti").withColumn(
+            "has_file", F.lit(False)
+        )
+        joined = lacking.unionByName(found, allowMissingColumns=True)
+        return joined.repartition(cores(rows.sparkSession), F.xxhash64(*rows.columns))
     partitions, keys = task_count(files), ["path", "_salt"]
-    left, right = (side.repartition(partitions, *keys) for side in sides)
+    left, right = (side.repartition(partitions, *keys) for side in salt(rows, present, ["path"]))
     joined = left.hint("merge").join(right, keys, "left")
-    # Spark widens a join to the session's shuffle partitions, too many tasks for a small table.
-    return joined.drop("_salt").fillna({"has_file": False}).coalesce(partitions)
+    return joined.drop("_salt").fillna({"has_file": False})
 
 
 def _extended(df: DataFrame, dropped: str, added: str) -> tuple[StructType, pa.Schema]:
@@ -69,28 +81,10 @@ def decode_images(files: DataFrame, strict: bool = False, keep_pixels: bool = Tr
     ``attach_images`` also 'no_path' or 'missing'. With ``strict``, a file that does not decode
     is an error that names it.
     """
-    source = "content" if "content" in files.columns else "location"
-    schema, added = _extended(files, source, DECODED)
-
-    def decode_one(path: str, value: bytes | str | None) -> tuple | None:
-        decoded = codec.decode(value if source == "content" else read_file(value))
-        if decoded is None:
-            if strict:
-                raise ValueError(f"'{path}' is missing or not a readable picture")
-            return None
-        file_format, pixels = decoded
-        return file_format, *pixels.shape, pixels.tobytes() if keep_pixels else None
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rest, rows, size = batch.drop_columns(source), [], 0
-            for path, value in zip(batch["path"].to_pylist(), batch[source]):
-                rows.append(decode_one(path, value.as_py()))
-                size += len(rows[-1][-1]) if rows[-1] and keep_pixels else 0
-                if size >= DECODED_BATCH_BYTES or len(rows) == len(rest):
-                    yield _with_rows(rest[: len(rows)], rows, added)
-                    rest, rows, size = rest[len(rows) :], [], 0
-
+    picture = decoded(F.col("path"), F.col("content"))
+    if strict:
+        complaint = F.format_string("'%s' is missing or not a readable picture", "path")
+        picture = F.coalesce(picture, F.raise_error(complaint))
     has_file = F.col("has_file") if "has_file" in files.columns else F.lit(True)
     status = (
         F.when(F.col("path").isNull(), "no_path")
@@ -99,8 +93,9 @@ def decode_images(files: DataFrame, strict: bool = False, keep_pixels: bool = Tr
         .when(F.col("channels") != COLOUR_CHANNELS, "wrong_channels")
         .otherwise("ok")
     )
-    pictures = map_batches(files, decode, schema).withColumn("status", status)
-    return pictures.drop("has_file", *[] if keep_pixels else ["pixels"])
+    pictures = with_content(files).withColumn("_picture", computed_once(picture))
+    described = pictures.select("*", "_picture.*").withColumn("status", status)
+    return described.drop("content", "_picture", "has_file", *[] if keep_pixels else ["pixels"])
 
 
 def read_images(
@@ -129,21 +124,17 @@ def set_aside(pictures: DataFrame, *columns: str) -> DataFrame:
     return pictures.where(~is_usable()).select(*columns, F.col("status").alias("reason"))
 
 
-def _newest(uploads: DataFrame, key: str) -> DataFrame:
-    others = [name for name in uploads.columns if name != key]
-    newest = F.max_by(F.struct(*others), F.struct("uploaded_at", "upload_id"))
-    rows = uploads.groupBy(key).agg(newest.alias("upload")).select(key, "upload.*")
-    return spread(rows, key, scan=uploads)
-
-
-def distinct_uploads(uploads: DataFrame) -> DataFrame:
-    """Each upload once, however often it was delivered."""
-    return _newest(uploads, "upload_id")
-
-
 def current_uploads(uploads: DataFrame) -> DataFrame:
-    """The upload that holds each path now: the latest, and of those the highest ``upload_id``."""
-    return _newest(uploads, "path")
+    """The upload that holds each path now: the latest, and of those the highest ``upload_id``.
+
+    The replaced uploads are found without reading any content, and dropped at the scan unless they
+    measure too many. Copies stay; it is cheaper to drop them from a job's narrow results.
+    """
+    headers = uploads.select("upload_id", "path", "uploaded_at").distinct()
+    newest = F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
+    replaced = headers.join(headers.groupBy("path").agg(newest), "upload_id", "left_anti")
+    kept = uploads.join(broadcast_if_small(replaced.select("upload_id")), "upload_id", "left_anti")
+    return spread(kept.select("path", "upload_id", "content"), "upload_id", scan=uploads)
 
 
 def pictures_in(batch: pa.RecordBatch) -> list[np.ndarray | None]:
@@ -208,12 +199,13 @@ def antialias_effect(pictures: DataFrame, side: int) -> DataFrame:
 
 
 def images_to_tensors(pictures: DataFrame, preprocessing: Preprocessing) -> DataFrame:
-    """Replace ``pixels`` by ``tensor``: a network's input as a struct of shape and float data.
+    """Replace ``pixels`` by a network's input ``tensor``, a struct of shape and 32-bit data, and by
+    the ``moments`` of its channels. Both come from one pass.
 
     Resizing takes weighted means, so normalizing before it gives the same values as after it.
     """
     tensor, side = tensors.to_tensor(), preprocessing.side
     if preprocessing.is_normalized:
         tensor = tensors.normalize(tensor)
-    resized = tensors.resize(tensor, side, side, preprocessing.antialias)
-    return pictures.withColumn("tensor", resized).drop("pixels")
+    made = tensors.floats_and_moments(tensors.resize(tensor, side, side, preprocessing.antialias))
+    return pictures.withColumn("_made", made).select("*", "_made.*").drop("pixels", "_made")

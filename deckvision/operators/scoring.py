@@ -1,4 +1,4 @@
-"""Running networks over tables of decoded pictures, in inference mode and without a shuffle.
+"""Running networks over tables of decoded pictures, in inference mode and where they lie.
 
 A model is broadcast once; ``checkpoints`` has checked its size when it was loaded.
 """
@@ -58,11 +58,15 @@ def classify(pictures: DataFrame, model: Model | Broadcast, names: ClassNames) -
 
 
 def predict_files(files: DataFrame, model: Model | Broadcast, names: ClassNames) -> DataFrame:
-    """Each file's ``status``, ``class_id`` and ``class_name`` in place of its content."""
+    """Each file's ``status``, ``class_id`` and ``class_name`` in place of its content.
+
+    Copies of a row are scored where they lie, and dropped from the narrow result.
+    """
     kept = [name for name in files.columns if name not in ("content", "location")]
-    return classify(decode_images(files), model, names).select(
+    answers = classify(decode_images(files), model, names).select(
         *kept, "status", F.col("pred").alias("class_id"), F.col("pred_name").alias("class_name")
     )
+    return answers.dropDuplicates(kept)
 
 
 def extract_features(pictures: DataFrame, model: Model) -> DataFrame:

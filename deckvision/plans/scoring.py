@@ -121,7 +121,7 @@ def feature_maps_last_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predict_photos(data: Dataset, model_name: str, target: Target, output_dir, photos: Photos):
     model, splits = data.model_and_splits(model_name, target)
     if photos is None:
-        files = current_uploads(data.table("photo_uploads")).drop("uploaded_at")
+        files = current_uploads(data.table("photo_uploads"))
     else:
         files = file_sources(find_files(data.spark, photos))
     outputs = Outputs(data.spark, output_dir, "predict_photos")
@@ -165,7 +165,7 @@ def photo_normalization_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = score_with_models(photos, models).withColumns(
         {m: top_class(F.col(m)) for m in models}
     )
-    return answers.select(
+    return answers.dropDuplicates(["path", "upload_id"]).select(
         "path",
         "upload_id",
         "class_id",

@@ -67,7 +67,11 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark removes the files once nothing
+    refers to the result any more.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -107,12 +111,8 @@ def cores(spark: SparkSession) -> int:
 
 
 def task_count(scan: DataFrame) -> int:
-    """Partitions for compute-heavy work on a table: one per core, and more as the table grows."""
-    spark = scan.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if configured <= cores(spark):
-        return cores(spark)
-    return max(cores(spark), min(configured, scan.rdd.getNumPartitions()))
+    """Partitions for heavy work on a table: one per core, or one per split of its bytes if more."""
+    return max(cores(scan.sparkSession), scan.rdd.getNumPartitions())
 
 
 def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
@@ -137,13 +137,16 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether a table of plain columns may be broadcast. Only two numbers are fetched."""
+    sizes = [F.zeroifnull(F.octet_length(df[name].cast("string"))) for name in df.columns]
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(sum(sizes))).collect()[0]
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def local_if_small(df: DataFrame) -> DataFrame:
-    """A copy that needs no more computing if a check finds ``df`` small, else ``df`` itself."""
-    rows = df.take(MAX_BROADCAST_ROWS + 1)
-    text = sum(len(value) for row in rows for value in row if isinstance(value, str))
-    if len(rows) > MAX_BROADCAST_ROWS or text > MAX_BROADCAST_BYTES:
-        return df
-    return local_table(df.sparkSession, rows, df.schema)
+    """A copy that needs no more computing if ``df`` measures small, else ``df`` itself."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema) if is_small(df) else df
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deckvision.runtime import cores, hadoop_path, local_table, map_batches, materialize
 
@@ -20,6 +21,9 @@ ENTRY_SCHEMA = "location string, is_folder boolean, n_bytes bigint, modified_us
 ENTRIES_PER_BATCH = 10_000
 FILES_PER_TASK = 2_000
 
+# A task that reads files hands them on whenever they reach this size.
+READ_BATCH_BYTES = 16 * 2**20
+
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -94,7 +98,26 @@ def find_files(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     return local_table(spark, files, "path string, location string")
 
 
-def read_file(location: str | None) -> bytes | None:
+def with_content(files: DataFrame) -> DataFrame:
+    """Replace ``location`` by the file's ``content``, unless the table already has that."""
+    if "content" in files.columns:
+        return files
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest, held, size = batch.drop_columns("location"), [], 0
+            for location in batch["location"].to_pylist():
+                held.append(_read_file(location))
+                size += len(held[-1] or b"")
+                if size >= READ_BATCH_BYTES or len(held) == len(rest):
+                    yield rest[: len(held)].append_column("content", pa.array(held, pa.binary()))
+                    rest, held, size = rest[len(held) :], [], 0
+
+    schema = StructType([*files.drop("location").schema]).add("content", "binary")
+    return map_batches(files, read, schema)
+
+
+def _read_file(location: str | None) -> bytes | None:
     """A file's bytes, inside a task, or None if it is gone. Other failures retry the task."""
     if location is None:
         return None

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckvision.networks.model import Model
-from deckvision.operators.pictures import distinct_uploads, set_aside
+from deckvision.operators.pictures import set_aside
 from deckvision.operators.scoring import predict_files
 from deckvision.operators.vocabulary import ClassNames
-from deckvision.runtime import cached, local_table
+from deckvision.runtime import cached, local_table, spread
 from deckvision.sources.manifests import HEADER_NAMES, bad_lines, good_lines, parse_manifests
 from deckvision.streaming.upserts import CATCH_UP, KeyedTable, LiveTable, start_query
 
@@ -64,7 +64,7 @@ def keep_photo_predictions(
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batch: DataFrame) -> None:
-        with cached(predict_files(distinct_uploads(batch), shared, names)) as predictions:
+        with cached(predict_files(spread(batch, "upload_id"), shared, names)) as predictions:
             table.upsert(predictions)
             quarantine.upsert(set_aside(predictions, *identity))
 

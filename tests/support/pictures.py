@@ -51,15 +51,49 @@ def encode_png(pixels: np.ndarray, filters=(0,), palette: np.ndarray | None = No
     return b"\x89PNG\r\n\x1a\n" + b"".join(png_chunk(*chunk) for chunk in chunks)
 
 
-def encode_jpeg(spark: SparkSession, pixels: np.ndarray) -> bytes:
-    """A baseline JPEG by Java's ImageIO, which subsamples colour."""
-    jvm = spark._jvm
-    image = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(encode_png(pixels)))
+def raw_png(width: int, height: int, depth: int, colour_type: int, lines: bytes) -> bytes:
+    """A PNG of lines that already start with their filter byte."""
+    header = struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, 0)
+    chunks = [(b"IHDR", header), (b"IDAT", zlib.compress(lines)), (b"IEND", b"")]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(png_chunk(*chunk) for chunk in chunks)
+
+
+def encode_with_java(spark: SparkSession, pixels: np.ndarray, kind: str, in_passes: bool) -> bytes:
+    """A picture by Java's ImageIO; ``in_passes`` makes a JPEG progressive and a PNG interlaced."""
+    jvm, imageio = spark._jvm, spark._jvm.javax.imageio
+    image = imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(encode_png(pixels)))
+    writers = jvm.org.apache.commons.collections4.IteratorUtils.toList(
+        imageio.ImageIO.getImageWritersByFormatName(kind)
+    )
+    settings = imageio.plugins.jpeg.JPEGImageWriteParam(None)
+    settings.setProgressiveMode(int(in_passes))
     output = jvm.java.io.ByteArrayOutputStream()
-    jvm.javax.imageio.ImageIO.write(image, "jpeg", output)
+    stream = imageio.stream.MemoryCacheImageOutputStream(output)
+    _call_public(spark, writers[0], "setOutput", stream)
+    _call_public(spark, writers[0], "write", None, imageio.IIOImage(image, None, None), settings)
+    stream.close()
     return bytes(output.toByteArray())
 
 
+def _call_public(spark: SparkSession, writer, name: str, *arguments) -> None:
+    """The writers' own classes are closed to reflection, so their base class is asked."""
+    gateway = spark.sparkContext._gateway
+    (method,) = (
+        method
+        for method in writer.getClass().getSuperclass().getMethods()
+        if method.getName() == name and method.getParameterCount() == len(arguments)
+    )
+    array = gateway.new_array(gateway.jvm.Object, len(arguments))
+    for index, argument in enumerate(arguments):
+        array[index] = argument
+    method.invoke(writer, array)
+
+
+def encode_jpeg(spark: SparkSession, pixels: np.ndarray) -> bytes:
+    """A baseline JPEG with subsampled colour."""
+    return encode_with_java(spark, pixels, "jpeg", in_passes=False)
+
+
 def noise(height: int, width: int, channels: int = 3, seed: int = 0) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 256, (height, width, channels), np.uint8)
 

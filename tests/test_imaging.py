@@ -1,21 +1,33 @@
-from types import SimpleNamespace
+from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from deckvision.imaging import codec
 from deckvision.imaging.resize import Preprocessing, resize
-from tests.support import brute_force
-from tests.support.pictures import encode_jpeg, encode_png, noise, png_chunk
+from deckvision.operators.pictures import decode_images
+from deckvision.runtime import local_table
+from tests.support.pictures import (
+    encode_jpeg,
+    encode_png,
+    encode_with_java,
+    noise,
+    png_chunk,
+    raw_png,
+)
+
 
+def files_of(spark, *contents):
+    rows = [(str(i), content) for i, content in enumerate(contents)]
+    return local_table(spark, rows, "path string, content binary")
 
-@pytest.fixture(autouse=True, scope="module")
-def built_in_decoders():
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(codec, "Image", None)
-        yield
+
+def decode(spark, *contents) -> list[tuple[str, np.ndarray] | None]:
+    return [
+        row.file_format
+        and (row.file_format, np.frombuffer(row.pixels, np.uint8).reshape(row[2:5]))
+        for row in decode_images(files_of(spark, *contents)).collect()
+    ]
 
 
 def gradient(height: int, width: int, channels: int) -> np.ndarray:
@@ -23,29 +35,39 @@ def gradient(height: int, width: int, channels: int) -> np.ndarray:
     return (128 + 100 * np.sin(y / 19 + x / 23 + 2 * c)).astype(np.uint8)
 
 
-@settings(database=None, deadline=None)
-@given(
-    st.integers(1, 9), st.integers(1, 9), st.integers(1, 4), st.lists(st.integers(0, 4), min_size=1)
-)
-def test_png_survives_encoding_with_any_filters(height, width, channels, filters):
-    for pixels in (noise(height, width, channels), noise(height, width, channels) // 64):
-        file_format, decoded = codec.decode(encode_png(pixels, filters))
+def test_png_survives_encoding_with_any_filters(spark):
+    filters = [(0,), (1,), (2,), (3,), (4,), (4, 3, 2, 1, 0)]
+    cases = [
+        (noise(*shape) // levels, kinds)
+        for *shape, levels, kinds in product((1, 2, 9), (1, 7), (1, 2, 3, 4), (1, 64), filters)
+    ]
+    found = decode(spark, *(encode_png(*case) for case in cases))
+    for (pixels, _), (file_format, decoded) in zip(cases, found, strict=True):
         assert file_format == "png" and np.array_equal(decoded, pixels)
 
 
-def test_palette_png_gives_its_colours():
-    palette, indexes = noise(1, 256)[0], noise(4, 5, 1)
-    assert np.array_equal(
-        codec.decode(encode_png(indexes, palette=palette))[1], palette[indexes[..., 0]]
-    )
+def test_palette_interlaced_one_bit_and_sixteen_bit_pngs(spark):
+    palette, indexes, colours = noise(1, 256)[0], noise(4, 5, 1), noise(11, 13)
+    interlaced = encode_with_java(spark, colours, "png", in_passes=True)
+    assert interlaced[28] == 1
+    wanted = {
+        encode_png(indexes, palette=palette): palette[indexes[..., 0]],
+        interlaced: colours,
+        raw_png(3, 1, 1, 0, bytes([0, 0b10100000])): [[[255], [0], [255]]],
+        raw_png(1, 1, 16, 2, bytes([0, 1, 9, 128, 9, 255, 9])): [[[1, 128, 255]]],
+    }
+    for (_, decoded), pixels in zip(decode(spark, *wanted), wanted.values(), strict=True):
+        assert np.array_equal(decoded, pixels)
 
 
 @pytest.mark.parametrize("shape", [(1, 1, 3), (16, 16, 3), (37, 50, 3), (21, 9, 1)])
-def test_jpeg_agrees_with_java(spark, shape):
-    content = encode_jpeg(spark, gradient(*shape))
-    file_format, decoded = codec.decode(content)
-    assert (file_format, decoded.shape) == ("jpeg", shape)
-    assert abs(decoded.astype(int) - brute_force.decode(content)).max() <= 4
+def test_baseline_and_progressive_jpeg_give_the_picture_back(spark, shape):
+    pixels = gradient(*shape)
+    progressive = encode_with_java(spark, pixels, "jpeg", in_passes=True)
+    assert b"\xff\xc2" in progressive
+    for file_format, decoded in decode(spark, encode_jpeg(spark, pixels), progressive):
+        assert (file_format, decoded.shape) == ("jpeg", shape)
+        assert abs(decoded.astype(int) - pixels).mean() < 3
 
 
 def test_jpeg_restart_markers_reset_the_levels(spark):
@@ -55,42 +77,46 @@ def test_jpeg_restart_markers_reset_the_levels(spark):
     block = one_block[scan + 10 : -2]
     every_block, restart = b"\xff\xdd\x00\x04\x00\x01", b"\xff\xd0"
     twice = widened + every_block + one_block[scan:-2] + restart + block + one_block[-2:]
-    assert np.array_equal(codec.decode(twice)[1], np.tile(codec.decode(one_block)[1], (1, 2, 1)))
+    (_, two), (_, one) = decode(spark, twice, one_block)
+    assert np.array_equal(two, np.tile(one, (1, 2, 1)))
 
 
 def test_no_cut_off_file_decodes(spark):
-    for content in (encode_png(noise(5, 4), (4,)), encode_jpeg(spark, noise(9, 9))):
-        assert all(codec.decode(content[:end]) is None for end in range(len(content)))
+    progressive = encode_with_java(spark, noise(9, 9), "jpeg", in_passes=True)
+    for content in (encode_png(noise(5, 4), (4,)), encode_jpeg(spark, noise(9, 9)), progressive):
+        assert not any(decode(spark, *(content[:end] for end in range(len(content)))))
 
 
 def test_damage_never_raises(spark):
     # The files are deliberately corrupted, one byte at a time.
     png, jpeg = encode_png(noise(5, 4), (3,)), encode_jpeg(spark, noise(9, 9))
     for content in (png, jpeg):
-        for at in range(len(content)):
-            for value in {0, 255, content[at] ^ 1} - {content[at]}:
-                decoded = codec.decode(content[:at] + bytes([value]) + content[at + 1 :])
-                assert decoded is None or content is jpeg
+        damaged = [
+            content[:at] + bytes([value]) + content[at + 1 :]
+            for at in range(len(content))
+            for value in {0, 255, content[at] ^ 1} - {content[at]}
+        ]
+        assert not any(decode(spark, *damaged)) or content is jpeg
 
 
-def test_other_content_and_absurd_sizes_are_not_pictures():
+def test_other_content_and_sizes_without_data_are_not_pictures(spark):
     small = encode_png(noise(1, 1))
     huge = small[:8] + png_chunk(b"IHDR", b"\x7f\xff\xff\xff" * 2 + small[24:29]) + small[33:]
-    assert [codec.decode(content) for content in (None, b"", b"text", huge)] == [None] * 4
+    assert decode(spark, None, b"", b"text", b"longer text", huge) == [None] * 5
+
+
+def blank_png(side: int) -> bytes:
+    return raw_png(side, side, 1, 0, bytes(side * (1 + side // 8)))
+
 
+def test_a_picture_of_seventy_megapixels_decodes(spark):
+    picture = decode_images(files_of(spark, blank_png(8400)))
+    assert picture.select("height", "width", F.length("pixels")).first() == (8400, 8400, 8400**2)
 
-def test_pillow_is_preferred_where_it_is_installed(monkeypatch):
-    def open_image(stream):
-        if stream.read().endswith(b"cut"):
-            raise OSError("truncated")
-        return SimpleNamespace(
-            width=2, height=1, mode="RGB", verify=list, tobytes=lambda: b"abcdef"
-        )
 
-    stand_in = SimpleNamespace(open=open_image, DecompressionBombError=MemoryError)
-    monkeypatch.setattr(codec, "Image", stand_in)
-    assert codec.decode(b"\xff\xd8 whole")[1].shape == (1, 2, 3)
-    assert codec.decode(b"\xff\xd8 cut") is None
+def test_a_picture_that_cannot_fit_in_memory_is_an_error_that_names_it(spark):
+    with pytest.raises(Exception, match="'0' does not fit in memory"):
+        decode(spark, blank_png(46_400))
 
 
 @pytest.mark.parametrize(

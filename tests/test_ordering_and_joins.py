@@ -126,20 +126,36 @@ def test_lookup_is_a_left_join_at_any_size(spark, monkeypatch, broadcast_rows):
     assert ("_salt" in final_plan(found)) == (broadcast_rows == 10)
 
 
-@pytest.mark.parametrize("words", [1, 2**21])
-def test_the_bloom_filter_never_loses_a_match(spark, monkeypatch, words):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
-    table = spark.range(20_000).selectExpr("id", "string(id) AS path")
-    kept = {
-        row.id
-        for row in joins.keep_likely_matches(table, table.where("id < 500"), "path").collect()
-    }
-    assert kept >= set(range(500))
-    assert len(kept) < 510 or words == 1
+def test_a_table_is_measured_in_bytes_before_it_is_fetched(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    narrow, wide = (spark.range(3).select(F.lit(bytes(size)).alias("v")) for size in (300, 400))
+    assert runtime.local_if_small(narrow).isLocal()
+    monkeypatch.setattr(type(wide), "toArrow", None)
+    assert runtime.local_if_small(wide) is wide
+
 
+def test_few_rows_are_broadcast_to_their_files(spark, small_data):
+    rows = read_table(spark, small_data, "card_manifest").selectExpr("row_id", "filepaths AS path")
+    plan = final_plan(attach_images(rows, read_table(spark, small_data, "card_images")))
+    assert "Sort" not in plan and "card_manifest" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
 
-@pytest.mark.parametrize("hot_path", ["'7'", "NULL"])
-def test_a_hot_path_is_decoded_by_all_tasks(spark, hot_path):
+
+def test_many_rows_meet_their_files_in_as_many_tasks_as_the_bytes_need(
+    spark, small_data, monkeypatch
+):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    files = read_table(session, small_data, "card_images")
+    splits = files.rdd.getNumPartitions()
+    assert attach_images(files.select("path"), files).rdd.getNumPartitions() == splits > 64
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+@pytest.mark.parametrize("hot_path", ["'7'", "string(NULL)"])
+def test_a_hot_path_is_decoded_by_all_tasks(spark, monkeypatch, hot_path, broadcast_rows):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
     rows = spark.range(90_000).selectExpr(
         "id AS row_id", f"if(id % 2 = 0, {hot_path}, string(id)) AS path"
     )

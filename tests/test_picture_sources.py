@@ -4,14 +4,15 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from deckvision.functions import tensors
 from deckvision.operators import pictures
 from deckvision.plans import scoring
-from deckvision.plans.pictures import describe_image_folder
+from deckvision.plans.pictures import decode_photo_uploads, describe_image_folder
 from deckvision.runtime import local_table
+from deckvision.sources import folders
 from deckvision.sources.sample_store import SampleStore
 from deckvision.sources.tables import SCHEMAS
 from tests.support import brute_force
@@ -59,20 +60,31 @@ def test_strict_reading_names_the_unreadable_file(spark, folder):
     root, _, _ = folder
     assert pictures.read_images(spark, [f"{root}/.hidden"], strict=True).count() == 1
     for name in ("x/cut.png", "gone.png"):
-        with pytest.raises(PythonException, match=f"{name}' is missing or not a readable picture"):
+        with pytest.raises(SparkRuntimeException, match=f"{name}' is missing or not a readable picture"):
             pictures.read_images(spark, [f"{root}/{name}"], strict=True).collect()
 
 
-def test_large_batches_are_handed_on_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(pictures, "DECODED_BATCH_BYTES", 100)
+def test_large_batches_are_handed_on_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "READ_BATCH_BYTES", 100)
     monkeypatch.setattr(pictures, "MEASURED_BATCH_ROWS", 2)
-    files = [
-        (str(i), encode_png(np.full((4, 4, 3), i, np.uint8)) if i % 4 else None) for i in range(30)
-    ]
-    table = local_table(spark, files, "path string, content binary").coalesce(1)
+    contents = {str(i): encode_png(np.full((4, 4, 3), i, np.uint8)) for i in range(30) if i % 4}
+    root = write_files(tmp_path, contents)
+    table = folders.find_files(spark, [f"{root}/{i}" for i in range(30)]).coalesce(1)
     found = pictures.colour_sums(pictures.decode_images(table)).collect()
     sums = [(row.path, row.red_sum) for row in found]
-    assert sums == [(str(i), 16 * i if i % 4 else None) for i in range(30)]
+    assert sums == [(f"{root}/{i}", 16 * i if i % 4 else None) for i in range(30)]
+
+
+def test_pictures_are_decoded_once_and_scored_in_one_python_step(spark, tiny_data):
+    plan = final_plan(scoring.score_strided_cnn(spark, tiny_data))
+    assert (plan.count("decode_picture("), plan.count("Arrow")) == (1, 1)
+
+
+@pytest.mark.parametrize("job", [decode_photo_uploads, scoring.photo_normalization_effect])
+def test_photo_bytes_are_neither_sorted_nor_aggregated(spark, tiny_data, job):
+    steps = final_plan(job(spark, tiny_data)).splitlines()
+    wide = [step for step in steps if "content#" in step or "pixels#" in step]
+    assert wide and not any("Sort" in step or "Aggregate" in step for step in wide)
 
 
 def test_tensor_functions_run_as_one_python_step(spark):
