@@ -164,12 +164,17 @@ class _Suffixes:
     def prefixes(self, chosen: np.ndarray, n_words: int) -> np.ndarray:
         return scramble(rolling_hashes(self.hashes, n_words)[self.first_words[chosen]])
 
-    def spell(self, chosen: np.ndarray, depth: int) -> list[bytes]:
-        """The word before each suffix, empty at a stretch's start, and its first ``depth`` words."""
+    def spell(self, chosen: np.ndarray, depth: int, is_leaf: np.ndarray) -> list[bytes]:
+        """The word before each suffix, and its first ``depth`` words.
+
+        A repeat that extends to the left is left to the subtree of the suffix before. Where that
+        one is in no subtree, the word before is given as empty.
+        """
         data, offsets = self.words.spaced()
         first = self.first_words[chosen]
         last = np.minimum(first + depth, self.words.offsets[self.stretch[chosen] + 1])
-        starts = np.where(self.skipped[chosen] > 0, offsets[first - 1] + 1, offsets[first])
+        follows_leaf = (self.skipped[chosen] > 0) & is_leaf[chosen - 1]
+        starts = np.where(follows_leaf, offsets[first - 1] + 1, offsets[first])
         return excerpts(np.insert(data, 0, ord(" ")), starts, offsets[last] + 1)
 
 
@@ -264,7 +269,7 @@ def _deal_suffixes(stretches: DataFrame, plan: Broadcast, wave: int, n_waves: in
             if not len(chosen):
                 continue
             chosen = chosen[np.argsort(groups[chosen], kind="stable")]
-            lines = suffixes.spell(chosen, plan.value.min_words + LOOKAHEAD)
+            lines = suffixes.spell(chosen, plan.value.min_words + LOOKAHEAD, groups >= 0)
             bounds = run_offsets(groups[chosen])
             parts = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
             yield pa.record_batch(
