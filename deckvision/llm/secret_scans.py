@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckvision.llm import rows
+from deckvision.llm.staging import workspace
 
 PLACEHOLDER = "[REDACTED]"
 CONTEXT_CHARS = 48
@@ -138,16 +139,17 @@ def train_secret_forest(
     described = sample.select("label", F.struct(*parts).alias("c")).selectExpr(
         "label", *(f"{sql} AS {name}" for name, sql in features.items())
     )
-    if sample.select("label").distinct().count() < 2:
-        raise ValueError("training needs both true and false findings")
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
+    names = list(features)
     learner = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=seed
     )
-    fitted = learner.fit(vectors.select("label", "features"))
-    trees = [
-        _tree_sql(iter(tree.toDebugString.splitlines()[1:]), list(features)) for tree in fitted.trees
-    ]
+    with workspace(findings, "forest") as stage:
+        examples = stage(described).coalesce(1)
+        if examples.select("label").distinct().count() < 2:
+            raise ValueError("training needs both true and false findings")
+        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+        printed = [tree.toDebugString for tree in learner.fit(vectors).trees]
+    trees = [_tree_sql(iter(tree.splitlines()[1:]), names) for tree in printed]
     return SecretForest(f"({' + '.join(trees)}) / {n_trees}D", tuple(dictionary))
 
 
@@ -188,7 +190,9 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
         "in_sample_path": has("c.path", "(?i)(?<![a-z])WORD(?![a-z])", SAMPLE_PATH_WORDS),
         "in_settings_path": has("c.path", "(?i)(?<![a-z])WORD(?![a-z])", SETTINGS_PATH_WORDS),
         "is_assigned": has(before, r"""[=:]\s*["']?\z"""),
-        "after_credential": has(before, r"(?i)WORDs?\W{1,8}\z|://[^\s/]+:\z", CREDENTIAL_WORDS),
+        "after_credential": has(
+            before, r"(?i)WORD(?:s|_?\d+)?\W{1,8}\z|://[^\s/]+:\z", CREDENTIAL_WORDS
+        ),
         "after_harmless": has(before, r"(?i)(?<![a-z])WORD\W{1,8}\z", HARMLESS_WORDS),
         "beside_stand_in": has(before, r"(?i)(?!your)WORD[ _-]?\w*\W{1,8}\z", STAND_IN_WORDS)
         + " OR "
