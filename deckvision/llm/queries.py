@@ -59,7 +59,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to passages of 13 words in earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=13)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def is_held_out() -> Column:
