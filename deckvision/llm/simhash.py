@@ -122,7 +122,7 @@ def link_fingerprints(
             yield pa.record_batch({"a": links[:, 0], "b": links[:, 1]})
 
     levels = _variant_index(distinct, max_distance // 2 + 1, bucket_size, stage)
-    index = reduce(DataFrame.union, levels).select("bucket", "fingerprint")
+    index = reduce(DataFrame.union, (level.select("bucket", "fingerprint") for level in levels))
     ordered = index.repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
     return map_batches(ordered, verify, "a long, b long")
 
@@ -148,12 +148,13 @@ def _variant_index(
         # A variant gathers two segment values, so one of them fills half of a crowded bucket.
         sizes = segments.groupBy("bucket", "segment", "value").count()
         crowded = stage(_variants(sizes.where(2 * F.col("count") > bucket_size)).select("bucket"))
-        index = _variants(segments).selectExpr("bucket", "fingerprint", "free ^ segment AS free")
+        index = _variants(segments)
         if crowded.isEmpty():
             yield index
             return
         yield index.join(crowded, "bucket", "anti")
-        members = stage(index.join(crowded, "bucket", "semi"))
+        needed = _without_repeats(index.join(crowded, "bucket", "semi"))
+        members = stage(needed.selectExpr("bucket", "fingerprint", "free ^ segment AS free"))
         free_masks = {free ^ segment for free in cuts for segment in cuts[free]}
     yield members
 
@@ -165,6 +166,14 @@ def _variants(segments: DataFrame) -> DataFrame:
     return bits.where("segment & bit != 0").withColumn("bucket", name)
 
 
+def _without_repeats(index: DataFrame) -> DataFrame:
+    """A bucket that holds one segment value only repeats pairs from that of the lowest wildcard."""
+    is_lowest = F.expr("try_subtract(bit, 1) & segment <=> 0")
+    is_needed = F.bool_or(is_lowest) | (F.min("value") < F.max("value"))
+    buckets = index.groupBy("bucket").agg(is_needed.alias("is_needed"))
+    return index.join(buckets.where("is_needed"), "bucket", "semi")
+
+
 def _segments(free: int, n_segments: int) -> list[int]:
     bits = [1 << n for n in range(64) if free >> n & 1]
     bounds = [len(bits) * part // n_segments for part in range(n_segments + 1)]
