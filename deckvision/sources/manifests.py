@@ -1,5 +1,7 @@
 """CSV manifests, read by header name. Every line gets a status; none is repaired or lost."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from deckvision.functions.arrays import computed_once
 from deckvision.functions.csv import csv_fields
 from deckvision.operators.joins import lookup
 from deckvision.operators.ordering import index_rows
+from deckvision.runtime import hadoop_path, local_table
+from deckvision.sources.folders import list_files, qualify, with_content
 
 # The manifest's columns and the names that they have in a CSV header.
 HEADER_NAMES = {
@@ -85,24 +89,40 @@ def parse_manifests(files: DataFrame, with_bad_headers: bool = False) -> DataFra
 
 
 def read_manifest_lines(spark: SparkSession, path: str) -> DataFrame:
-    """What ``parse_manifests`` returns, for a CSV file or a folder of them.
+    """What ``parse_manifests`` returns, for a CSV file or for all files below a folder.
 
-    A file is read in splits by many tasks, so it can be of any size.
+    ``file_name`` is the path relative to the folder. Spark's text source reads a file in splits,
+    so it can be of any size. The files that this source skips, such as those whose name starts
+    with '_' or '.', are read whole.
     """
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    scanned = spark.read.text(path, lineSep="\n").select(
-        F.url_decode(escaped_name).alias("file_name"),
+    filesystem, location = hadoop_path(spark, path)
+    if filesystem.getFileStatus(location).isDirectory():
+        root, files = location, list_files(spark, path).select("path", "location")
+    else:
+        only = [(location.getName(), qualify(spark, path))]
+        root, files = location.getParent(), local_table(spark, only, "path string, location string")
+    lines = _scan_lines(spark, path, root.toUri().getPath().rstrip("/"))
+    headers = lines.where(F.col("line_no") == 1)
+    layouts = _with_layout(headers, F.col("raw_line")).select("file_name", "layout")
+    records = lookup(lines.where(_is_record()), layouts, ["file_name"])
+
+    skipped = files.withColumnRenamed("path", "file_name").join(headers, "file_name", "left_anti")
+    whole = with_content(skipped).withColumn("content", F.col("content").cast("string"))
+    return _parse_lines(records).unionByName(parse_manifests(whole))
+
+
+def _scan_lines(spark: SparkSession, path: str, root: str) -> DataFrame:
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+    escaped = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
+    absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    scanned = spark.read.text(literal, lineSep="\n", recursiveFileLookup=True).select(
+        F.substr(absolute, F.lit(len(root) + 2)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_order"),
         F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
     )
     lines = index_rows(scanned, ["split_start", "scan_order"], by=["file_name"])
-    lines = lines.select("file_name", (F.col("ordinal") + 1).alias("line_no"), "raw_line")
-    layouts = _with_layout(lines.where(F.col("line_no") == 1), F.col("raw_line"))
-    records = lookup(
-        lines.where(_is_record()), layouts.select("file_name", "layout"), ["file_name"]
-    )
-    return _parse_lines(records)
+    return lines.select("file_name", (F.col("ordinal") + 1).alias("line_no"), "raw_line")
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
