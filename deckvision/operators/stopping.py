@@ -25,6 +25,9 @@ BEFORE_FIRST_EPOCH = (
     "double(null) AS best_loss) AS state"
 )
 
+# Appending to an array copies it, so a trace is built in stretches of this many epochs.
+TRACE_STRETCH = 32
+
 
 def _is_stopped(state: Column) -> Column:
     return state["counter"] >= F.col("patience")
@@ -64,12 +67,20 @@ def _read_page(pages: DataFrame, keep_trace: bool) -> DataFrame:
             F.array_append(states, _after(last, logged))
         )
 
+    def skip(states: Column, stretch: Column) -> Column:
+        return F.array_append(states, F.aggregate(stretch, F.element_at(states, -1), advance))
+
+    def trace(stretch: Column, start: Column) -> Column:
+        return F.slice(F.aggregate(stretch, F.array(start), extend), 2, TRACE_STRETCH)
+
     if not keep_trace:
         folded = computed_once(F.aggregate("epochs", "state", advance))
         return pages.withColumn("state", folded).drop("epochs")
-    traced = pages.withColumn("trace", F.aggregate("epochs", F.array("state"), extend))
-    steps = {"state": F.element_at("trace", -1), "trace": F.slice("trace", 2, F.size("trace"))}
-    return traced.withColumns(steps).drop("epochs")
+    firsts = F.sequence(F.lit(1), F.size("epochs"), F.lit(TRACE_STRETCH))
+    stretches = F.transform(firsts, lambda first: F.slice("epochs", first, TRACE_STRETCH))
+    starts = F.aggregate(F.slice(stretches, 1, F.size(firsts) - 1), F.array("state"), skip)
+    traced = pages.withColumn("trace", F.flatten(F.zip_with(stretches, starts, trace)))
+    return traced.withColumn("state", F.element_at("trace", -1)).drop("epochs")
 
 
 def _replay(history: DataFrame, settings: Settings, keep_trace: bool) -> DataFrame:

@@ -10,6 +10,7 @@ from deckvision.operators import selection, stopping
 from deckvision.operators.joins import lookup
 from deckvision.operators.ordering import top_rows
 from deckvision.presets import RANK
+from deckvision.runtime import local_table
 from deckvision.sources.tables import read_table
 
 SWEEP_PATIENCES = (2, 5, 10)
@@ -63,18 +64,22 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each early-stopping setting, the epochs it would have saved and the accuracy it costs."""
     losses = _epochs(spark, data_dir).where(F.col("test_loss_sum").isNotNull())
-    epochs = stopping.with_outcomes(losses, list(product(SWEEP_PATIENCES, SWEEP_MIN_DELTAS)))
+    settings = list(product(SWEEP_PATIENCES, SWEEP_MIN_DELTAS))
+    epochs = stopping.with_outcomes(losses, settings)
     accuracy = F.zeroifnull(F.nanvl("test_accuracy_pct", F.lit(0.0)))
     runs = epochs.groupBy("patience", "min_delta", "run_id", "is_stopped").agg(
         F.count_if(~F.col("is_reached")).alias("saved"),
         (F.max(accuracy) - F.max(F.when(F.col("is_reached"), accuracy))).alias("lost"),
     )
-    return runs.groupBy("patience", "min_delta").agg(
+    totals = runs.groupBy("patience", "min_delta").agg(
         F.count("*").alias("runs"),
         F.count_if("is_stopped").alias("stopped_runs"),
         F.sum("saved").alias("epochs_saved"),
         F.avg(F.when(F.col("is_stopped"), F.col("lost")).otherwise(0)).alias("mean_accuracy_lost"),
     )
+    grid = local_table(spark, settings, "patience int, min_delta double")
+    counts = ["runs", "stopped_runs", "epochs_saved"]
+    return grid.join(totals, grid.columns, "left").fillna(0, counts)
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

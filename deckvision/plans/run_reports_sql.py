@@ -77,9 +77,12 @@ WITH ends AS (
          max(accuracy) - max(accuracy) FILTER (epoch <= last_epoch) AS lost
   FROM ends JOIN logged USING (run_id) GROUP BY run_id, patience, min_delta, stopped
 )
-SELECT patience, min_delta, count(*) AS runs, count(*) FILTER (stopped) AS stopped_runs,
-       sum(saved)::BIGINT AS epochs_saved, avg(if(stopped, lost, 0)) AS mean_accuracy_lost
-FROM costs GROUP BY patience, min_delta
+SELECT patience, min_delta, count(run_id) AS runs, count(*) FILTER (stopped) AS stopped_runs,
+       coalesce(sum(saved), 0)::BIGINT AS epochs_saved,
+       avg(if(stopped, lost, 0)) FILTER (run_id IS NOT NULL) AS mean_accuracy_lost
+FROM (SELECT unnest([2, 5, 10]) AS patience)
+CROSS JOIN (SELECT unnest([0, 0.125, 1])::DOUBLE AS min_delta)
+LEFT JOIN costs USING (patience, min_delta) GROUP BY patience, min_delta
 """
 
 RUN_LEADERBOARD = f"""

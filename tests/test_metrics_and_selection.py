@@ -161,3 +161,9 @@ def test_replay_and_training_stop_alike(spark, losses, min_delta, counters, best
 def test_runs_that_span_many_pages(spark, odd_data, monkeypatch, job, sql, key):
     monkeypatch.setattr(selection, "PAGE_BITS", 3)
     assert_same_rows(job(spark, odd_data), run_sql(odd_data, sql), key)
+
+
+def test_a_run_of_thousands_of_epochs_is_traced_to_its_stop(spark):
+    losses = [-(epoch // 3) + epoch % 3 for epoch in range(7998)] + [0] * 100
+    steps = stopping.early_stop(history_of(spark, losses), patience=3).orderBy("epoch").collect()
+    assert [step.counter for step in steps] == [0, 1, 2] * 2666 + [3]
