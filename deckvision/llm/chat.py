@@ -54,6 +54,10 @@ class TurnRules:
     insert_cost: int = 3
     relabel_cost: int = 4
 
+    def __post_init__(self):
+        if min(self.merge_cost, self.insert_cost, self.relabel_cost) < 1:
+            raise ValueError("every repair must cost at least 1")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -146,7 +150,8 @@ def _map_rows(df: DataFrame, function, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
-                made = [new for row in batch[start : start + 256].to_pylist() for new in function(row)]
+                rows = batch[start : start + 256].to_pylist()
+                made = [new for row in rows for new in function(row)]
                 yield pa.RecordBatch.from_pylist(made, arrow_schema)
 
     return map_batches(df, run, schema)
@@ -213,9 +218,8 @@ class _Automaton:
         self.fillers = [[route.get(role) for role in self.roles] for route in routes]
         self.closers = [self._closers(*pair) for pair in zip(self.roles, routes, strict=True)]
 
-        steps = np.array(
-            [[np.inf if f is None else len(f) * rules.insert_cost for f in row] for row in self.fillers]
-        )
+        counts = [[np.inf if one is None else len(one) for one in row] for row in self.fillers]
+        steps = np.array(counts) * rules.insert_cost
         for state in range(1, len(self.roles)):
             if rules.merge_cost <= steps[state, state]:
                 steps[state, state], self.fillers[state][state] = rules.merge_cost, None

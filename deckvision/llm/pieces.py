@@ -90,9 +90,8 @@ class _PieceModel:
     """The merges of a model as lookup tables. A rule is a pair of pieces that forms a third."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.name = vocabulary.name
-        self.library = library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content)
-        self.unknown = len(library)
+        library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content)
+        self.name, self.library, self.unknown = vocabulary.name, library, len(library)
         self.byte_ids = np.full(256, library.unk_id(), np.int32)
         spellings, ids = [b""] * (self.unknown + 1), {}
         for token in range(len(library)):
@@ -107,8 +106,8 @@ class _PieceModel:
         letters = {piece: token for piece, token in ids.items() if len(piece) == 1}
         self.letter_ids = np.full(0x110000, self.unknown, np.int32)
         self.letter_ids[list(map(ord, letters))] = list(letters.values())
-        neighbours = {pair for piece in ids for pair in pairwise(piece) if {*pair} <= letters.keys()}
-        self.neighbours = pd.Index([self.pair(ids[a], ids[b]) for a, b in neighbours])
+        pairs = {pair for piece in ids for pair in pairwise(piece) if {*pair} <= letters.keys()}
+        self.neighbours = pd.Index([self.pair(ids[a], ids[b]) for a, b in pairs])
 
         merges = {
             self.pair(ids[piece[:cut]], ids[piece[cut:]]): token

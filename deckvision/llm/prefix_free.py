@@ -52,7 +52,9 @@ class Parse:
         self.phrases = _places(order)[coded.indices.to_numpy()]
 
 
-def corpus_order(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def corpus_order(
+    data: np.ndarray, offsets: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions with at least ``depth`` bytes left in their fragment, sorted by these bytes,
     and for each but the first whether they equal those of the position before."""
     parse = Parse(data, offsets)
@@ -114,7 +116,7 @@ def _suffix_ranks(keys: np.ndarray, offsets: np.ndarray, known: int, depth: int)
 
 
 def _shared_bytes(parse: Parse, order: np.ndarray, depth: int) -> np.ndarray:
-    """The bytes that neighbours in the parse's suffix array share, counted up to ``depth`` or more."""
+    """The bytes that neighbours in the parse's suffix array share; exact up to ``depth``."""
     one, other = order[:-1].copy(), order[1:].copy()
     origins, pairs = parse.starts[one], np.arange(len(one))
     while len(pairs):

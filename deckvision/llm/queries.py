@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as SentencePiece ids with a tenth of the merges dropped, checked by decoding."""
+    """Each document as SentencePiece ids under merge dropout, checked by decoding them again."""
     docs = read_table(spark, data_dir, "documents")
     return encode_documents(docs, Vocabulary.read(PIECE_VOCABULARY), MERGE_DROPOUT)
 
@@ -56,7 +56,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to passages of 13 words in earlier ones, and a digest of the rest."""
+    """What each document loses to 13-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=13)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
@@ -74,7 +74,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and the verdict."""
-    scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 

@@ -79,14 +79,15 @@ def starter_findings(
     noise, encoded, name, equals = map(F.col, ("noise", "encoded", "name", "equals"))
     first, second, third, stand_in = map(F.col, ("first", "second", "third", "stand_in"))
     letters = F.regexp_replace(encoded, r"\W", "")
+    either_case = one_of(letters, F.upper(letters))
     hexadecimal = F.left(noise, 16 + 8 * draw(7))
     values = {
         "hex": one_of(hexadecimal, hexadecimal, F.upper(hexadecimal)),
         "alphanumeric": F.left(letters, 16 + draw(40)),
         "base64": text(F.left(encoded, 22 + draw(60)), one_of("", "=", "==")),
         "uuid": F.regexp_replace(noise, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
-        "issued": text(one_of(*ISSUER_PREFIXES), F.left(one_of(letters, F.upper(letters)), 16 + draw(60))),
-        "private_key": text(ISSUER_PREFIXES[-1], " PRIVATE KEY-----\n", F.repeat(encoded, 2 + draw(30))),
+        "issued": text(one_of(*ISSUER_PREFIXES), F.left(either_case, 16 + draw(60))),
+        "private_key": text("-----BEGIN PRIVATE KEY-----\n", F.repeat(encoded, 2 + draw(30))),
         "password": one_of(
             text(F.initcap(first), draw(10_000).cast("string"), one_of("!", "#", "", "@"), second),
             text(F.left(letters, 8 + draw(8)), one_of("!", "#", "", "*")),

@@ -36,11 +36,15 @@ _CANDIDATE_FORMS = [
 CANDIDATE = rf"(?<!{_TOKEN})(?:{'|'.join(_CANDIDATE_FORMS)})"
 
 # Published starts of access tokens: GitHub, GitLab, AWS, Stripe, Slack, Google, npm, JWT and PEM.
-ISSUER_PREFIXES = "ghp_ gho_ ghs_ glpat- AKIA ASIA sk_live_ xoxb- xoxp- AIza npm_ eyJ -----BEGIN".split()
+ISSUER_PREFIXES = (
+    "ghp_ gho_ ghs_ glpat- AKIA ASIA sk_live_ xoxb- xoxp- AIza npm_ eyJ -----BEGIN"
+).split()
 
 # Words that name a credential, a harmless identifier, or something that only stands in for one.
 CREDENTIAL_WORDS = "token secret password passwd pwd key auth bearer credential".split()
-HARMLESS_WORDS = "commit sha1 sha256 md5 checksum digest hash etag id uuid version integrity".split()
+HARMLESS_WORDS = (
+    "commit sha1 sha256 md5 checksum digest hash etag id uuid version integrity"
+).split()
 STAND_IN_WORDS = "example sample dummy fake placeholder changeme your redacted".split()
 
 # Parts of paths that hold made-up data, and of paths that hold settings.
@@ -82,7 +86,8 @@ def scan_secrets(
         F.expr("concat(left(col.value, least(3, length(col.value) DIV 6)), '…') AS preview"),
         "col.probability",
     ).distinct()
-    reached = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy(*rows.KEY).orderBy("pos"))
+    in_text = Window.partitionBy(*rows.KEY).orderBy("pos")
+    reached = F.sum(F.col("gap") + F.col("length")).over(in_text)
     return narrow.select(
         "doc_id",
         (reached - F.col("length")).alias("start"),
@@ -102,7 +107,8 @@ def redact_secrets(
     """
     shown = f"concat(c.gap, IF(c.probability >= {threshold}D, {_quoted(PLACEHOLDER)}, c.value))"
     rebuilt = f"concat(array_join(transform(scored, c -> {shown}), ''), element_at(gaps, -1))"
-    return docs.withColumn("text", F.expr(_with_candidates(forest, _path_sql(path), rebuilt, "text")))
+    redacted = _with_candidates(forest, _path_sql(path), rebuilt, "text")
+    return docs.withColumn("text", F.expr(redacted))
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 5000) -> list[str]:

@@ -1,20 +1,17 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
-from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deckvision.runtime import cores, scratch_folder, temporary_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-
-class Stage(Protocol):
-    def __call__(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once and return the stored table."""
+# Computes a DataFrame once and returns the stored table.
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def store(df: DataFrame, path: str | None = None) -> DataFrame:
@@ -25,15 +22,24 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = path or scratch_folder(spark, "table")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only whoever turned the setting on turns it off, so parallel jobs cannot leave it on."""
+    is_off = spark.conf.get(_RELEASE_SHUFFLES).lower() == "false"
+    if is_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 @contextmanager
 def workspace(df: DataFrame, purpose: str) -> Iterator[Stage]:
     """A ``store`` for the session of ``df`` whose tables are removed on leaving."""

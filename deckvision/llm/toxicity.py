@@ -76,7 +76,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (doc_id, toxic) marks with 1 or 0.
 
-    Each kind is sampled by a hash of the id, up to ``max_examples`` whole texts and ``max_bytes``.
+    Each kind is sampled by a hash of the id, up to ``max_examples`` whole texts and ``max_bytes``,
+    of which one text may take a quarter.
+
     Null labels are ignored, and an id that is labelled both ways is toxic. Without examples of
     both kinds the dictionaries stay empty, and every text scores the smoothed share of toxic ones.
     """

@@ -38,7 +38,7 @@ def odd_rows(long_words: int = 40_000) -> list[tuple]:
 
 def documents(spark: SparkSession, rows: list[tuple], schema: str = "") -> DataFrame:
     """(doc_id, text) and the columns of ``schema`` in a few partitions, among clashing columns."""
-    table = local_table(spark, rows, ", ".join(filter(None, ["doc_id bigint, text string", schema])))
+    table = local_table(spark, rows, f"doc_id bigint, text string, {schema}".rstrip(", "))
     return table.coalesce(3).withColumns(dict.fromkeys(CLASHING, F.lit("other")))
 
 

@@ -12,7 +12,8 @@ from deckvision.llm import anchors, arrays, batches
 from deckvision.llm.prefix_free import Parse, corpus_order
 
 examples = settings(database=None, deadline=None, max_examples=200)
-few_letters = st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"abab", b"a" * 9])).map(b"".join)
+few_parts = st.sampled_from([b"\0", b"a", b"b", b"\xff", b"abab", b"a" * 9])
+few_letters = st.lists(few_parts).map(b"".join)
 
 
 @examples

@@ -32,7 +32,8 @@ def plain_counts(text: str) -> tuple:
 
 def test_base_counts(spark, vocabularies):
     half = " ".join(map(str, range(26))) + " x" * 26
-    rows = odd_rows() + list(enumerate(["a\n \na\n \na \n<#>", "a b c", "a b c", half, half + " x"]))
+    texts = ["a\n \na\n \na \n<#>", "a b c", "a b c", half, half + " x"]
+    rows = odd_rows() + list(enumerate(texts))
     found = apply_quality_rules(documents(spark, rows), vocabularies)
     columns = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
     counts = [(doc_id, *plain_counts(text or "")) for doc_id, text in rows]

@@ -25,7 +25,7 @@ def repetitive_rows() -> list[tuple]:
             start = rng.randrange(40)
             words = words + passage[start : start + rng.randint(10, 20)] + [prose(2, doc_id)]
         rows.append((doc_id, rng.choice([" ", " ", "\n "]).join(words)))
-    loops = [(901, "ha " * 900), (902, "ha " * 13), (903, "x" * 3000), (904, f"{prose(15, 7)} " * 2)]
+    loops = list(enumerate(["ha " * 900, "ha " * 13, "x" * 3000, f"{prose(15, 7)} " * 2], 901))
     echoes = [(905, prose(60, 1)), (2000, prose(70, 4)), (2001, prose(40_000, 2)[-600:])]
     return rows + loops + echoes + odd_rows()
 
@@ -52,7 +52,8 @@ def results(df) -> Counter:
 
 
 @pytest.mark.parametrize(
-    ("min_words", "group_suffixes", "max_prefixes"), [(13, 100_000, 2**21), (13, 60, 2**21), (3, 40, 50)]
+    ("min_words", "group_suffixes", "max_prefixes"),
+    [(13, 100_000, 2**21), (13, 60, 2**21), (3, 40, 50)],
 )
 def test_passages_of_earlier_documents_go(
     spark, monkeypatch, min_words, group_suffixes, max_prefixes

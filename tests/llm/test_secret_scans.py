@@ -20,7 +20,8 @@ def made_up(length: int, alphabet: str = string.ascii_letters + string.digits) -
 
 
 HEX = made_up(40, "0123456789abcdef")
-KEY_BLOCK = "\n".join(["-----BEGIN PRIVATE KEY-----", *[made_up(64)] * 9, "-----END PRIVATE KEY-----"])
+KEY_LINES = f"{made_up(64)}\n" * 9
+KEY_BLOCK = f"-----BEGIN PRIVATE KEY-----\n{KEY_LINES}-----END PRIVATE KEY-----"
 
 # The text before, the secret, and the text after.
 SECRETS = [

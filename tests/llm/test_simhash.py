@@ -21,7 +21,8 @@ def plain_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - 2, 1) if words else 0)
     hashes = [xxh64_intdigest(b" ".join(words[i : i + 3]), 42) for i in starts]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
 def groups_of(nodes, is_linked) -> set[frozenset]:
@@ -57,7 +58,7 @@ def test_groups_agree_with_all_pairs(spark):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    rows = odd_rows() + [(7, prose(70, 3).upper().replace("É", "é").replace("Ü", "ü").replace("Ñ", "ñ"))]
+    rows = odd_rows() + [(7, prose(70, 3).encode().upper().decode())]
     docs = documents(spark, rows + [(1005, prose(70, 4))])
     kept = simhash.drop_near_duplicates(docs)
     gone = {(1002, ""), rows[2], (None, None), (1005, prose(70, 3))}
@@ -71,9 +72,11 @@ def test_no_link_is_lost_however_crowded_a_bucket_is(spark, distance, bucket_siz
     for flippable in (range(64), range(32), range(40, 52)):
         centre = rng.getrandbits(64)
         for _ in range(120):
-            values.add(signed(centre ^ sum(1 << b for b in rng.sample(flippable, rng.randint(1, 6)))))
+            flipped = rng.sample(flippable, rng.randint(1, 6))
+            values.add(signed(centre ^ sum(1 << bit for bit in flipped)))
     distinct = local_table(spark, zip(values), "fingerprint long")
-    links = set(map(frozenset, simhash.link_fingerprints(distinct, distance, bucket_size, store).collect()))
+    found = simhash.link_fingerprints(distinct, distance, bucket_size, store)
+    links = set(map(frozenset, found.distinct().collect()))
     assert all(within(distance)(*link) for link in links)
     assert groups_of(values, lambda *pair: {*pair} in links) == groups_of(values, within(distance))
 
