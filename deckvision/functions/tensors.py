@@ -125,7 +125,7 @@ def channel_means(tensor: Column) -> Column:
 
 
 def floats_and_moments(tensor: Column) -> Column:
-    """A struct of the ``tensor`` rounded to 32-bit floats, as networks take it, and its ``moments``:
+    """A struct of the ``tensor`` in 32-bit floats, as networks take it, and its ``moments``:
     per channel, the means of v, v * v, v * row and v * column."""
 
     def of_tensor(planes):

@@ -44,6 +44,4 @@ def _build_decoder(context: SparkContext):
             archive.writestr(f"{name.replace('.', '/')}.class", bytes(code))
     context._jsc.addJar(jar)
     decoder = compiler.getClassLoader().loadClass(f"{__package__}.PictureDecoder").newInstance()
-    sql = jvm.org.apache.spark.sql
-    function = sql.functions.udf(decoder, sql.types.DataType.fromDDL(DECODED))
-    return function.withName("decode_picture")
+    return decoder.asFunction(DECODED)

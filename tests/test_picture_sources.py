@@ -60,7 +60,8 @@ def test_strict_reading_names_the_unreadable_file(spark, folder):
     root, _, _ = folder
     assert pictures.read_images(spark, [f"{root}/.hidden"], strict=True).count() == 1
     for name in ("x/cut.png", "gone.png"):
-        with pytest.raises(SparkRuntimeException, match=f"{name}' is missing or not a readable picture"):
+        complaint = f"{name}' is missing or not a readable picture"
+        with pytest.raises(SparkRuntimeException, match=complaint):
             pictures.read_images(spark, [f"{root}/{name}"], strict=True).collect()
 
 
