@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from deckvision.runtime import hadoop_path, in_parallel, local_table, scratch_folder
+from deckvision.runtime import hadoop_path, in_parallel, local_table, path_exists, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,15 +58,21 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._next: int | None = None
 
     def folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"
 
-    def numbers(self, marker: str = "_SUCCESS") -> list[int]:
-        """The commits that hold the marker file, oldest first."""
-        filesystem, pattern = hadoop_path(self.spark, f"{self.path}/commit=*/{marker}")
-        found = [status.getPath().toString() for status in filesystem.globStatus(pattern) or []]
-        return sorted(int(path.rpartition("commit=")[2].partition("/")[0]) for path in found)
+    def markers(self, pattern: str) -> dict[int, str]:
+        """By commit, oldest first, the name of its file that matches a glob pattern."""
+        filesystem, location = hadoop_path(self.spark, f"{self.path}/commit=*/{pattern}")
+        found = [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+        parts = (path.rpartition("commit=")[2].partition("/") for path in found)
+        return dict(sorted((int(number), name) for number, _, name in parts))
+
+    def numbers(self) -> list[int]:
+        """The commits that count, oldest first."""
+        return list(self.markers("_SUCCESS"))
 
     def mark(self, folder: str, marker: str) -> None:
         filesystem, location = hadoop_path(self.spark, f"{folder}/{marker}")
@@ -75,14 +81,18 @@ class Commits:
     @contextmanager
     def writing(self) -> Iterator[str]:
         """The folder of the next commit, which counts once the block has ended without an error."""
-        folder = self.folder(max(self.numbers(marker=""), default=-1) + 1)
+        if self._next is None or path_exists(self.spark, self.folder(self._next)):
+            self._next = max(self.markers(""), default=-1) + 1
+        folder = self.folder(self._next)
+        self._next += 1
         yield folder
         self.mark(folder, "_SUCCESS")
 
-    def append(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def append(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Write the next commit and return its number. Only the first write lists the others."""
         with self.writing() as folder:
             write_parquet(df, folder, partition_by)
-        return folder
+        return self._next - 1
 
     def read(self, schema: StructType, numbers: Sequence[int]) -> DataFrame:
         """The rows of these commits, with a ``commit`` column."""

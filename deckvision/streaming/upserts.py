@@ -1,5 +1,6 @@
 """Upserting micro-batches into plain Parquet, and running the queries that do so."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deckvision.runtime import hadoop_path
 from deckvision.sources.outputs import Commits
 
 # Process what has arrived and stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
 
+# A session setting: for how many further merges a writer keeps those commits that it has itself
+# written and merged since it started. Readers that are under way need them. Unset, all are kept.
+RETAINED_MERGES = "spark.deckvision.upserts.retainedMerges"
+
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,10 +32,12 @@ class KeyedTable:
     Of a key's rows the greatest by ``precedence`` counts, and by default the one written last.
     A micro-batch therefore costs only its own size, and one that is replayed changes nothing.
     ``like`` is any DataFrame with the table's columns.
+
+    Commits are merged in tiers: when a tier has too many, they become one commit of the next. So a
+    row is rewritten once per tier, and recent commits are merged without touching old ones.
     """
 
-    COMPACTED = "_COMPACTED"
-    MAX_OPEN_COMMITS = 64
+    MAX_OPEN_COMMITS = 15
 
     def __init__(
         self, path: str, like: DataFrame, key: Sequence[str], precedence: Column | None = None
@@ -37,33 +45,65 @@ class KeyedTable:
         self._commits = Commits(like.sparkSession, path)
         self._schema, self._key = like.schema, list(key)
         self._precedence = F.col("commit") if precedence is None else precedence
-
-    def _open_commits(self) -> list[int]:
-        base = max(self._commits.numbers(self.COMPACTED), default=0)
-        return [number for number in self._commits.numbers() if number >= base]
+        self._tiers: dict[int, int] | None = None
+        self._written: set[int] = set()
+        self._merges: list[list[int]] = []
+
+    def _open_commits(self) -> dict[int, int]:
+        """The tier of each commit that has not been merged into a later one, oldest first."""
+        merges, tiers, covered_from = self._commits.markers("_MERGED-*"), {}, math.inf
+        for number in reversed(self._commits.numbers()):
+            if number < covered_from:
+                marker = merges.get(number, f"-{number}-0")
+                covered_from, tiers[number] = map(int, marker.split("-")[1:])
+        return dict(sorted(tiers.items()))
 
     def is_new(self) -> bool:
         return not self._commits.numbers()
 
     def versions(self) -> DataFrame:
         """The rows as written, several per key, for readers that merge them in their own way."""
-        return self._commits.read(self._schema, self._open_commits())
+        return self._commits.read(self._schema, list(self._tiers or self._open_commits()))
 
     def read(self) -> DataFrame:
+        return self._winners(self.versions())
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
         others = F.struct(*(name for name in self._schema.names if name not in self._key))
-        winners = self.versions().groupBy(*self._key).agg(
-            F.max_by(others, self._precedence).alias("_row")
-        )
+        winners = versions.groupBy(*self._key).agg(F.max_by(others, self._precedence).alias("_row"))
         return winners.select(*self._key, "_row.*").select(*self._schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
-        self._commits.append(rows.select(*self._schema.names))
-        if len(self._open_commits()) > self.MAX_OPEN_COMMITS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the merged table as one commit, after which readers skip all earlier ones."""
-        self._commits.mark(self._commits.append(self.read()), self.COMPACTED)
+        """Append the rows. The one writer lists the commits once, and from then on knows them."""
+        tiers = dict(self._tiers or self._open_commits())
+        tiers[self._append(rows.select(*self._schema.names))] = tier = 0
+        while len(peers := [n for n in tiers if tiers[n] <= tier]) > self.MAX_OPEN_COMMITS:
+            tier += 1
+            merged = self._merge(peers, tier)
+            tiers = {n: own for n, own in tiers.items() if n not in peers} | {merged: tier}
+        self._tiers = tiers
+        self._drop_expired()
+
+    def _append(self, rows: DataFrame) -> int:
+        number = self._commits.append(rows)
+        self._written.add(number)
+        return number
+
+    def _merge(self, numbers: list[int], tier: int) -> int:
+        """Write the newest commits as one, whose marker makes readers skip them."""
+        merged = self._append(self._winners(self._commits.read(self._schema, numbers)))
+        self._commits.mark(self._commits.folder(merged), f"_MERGED-{numbers[0]}-{tier}")
+        self._merges.append([number for number in numbers if number in self._written])
+        self._written.difference_update(numbers)
+        return merged
+
+    def _drop_expired(self) -> None:
+        spark = self._commits.spark
+        retained = spark.conf.get(RETAINED_MERGES, None)
+        while retained is not None and len(self._merges) > int(retained):
+            for number in self._merges.pop(0):
+                filesystem, location = hadoop_path(spark, self._commits.folder(number))
+                filesystem.delete(location, True)
 
 
 def start_query(

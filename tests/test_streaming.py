@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from deckvision.plans import score_reports_sql, streams, streams_sql
 from deckvision.runtime import local_table
+from deckvision.sources.outputs import Commits
 from deckvision.sources.tables import stream_table
 from deckvision.streaming import monitors
-from deckvision.streaming.upserts import STATE_STORE_DEFAULTS, KeyedTable
+from deckvision.streaming.upserts import RETAINED_MERGES, STATE_STORE_DEFAULTS, KeyedTable
 from tests.support.odd_tables import at
 from tests.support.pictures import encode_png, noise
 from tests.support.tables import add_rows, assert_same_rows, copy_tables, rows_of, run_sql
@@ -147,3 +148,22 @@ def test_compaction_bounds_the_files_read_and_changes_no_row(
         table.upsert(local_table(spark, [(value % 2, value)], schema))
     assert sorted(table.read().collect()) == wanted
     assert len(table.read().inputFiles()) <= 3
+
+
+def test_an_upsert_neither_lists_nor_rewrites_old_commits(spark, out, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_OPEN_COMMITS", 2)
+    session = spark.newSession()
+    session.conf.set(RETAINED_MERGES, "0")
+    rows = [local_table(session, [(key, key)], "key int, value int") for key in range(7)]
+    KeyedTable(out, rows[0], ["key"]).upsert(rows[0])
+    table = KeyedTable(out, rows[0], ["key"])
+    table.upsert(rows[1])
+    with monkeypatch.context() as patch:
+        patch.setattr(Commits, "markers", None)
+        for row in rows[2:]:
+            table.upsert(row)
+    # Commit 0 was merged too, but stays because an earlier writer made it.
+    sizes = session.read.parquet(out).groupBy("commit").count().collect()
+    assert sorted(sizes) == [(0, 1), (3, 3), (7, 3), (8, 1)]
+    reader = KeyedTable(out, rows[0], ["key"])
+    assert reader.versions().count() == reader.read().count() == 7
