@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckvision.runtime import broadcast_if_small, materialize
+from deckvision.runtime import broadcast_if_small, materialize, task_count
 
 
 def index_rows(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +52,12 @@ def index_ranges(
 def top_rows(df: DataFrame, k: int, order: Sequence, by: Sequence[str]) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
-    Spark keeps each partition's first ``k`` before the shuffle, so hot groups stay small.
+    Spark keeps each partition's first ``k`` before the shuffle, so hot groups stay small. It does
+    so only up to a limit; beyond that, groups are first cut down in as many parts as the table has.
     """
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.xxhash64(*df.columns), F.lit(task_count(df)))
+        in_part = F.row_number().over(Window.partitionBy(*by, part).orderBy(*order))
+        df = df.withColumn("place", in_part).where(F.col("place") <= k)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= k)

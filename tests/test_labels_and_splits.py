@@ -142,7 +142,8 @@ def test_a_folder_of_csv_files_reads_like_the_table(spark, odd_data, tmp_path):
 def test_every_file_of_a_folder_is_read_under_its_own_path(spark, tmp_path):
     names = ["day=1/cards.csv", "_b.csv", "sub/.c.csv", "_sub/d é+%20.csv", "cards[1].csv", "{e}*"]
     contents = {name: f"{odd_tables.HEADER}\n1,{name},x,ace,train".encode() for name in names}
-    contents["day=2/cards.csv"] = b"labels,filepaths,class index,data set,card type\nx,two,1,test,ace"
+    reordered = b"labels,filepaths,class index,data set,card type\nx,two,1,test,ace"
+    contents["day=2/cards.csv"] = reordered
     root = write_files(tmp_path / "in [box] +%", contents | {"empty.csv": b""})
     columns = "file_name", "line_no", "status", "filepaths"
     wanted = [(name, 2, "ok", name) for name in names] + [("day=2/cards.csv", 2, "ok", "two")]

@@ -115,6 +115,12 @@ def test_a_draw_is_cut_down_before_the_shuffle(spark):
     assert "200, Partial" in final_plan(drawn)
 
 
+def test_a_large_draw_extends_a_small_one(spark):
+    rows = spark.range(30_000).selectExpr("id AS row_id", "1 AS part")
+    small, large = (set(draw_rows(rows, size, 1, ["part"]).collect()) for size in (900, 1500))
+    assert small < large and len(large) == 1500
+
+
 @pytest.mark.parametrize("broadcast_rows", [10, 1000])
 def test_lookup_is_a_left_join_at_any_size(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
