@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, train from files, predict photos and import weights."""
+"""The command line: list and run jobs, train, evaluate, predict photos and import weights."""
 
 import argparse
 import inspect
@@ -15,12 +15,17 @@ from deckvision import plans
 from deckvision.networks.model import Model, TrainingState
 from deckvision.plans.classifiers import predict_with_run, run_classifier_on_files
 from deckvision.plans.dataset import RESNET_BACKBONE
+from deckvision.plans.evaluation import validate_models
 from deckvision.presets import PRESETS, full_size
 from deckvision.runtime import hadoop_path
 from deckvision.sources.checkpoints import CheckpointStore
+from deckvision.sources.folders import find_files
+from deckvision.sources.manifests import read_manifest
 from deckvision.sources.outputs import Commits, write_table
 from deckvision.training.runs import Run
 
+TRAINING_OPTIONS = "epochs workers sync_every seed patience min_delta restore_best_weights".split()
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in ``deckvision.plans`` that takes (spark, data_dir), by name."""
@@ -35,6 +40,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _session() -> SparkSession:
     builder = SparkSession.builder.appName("deckvision")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     # Noting the call site of every expression would slow down the planning of each epoch.
     return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
 
@@ -69,7 +75,7 @@ def _run(args: argparse.Namespace) -> None:
 def _train(args: argparse.Namespace) -> None:
     """Train, validate and predict from a CSV manifest and a picture folder."""
     spark, preset = _session(), PRESETS[args.preset]
-    options = {name: getattr(args, name) for name in ("epochs", "workers", "seed")}
+    options = {name: getattr(args, name) for name in TRAINING_OPTIONS}
     preset = replace(
         preset, **{name: value for name, value in options.items() if value is not None}
     )
@@ -95,6 +101,14 @@ def _train(args: argparse.Namespace) -> None:
         run.report("photo_predictions").show(truncate=False)
 
 
+def _evaluate(args: argparse.Namespace) -> None:
+    """Validate stored models on a CSV manifest and a picture folder, without training."""
+    spark = _session()
+    manifest, files = read_manifest(spark, args.manifest), find_files(spark, args.pictures)
+    store = CheckpointStore(spark, args.run)
+    validate_models(store, manifest, files, args.output, args.model).show(truncate=False)
+
+
 def _predict(args: argparse.Namespace) -> None:
     """Name photos with the best epoch of a finished run."""
     spark = _session()
@@ -141,7 +155,18 @@ def _parser() -> argparse.ArgumentParser:
     argument("--sample-store", help="folder that keeps decoded pictures from run to run")
     argument("--epochs", type=int)
     argument("--workers", type=int, help="1 trains strictly batch after batch")
+    argument("--sync-every", type=int, help="updates per worker between two averages")
     argument("--seed", type=int)
+    argument("--patience", type=int, help="epochs without a better test loss before stopping")
+    argument("--min-delta", type=float, help="the least gain in test loss that counts")
+    argument("--restore-best-weights", action=argparse.BooleanOptionalAction)
+
+    argument = command("evaluate", _evaluate)
+    argument("--run", required=True, help="a run's folder, or any other checkpoint store")
+    argument("--model", help="the model to validate; by default all in the store")
+    argument("--manifest", required=True, help="CSV file, or a folder of them")
+    argument("--pictures", required=True, help="folder that the manifest's paths start from")
+    argument("--output", help="new folder for each model's reports")
 
     argument = command("predict", _predict)
     argument("preset", choices=PRESETS)

@@ -37,6 +37,10 @@ class CheckpointError(ValueError):
     """A checkpoint does not exist, or its tensors do not make the model that it claims to be."""
 
 
+class ModelTooLarge(CheckpointError):
+    """A checkpoint may be sound, but has more values than can be broadcast."""
+
+
 def shape_size(shape: Column) -> Column:
     return F.aggregate(
         shape, F.lit(1).cast("bigint"), lambda size, axis: F.try_multiply(size, axis)
@@ -136,7 +140,7 @@ def collect_tensors(chunks: DataFrame, by: str) -> dict[object, dict[str, np.nda
     """The whole tensors for each value of a column, once their total size has been checked."""
     size = chunks.agg(F.sum(F.size("vals"))).first()[0] or 0
     if size > MAX_MODEL_VALUES:
-        raise CheckpointError(
+        raise ModelTooLarge(
             f"{size} values are too many to broadcast; the most is {MAX_MODEL_VALUES}"
         )
     table = chunks.select(by, "param", "shape", "chunk_no", "vals").toArrow()

@@ -33,8 +33,11 @@ def check_classes(model: Model, name: str, target: Target) -> Model:
 
 @dataclass(frozen=True)
 class Dataset:
+    """``store`` is the folder of the checkpoints, if they do not lie with the other tables."""
+
     spark: SparkSession
     folder: str
+    store: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -49,7 +52,7 @@ class Dataset:
 
     @property
     def checkpoints(self) -> CheckpointStore:
-        return CheckpointStore(self.spark, self.folder)
+        return CheckpointStore(self.spark, self.store or self.folder)
 
     def splits(self, target: Target) -> Splits:
         return prepare_splits(self.manifest, target)

@@ -1,21 +1,24 @@
 """Jobs that evaluate stored models on the labelled set."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
-from itertools import batched, combinations
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deckvision.functions.scores import cross_entropy, top_class
+from deckvision.functions.scores import cross_entropy, percent, top_class
 from deckvision.networks.model import Model
 from deckvision.operators.batching import assign_batches, draw_rows
 from deckvision.operators.evaluation import evaluate
 from deckvision.operators.ordering import index_rows
 from deckvision.operators.pictures import load_pictures, set_aside
-from deckvision.operators.scoring import classify, score_with_models
-from deckvision.operators.vocabulary import stated_names
+from deckvision.operators.scoring import classify, score_images, score_with_models
+from deckvision.operators.splits import prepare_splits
+from deckvision.operators.vocabulary import ClassNames, stated_names
+from deckvision.operators.weights import CheckpointError, ModelTooLarge
 from deckvision.plans.dataset import (
     CARD_SMALL,
     RANK_FULL,
@@ -24,24 +27,54 @@ from deckvision.plans.dataset import (
     Dataset,
     check_classes,
 )
-from deckvision.presets import CARD, CARDS, DEFAULT_SEED, RANK, RANKS, RESNET, TEST, VALID, Target
-from deckvision.runtime import in_parallel, local_table, materialize
+from deckvision.presets import (
+    CARD,
+    CARDS,
+    DEFAULT_SEED,
+    RANK,
+    RANKS,
+    RESNET,
+    SUITS_ONLY,
+    TEST,
+    VALID,
+    Target,
+)
+from deckvision.runtime import broadcasting, cached, in_parallel, local_table, materialize
+from deckvision.sources.checkpoints import CheckpointStore
 from deckvision.sources.outputs import Outputs
+from deckvision.training.samples import staged_samples
+from deckvision.training.statistics import pass_in_training_mode
 
 NARROW_MODELS = {CARD_SMALL: CARD, RANK_SMALL: RANK, RESNET_SMALL: RESNET}
-CHECKPOINTS_PER_PASS = 8
+TARGETS_BY_OUTPUTS = {target.classes: target for target in (RANKS, CARDS, SUITS_ONLY)}
+
+# One pass over the test pictures takes this many checkpoints at most, with this many values in all.
+CHECKPOINTS_PER_PASS, VALUES_PER_PASS = 32, 2**25
+
 RESCORED = "checkpoint_id bigint, batch_size int, row_id bigint, is_right boolean, loss double"
+VALIDATED = (
+    "model_name string, checkpoint_id bigint, epoch int, status string, target string, n bigint, "
+    "correct bigint, accuracy_pct double, macro_f1 double, weighted_f1 double"
+)
 
 
-def _validate(data: Dataset, model_name: str, target: Target, output_dir: str | None) -> DataFrame:
-    model, splits = data.model_and_splits(model_name, target)
-    outputs = Outputs(data.spark, output_dir, f"evaluate_{model_name}")
-    scored = classify(load_pictures(splits.rows(VALID), data.images), model, splits.names)
+def _write_reports(
+    pictures: DataFrame, model: Model, names: ClassNames, outputs: Outputs
+) -> dict[str, DataFrame]:
     columns = "row_id", "path", "status", "label", "pred", "pred_name"
-    predictions = outputs.write("predictions", scored.select(*columns))
-    tables = outputs.write_all(
-        set_aside=set_aside(predictions, "row_id", "path"), **evaluate(predictions, splits.names)
+    with broadcasting(pictures.sparkSession, model) as shared:
+        scored = classify(pictures, shared, names)
+        predictions = outputs.write("predictions", scored.select(*columns))
+    return outputs.write_all(
+        set_aside=set_aside(predictions, "row_id", "path"), **evaluate(predictions, names)
     )
+
+
+def _validate(data: Dataset, model_name: str, target: Target, output_dir: str | None) -> DataFrame:
+    model, splits = data.model_and_splits(model_name, target)
+    pictures = load_pictures(splits.rows(VALID), data.images)
+    outputs = Outputs(data.spark, output_dir, f"evaluate_{target.name}_model")
+    tables = _write_reports(pictures, model, splits.names, outputs)
     overall = tables["accuracy"].select("accuracy_pct").scalar().alias("accuracy_pct")
     return tables["class_report"].select(
         "class_id", "class_name", "support", "predicted", "correct", "prec", "recall", "f1", overall
@@ -49,28 +82,96 @@ def _validate(data: Dataset, model_name: str, target: Target, output_dir: str |
 
 
 def evaluate_rank_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: str | None = None,
+    model_name: str = RANK_FULL,
 ) -> DataFrame:
-    """The class report and accuracy of the full-size rank network on the valid split.
+    """The class report and accuracy of a rank model on the valid split.
 
-    Writes ``predictions``, ``set_aside``, ``accuracy``, ``confusion_matrix``, ``class_report``
-    and ``averages``.
+    By default it is the data folder's full-size network; ``store`` names another checkpoint store,
+    such as a run's folder. Writes ``predictions``, ``set_aside``, ``accuracy``,
+    ``confusion_matrix``, ``class_report`` and ``averages``.
     """
-    return _validate(Dataset(spark, data_dir), RANK_FULL, RANKS, output_dir)
+    return _validate(Dataset(spark, data_dir, store), model_name, RANKS, output_dir)
 
 
 def evaluate_card_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: str | None = None,
+    model_name: str = CARD_SMALL,
 ) -> DataFrame:
-    """Like ``evaluate_rank_model``, for the full-card network."""
-    return _validate(Dataset(spark, data_dir), CARD_SMALL, CARDS, output_dir)
+    """Like ``evaluate_rank_model``, for a full-card network."""
+    return _validate(Dataset(spark, data_dir, store), model_name, CARDS, output_dir)
 
 
 def evaluate_resnet_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: str | None = None,
+    model_name: str = RESNET_SMALL,
 ) -> DataFrame:
-    """Like ``evaluate_rank_model``, for the fine-tuned residual network."""
-    return _validate(Dataset(spark, data_dir), RESNET_SMALL, RANKS, output_dir)
+    """Like ``evaluate_rank_model``, for a fine-tuned residual network."""
+    return _validate(Dataset(spark, data_dir, store), model_name, RANKS, output_dir)
+
+
+def evaluate_stored_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: str | None = None,
+    model_name: str | None = None,
+) -> DataFrame:
+    """Validate every model in a checkpoint store, or the named one, without training again."""
+    data = Dataset(spark, data_dir, store)
+    return validate_models(data.checkpoints, data.manifest, data.images, output_dir, model_name)
+
+
+def validate_models(
+    store: CheckpointStore,
+    manifest: DataFrame,
+    files: DataFrame,
+    output_dir: str | None = None,
+    model_name: str | None = None,
+) -> DataFrame:
+    """One row of ``VALIDATED`` for the best checkpoint of each model, on the valid split.
+
+    The number of outputs tells the target; other numbers give the status 'no_target'. Tensors that
+    make no model give 'broken', or an error if the model was asked for by name. Every 'ok' model
+    gets the tables of ``evaluate_rank_model`` in ``checkpoint_id=<id>``. Pictures are decoded once
+    for each target.
+    """
+    spark, outputs = store.spark, Outputs(store.spark, output_dir, "evaluate_stored_runs")
+    best = [store.header(model_name)] if model_name else store.best_headers().toLocalIterator()
+    prepared, rows = {}, []
+    with ExitStack() as caches:
+        for header in best:
+            identity = header.model_name, header.checkpoint_id, header.epoch
+            try:
+                model = store.model(header)
+            except CheckpointError as error:
+                if model_name or isinstance(error, ModelTooLarge):
+                    raise
+                rows.append((*identity, "broken", *[None] * 6))
+                continue
+            if (target := TARGETS_BY_OUTPUTS.get(model.classes)) is None:
+                rows.append((*identity, "no_target", *[None] * 6))
+                continue
+            if target not in prepared:
+                splits = prepare_splits(manifest, target)
+                pictures = caches.enter_context(cached(load_pictures(splits.rows(VALID), files)))
+                prepared[target] = pictures, splits.names
+            pictures, names = prepared[target]
+            folder = outputs.path(f"checkpoint_id={header.checkpoint_id}")
+            tables = _write_reports(pictures, model, names, Outputs(spark, folder, identity[0]))
+            f1 = dict(tables["averages"].select("average", "f1").collect())
+            scores = *tables["accuracy"].first(), f1.get("macro"), f1.get("weighted")
+            rows.append((*identity, "ok", target.name, *scores))
+    return local_table(spark, rows, VALIDATED)
 
 
 def _narrow_models(data: Dataset, headers: Sequence[Row], dtype) -> list[Model]:
@@ -133,13 +234,16 @@ def _rescore(data: Dataset, target: Target) -> DataFrame:
     """Whether each checkpoint for this target gets each test sample right, and at what loss."""
     names = [name for name, preset in NARROW_MODELS.items() if preset.target == target]
     headers = data.checkpoints.headers().where(F.col("model_name").isin(names))
-    pictures = data.pictures(data.splits(target).rows(TEST))
     passes = [local_table(data.spark, [], RESCORED)]
-    for group in batched(headers.toLocalIterator(), CHECKPOINTS_PER_PASS):
-        columns = [f"logits_{place}" for place in range(len(group))]
-        models = dict(zip(columns, _narrow_models(data, group, np.float64)))
-        verdicts = F.array(*map(_verdict, group, map(F.col, columns)))
-        passes.append(materialize(score_with_models(pictures, models).select(F.inline(verdicts))))
+    with cached(data.pictures(data.splits(target).rows(TEST))) as pictures:
+        for lot in data.checkpoints.in_lots(headers, VALUES_PER_PASS, CHECKPOINTS_PER_PASS):
+            with ExitStack() as broadcasts:
+                models = {
+                    f"logits_{place}": broadcasts.enter_context(broadcasting(data.spark, model))
+                    for place, model in enumerate(_narrow_models(data, lot, np.float64))
+                }
+                verdicts = F.inline(F.array(*map(_verdict, lot, map(F.col, models))))
+                passes.append(materialize(score_with_models(pictures, models).select(verdicts)))
     return reduce(DataFrame.union, passes)
 
 
@@ -200,3 +304,47 @@ def sampled_accuracy_estimate(
         )
     )
     return population.join(estimates, "split")
+
+
+def _mode_effect(data: Dataset, model_name: str) -> DataFrame:
+    preset = NARROW_MODELS[model_name]
+    model, splits = data.model_and_splits(model_name, preset.target, np.float64)
+
+    def answers(scored: DataFrame, kind: str, *kept: str) -> DataFrame:
+        logits, label = F.col("logits"), F.col("label")
+        loss = cross_entropy(logits, label).alias(f"{kind}_loss")
+        return scored.select("row_id", *kept, top_class(logits).alias(f"{kind}_pred"), loss)
+
+    with staged_samples(splits.rows(TEST, VALID), data.images) as samples:
+        tested, moved = pass_in_training_mode(
+            samples.split(TEST), samples.size(TEST), preset.batch_size, model
+        )
+        with broadcasting(data.spark, model) as before, broadcasting(data.spark, moved) as after:
+            stored = score_images(samples.split(TEST, VALID), before)
+            validated = score_images(samples.split(VALID), after)
+            changed = answers(tested, "moved").union(answers(validated, "moved"))
+            both = answers(stored, "stored", "split", "label").join(changed, "row_id")
+            return materialize(both.select(F.lit(model_name).alias("model_name"), "*"))
+
+
+def training_mode_effect(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What testing a batch-norm model in training mode does to its test and valid answers.
+
+    Each sample has its prediction and loss with the ``stored_`` statistics, and the ``moved_``
+    ones: for complete test batches from one pass in training mode, and for valid samples with the
+    running statistics that this pass leaves. Writes both ``accuracies`` of each model and split.
+    """
+    data = Dataset(spark, data_dir)
+    effects = [partial(_mode_effect, data, name) for name in (CARD_SMALL, RESNET_SMALL)]
+    answers = reduce(DataFrame.union, in_parallel(spark, *effects))
+
+    def accuracy(kind: str) -> Column:
+        correct = F.count_if(F.col(f"{kind}_pred") == F.col("label"))
+        return percent(correct, F.count("*")).alias(f"{kind}_accuracy_pct")
+
+    by_split = answers.groupBy("model_name", "split")
+    accuracies = by_split.agg(F.count("*").alias("n"), accuracy("stored"), accuracy("moved"))
+    Outputs(spark, output_dir, "training_mode_effect").write("accuracies", accuracies)
+    return answers

@@ -37,9 +37,14 @@ class Preset:
 
     widths: outputs of each convolution and dense layer; empty if a backbone brings its own.
     patience: epochs without a better test loss before training stops; None never stops early.
-    min_updates: consecutive updates that a run needs in order to learn. Workers train side by
-        side, so a small set gets only as many workers as leaves each that many updates.
-    workers: a fixed number of workers instead, which makes a run repeatable on any cluster.
+    restore_best_weights: whether a run that stops early ends with the weights of its lowest test
+        loss, or with its last ones.
+    workers: copies of the model that train side by side, each on its share of the batches. Each
+        makes fewer consecutive updates the more there are, so raise it with the size of the set.
+    sync_every: updates that each worker makes before the copies are averaged. They are also
+        averaged at the end of each epoch.
+
+    What a run learns depends on these settings and on its samples, never on the cluster.
     """
 
     name: str
@@ -49,13 +54,18 @@ class Preset:
     optimizer: AdamW
     epochs: int
     batch_size: int
-    min_updates: int
+    workers: int
+    sync_every: int = 512
     widths: dict[str, int] = field(default_factory=dict)
     patience: int | None = None
     min_delta: float = 0.0
-    workers: int | None = None
+    restore_best_weights: bool = True
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self):
+        if min(self.batch_size, self.workers, self.sync_every) < 1 or self.patience == 0:
+            raise ValueError("batch_size, workers, sync_every and patience must be at least 1")
+
 
 RANK = Preset(
     name="rank",
@@ -66,7 +76,7 @@ RANK = Preset(
     optimizer=AdamW(rate=0.001, decay=0.01),
     epochs=20,
     batch_size=32,
-    min_updates=200,
+    workers=2,
     patience=10,
 )
 CARD = Preset(
@@ -78,7 +88,7 @@ CARD = Preset(
     optimizer=AdamW(rate=0.001, decay=0.0001),
     epochs=100,
     batch_size=12,
-    min_updates=1500,
+    workers=4,
 )
 RESNET = Preset(
     name="resnet",
@@ -88,7 +98,7 @@ RESNET = Preset(
     optimizer=AdamW(rate=0.001, decay=0.0),
     epochs=50,
     batch_size=12,
-    min_updates=500,
+    workers=4,
 )
 SUIT = replace(
     CARD,
@@ -96,7 +106,7 @@ SUIT = replace(
     target=SUITS_ONLY,
     widths={"conv1": 8, "conv2": 16, "conv3": 16, "lin1": 64, "out": SUITS_ONLY.classes},
     epochs=12,
-    min_updates=300,
+    workers=2,
 )
 
 PRESETS = {preset.name: preset for preset in (RANK, CARD, RESNET, SUIT)}

@@ -133,6 +133,20 @@ class CheckpointStore:
                 models.append(as_model(own, header.network, preprocessing_of(header), dtype))
         return models
 
+    def in_lots(self, headers: DataFrame, max_values: int, max_models: int) -> Iterator[list[Row]]:
+        """The headers in lots that stay within both limits; a larger model is a lot by itself."""
+        values = self.tensors().where(F.col("slot") == "value").groupBy(*SAVE_KEY)
+        sizes = values.agg(F.sum(F.size("vals")).alias("n_values"))
+        lot, held = [], 0
+        for header in headers.join(sizes, SAVE_KEY, "left").fillna(0, "n_values").toLocalIterator():
+            if lot and (held + header.n_values > max_values or len(lot) == max_models):
+                yield lot
+                lot, held = [], 0
+            lot.append(header)
+            held += header.n_values
+        if lot:
+            yield lot
+
     def model(self, header: Row, dtype=np.float32) -> Model:
         return self.models([header], dtype)[0]
 

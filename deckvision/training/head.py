@@ -1,5 +1,7 @@
 """Transfer learning at the cost of one forward pass: fit only a last layer, on stored features."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,23 +9,37 @@ from pyspark.sql import functions as F
 
 from deckvision.networks.model import Model
 
-# Each iteration is a pass over the features, and held-out accuracy levels off after about 20.
-PENALTY, MAX_ITERATIONS = 1e-3, 25
+log = logging.getLogger(__name__)
+
+PENALTY = 1e-3
+
+# Each iteration is a pass over the features. The solver stops sooner once the loss has settled.
+MAX_ITERATIONS, TOLERANCE = 200, 1e-4
 
 
 def _as_vectors(features: DataFrame) -> DataFrame:
     return features.withColumn("features", array_to_vector(F.col("features")))
 
 
-def fit_head(features: DataFrame, classes: int) -> LogisticRegressionModel:
-    """A dense layer under cross-entropy is multinomial logistic regression, so MLlib fits it."""
+def fit_head(
+    features: DataFrame, classes: int, max_iterations: int = MAX_ITERATIONS
+) -> LogisticRegressionModel:
+    """A dense layer under cross-entropy is multinomial logistic regression, so MLlib fits it.
+
+    A warning is logged if the solver uses up ``max_iterations`` before it has converged.
+    """
     if features.isEmpty():
         raise ValueError("there are no usable train samples to fit a layer to")
     # Declaring the classes keeps an output for those that the samples happen to lack.
     declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     label = F.col("label").cast("double").alias("label", metadata=declared)
-    solver = LogisticRegression(family="multinomial", regParam=PENALTY, maxIter=MAX_ITERATIONS)
-    return solver.fit(_as_vectors(features).select(label, "features"))
+    solver = LogisticRegression(
+        family="multinomial", regParam=PENALTY, maxIter=max_iterations, tol=TOLERANCE
+    )
+    head = solver.fit(_as_vectors(features).select(label, "features"))
+    if head.summary.totalIterations >= max_iterations:
+        log.warning("the last layer has not converged in %d iterations", max_iterations)
+    return head
 
 
 def predict_with_head(features: DataFrame, head: LogisticRegressionModel) -> DataFrame:

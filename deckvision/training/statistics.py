@@ -1,4 +1,4 @@
-"""Exact batch-norm statistics over a whole table of pictures."""
+"""Batch-norm statistics over a whole table of pictures: exact, or as training mode moves them."""
 
 from collections.abc import Iterator
 from itertools import batched
@@ -9,11 +9,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckvision.networks.layers import BatchNorm
+from deckvision.networks.layers import NORM_MOMENTUM, BatchNorm, Pass
 from deckvision.networks.model import Model
+from deckvision.operators.batching import assign_batches
 from deckvision.operators.pictures import PICTURE_COLUMNS, pictures_in
 from deckvision.operators.scoring import stack_size
-from deckvision.runtime import broadcasting, local_table, map_batches
+from deckvision.runtime import broadcasting, local_table, map_batches, materialize, task_count
 
 STATISTICS = "layer string, channel int, n_values bigint, running_mean double, running_var double"
 
@@ -67,3 +68,50 @@ def refresh_statistics(pictures: DataFrame, model: Model) -> tuple[Model, DataFr
                 model.weights[f"{layer}.{statistic}"][row.channel] = row[statistic]
         found += rows
     return model, local_table(spark, found, STATISTICS).coalesce(1)
+
+
+def pass_in_training_mode(
+    samples: DataFrame, n: int, size: int, model: Model
+) -> tuple[DataFrame, Model]:
+    """``row_id``, ``label`` and ``logits`` for the complete batches of ``n`` numbered samples when
+    batch norms use each batch's own statistics, and the model that this pass leaves behind.
+
+    No batch's logits depend on the running statistics, and these end as a weighted mean in which
+    a batch counts less the more follow it. So the batches need not be passed one after another.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value.copy()
+        running, training = own.values[own.trained_size :], Pass(own.weights, gradients={})
+        rows = (
+            pair
+            for batch in batches
+            for pair in zip(batch.drop_columns(PICTURE_COLUMNS).to_pylist(), pictures_in(batch))
+        )
+        for group in batched(rows, size):
+            keys, pictures = zip(*group)
+            running.fill(0)
+            logits = own.chain.apply(own.inputs(pictures), training)[0].T.tolist()
+            # The batch's first row carries what the batch adds to the running statistics.
+            moves = [running.tolist()] + [[]] * (len(keys) - 1)
+            scored = pa.RecordBatch.from_pylist(keys).append_column("logits", pa.array(logits))
+            yield scored.append_column("moves", pa.array(moves, pa.list_(pa.float64())))
+
+    dealt = (
+        assign_batches(samples, size, drop_last=True)
+        .repartition(task_count(samples), "batch_no")
+        .sortWithinPartitions("ordinal")
+        .select("batch_no", "row_id", "label", *PICTURE_COLUMNS)
+    )
+    schema = "batch_no long, row_id long, label long, logits array<double>, moves array<double>"
+    with broadcasting(samples.sparkSession, model) as shared:
+        passed = materialize(map_batches(dealt, score, schema))
+
+    n_batches, moved = n // size, model.copy()
+    running = moved.values[moved.trained_size :]
+    running *= (1 - NORM_MOMENTUM) ** n_batches
+    weight = F.pow(F.lit(1 - NORM_MOMENTUM), n_batches - 1 - F.col("batch_no"))
+    moves = passed.select("batch_no", F.posexplode("moves"))
+    for place, move in moves.groupBy("pos").agg(F.sum(weight * F.col("col"))).collect():
+        running[place] += move
+    return passed.select("row_id", F.col("label").cast("int"), "logits"), moved

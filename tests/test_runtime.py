@@ -34,15 +34,23 @@ def test_only_a_local_session_falls_back_on_a_local_folder():
         runtime.shared_folder(stand_in_session("yarn", None)[0])
 
 
-def test_training_survives_failed_tasks_and_needs_no_install_on_workers(tmp_path):
+def run_apart(module: str, folder: Path) -> None:
     program = f"import sys; sys.path.insert(0, {ROOT!r}); "
-    program += "from tests.support.flaky_run import main; main()"
+    program += f"from tests.support.{module} import main; main()"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     done = subprocess.run(
         [sys.executable, "-c", program],
-        cwd=tmp_path,
+        cwd=folder,
         env=environment,
         capture_output=True,
         timeout=600,
     )
     assert done.returncode == 0, done.stderr.decode()[-3000:]
+
+
+def test_training_survives_failed_tasks_and_needs_no_install_on_workers(tmp_path):
+    run_apart("flaky_run", tmp_path)
+
+
+def test_training_ignores_the_cluster_size_and_moves_pixels_once_per_epoch(tmp_path):
+    run_apart("cluster_runs", tmp_path)

@@ -9,9 +9,8 @@ import pytest
 from deckvision.networks.model import Gradient, TrainingState
 from deckvision.operators.batching import shuffle_epoch
 from deckvision.operators.weights import CheckpointError
-from deckvision.presets import RANK
-from deckvision.training import epochs, fit, reduction
-from deckvision.training.epochs import Measures, train_epoch, worker_count
+from deckvision.training import fit, reduction
+from deckvision.training.epochs import Measures, train_epoch
 from deckvision.training.runs import Run
 from deckvision.training.samples import staged_samples
 from tests.support import brute_force
@@ -74,13 +73,11 @@ def test_samples_are_numbered_after_unusable_ones_are_set_aside(spark):
 
 
 @pytest.mark.parametrize("updates_per_leg", [3, 512])
-def test_one_worker_trains_exactly_batch_after_batch(samples, monkeypatch, updates_per_leg):
-    monkeypatch.setattr(epochs, "MAX_LOCAL_UPDATES", updates_per_leg)
+def test_one_worker_trains_exactly_batch_after_batch(samples, updates_per_leg):
+    preset = replace(TINY, workers=1, sync_every=updates_per_leg)
     start = start_of(TINY, np.float64).state
     wanted, per_batch = train_in_a_loop(start, shuffled_batches(samples, 2))
-    state, measures = train_epoch(
-        samples.split("train"), TRAIN_SIZE, start, replace(TINY, workers=1), 2
-    )
+    state, measures = train_epoch(samples.split("train"), TRAIN_SIZE, start, preset, 2)
     assert state.step == wanted.step == 7 and np.allclose(vector(state), vector(wanted), atol=1e-12)
     losses, right = zip(*per_batch)
     assert measures == Measures(56, 7, pytest.approx(sum(losses)), sum(right))
@@ -95,9 +92,18 @@ def test_workers_are_averaged_by_their_updates(samples):
     )
 
 
-def test_workers_grow_with_the_data_up_to_the_cluster():
-    preset, sizes = replace(RANK, min_updates=300), (32, 500, 50_000, 10**9)
-    assert [worker_count(preset, size, 4000) for size in sizes] == [1, 1, 104, 4000]
+def test_workers_start_each_leg_from_their_average(samples):
+    wanted = start = start_of(TINY, np.float64).state
+    batches = shuffled_batches(samples, 0)
+    for leg in (batches[:4], batches[4:]):
+        shares = [leg[0::2], leg[1::2]]
+        ends = [train_in_a_loop(wanted, share)[0] for share in shares]
+        mean = np.average(list(map(vector, ends)), 0, list(map(len, shares)))
+        values, m, v = np.split(mean, 3)
+        wanted = TrainingState(replace(wanted.model, values=values), m, v, wanted.step + 2)
+    preset = replace(TINY, workers=2, sync_every=2)
+    state, _ = train_epoch(samples.split("train"), TRAIN_SIZE, start, preset, 0)
+    assert state.step == 4 and np.allclose(vector(state), vector(wanted), atol=1e-12)
 
 
 @pytest.mark.parametrize("claimed_bytes", [52, 2**24], ids=["fetched", "summed by executors"])
@@ -166,10 +172,13 @@ def test_a_stopped_run_ends_like_an_unbroken_one(
         assert broken.history().collect() == whole.history().collect()
     with pytest.raises(CheckpointError, match="begun with another network"):
         fit.fit(samples, start_of(TINY), TINY, broken)
+    with pytest.raises(CheckpointError, match="with settings {'workers': 2, 'sync_every': 512"):
+        fit.fit(samples, start, replace(WITH_DROPOUT, workers=3), broken)
 
 
-def test_an_early_stop_restores_the_lowest_loss(spark, samples, out, monkeypatch):
-    preset = replace(TINY, epochs=20, patience=2)
+@pytest.mark.parametrize("restore", [True, False])
+def test_an_early_stop_restores_the_lowest_loss_if_asked(spark, samples, out, monkeypatch, restore):
+    preset = replace(TINY, epochs=20, patience=2, restore_best_weights=restore)
     start = start_of(TINY)
     run = Run(spark, out, "tiny")
     trained = []
@@ -183,8 +192,9 @@ def test_an_early_stop_restores_the_lowest_loss(spark, samples, out, monkeypatch
     model = fit.fit(samples, start, preset, run)
     assert len(trained) == 4
     assert [row.counter for row in run.history().orderBy("epoch").collect()] == [0, 0, 1, 2]
-    assert np.array_equal(model.values, trained[1][0].model.values)
-    assert np.array_equal(model.values, run.checkpoints.load_checkpoint("tiny_restored").values)
+    assert np.array_equal(model.values, trained[1 if restore else 3][0].model.values)
+    if restore:
+        assert np.array_equal(model.values, run.checkpoints.load_checkpoint("tiny_restored").values)
     assert run.best_header().epoch == 2
 
 
