@@ -52,9 +52,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
-def text_function(
-    compute: Callable[..., pa.Array], result: str, budget: int = BATCH_BYTES
-) -> Callable[..., Column]:
+def text_function(compute: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """A column function that runs ``compute(texts, *others)`` on batches balanced by bytes.
 
     Null texts arrive as empty ones.
@@ -63,7 +61,7 @@ def text_function(
 
     def run(*columns: pa.Array) -> pa.Array:
         texts = columns[0].fill_null("")
-        parts = list(slices_by_bytes(texts, budget)) or [slice(0, 0)]
+        parts = list(slices_by_bytes(texts)) or [slice(0, 0)]
         return pa.concat_arrays(
             [compute(texts[part], *(other[part] for other in columns[1:])) for part in parts]
         )

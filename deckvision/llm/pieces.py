@@ -8,6 +8,7 @@ dropout the ids are the library's.
 """
 
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -35,8 +36,12 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _PROBE = "  Two  spaces,\ttabs\nand 12 ﬁne ① \U0001d11e signs. "
 _NO_CANDIDATE = np.iinfo(np.int32).max
-_PLACE_BITS = 6
-_BATCH_BYTES = 2**19
+
+# An agenda entry has the place in its low bits. A draw has the rule there, and the place above.
+_PLACE_BITS, _RULE_BITS = 6, 24
+
+# Merging takes about 100 bytes of memory per character, so it is done in lots of this many.
+_LOT_CHARACTERS = 2**19
 
 
 def encode_documents(
@@ -60,7 +65,7 @@ def encode_documents(
         same = [a == b for a, b in zip(model.decode(ids, offsets), strings, strict=True)]
         return struct(ids=lists(ids, offsets), is_lossless=pa.array(same, pa.bool_()))
 
-    run = text_function(encode, "struct<ids: array<int>, is_lossless: boolean>", _BATCH_BYTES)
+    run = text_function(encode, "struct<ids: array<int>, is_lossless: boolean>")
     key = F.xxhash64(F.lit(seed).cast("long"), rows.doc_id())
     return docs.select(rows.doc_id(), run(rows.body(), key).alias("encoded")).select(
         "doc_id",
@@ -108,6 +113,7 @@ class _PieceModel:
         self.letter_ids[list(map(ord, letters))] = list(letters.values())
         pairs = {pair for piece in ids for pair in pairwise(piece) if {*pair} <= letters.keys()}
         self.neighbours = pd.Index([self.pair(ids[a], ids[b]) for a, b in pairs])
+        self.joinable = set(map("".join, pairs))
 
         merges = {
             self.pair(ids[piece[:cut]], ids[piece[cut:]]): token
@@ -133,10 +139,34 @@ class _PieceModel:
         self, texts: list[str], keys: np.ndarray, dropout: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the texts' offsets in it."""
-        marked = [text and f" {text}" for text in texts]
-        joined, lengths = "".join(marked), np.array(list(map(len, marked)), np.int64)
+        cut = [list(self._parts(text and f" {text}")) for text in texts]
+        parts, n_parts = [part for own in cut for part in own], np.array(list(map(len, cut)), int)
+        lengths = np.array(list(map(len, parts)), np.int64)
+        starts, firsts = offsets_of(lengths), offsets_of(n_parts)
+        places = starts[:-1] - np.repeat(starts[firsts[:-1]], n_parts)
+        keys = np.repeat(keys, n_parts) + (places << _RULE_BITS).view(np.uint64)
+        ids, counts = [np.zeros(0, np.int32)], np.zeros(len(parts), np.int64)
+        for lot in balanced_slices(lengths, _LOT_CHARACTERS):
+            found, counts[lot] = self._encode_parts(parts[lot], keys[lot], dropout)
+            ids.append(found)
+        return np.concatenate(ids), offsets_of(counts)[firsts]
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """The text in parts of about one lot, cut only where no piece can span the cut."""
+        start = 0
+        while start < len(text):
+            stop = start + _LOT_CHARACTERS
+            while text[stop - 1 : stop + 1] in self.joinable:
+                stop += 1
+            yield text[start:stop]
+            start = stop
+
+    def _encode_parts(
+        self, parts: list[str], keys: np.ndarray, dropout: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        joined, lengths = "".join(parts), np.array(list(map(len, parts)), np.int64)
         symbols = self.letter_ids[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
-        places = np.repeat(keys, lengths) + (ranges(0, lengths) << 24).view(np.uint64)
+        places = np.repeat(keys, lengths) + (ranges(0, lengths) << _RULE_BITS).view(np.uint64)
         merger = _Merger(self, symbols.astype(np.int64), places, dropout)
         merger.run(offsets_of(lengths))
 
@@ -148,7 +178,7 @@ class _PieceModel:
         ids[first_bytes[heads]] = merger.symbols[heads]
         is_token[first_bytes[heads]] = True
         tokens = np.flatnonzero(is_token)
-        return ids[tokens], np.searchsorted(tokens, first_bytes[offsets_of(lengths)])
+        return ids[tokens], np.diff(np.searchsorted(tokens, first_bytes[offsets_of(lengths)]))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         known = np.where((ids >= 0) & (ids < self.unknown), ids, self.unknown)

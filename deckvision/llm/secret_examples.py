@@ -1,4 +1,4 @@
-"""Labelled findings to start a secret forest with, for teams that have reviewed none yet.
+"""Labelled findings to start a secret forest with, for teams that have labelled none yet.
 
 All values are made up from hashes of a row number; none is a real credential.
 """

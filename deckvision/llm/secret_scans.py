@@ -126,7 +126,7 @@ def train_secret_forest(
     max_findings: int = 50_000,
     seed: int = 0,
 ) -> SecretForest:
-    """Fit a forest to reviewed ``findings`` (value, before, after, path, is_secret).
+    """Fit a forest to labelled ``findings`` (value, before, after, path, is_secret).
 
     before and after are the text on either side of the value. At most ``max_findings`` distinct
     findings are used, drawn by hash. Those without a value or a verdict are ignored, and other

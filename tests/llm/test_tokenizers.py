@@ -60,6 +60,14 @@ def test_merges_follow_the_agenda(texts, dropout):
     assert model.decode(ids, offsets) == texts
 
 
+def test_cutting_a_long_text_changes_no_token(monkeypatch):
+    model, texts = pieces._model(read(PIECE_VOCABULARY)), ["", prose(90, 0), "a" * 99, ""]
+    whole = model.encode(texts, np.arange(4, dtype=np.uint64), 0.2)
+    monkeypatch.setattr(pieces, "_LOT_CHARACTERS", 20)
+    in_parts = model.encode(texts, np.arange(4, dtype=np.uint64), 0.2)
+    assert all(map(np.array_equal, whole, in_parts))
+
+
 def test_any_segmentation_decodes_to_its_text(spark):
     vocabulary = read(PIECE_VOCABULARY)
     rows = odd_rows(150_000) + [(1, "▁a ▁ b▁"), (2, "ab" * 3000), (3, "<s> <0x41>")]
