@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deckvision.functions.arrays import computed_once
 from deckvision.operators.joins import salted_join
 from deckvision.operators.selection import epoch_pages, page_of_epoch
-from deckvision.runtime import materialize
+from deckvision.runtime import broadcast_if_small, materialize
 
 Settings = Sequence[tuple[int, float]]
 
@@ -94,17 +94,24 @@ def _replay(history: DataFrame, settings: Settings, keep_trace: bool) -> DataFra
     start = F.inline(F.array(*options)), F.expr(BEFORE_FIRST_EPOCH)
     losses = history.where(F.col("test_loss_sum").isNotNull())
     pages = epoch_pages(losses, "test_loss_sum")
-    first, last = losses.agg(F.min(page_of_epoch()), F.max(page_of_epoch())).first()
-    if first == last:
-        whole_runs = pages.selectExpr("*", "int(null) AS next_page", "int(null) AS previous")
-        return _read_page(whole_runs.select("*", *start), keep_trace)
 
-    # Some run may span pages. Each job reads one more page of every run that has not stopped.
+    def at_once(whole_runs: DataFrame) -> DataFrame:
+        unlinked = whole_runs.selectExpr("*", "int(null) AS next_page", "int(null) AS previous")
+        return _read_page(unlinked.select("*", *start), keep_trace)
+
+    spans_pages = (F.min(page_of_epoch()) < F.max(page_of_epoch())).alias("spans_pages")
+    if not losses.agg(spans_pages).first().spans_pages:
+        return at_once(pages)
+
+    # Each job reads one more page of every run that spans several and has not stopped.
+    long_runs = broadcast_if_small(losses.groupBy("run_id").agg(spans_pages).where("spans_pages"))
+    done = [at_once(pages.join(long_runs, "run_id", "left_anti"))]
+    pages = pages.join(long_runs, "run_id", "left_semi")
     in_order = Window.partitionBy("run_id").orderBy("page")
     links = {"next_page": F.lead("page").over(in_order), "previous": F.lag("page").over(in_order)}
     keys = ["run_id", "page"]
     pages = materialize(pages.join(pages.select(*keys).withColumns(links), keys))
-    due, done = pages.where(F.col("previous").isNull()).select("*", *start), []
+    due = pages.where(F.col("previous").isNull()).select("*", *start)
     while True:
         done.append(materialize(_read_page(due, keep_trace)))
         going = done[-1].where(~_is_final())
