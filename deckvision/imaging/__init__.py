@@ -1 +1 @@
-"""Per-picture helpers that run inside Spark tasks: decoding and resizing."""
+"""What a task does to one picture: decoding in the JVM, and resizing in NumPy."""
