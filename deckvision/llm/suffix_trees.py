@@ -95,9 +95,11 @@ def remove_repeated_passages(
 
 
 def _repeat_masks(texts: DataFrame, min_words: int, group_suffixes: int, stage: Stage) -> DataFrame:
-    runs = stage(_word_runs(texts, min_words))
-    stretches = stage(_shared_stretches(texts, runs, min_words))
-    n_windows, n_suffixes = (t.agg(F.sum("n_windows")).first()[0] or 1 for t in (runs, stretches))
+    with workspace(texts, "anchors") as briefly:
+        runs = briefly(_word_runs(texts, min_words))
+        wanted, n_windows = stage(_shared_runs(runs)), _count_windows(runs)
+    stretches = stage(_stretches(texts, wanted, min_words))
+    n_suffixes = _count_windows(stretches)
     plan = _plan_prefixes(stretches, _PrefixPlan(min_words, n_suffixes, group_suffixes))
 
     corpora = n_suffixes * (min_words + LOOKAHEAD + 1) / n_windows
@@ -126,11 +128,20 @@ def _word_runs(texts: DataFrame, min_words: int) -> DataFrame:
     return map_batches(texts, find, f"doc_id long, variant int, {RUN_COLUMNS}")
 
 
-def _shared_stretches(texts: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
-    """The stretches of text made up of windows whose anchor occurs in two documents."""
+def _count_windows(df: DataFrame) -> int:
+    return df.agg(F.sum("n_windows")).first()[0] or 1
+
+
+def _shared_runs(runs: DataFrame) -> DataFrame:
+    """For each document, its ``runs`` of windows whose anchor another document has too."""
     holders = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     shared = runs.join(holders.where("is_shared"), "anchor", "semi")
-    wanted = shared.groupBy(*rows.KEY).agg(F.collect_set(F.struct("start", "n_windows")).alias("runs"))
+    own = F.collect_set(F.struct("start", "n_windows")).alias("runs")
+    return shared.groupBy(*rows.KEY).agg(own)
+
+
+def _stretches(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of text that the wanted runs make up."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
