@@ -12,7 +12,7 @@ A longer repeat shows as a chain of nodes at the cut, and is put together again
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -100,7 +100,7 @@ def _repeat_masks(texts: DataFrame, min_words: int, group_suffixes: int, stage:
         wanted, n_windows = stage(_shared_runs(runs)), _count_windows(runs)
     stretches = stage(_stretches(texts, wanted, min_words))
     n_suffixes = _count_windows(stretches)
-    plan = _plan_prefixes(stretches, _PrefixPlan(min_words, n_suffixes, group_suffixes))
+    plan = _plan_prefixes(stretches, min_words, n_suffixes, group_suffixes)
 
     corpora = n_suffixes * (min_words + LOOKAHEAD + 1) / n_windows
     n_waves = min(int(np.ceil(corpora / WAVE_CORPORA)), plan.n_groups)
@@ -114,7 +114,7 @@ def _repeat_masks(texts: DataFrame, min_words: int, group_suffixes: int, stage:
             )
             masks.append(stage(_as_masks(repeats, min_words)))
         if plan.has_crowded_nodes:
-            masks.append(stage(_as_masks(_crowded_node_repeats(stretches, shared), min_words)))
+            masks.append(_as_masks(_crowded_node_repeats(stretches, shared, stage), min_words))
     return reduce(DataFrame.union, masks)
 
 
@@ -173,7 +173,8 @@ class _Suffixes:
         self.origins["start"] += self.skipped
 
     def prefixes(self, chosen: np.ndarray, n_words: int) -> np.ndarray:
-        return scramble(rolling_hashes(self.hashes, n_words)[self.first_words[chosen]])
+        hashes = rolling_hashes(self.hashes, n_words)[self.first_words[chosen]]
+        return scramble(hashes).view(np.int64)
 
     def spell(self, chosen: np.ndarray, depth: int, is_leaf: np.ndarray) -> list[bytes]:
         """The word before each suffix, and its first ``depth`` words.
@@ -189,84 +190,72 @@ class _Suffixes:
         return excerpts(np.insert(data, 0, ord(" ")), starts, offsets[last] + 1)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _PrefixPlan:
-    """Tells for each suffix the shortest prefix that few enough suffixes share.
+    """Deals each suffix to a group by its shortest prefix that is not ``crowded``.
 
-    ``crowded`` holds, for each of ``lengths`` in turn, the prefixes with more than ``limit``
-    suffixes, each with the smallest doc_id below it. Prefixes shorter than ``min_words`` are
-    counted in slots by hash; at worst that lengthens one which would have fitted.
+    ``crowded`` holds the hashes of such prefixes by their length, up to ``min_words``. Where the
+    bound on their number lets other prefixes outgrow a group, the deep nodes below each are dealt
+    out in several ``ways``.
     """
 
     min_words: int
-    n_suffixes: int
-    group_suffixes: int
-    crowded: list[pd.Series] = field(default_factory=list)
-
-    @property
-    def lengths(self) -> list[int]:
-        return [2**n for n in range((self.min_words - 1).bit_length())] + [self.min_words]
-
-    @property
-    def limit(self) -> int:
-        return max(self.group_suffixes // 2, -(-self.n_suffixes // MAX_CROWDED_PREFIXES))
-
-    @property
-    def n_groups(self) -> int:
-        return -(-self.n_suffixes // self.group_suffixes)
+    n_groups: int
+    ways: int
+    crowded: dict[int, pd.Index]
 
     @property
     def has_crowded_nodes(self) -> bool:
-        return len(self.crowded) == len(self.lengths)
-
-    def slots(self, prefixes: np.ndarray, n_words: int) -> np.ndarray:
-        n_slots = 8 * self.n_suffixes // self.limit + 1
-        return (prefixes if n_words == self.min_words else prefixes % n_slots).view(np.int64)
+        return len(self.crowded[self.min_words]) > 0
 
     def descend(self, suffixes: _Suffixes) -> tuple[np.ndarray, np.ndarray]:
-        """Each suffix's prefix, and the suffixes that are crowded at every length planned so far."""
+        """Each suffix's prefix, and the suffixes whose prefixes are crowded at every length."""
         below = np.arange(len(suffixes.origins))
-        prefixes = np.zeros(len(below), np.uint64)
-        for level, n_words in enumerate(self.lengths[: len(self.crowded) + 1]):
+        prefixes = np.zeros(len(below), np.int64)
+        for n_words, crowded in self.crowded.items():
             prefixes[below] = found = suffixes.prefixes(below, n_words)
-            if level < len(self.crowded):
-                below = below[self.crowded[level].index.get_indexer(self.slots(found, n_words)) >= 0]
+            below = below[crowded.get_indexer(found) >= 0]
         return prefixes, below
 
     def groups(self, suffixes: _Suffixes) -> np.ndarray:
         """The group of each suffix, or -1 below a crowded node."""
         prefixes, below = self.descend(suffixes)
-        # Where the bound on the plan lets a prefix outgrow a group, its deep nodes are dealt out.
-        if (ways := 2 * self.limit // self.group_suffixes) > 1:
-            prefixes += suffixes.prefixes(np.arange(len(prefixes)), self.min_words) % ways
-        groups = (scramble(prefixes) % self.n_groups).view(np.int64)
-        if self.has_crowded_nodes:
-            groups[below] = -1
+        if self.ways > 1:
+            prefixes += suffixes.prefixes(np.arange(len(prefixes)), self.min_words) % self.ways
+        groups = prefixes % self.n_groups
+        groups[below] = -1
         return groups
 
 
-def _plan_prefixes(stretches: DataFrame, plan: _PrefixPlan) -> _PrefixPlan:
-    for n_words in plan.lengths if plan.n_suffixes > plan.limit else []:
-        with broadcasting(stretches.sparkSession, plan) as shared:
-            counts = _count_prefixes(stretches, shared, n_words)
-            found = counts.where(F.col("n") > plan.limit).toArrow()
-        if not len(found):
-            break
-        plan.crowded.append(pd.Series(found["first"].to_numpy(), found["slot"].to_numpy()))
-    return plan
+def _plan_prefixes(
+    stretches: DataFrame, min_words: int, n_suffixes: int, group_suffixes: int
+) -> _PrefixPlan:
+    """Find the crowded prefixes of all lengths in one pass.
 
+    A batch reports a prefix if it holds more than its own share of ``limit``. What goes unreported
+    thus adds up to less than that, and a prefix that is not crowded has at most twice as many.
+    """
+    lengths = [2**n for n in range((min_words - 1).bit_length())] + [min_words]
+    limit = max(group_suffixes // 4, -(-n_suffixes // MAX_CROWDED_PREFIXES))
 
-def _count_prefixes(stretches: DataFrame, plan: Broadcast, n_words: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in map(_Suffixes, by_bytes(batches)):
-            _, below = plan.value.descend(suffixes)
-            slots = plan.value.slots(suffixes.prefixes(below, n_words), n_words)
-            by_slot = pd.Series(suffixes.origins["doc_id"][below]).groupby(slots, sort=False)
-            counts = by_slot.agg(n="size", first="min").rename_axis("slot").reset_index()
-            yield pa.RecordBatch.from_pandas(counts)
-
-    partial = map_batches(stretches, count, "slot long, n long, first long")
-    return partial.groupBy("slot").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+            below = np.arange(len(suffixes.origins))
+            share = limit * len(below) / n_suffixes
+            for n_words in lengths:
+                codes, prefixes = pd.factorize(suffixes.prefixes(below, n_words))
+                counts = np.bincount(codes)
+                is_frequent = counts > share
+                found = {"prefix": prefixes[is_frequent], "n": counts[is_frequent]}
+                yield pa.record_batch(found | {"n_words": np.full(is_frequent.sum(), n_words)})
+                below = below[is_frequent[codes]]
+
+    reported = map_batches(stretches, count, "prefix long, n long, n_words long")
+    totals = reported.groupBy("n_words", "prefix").agg(F.sum("n").alias("n"))
+    found = totals.where(F.col("n") > limit).toArrow().to_pandas()
+    crowded = {n: pd.Index(found["prefix"][found["n_words"] == n]) for n in lengths}
+    n_groups = -(-n_suffixes // group_suffixes)
+    return _PrefixPlan(min_words, n_groups, 4 * limit // group_suffixes, crowded)
 
 
 def _deal_suffixes(stretches: DataFrame, plan: Broadcast, wave: int, n_waves: int) -> DataFrame:
@@ -314,7 +303,7 @@ def _subtree_repeats(blocks: pa.Table, min_words: int) -> pa.Table:
             is_maximal &= np.logical_or.reduceat(is_inside & ~extends_left, nodes)
         first_docs = np.minimum.reduceat(leaves["doc_id"], nodes)
         n_words[is_maximal[node] & (first_docs[node] < leaves["doc_id"])] = depth
-    return pa.table(_repeat_columns(leaves[n_words > 0], n_words[n_words > 0]))
+    return pa.table(_columns(leaves[n_words > 0]) | {"n_words": n_words[n_words > 0]})
 
 
 def _order_leaves(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -337,24 +326,23 @@ def _order_leaves(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return order, depths[order], np.append(False, (agreed == lead[b]) & (lead[b] > 1))
 
 
-def _crowded_node_repeats(stretches: DataFrame, plan: Broadcast) -> DataFrame:
-    """A crowded prefix of ``min_words`` words is itself a deep node, and counting has found its
-    first document. Its leaves, which no task could hold, are settled where they lie."""
+def _crowded_node_repeats(stretches: DataFrame, plan: Broadcast, stage: Stage) -> DataFrame:
+    """A crowded prefix of ``min_words`` words is itself a deep node, with more leaves than a task
+    should hold. They stay rows, and an aggregate finds the node's first document."""
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        depth, first_docs = plan.value.min_words, plan.value.crowded[-1]
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in map(_Suffixes, by_bytes(batches)):
-            _, below = plan.value.descend(suffixes)
-            nodes = plan.value.slots(suffixes.prefixes(below, depth), depth)
-            leaves = suffixes.origins[below]
-            later = leaves[first_docs.loc[nodes].to_numpy() < leaves["doc_id"]]
-            yield pa.record_batch(_repeat_columns(later, np.full(len(later), depth, np.int32)))
+            prefixes, below = plan.value.descend(suffixes)
+            yield pa.record_batch(_columns(suffixes.origins[below]) | {"node": prefixes[below]})
 
-    return map_batches(stretches, settle, _REPEATS)
+    leaves = stage(map_batches(stretches, find, "doc_id long, variant int, start int, node long"))
+    firsts = leaves.groupBy("node").agg(F.min("doc_id").alias("first"))
+    later = leaves.join(firsts, "node").where(F.col("first") < F.col("doc_id"))
+    return later.select(*_ORIGIN.names, F.lit(plan.value.min_words).alias("n_words"))
 
 
-def _repeat_columns(origins: np.ndarray, n_words: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: origins[name].copy() for name in _ORIGIN.names} | {"n_words": n_words}
+def _columns(origins: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: origins[name].copy() for name in _ORIGIN.names}
 
 
 def _as_masks(repeats: DataFrame, min_words: int) -> DataFrame:
