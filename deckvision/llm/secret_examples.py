@@ -6,8 +6,7 @@ All values are made up from hashes of a row number; none is a real credential.
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from deckvision.llm.secret_scans import (
     CREDENTIAL_WORDS,
@@ -16,6 +15,7 @@ from deckvision.llm.secret_scans import (
     SAMPLE_PATH_WORDS,
     SETTINGS_PATH_WORDS,
     STAND_IN_WORDS,
+    quoted,
 )
 
 # Each kind of finding: the forms of its value, its context, its path, and whether it is a secret.
@@ -33,109 +33,112 @@ KINDS = [
 ]
 
 
+class _Chance:
+    """Writes SQL for independent random choices, each fixed by the seed and the row's ``id``."""
+
+    def __init__(self, seed: int):
+        self._seed, self._salts = seed, count()
+
+    def below(self, bound: int | str) -> str:
+        return f"int(pmod(xxhash64(id, {self._seed}, {next(self._salts)}), {bound}))"
+
+    def element(self, array: str) -> str:
+        return f"{array}[{self.below(f'size({array})')}]"
+
+    def one_of(self, *expressions: str) -> str:
+        return f"elt(1 + {self.below(len(expressions))}, {', '.join(expressions)})"
+
+    def word(self, *words: str) -> str:
+        return self.one_of(*map(quoted, words))
+
+
 def starter_findings(
     spark: SparkSession, dictionary: Sequence[str], n_findings: int = 8000, seed: int = 0
 ) -> DataFrame:
     """(value, before, after, path, is_secret) of all ``KINDS``, amid words of ``dictionary``."""
-    salts = count()
-
-    def draw(n: int | Column) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(seed), F.lit(next(salts))), F.lit(n)).cast("int")
-
-    def element(options: Column) -> Column:
-        return F.get(options, draw(F.size(options)))
-
-    def one_of(*options: str | Column) -> Column:
-        return element(F.array(*map(F.lit, options)))
-
-    def text(*parts: str | Column) -> Column:
-        return F.concat(*map(F.lit, parts))
-
-    def chosen(name: str, forms: dict[str, Column]) -> Column:
-        return F.coalesce(*(F.when(F.col(name) == form, made) for form, made in forms.items()))
-
-    def of_kind(part: int) -> Column:
-        return F.get(F.lit([kind[part] for kind in KINDS]), (F.col("id") % len(KINDS)).cast("int"))
-
-    vocabulary = F.split(F.lit(" ".join(dictionary or STAND_IN_WORDS)), " ")
-    noise = F.sha2(F.concat_ws(":", "id", F.lit(seed)), 512)
-    name = text(one_of("", "", "api_", "access_", "client_", "DB_"), one_of(*CREDENTIAL_WORDS))
-    drawn = spark.range(n_findings, numPartitions=1).withColumns(
-        {
-            "form": element(F.split(of_kind(0), " ")),
-            "context": element(F.split(of_kind(1), " ")),
-            "place": element(F.split(of_kind(2), " ")),
-            "is_secret": of_kind(3),
-            "noise": noise,
-            "encoded": F.regexp_replace(F.base64(F.unhex(noise)), r"\s", ""),
-            "first": element(vocabulary),
-            "second": element(vocabulary),
-            "third": element(vocabulary),
-            "name": name,
-            "equals": one_of(' = "', "=", ": ", '": "', " = '", " "),
-            "stand_in": one_of(*(word for word in STAND_IN_WORDS if word != "your")),
-        }
+    chance = _Chance(seed)
+    word = chance.word
+
+    def of_kind(part: int) -> str:
+        options = ", ".join(quoted(str(kind[part])) for kind in KINDS)
+        return chance.element(f"split(elt(1 + int(id % {len(KINDS)}), {options}), ' ')")
+
+    def by(name: str, forms: dict[str, str]) -> str:
+        return f"CASE {name} {' '.join(f'WHEN {quoted(k)} THEN {v}' for k, v in forms.items())} END"
+
+    vocabulary = f"split({quoted(' '.join(dictionary or STAND_IN_WORDS))}, ' ')"
+    drawn = spark.range(n_findings, numPartitions=1).selectExpr(
+        "id",
+        *(f"{of_kind(i)} AS {name}" for i, name in enumerate(["form", "context", "place", "kind"])),
+        *(f"{chance.element(vocabulary)} AS {name}" for name in ("one", "two", "three")),
+        f"sha2(concat_ws(':', id, {seed}), 512) AS noise",
+        r"regexp_replace(base64(unhex(noise)), r'\s', '') AS encoded",
+        "translate(encoded, '+/=', '') AS letters",
+        f"{word('', '', 'api_', 'access_', 'client_', 'DB_')} || {word(*CREDENTIAL_WORDS)} AS name",
+        word(' = "', "=", ": ", '": "', " = '", " ") + " AS equals",
+        f"{word(*(w for w in STAND_IN_WORDS if w != 'your'))} AS stand_in",
     )
-    noise, encoded, name, equals = map(F.col, ("noise", "encoded", "name", "equals"))
-    first, second, third, stand_in = map(F.col, ("first", "second", "third", "stand_in"))
-    letters = F.regexp_replace(encoded, r"\W", "")
-    either_case = one_of(letters, F.upper(letters))
-    hexadecimal = F.left(noise, 16 + 8 * draw(7))
-    values = {
-        "hex": one_of(hexadecimal, hexadecimal, F.upper(hexadecimal)),
-        "alphanumeric": F.left(letters, 16 + draw(40)),
-        "base64": text(F.left(encoded, 22 + draw(60)), one_of("", "=", "==")),
-        "uuid": F.regexp_replace(noise, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
-        "issued": text(one_of(*ISSUER_PREFIXES), F.left(either_case, 16 + draw(60))),
-        "private_key": text("-----BEGIN PRIVATE KEY-----\n", F.repeat(encoded, 2 + draw(30))),
+    folders = {
+        "ordinary": chance.one_of("'src'", "''", "one", word(*SETTINGS_PATH_WORDS)),
+        "sample": word(*SAMPLE_PATH_WORDS),
+    }
+    pause, closing = word(" ", "\n", ". "), word('" ', " ")
+    return drawn.selectExpr(
+        f"{by('form', _values(chance))} AS value",
+        f"three || {pause} || {by('context', _contexts(chance))} AS before",
+        f"{closing} || IF(context = 'remarked_stand_in', '# ' || stand_in, one) AS after",
+        f"{by('place', folders)} || '/' || three || {word('.py', '.yml', '.md', '')} AS path",
+        "boolean(kind) AS is_secret",
+    )
+
+
+def _values(chance: _Chance) -> dict[str, str]:
+    below, one_of, word = chance.below, chance.one_of, chance.word
+    issuer = word(*ISSUER_PREFIXES)
+    return {
+        "hex": f"left({one_of('noise', 'noise', 'upper(noise)')}, 16 + 8 * {below(7)})",
+        "alphanumeric": f"left(letters, 16 + {below(40)})",
+        "base64": f"left(encoded, 22 + {below(60)}) || {word('', '=', '==')}",
+        "uuid": "regexp_replace(noise, '^(.{8})(.{4})(.{4})(.{4})(.{12}).*', '$1-$2-$3-$4-$5')",
+        "issued": f"{issuer} || left({one_of('letters', 'upper(letters)')}, 16 + {below(60)})",
+        "private_key": f"'-----BEGIN PRIVATE KEY-----' || repeat(encoded, 2 + {below(30)})",
         "password": one_of(
-            text(F.initcap(first), draw(10_000).cast("string"), one_of("!", "#", "", "@"), second),
-            text(F.left(letters, 8 + draw(8)), one_of("!", "#", "", "*")),
+            f"initcap(one) || {below(10_000)} || {word('!', '#', '', '@')} || two",
+            f"left(letters, 8 + {below(8)}) || {word('!', '#', '', '*')}",
         ),
-        "number": F.left(F.regexp_replace(noise, "[a-f]", ""), 8 + draw(16)),
+        "number": f"left(translate(noise, 'abcdef', ''), 8 + {below(16)})",
         "identifier": one_of(
-            F.concat_ws("_", first, second, third),
-            F.upper(F.concat_ws("_", first, second)),
-            text(first, F.initcap(second), F.initcap(third), one_of("", "2", "V1")),
-            text(first, "-", second, "-", third),
+            f"concat_ws({word('_', '-')}, one, two, three)",
+            "upper(one || '_' || two)",
+            f"one || initcap(two) || initcap(three) || {word('', '2', 'V1')}",
         ),
         "code": one_of(
-            text("${", F.upper(name), "}"),
-            text("settings.", F.upper(name)),
-            text("get_", name, "(", first, ")"),
-            text("/etc/", first, "/", second, ".pem"),
-            "os.environ[",
+            "'$' || '{' || upper(name) || '}'",
+            "'settings.' || upper(name)",
+            "'get_' || name || '(' || one || ')'",
+            "'/etc/' || one || '/' || two || '.pem'",
+            "'os.environ['",
         ),
         "stand_in": one_of(
-            text("YOUR_", F.upper(name), "_HERE"),
-            text("<", name, "-", first, ">"),
-            text(stand_in, one_of("", "123", "-value")),
-            text(one_of("", "", *ISSUER_PREFIXES), F.repeat(one_of(*"xX0*"), 12 + draw(30))),
-            text(one_of(*ISSUER_PREFIXES), F.upper(F.left(letters, F.lit(9))), "EXAMPLE"),
+            "'YOUR_' || upper(name) || '_HERE'",
+            "'<' || name || '-' || one || '>'",
+            f"stand_in || {word('', '123', '-value')}",
+            f"repeat({word(*'xX0*')}, 12 + {below(30)})",
+            f"{issuer} || repeat({word(*'xX0*')}, 12 + {below(30)})",
+            f"{issuer} || upper(left(letters, 9)) || 'EXAMPLE'",
         ),
     }
-    credential = one_of(
-        text(name, equals),
-        text(F.upper(name), equals),
-        one_of("Authorization: Bearer ", text("postgres://", first, ":")),
-    )
-    contexts = {
+
+
+def _contexts(chance: _Chance) -> dict[str, str]:
+    in_request = chance.one_of("'Authorization: Bearer '", "'postgres://' || one || ':'")
+    credential = chance.one_of("name || equals", "upper(name) || equals", in_request)
+    qualifier = chance.word("", "request_", "file ")
+    return {
         "credential": credential,
         "remarked_stand_in": credential,
-        "named_stand_in": text(stand_in, "_", name, equals),
-        "harmless": text(one_of("", "request_", "file "), one_of(*HARMLESS_WORDS), equals),
-        "setting": text(second, equals),
-        "prose": text(second, " "),
+        "named_stand_in": "stand_in || '_' || name || equals",
+        "harmless": f"{qualifier} || {chance.word(*HARMLESS_WORDS)} || equals",
+        "setting": "two || equals",
+        "prose": "two || ' '",
     }
-    folders = {
-        "ordinary": one_of("src", "", first, one_of(*SETTINGS_PATH_WORDS)),
-        "sample": one_of(*SAMPLE_PATH_WORDS),
-    }
-    remark = F.when(F.col("context") == "remarked_stand_in", text("# ", stand_in)).otherwise(first)
-    return drawn.select(
-        chosen("form", values).alias("value"),
-        text(third, one_of(" ", "\n", ". "), chosen("context", contexts)).alias("before"),
-        text(one_of('" ', " "), remark, " ", second).alias("after"),
-        text(chosen("place", folders), "/", third, one_of(".py", ".yml", ".md", "")).alias("path"),
-        "is_secret",
-    )

@@ -105,7 +105,7 @@ def redact_secrets(
 
     All rows and columns stay, and so does every other character. A null text stays null.
     """
-    shown = f"concat(c.gap, IF(c.probability >= {threshold}D, {_quoted(PLACEHOLDER)}, c.value))"
+    shown = f"concat(c.gap, IF(c.probability >= {threshold}D, {quoted(PLACEHOLDER)}, c.value))"
     rebuilt = f"concat(array_join(transform(scored, c -> {shown}), ''), element_at(gaps, -1))"
     redacted = _with_candidates(forest, _path_sql(path), rebuilt, "text")
     return docs.withColumn("text", F.expr(redacted))
@@ -174,14 +174,14 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
     """SQL for each feature of a candidate ``c`` (value, before, after, path)."""
 
     def share(pattern: str) -> str:
-        return f"regexp_count(c.value, {_quoted(pattern)}) / length(c.value)"
+        return f"regexp_count(c.value, {quoted(pattern)}) / length(c.value)"
 
     def has(text: str, pattern: str, words: Sequence[str] = ()) -> str:
-        return f"{text} RLIKE {_quoted(pattern.replace('WORD', '(?:' + '|'.join(words) + ')'))}"
+        return f"{text} RLIKE {quoted(pattern.replace('WORD', '(?:' + '|'.join(words) + ')'))}"
 
     before, after = f"right(c.before, {CONTEXT_CHARS})", f"left(c.after, {CONTEXT_CHARS})"
-    words = f"regexp_extract_all(c.value, {_quoted('[A-Z]?[a-z]{2,}|[A-Z]{3,}(?![a-z])')}, 0)"
-    known = ", ".join(map(_quoted, sorted({*dictionary, *CREDENTIAL_WORDS, *STAND_IN_WORDS})))
+    words = f"regexp_extract_all(c.value, {quoted('[A-Z]?[a-z]{2,}|[A-Z]{3,}(?![a-z])')}, 0)"
+    known = ", ".join(map(quoted, sorted({*dictionary, *CREDENTIAL_WORDS, *STAND_IN_WORDS})))
     covered = f"length(array_join(filter({words}, word -> lower(word) IN ({known})), ''))"
     features = {
         "length": "length(c.value)",
@@ -213,7 +213,7 @@ def _with_candidates(forest: SecretForest, path: str, result: str, otherwise: st
     ``result`` sees the ``gaps`` around the candidates, and ``scored``, which holds each candidate's
     value, its probability and the gap before it.
     """
-    pattern, text = _quoted(CANDIDATE), "coalesce(string(text), '')"
+    pattern, text = quoted(CANDIDATE), "coalesce(string(text), '')"
     # A long name is a candidate itself, and still belongs to the context of the next one.
     earlier = f"IF(i = 0, '', right(found[i - 1], {CONTEXT_CHARS}))"
     candidate = (
@@ -238,5 +238,6 @@ def _path_sql(path: str | None) -> str:
     return "''" if path is None else f"coalesce(string(`{path.replace('`', '``')}`), '')"
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """``text`` as an SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
