@@ -11,6 +11,7 @@ from deckvision.training.epochs import train_epoch
 from deckvision.training.fit import fit, fresh_start
 from deckvision.training.runs import Run
 from deckvision.training.samples import staged_samples
+from tests.conftest import SHORT_JOBS
 from tests.support.pictures import TINY, tinted_set
 
 PRESET = replace(TINY, epochs=2, workers=2, sync_every=2)
@@ -24,6 +25,8 @@ def session(cores: int) -> SparkSession:
         "spark.default.parallelism": cores,
         "spark.sql.shuffle.partitions": 4,
         "spark.ui.enabled": False,
+        "spark.driver.extraJavaOptions": SHORT_JOBS,
+        "spark.python.sql.dataFrameDebugging.enabled": False,
         "spark.eventLog.enabled": True,
         "spark.eventLog.dir": events.as_uri(),
         "spark.eventLog.compress": False,
