@@ -21,11 +21,14 @@ from deckvision.llm import rows
 from deckvision.llm.arrays import run_offsets
 from deckvision.llm.batches import text_function, whole_groups
 from deckvision.llm.components import connected_components
-from deckvision.llm.staging import Stage, store, workspace
+from deckvision.llm.staging import Stage, partitions_for, store, workspace
 from deckvision.runtime import map_batches
 
 SHINGLE_SEED = 42
 
+# Tables of fingerprints and links are narrow, and are not cut into as many files as texts are.
+ROWS_PER_FILE = 2**21
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_size: int = 2048
@@ -45,7 +48,8 @@ def near_duplicate_groups(
     hashed = fingerprint(rows.body(), shingle_words).alias("fingerprint")
     prints = store(docs.select(rows.doc_id(), rows.variant(), hashed))
     seniority = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *rows.KEY)
-    with workspace(docs, "simhash") as stage:
+    n_files = partitions_for(docs, prints.count(), ROWS_PER_FILE)
+    with workspace(docs, "simhash", n_files) as stage:
         # Copies of a fingerprint, however many, are one node from here on.
         nodes = stage(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
         links = link_fingerprints(nodes.select("fingerprint"), max_distance, bucket_size, stage)
@@ -54,7 +58,7 @@ def near_duplicate_groups(
             "root", F.coalesce("root", "fingerprint")
         )
         firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
-        groups = store(placed.drop("first").join(firsts, "root").drop("root"))
+        groups = store(placed.drop("first").join(firsts, "root").drop("root").coalesce(n_files))
     return prints.join(groups, "fingerprint").select(
         *rows.KEY,
         "fingerprint",

@@ -41,11 +41,11 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def workspace(df: DataFrame, purpose: str) -> Iterator[Stage]:
-    """A ``store`` for the session of ``df`` whose tables are removed on leaving."""
+def workspace(df: DataFrame, purpose: str, n_files: int | None = None) -> Iterator[Stage]:
+    """A ``store`` whose tables have at most ``n_files`` files, and are removed on leaving."""
     with temporary_folder(df.sparkSession, purpose) as folder:
-        numbers = count()
-        yield lambda table: store(table, f"{folder}/{next(numbers)}")
+        paths = (f"{folder}/{number}" for number in count())
+        yield lambda table: store(table.coalesce(n_files) if n_files else table, next(paths))
 
 
 def partitions_for(df: DataFrame, amount: int, per_task: int) -> int:
