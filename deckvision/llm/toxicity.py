@@ -10,25 +10,29 @@ two dictionaries drown these. So what both kinds use alike is left out of the tr
 every stem and word is spelt as eight bytes, which makes a match a whole stem, word or phrase.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckvision.llm import rows
 from deckvision.llm.arrays import owners, rolling_hashes
-from deckvision.llm.batches import slices_by_bytes, text_function
+from deckvision.llm.batches import by_bytes, text_function
+from deckvision.llm.staging import Stage, workspace
 from deckvision.llm.terms import hashed_terms
+from deckvision.runtime import map_batches
 
 # A window is this many terms long, and starts half-way through the one before.
 WINDOW_TERMS = 128
 DICTIONARY_BYTES = 2**16
-CALIBRATION_FOLDS = 5
+
+# Dictionaries are trained without each fold of the sample in turn, and at last on all of it.
+FOLDS = 5
 
 # A stem or word is typical of a kind of text if it is this many times more frequent there, and the
 # likelihood-ratio statistic of that reaches this value (p < 0.0002).
@@ -41,18 +45,19 @@ _PADDING = bytes(96)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries of at most ``DICTIONARY_BYTES``, and the weights of the logistic curve."""
+    """Two dictionaries of at most ``DICTIONARY_BYTES``, and the logistic curve over the margin."""
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
-    weights: tuple[float, ...]
+    intercept: float
+    slope: float
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic, from all its windows."""
 
         def compute(texts: pa.Array) -> pa.Array:
             margins = _margins(_spell(texts), self.toxic_dictionary, self.ordinary_dictionary)
-            return pa.array(_logistic((margins * self.weights).sum(axis=1)))
+            return pa.array(_logistic(self.intercept + self.slope * margins))
 
         return text_function(compute, "double")(text)
 
@@ -72,58 +77,46 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 6000, max_bytes: int = 12 * 2**20
+    docs: DataFrame, labels: DataFrame, max_examples: int = 6000
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (doc_id, toxic) marks with 1 or 0.
 
-    Each kind is sampled by a hash of the id, up to ``max_examples`` whole texts and ``max_bytes``,
-    of which one text may take a quarter.
-
-    Null labels are ignored, and an id that is labelled both ways is toxic. Without examples of
-    both kinds the dictionaries stay empty, and every text scores the smoothed share of toxic ones.
+    Of each kind, up to ``max_examples`` whole texts are drawn by a hash of the id. Null labels are
+    ignored, and an id that is labelled both ways is toxic. Without examples of both kinds the
+    dictionaries stay empty, and every text scores the smoothed share of toxic ones.
     """
-    marks = (
+    verdicts = (
         labels.select(rows.doc_id(), F.col("toxic").cast("int"))
         .where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select(rows.doc_id()), "doc_id", "semi")
     )
-    totals = {0: 0, 1: 0} | dict(marks.groupBy("toxic").count().collect())
-    examples = _sample(docs, marks, max_examples, max_bytes).toArrow()
-    examples = examples.sort_by([(name, "ascending") for name in ("toxic", "draw", "text")])
-    is_toxic = examples["toxic"].to_numpy() == 1
-    if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(b"", b"", (np.log((totals[1] + 0.5) / (totals[0] + 1)), 0.0, 0.0))
-
-    texts = examples["text"].combine_chunks()
-    spelt = [text for part in slices_by_bytes(texts) for text in _spell(texts[part])]
-    corpus = _TrainingTexts(spelt, is_toxic)
-    folds = np.arange(len(spelt)) % CALIBRATION_FOLDS
-    margins = np.zeros((len(spelt), 3))
-    for fold in range(CALIBRATION_FOLDS):
-        unseen = np.flatnonzero(folds == fold)
-        margins[unseen] = _margins([spelt[i] for i in unseen], *corpus.dictionaries(folds != fold))
+    with workspace(docs, "toxicity") as stage:
+        marks = stage(verdicts)
+        totals = {0: 0, 1: 0} | dict(marks.groupBy("toxic").count().collect())
+        if not all(totals.values()):
+            return ToxicityModel(b"", b"", np.log((totals[1] + 0.5) / (totals[0] + 1)), 0.0)
+        examples = stage(_sample(docs, marks, max_examples))
+        dictionaries = _train_dictionaries(examples, _typical_terms(examples, stage))
+        is_toxic, margins = _unseen_margins(examples, dictionaries)
     # The kinds were sampled at different rates, which their weights undo.
     shares = np.where(is_toxic, totals[1] / is_toxic.sum(), totals[0] / (~is_toxic).sum())
-    weights = _fit_logistic(margins, is_toxic, shares / shares.mean())
-    return ToxicityModel(*corpus.dictionaries(folds >= 0), tuple(weights.tolist()))
+    curve = _fit_logistic(margins, is_toxic, shares / shares.mean())
+    return ToxicityModel(*dictionaries[FOLDS], *curve)
 
 
-def _sample(docs: DataFrame, marks: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+def _sample(docs: DataFrame, marks: DataFrame, max_examples: int) -> DataFrame:
     drawn = marks.withColumn("draw", F.xxhash64("doc_id"))
     ordinary, toxic = (
         drawn.where(F.col("toxic") == kind).orderBy("draw").limit(max_examples) for kind in (0, 1)
     )
-    texts = docs.select(rows.doc_id(), rows.body().alias("text"))
-    chosen = (
-        texts.where(F.octet_length("text") <= max_bytes // 4)
+    return (
+        docs.select(rows.doc_id(), rows.body().alias("text"))
         .join(F.broadcast(ordinary.union(toxic)), "doc_id")
-        .groupBy("toxic", "draw")
+        .groupBy("toxic", "draw", F.pmod("draw", F.lit(FOLDS)).alias("fold"))
         .agg(F.max("text").alias("text"))
     )
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
-    return chosen.withColumn("so_far", bytes_so_far).where(F.col("so_far") <= max_bytes)
 
 
 def _spell(texts: pa.Array) -> list[np.ndarray]:
@@ -131,57 +124,115 @@ def _spell(texts: pa.Array) -> list[np.ndarray]:
     return np.split(terms, offsets[1:])[:-1]
 
 
-class _TrainingTexts:
-    """The sample, with its stems and words numbered so that they can be counted for any part."""
-
-    def __init__(self, spelt: Sequence[np.ndarray], is_toxic: np.ndarray):
-        terms = np.concatenate(spelt)
-        self.is_toxic = is_toxic
-        self.text = owners(np.array(list(map(len, spelt)))).astype(np.int32)
-        # A word counts once per text, and not between the same neighbours again: the rare words of
-        # a text that was copied many times would otherwise look typical.
-        in_context = rolling_hashes(np.pad(terms[:, 1], 1), 3)
-        in_text = terms[:, 1] + self.text.astype(np.uint64)
-        self.counts_as_use = ~pd.Index(in_context).duplicated() & ~pd.Index(in_text).duplicated()
-        coded = pa.array(terms.ravel()).dictionary_encode()
-        self.codes = coded.indices.to_numpy().reshape(-1, 2)
-        self.hashes = coded.dictionary.to_numpy()
-
-    def dictionaries(self, is_chosen: np.ndarray) -> tuple[bytes, bytes]:
-        """The toxic and the ordinary dictionary of the chosen texts."""
-        kinds = [(is_chosen & (self.is_toxic == kind))[self.text] for kind in (True, False)]
-        uses = [
-            np.bincount(self.codes[terms & self.counts_as_use].ravel(), minlength=len(self.hashes))
-            for terms in kinds
-        ]
-        return (
-            self._train(kinds[0], _is_typical(uses[0], uses[1])),
-            self._train(kinds[1], _is_typical(uses[1], uses[0])),
-        )
+def _uses(examples: DataFrame) -> DataFrame:
+    """(code, toxic, fold) for the stem and the word of each use.
+
+    A word counts once per text, and not again between the same neighbours: the rare words of a
+    text that was copied many times would otherwise look typical.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            terms, offsets = hashed_terms(batch["text"])
+            text = owners(np.diff(offsets))
+            first = np.flatnonzero(~pd.Index(terms[:, 1] + text.view(np.uint64)).duplicated())
+            contexts = rolling_hashes(np.insert(terms[:, 1], offsets, 0), 3)[first + text[first]]
+            codes = {"stem": terms[first, 0], "word": terms[first, 1], "context": contexts}
+            yield pa.record_batch(
+                {name: batch[name].take(text[first]) for name in ("toxic", "draw", "fold")}
+                | {name: values.view(np.int64) for name, values in codes.items()}
+            )
+
+    schema = "toxic int, draw long, fold long, stem long, word long, context long"
+    return (
+        map_batches(examples, find, schema)
+        .groupBy("stem", "word", "context")
+        .agg(*(F.min_by(name, "draw").alias(name) for name in ("toxic", "fold")))
+        .select(F.explode(F.array("stem", "word")).alias("code"), "toxic", "fold")
+    )
+
+
+def _typical_terms(examples: DataFrame, stage: Stage) -> pd.DataFrame:
+    """(left_out, toxic, code) for what is typical of a kind when a fold is left out.
 
-    def _train(self, terms: np.ndarray, is_typical: np.ndarray) -> bytes:
-        term, part = np.nonzero(is_typical[self.codes] & terms[:, None])
-        cuts = np.flatnonzero(np.diff(self.text[term])) + 1
-        samples = [one.tobytes() for one in np.split(self.hashes[self.codes[term, part]], cuts)]
+    The strongest come first, and no more are fetched than the dictionaries could hold.
+    """
+
+    def without(fold: int) -> Column:
+        counts = (F.count_if(F.expr(f"fold <> {fold} AND toxic = {kind}")) for kind in (0, 1))
+        return F.array(*counts)
+
+    by_fold = F.array(*map(without, range(FOLDS + 1))).alias("by_fold")
+    counted = stage(_uses(examples).groupBy("code").agg(by_fold))
+    counted = counted.select("code", F.posexplode("by_fold").alias("left_out", "n"))
+    ordinary, toxic = F.col("n")[0], F.col("n")[1]
+    shares = counted.groupBy("left_out").agg((F.sum(toxic) + 1) / (F.sum(ordinary + toxic) + 2))
+    share = F.lit([value for _, value in sorted(shares.collect())])[F.col("left_out")]
+
+    def surprise(seen: Column, expected_share: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (ordinary + toxic) / expected_share))
+
+    evidence = 2 * sum(map(F.zeroifnull, (surprise(toxic, share), surprise(ordinary, 1 - share))))
+    rates = toxic / share, ordinary / (1 - share)
+    return (
+        counted.where(F.greatest(*rates) > TYPICAL_RATIO * F.least(*rates))
+        .where(evidence >= TYPICAL_EVIDENCE)
+        .orderBy(evidence.desc(), "left_out", "code")
+        .limit((FOLDS + 1) * 2 * DICTIONARY_BYTES // 8)
+        .select("left_out", (rates[0] > rates[1]).cast("int").alias("toxic"), "code")
+        .toArrow()
+        .to_pandas()
+    )
+
+
+def _train_dictionaries(examples: DataFrame, typical: pd.DataFrame) -> list[tuple[bytes, bytes]]:
+    """The toxic and the ordinary dictionary for each fold that is left out."""
+    wanted = pd.Index(typical["code"].unique())
+
+    def shorten(texts: pa.Array) -> pa.Array:
+        codes = (terms.ravel().view(np.int64) for terms in _spell(texts))
+        kept = [pd.unique(own[wanted.get_indexer(own) >= 0]) for own in codes]
+        return pa.array(kept, pa.list_(pa.int64()))
+
+    shortened = text_function(shorten, "array<long>")("text").alias("codes")
+    texts = sorted(examples.select("draw", "toxic", "fold", shortened).collect())
+
+    def train(left_out: int, kind: int) -> bytes:
+        own = set(typical["code"][(typical["left_out"] == left_out) & (typical["toxic"] == kind)])
+        chosen = (text.codes for text in texts if text.toxic == kind and text.fold != left_out)
+        spelt = (np.array([c for c in codes if c in own], np.int64).tobytes() for codes in chosen)
+        samples = list(filter(None, spelt))
         try:
             return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8).as_bytes()
         except zstandard.ZstdError:
             # The trainer refuses a handful of samples. These can be their own dictionary.
             return b"".join(samples)[-DICTIONARY_BYTES:]
 
+    return [(train(left_out, 1), train(left_out, 0)) for left_out in range(FOLDS + 1)]
 
-def _is_typical(here: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
-    share = (here.sum() + 1) / (here.sum() + elsewhere.sum() + 2)
-    both = np.maximum(here + elsewhere, 1)
-    evidence = 2 * sum(
-        seen * np.log(np.maximum(seen, 1) / (both * expected))
-        for seen, expected in ((here, share), (elsewhere, 1 - share))
-    )
-    return (evidence >= TYPICAL_EVIDENCE) & (here / share > TYPICAL_RATIO * elsewhere / (1 - share))
+
+def _unseen_margins(
+    examples: DataFrame, dictionaries: list[tuple[bytes, bytes]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each example is toxic, and its margins under the dictionaries without its fold."""
+
+    def measure(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        spelt, margins = _spell(texts), np.zeros(len(texts))
+        for fold in range(FOLDS):
+            own = np.flatnonzero(folds.to_numpy() == fold)
+            margins[own] = _margins([spelt[row] for row in own], *dictionaries[fold])
+        return pa.array(margins)
+
+    measured = text_function(measure, "double")("text", "fold")
+    _, kinds, margins = zip(*sorted(examples.select("draw", "toxic", measured).collect()))
+    return np.array(kinds) == 1, np.array(margins)
 
 
 def _margins(spelt: Sequence[np.ndarray], toxic: bytes, ordinary: bytes) -> np.ndarray:
-    """Per text: a constant 1, and on a logarithmic scale its best and its mean window margin."""
+    """Each text's margin: that of its best window plus the mean of all, on a logarithmic scale.
+
+    The first finds an outburst in a long text, and the second insults that are thinly spread.
+    """
     with_toxic, with_ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
     step, found = WINDOW_TERMS // 2, np.zeros((len(spelt), 2))
     for row, terms in enumerate(spelt):
@@ -191,7 +242,7 @@ def _margins(spelt: Sequence[np.ndarray], toxic: bytes, ordinary: bytes) -> np.n
         )
         margins = [len(with_ordinary(window)) - len(with_toxic(window)) for window in windows]
         found[row] = max(margins), sum(margins) / len(margins)
-    return np.column_stack([np.ones(len(spelt)), np.arcsinh(found / 8)])
+    return np.arcsinh(found / 8).sum(axis=1)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -210,13 +261,15 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Newton's method. A light penalty keeps the weights finite when the kinds do not overlap."""
-    weights, penalty = np.zeros(inputs.shape[1]), 0.1 * np.eye(inputs.shape[1])
+def _fit_logistic(margins: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> list[float]:
+    """Intercept and slope by Newton's method. A light penalty keeps them finite when the kinds do
+    not overlap."""
+    inputs = np.column_stack([np.ones(len(margins)), margins])
+    weights, penalty = np.zeros(2), 0.1 * np.eye(2)
     for _ in range(100):
         chances = _logistic(inputs @ weights)
-        slope = inputs.T @ (shares * (chances - targets)) + penalty @ weights
+        gradient = inputs.T @ (shares * (chances - targets)) + penalty @ weights
         curvature = (inputs.T * shares * chances * (1 - chances)) @ inputs + penalty
-        step = np.linalg.solve(curvature, slope)
+        step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, np.abs(step).max())
-    return weights
+    return weights.tolist()
