@@ -94,19 +94,36 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, ">u8", padded, strides=1)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the spans, none of them empty, taken eight bytes at a time."""
+    ahead = eight_bytes_at(data)
+
+    def mixed(at: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        left = (stop - at).view(np.uint64)
+        return scramble((ahead[at] >> 64 - 8 * np.minimum(left, 8)) + left * np.uint64(_ODD))
+
+    hashes, longer = mixed(starts, stops), np.flatnonzero(stops - starts > 8)
+    n_more = (stops[longer] - starts[longer] - 1) // 8
+    span = np.repeat(longer, n_more)
+    np.add.at(hashes, span, mixed(starts[span] + 8 * ranges(1, n_more), stops[span]))
+    return hashes
+
+
 def common_prefixes(
     data: np.ndarray, first: np.ndarray, second: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
     """How many bytes agree from each pair of positions on, up to the pair's limit."""
-    ahead = eight_bytes_at(data).view("<u8")
+    step = 64
+    padded = np.concatenate([data, np.zeros(step, np.uint8)])
+    ahead = np.ndarray(len(data) + 1, f"V{step}", padded, strides=1)
     lengths = limits.copy()
     pairs, compared = np.flatnonzero(limits > 0), 0
     while len(pairs):
-        difference = ahead[first[pairs] + compared] ^ ahead[second[pairs] + compared]
-        differs = difference != 0
-        found = difference[differs]
-        equal_bytes = np.bitwise_count(~found & (found - 1)) >> 3
-        lengths[pairs[differs]] = compared + equal_bytes.astype(np.int64)
-        compared += 8
+        one, other = (ahead[side[pairs] + compared].view(np.uint8) for side in (first, second))
+        is_unequal = (one != other).reshape(-1, step)
+        agreed = is_unequal.argmax(axis=1)
+        differs = (agreed > 0) | is_unequal[:, 0]
+        lengths[pairs[differs]] = compared + agreed[differs]
+        compared += step
         pairs = pairs[~differs & (limits[pairs] > compared)]
     return np.minimum(lengths, limits)

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from deckvision.llm.arrays import offsets_of, run_offsets
 from deckvision.runtime import ship_package
@@ -118,15 +117,15 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def hashes(self) -> np.ndarray:
-        spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[self.codes]
 
-    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all words, each followed by one space, and the words' offsets in them."""
-        nothing, space = (pa.scalar(value, self.distinct.type) for value in ("", " "))
-        spellings = pc.binary_join_element_wise(self.distinct, nothing, space)
-        return byte_view(spellings.take(self.codes))
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs between ASCII white space start and stop in the bytes of several texts."""
+    is_space = np.ones(len(data) + 2, bool)
+    is_space[1:-1] = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[offsets] = True
+    before, after = is_space[:-1], is_space[1:]
+    return np.flatnonzero((before | is_edge) & ~after), np.flatnonzero(~before & (after | is_edge))
 
 
 class Memo:

@@ -34,16 +34,18 @@ from deckvision.llm.arrays import (
     rolling_hashes,
     run_offsets,
     scramble,
+    span_hashes,
     sums,
 )
 from deckvision.llm.batches import (
-    Words,
     binaries,
     by_bytes,
+    byte_view,
     excerpts,
     lists,
     struct,
     text_function,
+    word_spans,
 )
 from deckvision.llm.staging import Stage, partitions_for, store, workspace
 from deckvision.runtime import broadcasting, map_batches
@@ -91,7 +93,8 @@ def remove_repeated_passages(
         marked = store(masks.groupBy(*rows.KEY).agg(marks))
     cut = text_function(lambda text, marks: _cut(text, marks, min_words), _CUT)
     result = cut(F.col("text").cast("binary"), "marks").alias("result")
-    return texts.join(marked, rows.KEY, "left").select("doc_id", result).select("doc_id", "result.*")
+    joined = texts.join(marked, rows.KEY, "left")
+    return joined.select("doc_id", result).select("doc_id", "result.*")
 
 
 def _repeat_masks(texts: DataFrame, min_words: int, group_suffixes: int, stage: Stage) -> DataFrame:
@@ -118,12 +121,23 @@ def _repeat_masks(texts: DataFrame, min_words: int, group_suffixes: int, stage:
     return reduce(DataFrame.union, masks)
 
 
+class _Words:
+    """The words of a batch of texts, by their place in its bytes and by their hash."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, text_offsets = byte_view(texts)
+        self.starts, self.stops = word_spans(self.data, text_offsets)
+        self.offsets = np.searchsorted(self.starts, text_offsets)
+        self.hashes = span_hashes(self.data, self.starts, self.stops)
+
+
 def _word_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    anchor_words = max(min_words * 2 // 5, min(min_words, 4))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
-            words, keys = Words.of(batch["text"]), batch.select(rows.KEY)
-            anchor_words = max(min_words * 2 // 5, min(min_words, 4))
-            yield from anchor_runs(keys, words.hashes(), words.offsets, min_words, anchor_words)
+            words, keys = _Words(batch["text"]), batch.select(rows.KEY)
+            yield from anchor_runs(keys, words.hashes, words.offsets, min_words, anchor_words)
 
     return map_batches(texts, find, f"doc_id long, variant int, {RUN_COLUMNS}")
 
@@ -141,7 +155,7 @@ def _shared_runs(runs: DataFrame) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
-    """The stretches of text that the wanted runs make up."""
+    """The stretches of text that the wanted runs make up, with one space around each word."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
@@ -150,7 +164,8 @@ def _stretches(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame
             row, start, stop = merge_spans(row, start, start + size)
             words = [text.split() for text in batch["text"].cast(pa.large_binary()).to_pylist()]
             spans = zip(row.tolist(), start.tolist(), (stop + min_words - 1).tolist(), strict=True)
-            text = pa.array([b" ".join(words[r][a:b]) for r, a, b in spans], batch["text"].type)
+            spaced = [b" %s " % b" ".join(words[r][a:b]) for r, a, b in spans]
+            text = pa.array(spaced, batch["text"].type)
             keys = {name: batch[name].take(row) for name in rows.KEY}
             yield pa.record_batch(keys | {"start": start, "n_windows": stop - start, "text": text})
 
@@ -162,8 +177,7 @@ class _Suffixes:
     """The suffixes of a batch of stretches that have at least ``min_words`` words."""
 
     def __init__(self, stretches: pa.RecordBatch):
-        self.words = Words.of(stretches["text"])
-        self.hashes = self.words.hashes()
+        self.words = _Words(stretches["text"])
         counts = stretches["n_windows"].to_numpy()
         self.stretch, self.skipped = owners(counts), ranges(0, counts)
         self.first_words = self.words.offsets[self.stretch] + self.skipped
@@ -173,7 +187,7 @@ class _Suffixes:
         self.origins["start"] += self.skipped
 
     def prefixes(self, chosen: np.ndarray, n_words: int) -> np.ndarray:
-        hashes = rolling_hashes(self.hashes, n_words)[self.first_words[chosen]]
+        hashes = rolling_hashes(self.words.hashes, n_words)[self.first_words[chosen]]
         return scramble(hashes).view(np.int64)
 
     def spell(self, chosen: np.ndarray, depth: int, is_leaf: np.ndarray) -> list[bytes]:
@@ -182,12 +196,11 @@ class _Suffixes:
         A repeat that extends to the left is left to the subtree of the suffix before. Where that
         one is in no subtree, the word before is given as empty.
         """
-        data, offsets = self.words.spaced()
-        first = self.first_words[chosen]
-        last = np.minimum(first + depth, self.words.offsets[self.stretch[chosen] + 1])
+        words, first = self.words, self.first_words[chosen]
+        last = np.minimum(first + depth, words.offsets[self.stretch[chosen] + 1]) - 1
         follows_leaf = (self.skipped[chosen] > 0) & is_leaf[chosen - 1]
-        starts = np.where(follows_leaf, offsets[first - 1] + 1, offsets[first])
-        return excerpts(np.insert(data, 0, ord(" ")), starts, offsets[last] + 1)
+        starts = np.where(follows_leaf, words.starts[first - 1], words.starts[first] - 1)
+        return excerpts(words.data, starts, words.stops[last] + 1)
 
 
 @dataclass(frozen=True)
@@ -259,7 +272,7 @@ def _plan_prefixes(
 
 
 def _deal_suffixes(stretches: DataFrame, plan: Broadcast, wave: int, n_waves: int) -> DataFrame:
-    """The suffixes of one wave's groups, one to a line, in a compressed block per batch and group."""
+    """The suffixes of one wave's groups, one to a line, compressed by batch and group."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress

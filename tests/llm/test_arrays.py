@@ -40,7 +40,16 @@ def test_words_are_split_at_ascii_white_space_only(texts):
     words = batches.Words.of(pa.array(texts, pa.string()))
     wanted = [text.encode().split() for text in texts]
     assert words.counts.tolist() == list(map(len, wanted))
-    assert words.spaced()[0].tobytes() == b"".join(w + b" " for own in wanted for w in own)
+    data, offsets = batches.byte_view(pa.array(texts, pa.string()))
+    assert batches.excerpts(data, *batches.word_spans(data, offsets)) == sum(wanted, [])
+
+
+@examples
+@given(st.lists(few_letters.filter(len)))
+def test_span_hashes_are_equal_for_equal_bytes_only(words):
+    data, offsets = batches.byte_view(pa.array(words * 2, pa.binary()))
+    hashes = arrays.span_hashes(data, offsets[:-1], offsets[1:]).tolist()
+    assert len(set(hashes)) == len(set(zip(hashes, words * 2))) == len(set(words))
 
 
 @examples
