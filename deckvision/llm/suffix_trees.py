@@ -58,6 +58,9 @@ MAX_CROWDED_PREFIXES = 2**21
 # The groups are built in waves, each of which shuffles at most this many times the corpus's words.
 WAVE_CORPORA = 2.5
 
+# Up to this many runs in a shuffle partition, their shared anchors are hashed instead of sorted.
+MAX_HASHED_RUNS = 2**22
+
 # Repeated windows are marked in 64-bit masks, each for the repeats that start in this many words.
 _MASK_WORDS = 63 - LOOKAHEAD
 
@@ -149,6 +152,9 @@ def _count_windows(df: DataFrame) -> int:
 def _shared_runs(runs: DataFrame) -> DataFrame:
     """For each document, its ``runs`` of windows whose anchor another document has too."""
     holders = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if runs.count() <= partitions * MAX_HASHED_RUNS:
+        holders = holders.hint("shuffle_hash")
     shared = runs.join(holders.where("is_shared"), "anchor", "semi")
     own = F.collect_set(F.struct("start", "n_windows")).alias("runs")
     return shared.groupBy(*rows.KEY).agg(own)
