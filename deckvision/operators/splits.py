@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckvision.operators.ordering import index_rows
-from deckvision.operators.vocabulary import ClassNames, sorted_names, sorted_vocab, stated_names
+from deckvision.operators.vocabulary import (
+    ClassNames,
+    quick_sorted_vocab,
+    sorted_names,
+    stated_names,
+)
 from deckvision.presets import CARDS, JUNK_PATHS, RANKS, SPLITS, SUITS, SUITS_ONLY, TRAIN, Target
 
 
@@ -84,7 +89,7 @@ class Splits:
     def vocabulary(self) -> DataFrame:
         """Every code with its name. For ranks that includes the codes that no model predicts."""
         if self.target == RANKS:
-            return sorted_vocab(self.labelled, "card_type")
+            return quick_sorted_vocab(self.labelled, "card_type")
         return self.names.table(self.labelled.sparkSession).coalesce(1)
 
     def outcomes(self) -> DataFrame:

@@ -63,12 +63,18 @@ def sorted_names(df: DataFrame, column: str, size: int) -> ClassNames:
     return ClassNames(tuple(name for (name,) in names))
 
 
+def quick_sorted_vocab(df: DataFrame, column: str) -> DataFrame:
+    """The rows of ``sorted_vocab``, in a single job if the vocabulary turns out short."""
+    head = _by_name(df, column).count().orderBy("class_name").take(SHORT_VOCABULARY + 1)
+    if len(head) > SHORT_VOCABULARY:
+        return sorted_vocab(df, column)
+    rows = [(code, *row) for code, row in enumerate(head)]
+    return local_table(df.sparkSession, rows, "class_id int, class_name string, n bigint")
+
+
 def sorted_codes(df: DataFrame, column: str) -> DataFrame:
-    """``sorted_vocab`` without counts, which is much cheaper if the vocabulary turns out short."""
-    head = sorted_names(df, column, SHORT_VOCABULARY + 1)
-    if len(head.names) <= SHORT_VOCABULARY:
-        return head.table(df.sparkSession)
-    return sorted_vocab(df, column).drop("n")
+    """``sorted_vocab`` without counts."""
+    return quick_sorted_vocab(df, column).drop("n")
 
 
 def first_seen_vocab(df: DataFrame, column: str, carry: Sequence[str] = ()) -> DataFrame:
