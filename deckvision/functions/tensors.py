@@ -15,7 +15,10 @@ from deckvision.imaging import resize as resizing
 from deckvision.runtime import ship_package
 
 TENSOR = "struct<shape: array<int>, data: array<double>>"
-FLOAT_TENSOR = "struct<shape: array<int>, data: array<float>>"
+
+# A finished tensor holds the bytes of its little-endian 32-bit floats. Spark and Parquet copy them
+# in one piece, where they would handle an array value by value.
+FLOAT_TENSOR = "struct<shape: array<int>, float32: binary>"
 MOMENTS = ("mean_value", "mean_square", "row_moment", "col_moment")
 
 # Tensors are handed on as soon as they hold this many values.
@@ -53,14 +56,14 @@ def _pack(tensors: Iterator[np.ndarray | None]) -> Iterator[pa.StructArray]:
     return map(_struct_array, _lots(tensors))
 
 
-def _struct_array(tensors: list[np.ndarray | None], dtype=np.float64) -> pa.StructArray:
+def _struct_array(tensors: list[np.ndarray | None]) -> pa.StructArray:
     filled = [np.empty(0) if tensor is None else tensor for tensor in tensors]
     offsets = np.cumsum([0] + [tensor.size for tensor in filled], dtype=np.int32)
     values = filled[0].ravel() if len(filled) == 1 else np.concatenate(filled, axis=None)
     shapes = pa.array([tensor.shape for tensor in filled], pa.list_(pa.int32()))
     is_null = [tensor is None for tensor in tensors]
     return pa.StructArray.from_arrays(
-        [shapes, pa.ListArray.from_arrays(offsets, values.astype(dtype, copy=False))],
+        [shapes, pa.ListArray.from_arrays(offsets, values)],
         ["shape", "data"],
         mask=pa.array(is_null) if any(is_null) else None,
     )
@@ -135,13 +138,22 @@ def floats_and_moments(tensor: Column) -> Column:
         totals = rows.sum(1), np.vecdot(flat, flat), rows @ np.arange(height), by_column.sum(1)
         return list(zip(*(np.array(totals) / (height * width)).tolist()))
 
+    def as_floats(planes):
+        return None if planes is None else (planes.shape, planes.astype("<f4").tobytes())
+
     def finished(batches):
+        packed = pa.struct([("shape", pa.list_(pa.int32())), ("float32", pa.binary())])
         kind = pa.list_(pa.struct([(name, pa.float64()) for name in MOMENTS]))
         for lot in _lots(_unpack(batches)):
             moments = [None if planes is None else of_tensor(planes) for planes in lot]
-            parts = _struct_array(lot, np.float32), pa.array(moments, kind)
+            parts = pa.array(map(as_floats, lot), packed), pa.array(moments, kind)
             yield pa.StructArray.from_arrays(parts, ["tensor", "moments"])
 
     fields = ", ".join(f"{name}: double" for name in MOMENTS)
     result = f"struct<tensor: {FLOAT_TENSOR}, moments: array<struct<{fields}>>>"
     return _udf(finished, result, tensor)
+
+
+def to_numpy(tensor) -> np.ndarray:
+    """A ``FLOAT_TENSOR``, read as a row or a dict, as an array."""
+    return np.frombuffer(tensor["float32"], "<f4").reshape(tensor["shape"])

@@ -199,7 +199,7 @@ def antialias_effect(pictures: DataFrame, side: int) -> DataFrame:
 
 
 def images_to_tensors(pictures: DataFrame, preprocessing: Preprocessing) -> DataFrame:
-    """Replace ``pixels`` by a network's input ``tensor``, a struct of shape and 32-bit data, and by
+    """Replace ``pixels`` by a network's input ``tensor``, a ``tensors.FLOAT_TENSOR``, and by
     the ``moments`` of its channels. Both come from one pass.
 
     Resizing takes weighted means, so normalizing before it gives the same values as after it.
