@@ -6,7 +6,8 @@ no term is used twice. Tiles may lie in any order, so an item is still found whe
 are swapped or other text is put between them.
 """
 
-from collections import defaultdict
+from bisect import bisect_left
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -141,56 +142,68 @@ class _SeedIndex:
 def tile(text: np.ndarray, pattern: np.ndarray, min_match: int) -> list[Tile]:
     """The greedy tiling of two sequences of hashes, longest tile first.
 
-    Each scan finds the unmarked matches of at least the search length. They are marked from the
-    longest down, until one runs into a tile: what is left of it may be longer than the next one,
-    so the scan is repeated. The search length is halved whenever it has nothing more to give.
+    The search length is bisected to that of the longest unmarked match, all matches of that length
+    are marked, and the search goes on below it. Equal windows are never paired one by one, so a
+    scan stays near linear where both sides repeat a few terms over and over.
     """
-    text_free, pattern_free = np.ones(len(text), bool), np.ones(len(pattern), bool)
-    tiles, search = [], max(len(pattern) // 2, min_match)
-    while np.count_nonzero(pattern_free) >= min_match:
-        for match in _scan(text, pattern, text_free, pattern_free, search):
-            in_text = text_free[match.doc_start : match.doc_start + match.length]
-            in_pattern = pattern_free[match.item_start : match.item_start + match.length]
-            n_free = np.count_nonzero(in_text & in_pattern)
-            if n_free == match.length:
-                in_text[:] = in_pattern[:] = False
-                tiles.append(match)
-            elif n_free >= search:
-                break
-        else:
-            if search == min_match:
-                break
-            search = max(search // 2, min_match)
+    item = _Marked(pattern)
+    places, is_seeded = _seeded_stretches(text, pattern, min_match)
+    document = _Marked(text[places])
+    document.is_free &= is_seeded
+
+    def has_no_match(length: int) -> bool:
+        return not np.isin(item.windows(length)[1], document.windows(length)[1]).any()
+
+    tiles, lengths = [], range(min_match, min(len(pattern), len(places)) + 1)
+    while lengths and not has_no_match(min_match):
+        length = lengths[bisect_left(lengths, True, lo=1, key=has_no_match) - 1]
+        for here, there in _mark_matches(document, item, length):
+            tiles.append(Tile(int(places[here]), there, length))
+        lengths = range(min_match, length)
     return tiles
 
 
-def _scan(
-    text: np.ndarray, pattern: np.ndarray, text_free: np.ndarray, pattern_free: np.ndarray, n: int
-) -> list[Tile]:
-    """The maximal unmarked matches of at least ``n`` terms, longest and then earliest first."""
-    pattern_starts, pattern_hashes = _free_windows(pattern, pattern_free, n)
-    table = defaultdict(list)
-    for start, value in zip(pattern_starts.tolist(), pattern_hashes.tolist(), strict=True):
-        table[value].append(start)
-    starts, hashes = _free_windows(text, text_free, n)
-    is_hit = np.isin(hashes, pattern_hashes)
-
-    matches, reached = [], {}
-    for here, value in zip(starts[is_hit].tolist(), hashes[is_hit].tolist(), strict=True):
-        for there in table[value]:
-            if here < reached.get(here - there, 0):
-                continue
-            room = min(len(text) - here, len(pattern) - there)
-            a, b = slice(here, here + room), slice(there, there + room)
-            agrees = (text[a] == pattern[b]) & text_free[a] & pattern_free[b]
-            length = room if agrees.all() else int(agrees.argmin())
-            reached[here - there] = here + length
-            if length >= n:
-                matches.append(Tile(here, there, length))
-    return sorted(matches, key=lambda match: -match.length)
-
-
-def _free_windows(terms: np.ndarray, is_free: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    marked_before = np.append(0, np.cumsum(~is_free))
-    starts = np.flatnonzero(marked_before[n:] == marked_before[:-n])
-    return starts, rolling_hashes(terms, n)[starts]
+def _seeded_stretches(
+    text: np.ndarray, pattern: np.ndarray, min_match: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the text that a shared seed covers or that end such a stretch, and whether
+    each is covered. No tile can lie anywhere else."""
+    seeds = pd.Index(rolling_hashes(text, min_match)).isin(rolling_hashes(pattern, min_match))
+    is_seeded = np.zeros(len(text), bool)
+    is_seeded[np.flatnonzero(seeds)[:, None] + np.arange(min_match)] = True
+    places = np.flatnonzero(is_seeded | np.roll(is_seeded, 1))
+    return places, is_seeded[places]
+
+
+class _Marked:
+    """A sequence of terms, and which of them no tile has taken yet."""
+
+    def __init__(self, terms: np.ndarray):
+        self.terms, self.is_free = terms, np.ones(len(terms), bool)
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and the running Karp-Rabin hashes of the windows without a marked term."""
+        marked_before = np.append(0, np.cumsum(~self.is_free))
+        starts = np.flatnonzero(marked_before[length:] == marked_before[:-length])
+        return starts, rolling_hashes(self.terms, length)[starts]
+
+
+def _mark_matches(document: _Marked, item: _Marked, length: int) -> Iterator[tuple[int, int]]:
+    """Mark the matches of ``length`` terms from the earliest on, and give the starts of each."""
+    waiting = defaultdict(deque)
+    starts, hashes = item.windows(length)
+    for start, value in zip(starts.tolist(), hashes.tolist(), strict=True):
+        waiting[value].append(start)
+    starts, hashes = document.windows(length)
+    for here, value in zip(starts.tolist(), hashes.tolist(), strict=True):
+        partners, in_text = waiting.get(value), slice(here, here + length)
+        if not partners or not document.is_free[here]:
+            continue
+        while partners and not item.is_free[partners[0] : partners[0] + length].all():
+            partners.popleft()
+        for there in partners:
+            in_item = slice(there, there + length)
+            if (item.is_free[in_item] & (document.terms[in_text] == item.terms[in_item])).all():
+                document.is_free[in_text] = item.is_free[in_item] = False
+                yield here, there
+                break
