@@ -3,12 +3,15 @@
 Texts are split at safe boundaries, where no token can span the cut: between a visible character
 and the white space after it. A text's count is then the sum over its segments. So a text of any
 length is encoded in small batches of equal bytes, and a segment that recurs is encoded once.
+Long stretches without white space, as in Chinese or in minified code, are cut before punctuation.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,13 @@ from deckvision.llm.vocabularies import Tokenizer, Vocabulary
 # In UTF-8, the last byte but one of every white space beyond ASCII and of SentencePiece's "▁".
 _MAY_END_A_SPACE = [0x80, 0x81, 0x96, 0x9A, 0xC2]
 
+# A stretch without white space is cut about this often, where punctuation ends a word or number.
+STRETCH_LENGTH = 2**14
+_WORD_END = regex.compile(r'(?<=[\p{L}\p{N}])[,.;:!?/+="、。，；：！？]')
+
+# Such a cut is made only if it changes no token of this many characters on either side.
+_CUT_CONTEXT = 64
+
 # Every kind of boundary that tokenizers are known to join across or to treat as a text's start.
 _PROBE = (
     "One of the best, in the end.\nIt's 12 345 km:\n\n  x = f(y);\r\n\treturn  {\n}\n"
@@ -32,7 +42,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The count is the library's for the whole text, without added special tokens, truncation or
     padding. Null and empty texts count 0. Repeated rows and null ids pass through as they are,
-    and an empty table gives no rows. A stretch without white space is encoded in one piece.
+    and an empty table gives no rows. Only a stretch with no safe boundary is encoded in one piece.
     """
     return docs.select(
         rows.doc_id(),
@@ -61,6 +71,7 @@ class _SegmentCounter:
                 ]
             )
 
+        self._tokenizer, self._lead = tokenizer, lead
         self._is_separator = np.isin(np.arange(256), list(separators))
         self._opening = lengths_behind("")
         self._following = lengths_behind(lead) if lead else self._opening
@@ -72,6 +83,10 @@ class _SegmentCounter:
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[cuts[~unsafe]] = is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
+        for long in np.flatnonzero(np.diff(bounds) > STRETCH_LENGTH)[::-1]:
+            stretch = data[bounds[long] : bounds[long + 1]].tobytes().decode()
+            inner = np.fromiter(self._cuts_within(stretch), np.int64)
+            bounds = np.insert(bounds, long + 1, bounds[long] + inner)
         segments = binaries(data, bounds).cast(pa.large_string())
 
         first_segments = np.searchsorted(bounds, offsets)
@@ -82,6 +97,21 @@ class _SegmentCounter:
             lengths[chosen] = np.array(memo(coded.dictionary), np.int64)[coded.indices.to_numpy()]
         return sums(lengths, first_segments)
 
+    def _cuts_within(self, stretch: str) -> Iterator[int]:
+        """The bytes before which to cut. A tokenizer that joins even words gets no cuts."""
+        start, n_bytes, earliest = 0, 0, STRETCH_LENGTH
+        while self._is_separator.any() and (found := _WORD_END.search(stretch, earliest)):
+            cut = found.start()
+            left = stretch[max(cut - _CUT_CONTEXT, 0) : cut]
+            right = stretch[cut : cut + _CUT_CONTEXT]
+            whole, before, lead, after = self._tokenizer.encode(
+                [left + right, left, self._lead, self._lead + right]
+            )
+            if whole == before + after[len(lead) :]:
+                start, n_bytes = cut, n_bytes + len(stretch[start:cut].encode())
+                yield n_bytes
+            earliest = cut + STRETCH_LENGTH
+
 
 @lru_cache(maxsize=1)
 def _counter(vocabulary: Vocabulary) -> _SegmentCounter:

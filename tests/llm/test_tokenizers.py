@@ -1,5 +1,6 @@
 """Merge dropout and token counts against the libraries and a plain agenda."""
 
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -17,6 +18,7 @@ from deckvision.runtime import local_table
 from tests.llm.corpus import documents, odd_rows, prose, tally
 
 ODD_BITS = [*" \n\t\r'sé1.<İΣ日́  　\U0001d11e", "  ", "the", "ing", "<|endoftext|>"]
+VOCABULARIES = [COUNTING_VOCABULARY, PIECE_VOCABULARY, "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"]
 
 examples = settings(database=None, deadline=None, max_examples=150)
 read = cache(Vocabulary.read)
@@ -96,9 +98,7 @@ def test_odd_ids_decode_to_nothing_or_a_replacement(spark):
     assert decoded.collect() == [("",), ("",), ("�",)]
 
 
-@pytest.mark.parametrize(
-    "name", [COUNTING_VOCABULARY, PIECE_VOCABULARY, "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"]
-)
+@pytest.mark.parametrize("name", VOCABULARIES)
 @examples
 @given(odd_texts("▁", "\x85", "\x1c"))
 def test_cuts_never_change_a_count(name, texts):
@@ -108,6 +108,30 @@ def test_cuts_never_change_a_count(name, texts):
     assert counter(pa.array(texts, pa.string())).tolist() == wanted
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+@examples
+@given(odd_texts(*',;!/+="、。，', "://", "...", "本語", "\N{COMBINING LONG SOLIDUS OVERLAY}"))
+def test_cuts_before_punctuation_never_change_a_count(name, texts):
+    counter = token_counts._counter(read(name))
+    wanted = [len(load(name).encode([text])[0]) for text in texts]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "STRETCH_LENGTH", 1)
+        assert counter(pa.array(texts, pa.string())).tolist() == wanted
+
+
+def test_a_long_text_without_spaces_reaches_the_library_in_short_parts():
+    tokenizer, lengths = load(COUNTING_VOCABULARY), []
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        lengths.extend(map(len, texts))
+        return tokenizer.encode(texts)
+
+    counter = token_counts._SegmentCounter(replace(tokenizer, encode=encode), b" ", "")
+    texts = ["これは試験です。" * 9000, "", "a " + "f(x);k=12," * 9000 + " b"]
+    assert counter(pa.array(texts)).tolist() == list(map(len, tokenizer.encode(texts)))
+    assert max(lengths) < 2 * token_counts.STRETCH_LENGTH
+
+
 def test_every_row_is_counted_whole(spark):
     rows = [(doc_id, text or "") for doc_id, text in odd_rows()]
     encoded = load(COUNTING_VOCABULARY).encode([text for _, text in rows])
