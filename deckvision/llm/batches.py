@@ -137,15 +137,15 @@ class Memo:
     MAX_ENTRIES = 500_000
     MAX_LENGTH = 64
 
-    def __init__(self, compute: Callable[[list[str]], Sequence]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[list[str]], Sequence], max_entries: int | None = None):
+        self._compute, self._max_entries = compute, max_entries or self.MAX_ENTRIES
         self._known: dict = {}
 
     def __call__(self, distinct: pa.Array) -> list:
         strings = distinct.to_numpy(zero_copy_only=False)
         results = list(map(self._known.get, strings))
         missing = [index for index, result in enumerate(results) if result is None]
-        if len(self._known) + len(missing) > self.MAX_ENTRIES:
+        if len(self._known) + len(missing) > self._max_entries:
             self._known.clear()
         for part in slices_by_bytes(distinct.take(pa.array(missing, pa.int64())), 2**16):
             new = strings[missing[part]].tolist()

@@ -39,4 +39,5 @@ def _hash_word(word: str) -> bytes:
     )
 
 
-_word_hashes = Memo(lambda words: list(map(_hash_word, words)))
+# Hashing a word again is cheap, and a worker holds this memo through all the jobs that follow.
+_word_hashes = Memo(lambda words: list(map(_hash_word, words)), max_entries=150_000)
