@@ -14,7 +14,13 @@ log = logging.getLogger(__name__)
 
 # Spark decodes thousands of a row group's rows at once, which is too much of these columns.
 WIDE_COLUMNS = {"pixels", "tensor", "vals", "features", "map"}
-WIDE_ROW_OPTIONS = {"parquet.block.row.count.limit": 256, "parquet.enable.dictionary": False}
+WIDE_ROW_OPTIONS = {
+    "parquet.block.row.count.limit": 256,
+    "parquet.enable.dictionary": False,
+    # By default a page is first measured after 100 rows, which is 75 MB of full-size tensors.
+    "parquet.page.size.row.check.min": 1,
+    "parquet.column.statistics.enabled#tensor.float32": False,
+}
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
