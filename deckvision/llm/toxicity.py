@@ -2,8 +2,9 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Each window of a
 document is compressed with both, and its margin is the bytes that the toxic dictionary saves over
-the other. A logistic curve, fitted to margins of texts that the dictionaries had not seen, turns
-them into a probability.
+the other. Two logistic curves, fitted to margins of texts that the dictionaries had not seen, turn
+them into probabilities: one for the text as a whole and one for its best window alone. The larger
+counts, so no amount of ordinary text outweighs a window that is toxic by itself.
 
 The two kinds of text differ in a few words only, and on plain text the chance differences between
 two dictionaries drown these. So what both kinds use alike is left out of the training texts, and
@@ -42,22 +43,24 @@ TYPICAL_EVIDENCE = 14
 # Gives every window something to compress; else zstandard would store it as it is.
 _PADDING = bytes(96)
 
+# The intercept and the slope of a logistic curve.
+Curve = tuple[float, float]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries of at most ``DICTIONARY_BYTES``, and the logistic curve over the margin."""
+    """Two dictionaries of at most ``DICTIONARY_BYTES``, and a curve for each of a text's margins."""
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
-    intercept: float
-    slope: float
+    curves: tuple[Curve, Curve]
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic, from all its windows."""
 
         def compute(texts: pa.Array) -> pa.Array:
             margins = _margins(_spell(texts), self.toxic_dictionary, self.ordinary_dictionary)
-            return pa.array(_logistic(self.intercept + self.slope * margins))
+            return pa.array(_probabilities(margins, self.curves))
 
         return text_function(compute, "double")(text)
 
@@ -96,14 +99,15 @@ def train_toxicity_model(
         marks = stage(verdicts)
         totals = {0: 0, 1: 0} | dict(marks.groupBy("toxic").count().collect())
         if not all(totals.values()):
-            return ToxicityModel(b"", b"", np.log((totals[1] + 0.5) / (totals[0] + 1)), 0.0)
+            flat = np.log((totals[1] + 0.5) / (totals[0] + 1)), 0.0
+            return ToxicityModel(b"", b"", (flat, flat))
         examples = stage(_sample(docs, marks, max_examples))
         dictionaries = _train_dictionaries(examples, _typical_terms(examples, stage))
         is_toxic, margins = _unseen_margins(examples, dictionaries)
     # The kinds were sampled at different rates, which their weights undo.
     shares = np.where(is_toxic, totals[1] / is_toxic.sum(), totals[0] / (~is_toxic).sum())
-    curve = _fit_logistic(margins, is_toxic, shares / shares.mean())
-    return ToxicityModel(*dictionaries[FOLDS], *curve)
+    curves = tuple(_fit_logistic(one, is_toxic, shares / shares.mean()) for one in margins.T)
+    return ToxicityModel(*dictionaries[FOLDS], curves)
 
 
 def _sample(docs: DataFrame, marks: DataFrame, max_examples: int) -> DataFrame:
@@ -217,19 +221,20 @@ def _unseen_margins(
     """Whether each example is toxic, and its margins under the dictionaries without its fold."""
 
     def measure(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        spelt, margins = _spell(texts), np.zeros(len(texts))
+        spelt, margins = _spell(texts), np.zeros((len(texts), 2))
         for fold in range(FOLDS):
             own = np.flatnonzero(folds.to_numpy() == fold)
             margins[own] = _margins([spelt[row] for row in own], *dictionaries[fold])
-        return pa.array(margins)
+        return pa.array(margins.tolist(), pa.list_(pa.float64()))
 
-    measured = text_function(measure, "double")("text", "fold")
+    measured = text_function(measure, "array<double>")("text", "fold")
     _, kinds, margins = zip(*sorted(examples.select("draw", "toxic", measured).collect()))
     return np.array(kinds) == 1, np.array(margins)
 
 
 def _margins(spelt: Sequence[np.ndarray], toxic: bytes, ordinary: bytes) -> np.ndarray:
-    """Each text's margin: that of its best window plus the mean of all, on a logarithmic scale.
+    """Each text's two margins, on a logarithmic scale: that of its best window, and the same plus
+    the mean of all windows.
 
     The first finds an outburst in a long text, and the second insults that are thinly spread.
     """
@@ -242,7 +247,7 @@ def _margins(spelt: Sequence[np.ndarray], toxic: bytes, ordinary: bytes) -> np.n
         )
         margins = [len(with_ordinary(window)) - len(with_toxic(window)) for window in windows]
         found[row] = max(margins), sum(margins) / len(margins)
-    return np.arcsinh(found / 8).sum(axis=1)
+    return np.arcsinh(found / 8).cumsum(axis=1)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -261,7 +266,12 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _fit_logistic(margins: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> list[float]:
+def _probabilities(margins: np.ndarray, curves: Sequence[Curve]) -> np.ndarray:
+    intercepts, slopes = np.transpose(curves)
+    return _logistic(intercepts + slopes * margins).max(axis=1)
+
+
+def _fit_logistic(margins: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> Curve:
     """Intercept and slope by Newton's method. A light penalty keeps them finite when the kinds do
     not overlap."""
     inputs = np.column_stack([np.ones(len(margins)), margins])
@@ -272,4 +282,4 @@ def _fit_logistic(margins: np.ndarray, targets: np.ndarray, shares: np.ndarray)
         curvature = (inputs.T * shares * chances * (1 - chances)) @ inputs + penalty
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, np.abs(step).max())
-    return weights.tolist()
+    return tuple(weights.tolist())
