@@ -38,7 +38,8 @@ LEAST_REACH = {"chars_per_token": 0.4, "byte_fallback_share": 0.05, "token_entro
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MEASURED = (
-    f"doc_id long, lang string, script string, {', '.join(f'{name} long' for name in _COUNTS)}, "
+    "doc_id long, lang string, digest long, script string, "
+    f"{', '.join(f'{name} long' for name in _COUNTS)}, "
     f"fertility array<struct<{', '.join(f'{name}: double' for name in LEAST_REACH)}>>"
 )
 
@@ -48,8 +49,9 @@ class QualityRules:
     """A text fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_pct`` per cent of them in 3-word windows that it repeats.
 
-    A band reaches ``band_spreads`` interquartile ranges to either side of the median of all texts
-    that pass the base rules. A language or script needs ``min_band_docs`` of them to have bands.
+    A band reaches ``band_spreads`` interquartile ranges to either side of the median of all
+    distinct texts that pass the base rules. A language or script needs ``min_band_docs`` of them to
+    have bands.
     """
 
     min_words: int = 50
@@ -66,8 +68,8 @@ def apply_quality_rules(
 
     A text is judged by the bands of its ``lang``. If that is null, missing or too rare, those of
     its script count, and if the script is too rare as well, the base rules alone. Null and empty
-    texts fail the base rules. Repeated rows each count and each get a row, as do null ids. A
-    value on a band's edge is inside. An empty table gives no rows.
+    texts fail the base rules. Copies of a text count once towards a band, but each gets a row, as
+    do null ids. A value on a band's edge is inside. An empty table gives no rows.
     """
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_pct * F.col("n_words")
@@ -102,10 +104,13 @@ def _bands(measured: DataFrame, group: str, readings: Column, rules: QualityRule
     """One row per language or script, with a map from each measure to its (low, high).
 
     Quartiles come from a histogram of all values in steps of a thousandth, so the largest language
-    is counted where its rows lie, and the result does not depend on their order.
+    is counted by many tasks, and the result does not depend on the order of rows. Each distinct
+    text counts once; else a much copied one would become a quartile and pull the band over itself.
     """
     histogram = (
         measured.where(~F.col("base_failed") & F.col(group).isNotNull())
+        .select(group, "digest", "fertility")
+        .distinct()
         .select(group, F.inline(readings))
         .groupBy(group, "measure", "least_reach", F.round("value", 3).alias("value"))
         .count()
@@ -127,11 +132,12 @@ def _bands(measured: DataFrame, group: str, readings: Column, rules: QualityRule
 def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """One row per row of ``docs``, from its whole text and without a shuffle.
 
-    Words are the runs between ASCII white space. Besides doc_id, lang and the main script:
-    n_words; word_chars, their code points; n_symbols; n_dup_lines, the lines with a word that equal
-    an earlier line; n_repeat_words, the words in 3-word windows that occur twice or more; and
-    fertility, with one entry per vocabulary. There each word is encoded as after a space, and
-    token_entropy runs from 0 (one token over and over) to 1 (no token twice in a stretch).
+    Words are the runs between ASCII white space. Besides doc_id, lang, digest (a 64-bit hash of the
+    text) and the main script: n_words; word_chars, their code points; n_symbols; n_dup_lines, the
+    lines with a word that equal an earlier line; n_repeat_words, the words in 3-word windows that
+    occur twice or more; and fertility, with one entry per vocabulary. There each word is encoded as
+    after a space, and token_entropy runs from 0 (one token over and over) to 1 (no token twice in a
+    stretch).
     """
     if not vocabularies:
         raise ValueError("at least one vocabulary is needed")
@@ -145,12 +151,12 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
             each = [_fertility(words, counts["word_chars"], one) for one in vocabularies]
             entries = {name: np.stack([one[name] for one in each], 1).ravel() for name in each[0]}
             fertility = lists(struct(**entries), np.arange(len(batch) + 1) * len(each))
-            known = {"doc_id": batch["doc_id"], "lang": batch["lang"]}
+            known = {name: batch[name] for name in ("doc_id", "lang", "digest")}
             script = pa.array(_main_scripts(texts), texts.type)
             yield pa.record_batch(known | {"script": script} | counts | {"fertility": fertility})
 
     texts = docs.select(rows.doc_id(), lang.cast("string").alias("lang"), rows.body().alias("text"))
-    return map_batches(texts, measure, _MEASURED)
+    return map_batches(texts.withColumn("digest", F.xxhash64("text")), measure, _MEASURED)
 
 
 def _base_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:

@@ -79,5 +79,17 @@ def test_bands_reject_junk_and_differ_by_language(spark, vocabularies):
     assert f"{vocabularies[0].name}:token_entropy" in rejected[202]
 
 
+@pytest.mark.parametrize("n_copies", [20, 60])
+def test_copies_of_junk_do_not_move_the_bands(spark, vocabularies, n_copies):
+    # The junk is made up for the test. One text of it fills a third, or most, of the table.
+    copied, other = (prose(100, seed).replace(" ", " | ") for seed in (1, 3))
+    junk = [(100 + i, copied, "xx") for i in range(n_copies)]
+    junk += [(98, other, "xx"), (99, other, None)]
+    clean = [(i, prose(60 + 5 * i, i), "xx") for i in range(38)]
+    verdicts = apply_quality_rules(documents(spark, clean + junk, "lang string"), vocabularies)
+    wanted = [(row[0], False, row in clean) for row in clean + junk]
+    assert tally(verdicts, "doc_id", "base_failed", "kept") == tally(wanted)
+
+
 def test_an_empty_table_gives_no_rows(spark, vocabularies):
     assert apply_quality_rules(documents(spark, []), vocabularies).collect() == []
