@@ -33,8 +33,9 @@ SCRIPTS = (
 # Entropy is taken within stretches of this many tokens, so that it does not grow with a text.
 ENTROPY_STRETCH = 128
 
-# Each measure, and how far its band reaches from the median at least.
-LEAST_REACH = {"chars_per_token": 0.4, "byte_fallback_share": 0.05, "token_entropy": 0.1}
+# Each measure, and how far its band reaches from the median at least. That is for groups whose
+# texts hardly differ; a floor above a language's own spread would let junk through.
+LEAST_REACH = {"chars_per_token": 0.4, "byte_fallback_share": 0.05, "token_entropy": 0.05}
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MEASURED = (

@@ -9,7 +9,7 @@ from math import log2
 import pytest
 
 from deckvision.llm.fertility import ENTROPY_STRETCH, apply_quality_rules, measure_texts
-from deckvision.llm.queries import FERTILITY_VOCABULARIES
+from deckvision.llm.queries import FERTILITY_VOCABULARIES, quality_verdicts, read_table
 from deckvision.llm.vocabularies import Vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, tally
 
@@ -91,5 +91,13 @@ def test_copies_of_junk_do_not_move_the_bands(spark, vocabularies, n_copies):
     assert tally(verdicts, "doc_id", "base_failed", "kept") == tally(wanted)
 
 
+def test_bands_reject_the_labelled_junk_that_passes_the_base_rules(spark, small_data):
+    verdicts = quality_verdicts(spark, small_data).where("NOT base_failed")
+    labels = read_table(spark, small_data, "labels")
+    counts = tally(verdicts.join(labels, "doc_id"), "quality", "kept")
+    bad, good = (counts[q, False] / (counts[q, False] + counts[q, True]) for q in (0, 1))
+    assert bad > 0.95 and good < 0.01
+
+
 def test_an_empty_table_gives_no_rows(spark, vocabularies):
     assert apply_quality_rules(documents(spark, []), vocabularies).collect() == []
