@@ -36,9 +36,10 @@ DICTIONARY_BYTES = 2**16
 FOLDS = 5
 
 # A stem or word is typical of a kind of text if it is this many times more frequent there, and the
-# likelihood-ratio statistic of that reaches this value (p < 0.0002).
+# likelihood-ratio statistic of that reaches a level (p < 0.0002, 0.001 or 0.01). Few labels cannot
+# give strong evidence, so the level is the one whose dictionaries do best on the folds left out.
 TYPICAL_RATIO = 8
-TYPICAL_EVIDENCE = 14
+EVIDENCE_LEVELS = (14, 11, 7)
 
 # Gives every window something to compress; else zstandard would store it as it is.
 _PADDING = bytes(96)
@@ -46,6 +47,9 @@ _PADDING = bytes(96)
 # The intercept and the slope of a logistic curve.
 Curve = tuple[float, float]
 
+# The toxic and the ordinary dictionary for each fold that is left out.
+_Dictionaries = list[tuple[bytes, bytes]]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -102,12 +106,13 @@ def train_toxicity_model(
             flat = np.log((totals[1] + 0.5) / (totals[0] + 1)), 0.0
             return ToxicityModel(b"", b"", (flat, flat))
         examples = stage(_sample(docs, marks, max_examples))
-        dictionaries = _train_dictionaries(examples, _typical_terms(examples, stage))
-        is_toxic, margins = _unseen_margins(examples, dictionaries)
+        by_level = _train_dictionaries(examples, _typical_terms(examples, stage))
+        is_toxic, margins = _unseen_margins(examples, by_level)
     # The kinds were sampled at different rates, which their weights undo.
     shares = np.where(is_toxic, totals[1] / is_toxic.sum(), totals[0] / (~is_toxic).sum())
-    curves = tuple(_fit_logistic(one, is_toxic, shares / shares.mean()) for one in margins.T)
-    return ToxicityModel(*dictionaries[FOLDS], curves)
+    curves, losses = zip(*(_calibrate(own, is_toxic, shares / shares.mean()) for own in margins))
+    best = np.argmin(losses)
+    return ToxicityModel(*by_level[best][FOLDS], curves[best])
 
 
 def _sample(docs: DataFrame, marks: DataFrame, max_examples: int) -> DataFrame:
@@ -157,7 +162,7 @@ def _uses(examples: DataFrame) -> DataFrame:
 
 
 def _typical_terms(examples: DataFrame, stage: Stage) -> pd.DataFrame:
-    """(left_out, toxic, code) for what is typical of a kind when a fold is left out.
+    """(left_out, toxic, code, evidence) for what is typical of a kind when a fold is left out.
 
     The strongest come first, and no more are fetched than the dictionaries could hold.
     """
@@ -178,19 +183,20 @@ def _typical_terms(examples: DataFrame, stage: Stage) -> pd.DataFrame:
 
     evidence = 2 * sum(map(F.zeroifnull, (surprise(toxic, share), surprise(ordinary, 1 - share))))
     rates = toxic / share, ordinary / (1 - share)
+    kind = (rates[0] > rates[1]).cast("int")
     return (
         counted.where(F.greatest(*rates) > TYPICAL_RATIO * F.least(*rates))
-        .where(evidence >= TYPICAL_EVIDENCE)
+        .where(evidence >= min(EVIDENCE_LEVELS))
         .orderBy(evidence.desc(), "left_out", "code")
         .limit((FOLDS + 1) * 2 * DICTIONARY_BYTES // 8)
-        .select("left_out", (rates[0] > rates[1]).cast("int").alias("toxic"), "code")
+        .select("left_out", kind.alias("toxic"), "code", evidence.alias("evidence"))
         .toArrow()
         .to_pandas()
     )
 
 
-def _train_dictionaries(examples: DataFrame, typical: pd.DataFrame) -> list[tuple[bytes, bytes]]:
-    """The toxic and the ordinary dictionary for each fold that is left out."""
+def _train_dictionaries(examples: DataFrame, typical: pd.DataFrame) -> list[_Dictionaries]:
+    """The dictionaries for each of ``EVIDENCE_LEVELS``."""
     wanted = pd.Index(typical["code"].unique())
 
     def shorten(texts: pa.Array) -> pa.Array:
@@ -201,8 +207,9 @@ def _train_dictionaries(examples: DataFrame, typical: pd.DataFrame) -> list[tupl
     shortened = text_function(shorten, "array<long>")("text").alias("codes")
     texts = sorted(examples.select("draw", "toxic", "fold", shortened).collect())
 
-    def train(left_out: int, kind: int) -> bytes:
-        own = set(typical["code"][(typical["left_out"] == left_out) & (typical["toxic"] == kind)])
+    def train(level: float, left_out: int, kind: int) -> bytes:
+        strong = typical[typical["evidence"] >= level]
+        own = set(strong["code"][(strong["left_out"] == left_out) & (strong["toxic"] == kind)])
         chosen = (text.codes for text in texts if text.toxic == kind and text.fold != left_out)
         spelt = (np.array([c for c in codes if c in own], np.int64).tobytes() for codes in chosen)
         samples = list(filter(None, spelt))
@@ -212,24 +219,29 @@ def _train_dictionaries(examples: DataFrame, typical: pd.DataFrame) -> list[tupl
             # The trainer refuses a handful of samples. These can be their own dictionary.
             return b"".join(samples)[-DICTIONARY_BYTES:]
 
-    return [(train(left_out, 1), train(left_out, 0)) for left_out in range(FOLDS + 1)]
+    return [
+        [(train(level, left_out, 1), train(level, left_out, 0)) for left_out in range(FOLDS + 1)]
+        for level in EVIDENCE_LEVELS
+    ]
 
 
 def _unseen_margins(
-    examples: DataFrame, dictionaries: list[tuple[bytes, bytes]]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each example is toxic, and its margins under the dictionaries without its fold."""
+    examples: DataFrame, by_level: list[_Dictionaries]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Whether each example is toxic, and for each level the examples' margins under the
+    dictionaries without their fold."""
 
     def measure(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        spelt, margins = _spell(texts), np.zeros((len(texts), 2))
+        spelt, margins = _spell(texts), np.zeros((len(texts), 2 * len(by_level)))
         for fold in range(FOLDS):
             own = np.flatnonzero(folds.to_numpy() == fold)
-            margins[own] = _margins([spelt[row] for row in own], *dictionaries[fold])
+            unseen = [spelt[row] for row in own]
+            margins[own] = np.hstack([_margins(unseen, *by_fold[fold]) for by_fold in by_level])
         return pa.array(margins.tolist(), pa.list_(pa.float64()))
 
     measured = text_function(measure, "array<double>")("text", "fold")
     _, kinds, margins = zip(*sorted(examples.select("draw", "toxic", measured).collect()))
-    return np.array(kinds) == 1, np.array(margins)
+    return np.array(kinds) == 1, np.hsplit(np.array(margins), len(by_level))
 
 
 def _margins(spelt: Sequence[np.ndarray], toxic: bytes, ordinary: bytes) -> np.ndarray:
@@ -271,6 +283,15 @@ def _probabilities(margins: np.ndarray, curves: Sequence[Curve]) -> np.ndarray:
     return _logistic(intercepts + slopes * margins).max(axis=1)
 
 
+def _calibrate(
+    margins: np.ndarray, targets: np.ndarray, shares: np.ndarray
+) -> tuple[tuple[Curve, Curve], float]:
+    """The curve for each of the two margins, and the log loss of the scores that they give."""
+    curves = tuple(_fit_logistic(one, targets, shares) for one in margins.T)
+    chances = _probabilities(margins, curves)
+    return curves, -shares @ np.log(np.where(targets, chances, 1 - chances).clip(1e-12))
+
+
 def _fit_logistic(margins: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> Curve:
     """Intercept and slope by Newton's method. A light penalty keeps them finite when the kinds do
     not overlap."""
