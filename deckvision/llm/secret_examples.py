@@ -12,6 +12,8 @@ from deckvision.llm.secret_scans import (
     CREDENTIAL_WORDS,
     HARMLESS_WORDS,
     ISSUER_PREFIXES,
+    KEYWORDS,
+    PASSWORD_WORDS,
     SAMPLE_PATH_WORDS,
     SETTINGS_PATH_WORDS,
     STAND_IN_WORDS,
@@ -23,6 +25,8 @@ KINDS = [
     ("hex alphanumeric base64 uuid", "credential", "ordinary", True),
     ("hex alphanumeric", "credential", "ordinary", True),
     ("password", "credential", "ordinary", True),
+    ("punctuated joined_words", "credential password", "ordinary", True),
+    ("word short phrase", "password", "ordinary", True),
     ("issued private_key", "prose credential setting", "ordinary sample", True),
     ("hex alphanumeric base64 uuid", "harmless", "ordinary sample", False),
     ("hex alphanumeric base64 uuid password", "prose setting", "ordinary sample", False),
@@ -30,6 +34,8 @@ KINDS = [
     ("hex alphanumeric password", "named_stand_in remarked_stand_in", "ordinary", False),
     ("stand_in code identifier", "credential", "ordinary sample", False),
     ("number code identifier", "prose setting harmless", "ordinary sample", False),
+    ("keyword keyword stand_in code", "password", "ordinary sample", False),
+    ("word word keyword", "sentence lookup", "ordinary sample", False),
 ]
 
 
@@ -76,13 +82,18 @@ def starter_findings(
         "translate(encoded, '+/=', '') AS letters",
         f"{word('', '', 'api_', 'access_', 'client_', 'DB_')} || {word(*CREDENTIAL_WORDS)} AS name",
         word(' = "', "=", ": ", '": "', " = '", " ") + " AS equals",
+        word('"', "'", "") + " AS mark",
         f"{word(*(w for w in STAND_IN_WORDS if w != 'your'))} AS stand_in",
     )
     folders = {
         "ordinary": chance.one_of("'src'", "''", "one", word(*SETTINGS_PATH_WORDS)),
         "sample": word(*SAMPLE_PATH_WORDS),
     }
-    pause, closing = word(" ", "\n", ". "), word('" ', " ")
+    pause, usual, line_end = word(" ", "\n", ". "), word('" ', " "), quoted("\n")
+    closing = (
+        f"CASE WHEN context IN ('password', 'lookup') THEN mark || {line_end} "
+        f"WHEN context = 'sentence' THEN ' ' ELSE {usual} END"
+    )
     return drawn.selectExpr(
         f"{by('form', _values(chance))} AS value",
         f"three || {pause} || {by('context', _contexts(chance))} AS before",
@@ -106,6 +117,17 @@ def _values(chance: _Chance) -> dict[str, str]:
             f"initcap(one) || {below(10_000)} || {word('!', '#', '', '@')} || two",
             f"left(letters, 8 + {below(8)}) || {word('!', '#', '', '*')}",
         ),
+        "punctuated": f"left(letters, 2 + {below(12)}) || {word(*',;&')} "
+        f"|| {one_of('two', f'right(letters, 2 + {below(12)})')}",
+        "joined_words": "one || two || three",
+        "phrase": f"concat_ws(' ', one || {word('', ',')}, two, three)",
+        "word": one_of("one", "one", "initcap(one)", "reverse(one)"),
+        "short": one_of(
+            f"{one_of('one', 'reverse(one)')} || {below(100)}",
+            f"left(letters, 3 + {below(5)})",
+            f"string({below(1_000_000)})",
+        ),
+        "keyword": one_of(word(*KEYWORDS), f"initcap({word(*KEYWORDS)})", word("...", "***", "{")),
         "number": f"left(translate(noise, 'abcdef', ''), 8 + {below(16)})",
         "identifier": one_of(
             f"concat_ws({word('_', '-')}, one, two, three)",
@@ -134,8 +156,13 @@ def _contexts(chance: _Chance) -> dict[str, str]:
     in_request = chance.one_of("'Authorization: Bearer '", "'postgres://' || one || ':'")
     credential = chance.one_of("name || equals", "upper(name) || equals", in_request)
     qualifier = chance.word("", "request_", "file ")
+    assigned = f"{chance.word(' = ', '=', ': ')} || mark"
+    other_words = [word for word in CREDENTIAL_WORDS if word not in PASSWORD_WORDS]
     return {
         "credential": credential,
+        "password": f"{chance.word('', 'db_')} || {chance.word(*PASSWORD_WORDS)} || {assigned}",
+        "lookup": f"{chance.word(*other_words)} || {assigned}",
+        "sentence": f"{chance.word(*CREDENTIAL_WORDS)} || ': '",
         "remarked_stand_in": credential,
         "named_stand_in": "stand_in || '_' || name || equals",
         "harmless": f"{qualifier} || {chance.word(*HARMLESS_WORDS)} || equals",

@@ -21,13 +21,39 @@ from deckvision.llm.staging import workspace
 PLACEHOLDER = "[REDACTED]"
 CONTEXT_CHARS = 48
 
+# Words that name a credential, a harmless identifier, or something that only stands in for one.
+CREDENTIAL_WORDS = "token secret password passwd pwd key auth bearer credential".split()
+HARMLESS_WORDS = (
+    "commit sha1 sha256 md5 checksum digest hash etag id uuid version integrity"
+).split()
+STAND_IN_WORDS = "example sample dummy fake placeholder changeme your redacted".split()
+
+# Credentials that people choose, which may be any word, and values that are part of a language.
+PASSWORD_WORDS = "secret password passwd pwd".split()
+KEYWORDS = "true false null none nil undefined str string".split()
+
 _TOKEN = r"[A-Za-z0-9+/_~-]"
+_CREDENTIAL_IS = (
+    rf"(?i:{'|'.join(CREDENTIAL_WORDS)})[sS_]?\d{{0,4}}"
+    r"""["'\]]{0,2}[ \t]{0,4}(?:=>|:=|[=:])[ \t]{0,4}"""
+)
+_KEY_HEADER = r"(?:\s|\\[rn])++[A-Za-z-]++:(?:(?!-----|\\[rn]).)*+"
 _CANDIDATE_FORMS = [
-    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{1,36}-----",
+    rf"-----BEGIN [A-Z ]{{0,24}}PRIVATE KEY(?: BLOCK)?-----(?:{_KEY_HEADER})*+"
+    r"[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]{1,41}-----",
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
     # The password in scheme://user:password@host.
     r"(?<=\w:)[^\s:/@]{6,}+(?=@\w)",
-    # A value that is assigned to something, unless it is a word of running text or a URL.
+    # All of a credential's quoted value. The short look-behind spares most places the long one.
+    *(
+        rf"(?<={mark})(?<={_CREDENTIAL_IS}{mark})(?!\w++://)(?:[^{mark}\\\r\n]|\\.)++(?={mark})"
+        for mark in "\"'`"
+    ),
+    # All of an unquoted one, up to white space, closing punctuation or the next setting.
+    rf"(?<=[=:>][ \t]{{0,4}})(?<={_CREDENTIAL_IS})"
+    r"""(?![=>]|\w++://|(?i:bearer|basic|token) \S|[bfru]{1,2}["'])"""
+    r"""(?:[^\s"'`,;&]|(?<=\w)["'`](?=\w)|[,;&]++(?![\w.-]++[=:]|[\s"'`]|$))++""",
+    # A value that is assigned to anything else, unless it is a word of running text or a URL.
     r"""(?<=[=:] |=|[=:]["']|[=:] ["'])(?![\p{L}-]++[.,;:!?)]*+(?:\s|$)|\w++://)"""
     r"""[^\s"'`,;&]{8,}+""",
     # A long token with a digit, or with a capital after a small letter.
@@ -40,13 +66,6 @@ ISSUER_PREFIXES = (
     "ghp_ gho_ ghs_ glpat- AKIA ASIA sk_live_ xoxb- xoxp- AIza npm_ eyJ -----BEGIN"
 ).split()
 
-# Words that name a credential, a harmless identifier, or something that only stands in for one.
-CREDENTIAL_WORDS = "token secret password passwd pwd key auth bearer credential".split()
-HARMLESS_WORDS = (
-    "commit sha1 sha256 md5 checksum digest hash etag id uuid version integrity"
-).split()
-STAND_IN_WORDS = "example sample dummy fake placeholder changeme your redacted".split()
-
 # Parts of paths that hold made-up data, and of paths that hold settings.
 SAMPLE_PATH_WORDS = "test tests fixtures examples mocks".split()
 SETTINGS_PATH_WORDS = "env config settings deploy credentials".split()
@@ -183,6 +202,15 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
     words = f"regexp_extract_all(c.value, {quoted('[A-Z]?[a-z]{2,}|[A-Z]{3,}(?![a-z])')}, 0)"
     known = ", ".join(map(quoted, sorted({*dictionary, *CREDENTIAL_WORDS, *STAND_IN_WORDS})))
     covered = f"length(array_join(filter({words}, word -> lower(word) IN ({known})), ''))"
+    named = r"(?i)WORD(?:s|_?\d+)?\W{1,8}\z|://[^\s/]+:\z"
+    after_password = has(before, named, PASSWORD_WORDS)
+    # Credential words have everyday senses too: "the secret: nobody knows", or "key=len".
+    goes_on = has(f"concat(c.value, {after})", r"^\p{L}\p{Ll}{0,14}+(?:[.!?](?!\S)|[,;]? \p{L})")
+    after_colon = has(before, r": +\z")
+    is_plain = has("c.value", r"^(?:\p{L}\p{Ll}{0,11}|\d{1,3})[.:)\]}]*$")
+    is_everyday = f"({after_colon} AND {goes_on} OR {is_plain} AND NOT ({after_password}))"
+    is_code = has("c.value", r"^[$<{%\[]|\w[(\[]|^[a-z_]+\.[A-Za-z_]+|^\.{0,2}/[a-z]+/")
+    is_name = has("c.value", "^[a-z]{2,}+(?:[A-Z_-][a-z]{2,}+)++$")
     features = {
         "length": "length(c.value)",
         "class_changes": share("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"),
@@ -191,14 +219,14 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
         "digits": share("[0-9]"),
         "dictionary_coverage": f"{covered} / length(c.value)",
         "has_issuer_prefix": has("c.value", "^WORD", ISSUER_PREFIXES),
-        "is_code": has("c.value", r"^[$<{%\[]|\w[(\[]|^[a-z_]+\.[A-Za-z_]+|^\.{0,2}/[a-z]+/"),
+        "is_code": f"{is_code} OR {is_name} AND NOT ({after_password})",
+        "is_keyword": has("c.value", r"(?i)^WORD?[\p{Punct}\s]*$", KEYWORDS),
         "is_stand_in": has("c.value", "(?i)WORD", STAND_IN_WORDS),
         "in_sample_path": has("c.path", "(?i)(?<![a-z])WORD(?![a-z])", SAMPLE_PATH_WORDS),
         "in_settings_path": has("c.path", "(?i)(?<![a-z])WORD(?![a-z])", SETTINGS_PATH_WORDS),
         "is_assigned": has(before, r"""[=:]\s*["']?\z"""),
-        "after_credential": has(
-            before, r"(?i)WORD(?:s|_?\d+)?\W{1,8}\z|://[^\s/]+:\z", CREDENTIAL_WORDS
-        ),
+        "after_credential": f"{has(before, named, CREDENTIAL_WORDS)} AND NOT {is_everyday}",
+        "after_password": after_password,
         "after_harmless": has(before, r"(?i)(?<![a-z])WORD\W{1,8}\z", HARMLESS_WORDS),
         "beside_stand_in": has(before, r"(?i)(?!your)WORD[ _-]?\w*\W{1,8}\z", STAND_IN_WORDS)
         + " OR "

@@ -22,6 +22,14 @@ def made_up(length: int, alphabet: str = string.ascii_letters + string.digits) -
 HEX = made_up(40, "0123456789abcdef")
 KEY_LINES = f"{made_up(64)}\n" * 9
 KEY_BLOCK = f"-----BEGIN PRIVATE KEY-----\n{KEY_LINES}-----END PRIVATE KEY-----"
+ENCRYPTED_BLOCK = (
+    "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n"
+    f"DEK-Info: AES-128-CBC,{HEX[:32].upper()}\n\n{KEY_LINES}-----END RSA PRIVATE KEY-----"
+)
+PGP_BLOCK = (
+    "-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: GnuPG v2 (GNU/Linux)\n\n"
+    f"{KEY_LINES}={made_up(4)}\n-----END PGP PRIVATE KEY BLOCK-----"
+)
 
 # The text before, the secret, and the text after.
 SECRETS = [
@@ -33,6 +41,17 @@ SECRETS = [
     ("password: '", "Table4821!x", "'"),
     ("", KEY_BLOCK, "\n"),
     (f"commit {HEX} {prose(40_000, 0)} API_KEY=", made_up(30), " end"),
+    ("", ENCRYPTED_BLOCK, "\n"),
+    ('{"private_key": "', ENCRYPTED_BLOCK.replace("\n", r"\n"), '"}'),
+    ("ka lo\n", PGP_BLOCK, ""),
+    # These passwords are made up for the test by hand.
+    ('password = "', "hunter2", '"'),
+    ("password=", "correcthorsebattery", " ka lo"),
+    ('{"password": "', "correct horse, battery", '"}'),
+    ("pwd: '", "Table4821,x;y&z", "'"),
+    ('passwd = "', r"Tab\"le48", '"'),
+    ("Server=db;Password=", "ab;Table&4821", ";User=sa"),
+    ("DB_PASSWORD=", "x7Q", "\n"),
 ]
 HARMLESS = [
     (f"fixed in commit {HEX}", "src"),
@@ -43,6 +62,9 @@ HARMLESS = [
     ("key = defaultAccountManagerName", "src"),
     ("order 4000123412341234 shipped", "src"),
     (f'token = "{HEX}"', "tests/fixtures/login.py"),
+    ("password = None", "src"),
+    ("sorted(names, key=len, reverse=True)", "src"),
+    ("here is the secret: nobody reads the manual", "src"),
 ]
 
 
