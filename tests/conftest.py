@@ -5,9 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import odd_tables
-
-# The tests are thousands of tiny jobs, which never repay the JVM's optimizing compiler.
-SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.support.sessions import SHORT_JOBS
 
 
 @pytest.fixture(scope="session")

@@ -11,8 +11,8 @@ from deckvision.training.epochs import train_epoch
 from deckvision.training.fit import fit, fresh_start
 from deckvision.training.runs import Run
 from deckvision.training.samples import staged_samples
-from tests.conftest import SHORT_JOBS
 from tests.support.pictures import TINY, tinted_set
+from tests.support.sessions import SHORT_JOBS
 
 PRESET = replace(TINY, epochs=2, workers=2, sync_every=2)
 TRAIN_SIZE = 96

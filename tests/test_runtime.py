@@ -35,9 +35,12 @@ def test_only_a_local_session_falls_back_on_a_local_folder():
 
 
 def run_apart(module: str, folder: Path) -> None:
+    """Run a module's ``main`` in a process whose Spark workers cannot see this repository."""
     program = f"import sys; sys.path.insert(0, {ROOT!r}); "
     program += f"from tests.support.{module} import main; main()"
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    entries = [Path(p).resolve() for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    others = os.pathsep.join(str(entry) for entry in entries if entry != Path(ROOT).resolve())
+    environment = os.environ | {"PYTHONPATH": others}
     done = subprocess.run(
         [sys.executable, "-c", program],
         cwd=folder,
