@@ -24,27 +24,12 @@ def is_trained(param: str) -> bool:
 
 
 @dataclass(frozen=True, eq=False)
-class Model:
-    """A network, its preprocessing and all its tensors in one vector, trained ones first.
-
-    The vector's type is the precision of everything computed with the model.
-    """
+class ModelSpec:
+    """A network, its preprocessing, and how its tensors lie in one vector, trained ones first."""
 
     network: str
     preprocessing: Preprocessing
     shapes: Shapes
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, network: str, preprocessing: Preprocessing, tensors: dict, dtype=np.float32):
-        """The model with these named tensors; raises ValueError if they do not fit the network."""
-        shapes = {param: tensor.shape for param, tensor in tensors.items()}
-        check_shapes(network, preprocessing.side, shapes)
-        values = np.empty(sum(tensor.size for tensor in tensors.values()), dtype)
-        model = cls(network, preprocessing, shapes, values)
-        for param, view in model.weights.items():
-            view[...] = tensors[param]
-        return model
 
     @property
     def chain(self) -> Chain:
@@ -58,6 +43,10 @@ class Model:
     def classes(self) -> int:
         return self.shapes[f"{self.head}.bias"][0]
 
+    @property
+    def size(self) -> int:
+        return sum(map(math.prod, self.shapes.values()))
+
     @property
     def trained_size(self) -> int:
         return sum(math.prod(shape) for param, shape in self.shapes.items() if is_trained(param))
@@ -75,6 +64,31 @@ class Model:
         spans = ((param, span) for param, span in self.spans.items() if span.stop <= len(vector))
         return {param: vector[span].reshape(self.shapes[param]) for param, span in spans}
 
+    def with_values(self, values: np.ndarray) -> "Model":
+        return Model(self.network, self.preprocessing, self.shapes, values)
+
+
+@dataclass(frozen=True, eq=False)
+class Model(ModelSpec):
+    """A spec with its values, whose type is the precision of everything computed with it."""
+
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, network: str, preprocessing: Preprocessing, tensors: dict, dtype=np.float32):
+        """The model with these named tensors; raises ValueError if they do not fit the network."""
+        shapes = {param: tensor.shape for param, tensor in tensors.items()}
+        check_shapes(network, preprocessing.side, shapes)
+        values = np.empty(sum(tensor.size for tensor in tensors.values()), dtype)
+        model = cls(network, preprocessing, shapes, values)
+        for param, view in model.weights.items():
+            view[...] = tensors[param]
+        return model
+
+    @property
+    def loaded(self) -> "Model":
+        return self
+
     @property
     def weights(self) -> dict[str, np.ndarray]:
         return self.tensors(self.values)
@@ -89,10 +103,6 @@ class Model:
             layers = layers[: [getattr(layer, "name", None) for layer in layers].index(until)]
         return Chain(*layers).apply(inputs, Pass(self.weights))[0]
 
-    def is_like(self, other: "Model") -> bool:
-        """Whether the two differ in nothing but their values."""
-        return (self.shapes, self.preprocessing) == (other.shapes, other.preprocessing)
-
     def copy(self) -> "Model":
         return replace(self, values=self.values.copy())
 

@@ -1,6 +1,7 @@
 """Running networks over tables of decoded pictures, in inference mode and where they lie.
 
-A model is broadcast once; ``checkpoints`` has checked its size when it was loaded.
+A model is broadcast once. Of one that ``checkpoints`` found too large for that, only the address
+is, and the executors read its chunks themselves.
 """
 
 from collections.abc import Mapping
@@ -11,20 +12,21 @@ from pyspark.sql import functions as F
 
 from deckvision.functions.scores import top_class
 from deckvision.networks.layers import Conv, Pass
-from deckvision.networks.model import Model
+from deckvision.networks.model import ModelSpec
 from deckvision.operators.pictures import decode_images, map_pictures
 from deckvision.operators.vocabulary import ClassNames
+from deckvision.sources.stored_models import AnyModel
 
 # Small inputs are stacked to fill the matrix products; one large input does so by itself.
 STACKED_PICTURES, LARGE_SIDE = 32, 128
 
 
-def stack_size(*models: Model) -> int:
+def stack_size(*models: ModelSpec) -> int:
     is_large = any(model.preprocessing.side >= LARGE_SIDE for model in models)
     return 1 if is_large else STACKED_PICTURES
 
 
-def score_with_models(pictures: DataFrame, models: Mapping[str, Model | Broadcast]) -> DataFrame:
+def score_with_models(pictures: DataFrame, models: Mapping[str, AnyModel | Broadcast]) -> DataFrame:
     """Replace ``pixels`` by one column of logits per model, named by its key.
 
     Models that want the same input share one resize. Pictures without three channels get null.
@@ -35,7 +37,7 @@ def score_with_models(pictures: DataFrame, models: Mapping[str, Model | Broadcas
 
     def logits(arrays):
         inputs, outputs = {}, []
-        for model in (broadcast.value for broadcast in shared):
+        for model in (broadcast.value.loaded for broadcast in shared):
             kind = model.preprocessing, model.values.dtype
             if kind not in inputs:
                 inputs[kind] = model.inputs(arrays)
@@ -46,18 +48,18 @@ def score_with_models(pictures: DataFrame, models: Mapping[str, Model | Broadcas
     return map_pictures(pictures, logits, columns, stack_size(*(b.value for b in shared)))
 
 
-def score_images(pictures: DataFrame, model: Model | Broadcast) -> DataFrame:
+def score_images(pictures: DataFrame, model: AnyModel | Broadcast) -> DataFrame:
     """Replace ``pixels`` by the model's raw ``logits``."""
     return score_with_models(pictures, {"logits": model})
 
 
-def classify(pictures: DataFrame, model: Model | Broadcast, names: ClassNames) -> DataFrame:
+def classify(pictures: DataFrame, model: AnyModel | Broadcast, names: ClassNames) -> DataFrame:
     """Replace ``pixels`` by ``pred``, the class with the largest logit, and its ``pred_name``."""
     scored = score_images(pictures, model).withColumn("pred", top_class(F.col("logits")))
     return scored.withColumn("pred_name", names.name_of("pred")).drop("logits")
 
 
-def predict_files(files: DataFrame, model: Model | Broadcast, names: ClassNames) -> DataFrame:
+def predict_files(files: DataFrame, model: AnyModel | Broadcast, names: ClassNames) -> DataFrame:
     """Each file's ``status``, ``class_id`` and ``class_name`` in place of its content.
 
     Copies of a row are scored where they lie, and dropped from the narrow result.
@@ -69,19 +71,19 @@ def predict_files(files: DataFrame, model: Model | Broadcast, names: ClassNames)
     return answers.dropDuplicates(kept)
 
 
-def extract_features(pictures: DataFrame, model: Model) -> DataFrame:
+def extract_features(pictures: DataFrame, model: AnyModel) -> DataFrame:
     """Replace ``pixels`` by ``features``, the values that would enter the model's last layer."""
     shared = pictures.sparkSession.sparkContext.broadcast(model)
 
     def features(arrays):
-        model = shared.value
+        model = shared.value.loaded
         pooled = model.infer(model.inputs(arrays), until=model.head)
         return zip(pooled.reshape(-1, len(arrays)).T.astype("float64", order="C"))
 
     return map_pictures(pictures, features, "features array<double>", stack_size(model))
 
 
-def feature_maps(pictures: DataFrame, model: Model) -> DataFrame:
+def feature_maps(pictures: DataFrame, model: AnyModel) -> DataFrame:
     """One row per picture and convolution, with ``map``: its output's mean over channels.
 
     The convolutions are chained by themselves, without activations or pooling. A map is a flat
@@ -91,7 +93,8 @@ def feature_maps(pictures: DataFrame, model: Model) -> DataFrame:
     convolutions = [layer for layer in model.chain.layers if isinstance(layer, Conv)]
 
     def maps(arrays):
-        x, run, layers = shared.value.inputs(arrays), Pass(shared.value.weights), []
+        model = shared.value.loaded
+        x, run, layers = model.inputs(arrays), Pass(model.weights), []
         for number, layer in enumerate(convolutions, start=1):
             x, _ = layer.apply(x, run)
             means = x.mean(axis=0).reshape(-1, len(arrays)).T.astype("float64", order="C")

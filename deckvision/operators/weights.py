@@ -8,6 +8,7 @@ chunk, and a whole model is only assembled in order to be broadcast.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import batched
 
 import numpy as np
@@ -20,12 +21,13 @@ from pyspark.sql.types import StructType
 from deckvision.functions.arrays import index_moment, total
 from deckvision.functions.seeded import signed_uniform
 from deckvision.imaging.resize import Preprocessing
-from deckvision.networks.architectures import Shapes
-from deckvision.networks.model import Model, TrainingState
+from deckvision.networks.architectures import Shapes, check_shapes
+from deckvision.networks.model import Model, ModelSpec, TrainingState, is_trained
 from deckvision.runtime import cores, local_table, map_batches
 
 WEIGHTS = "param string, slot string, shape array<int>, chunk_no int, vals array<float>"
 WEIGHT_COLUMNS = ("param", "slot", "shape", "chunk_no", "vals")
+MOMENT_SLOTS = ("m", "v")
 CHUNK_VALUES = 16_384
 CHUNKS_PER_TASK = 1024
 
@@ -116,26 +118,86 @@ def tensor_summaries(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         index_moment(F.col("vals"), F.abs).alias("moment"),
     )
     start = F.sum("size").over(Window.partitionBy(*tensor).orderBy("chunk_no")) - F.col("size")
-    shape = F.min_by("shape", "chunk_no")
-    is_whole = (
-        (F.min("chunk_no") == 0)
-        & (F.max("chunk_no") == F.count("*") - 1)
-        & (F.min("shape") == F.max("shape"))
-        & F.sum("size").eqNullSafe(shape_size(shape))
-    )
     return (
         chunks.withColumn("start", start)
         .groupBy(*tensor)
         .agg(
-            shape.alias("shape"),
+            F.min_by("shape", "chunk_no").alias("shape"),
             F.sum("size").alias("n_values"),
-            is_whole.alias("is_whole"),
+            _is_whole().alias("is_whole"),
             F.sum("abs_sum").alias("abs_sum"),
             F.sum(F.col("moment") + F.col("start") * F.col("abs_sum")).alias("moment"),
         )
     )
 
 
+def _is_whole() -> Column:
+    """An aggregate over a tensor's chunks and their ``size``."""
+    return (
+        (F.min("chunk_no") == 0)
+        & (F.max("chunk_no") == F.count("*") - 1)
+        & (F.min("shape") == F.max("shape"))
+        & F.sum("size").eqNullSafe(shape_size(F.min("shape")))
+    )
+
+
+def _not_whole(param: str, by: str, group) -> CheckpointError:
+    return CheckpointError(f"chunks of {param} ({by} {group}) do not make a whole tensor")
+
+
+@contextmanager
+def _fitting() -> Iterator[None]:
+    try:
+        yield
+    except ValueError as error:
+        raise CheckpointError(f"the tensors do not fit the network: {error}") from None
+
+
+def _check_moments(shapes: dict[str, Shapes]) -> None:
+    """``shapes`` holds the tensors of each slot."""
+    for slot in MOMENT_SLOTS:
+        for param in filter(is_trained, shapes["value"]):
+            if shapes.get(slot, {}).get(param) != shapes["value"][param]:
+                raise CheckpointError(f"{param} lacks a fitting optimizer moment '{slot}'")
+
+
+def checked_spec(
+    weights: DataFrame, network: str, preprocessing: Preprocessing, with_moments: bool = False
+) -> ModelSpec:
+    """The spec of the model in a weight table of any size, or an error if it makes none.
+
+    The chunks are checked on the executors. One row per tensor is fetched, and no value.
+    """
+    slots = ["value", *MOMENT_SLOTS] if with_moments else ["value"]
+    size = F.when(~F.exists("vals", F.isnull), F.size("vals")).alias("size")
+    chunks = weights.where(F.col("slot").isin(slots)).select("*", size)
+    tensors = chunks.groupBy("slot", "param").agg(F.min("shape"), _is_whole())
+    shapes = defaultdict(dict)
+    for slot, param, shape, is_whole in tensors.collect():
+        if not is_whole:
+            raise _not_whole(param, "slot", slot)
+        shapes[slot][param] = tuple(shape)
+    with _fitting():
+        check_shapes(network, preprocessing.side, shapes["value"])
+    if with_moments:
+        _check_moments(shapes)
+    return ModelSpec(network, preprocessing, shapes["value"])
+
+
+def whole_tensors(chunks: pa.Table, by: str) -> Iterator[tuple[object, str, tuple, list]]:
+    """For each value of a column and each tensor: that value, param, shape and the pieces."""
+    parts = defaultdict(dict)
+    for row, values in zip(chunks.drop_columns("vals").to_pylist(), chunks["vals"]):
+        parts[row[by], row["param"]][row["chunk_no"]] = tuple(row["shape"]), values.values
+    for (group, param), numbered in parts.items():
+        shapes, pieces = zip(*(numbered[number] for number in sorted(numbered)))
+        is_whole = sorted(numbered) == list(range(len(numbered))) and len(set(shapes)) == 1
+        has_gaps = any(piece.null_count for piece in pieces)
+        if not is_whole or has_gaps or sum(map(len, pieces)) != math.prod(shapes[0]):
+            raise _not_whole(param, by, group)
+        yield group, param, shapes[0], [piece.to_numpy() for piece in pieces]
+
+
 def collect_tensors(chunks: DataFrame, by: str) -> dict[object, dict[str, np.ndarray]]:
     """The whole tensors for each value of a column, once their total size has been checked."""
     size = chunks.agg(F.sum(F.size("vals"))).first()[0] or 0
@@ -144,25 +206,15 @@ def collect_tensors(chunks: DataFrame, by: str) -> dict[object, dict[str, np.nda
             f"{size} values are too many to broadcast; the most is {MAX_MODEL_VALUES}"
         )
     table = chunks.select(by, "param", "shape", "chunk_no", "vals").toArrow()
-    parts = defaultdict(dict)
-    for row, values in zip(table.drop_columns("vals").to_pylist(), table["vals"]):
-        parts[row[by], row["param"]][row["chunk_no"]] = tuple(row["shape"]), values.values
     tensors = defaultdict(dict)
-    for (group, param), numbered in parts.items():
-        shapes, pieces = zip(*(numbered[number] for number in sorted(numbered)))
-        values = pa.concat_arrays(pieces)
-        is_whole = sorted(numbered) == list(range(len(numbered))) and len(set(shapes)) == 1
-        if not is_whole or values.null_count or len(values) != math.prod(shapes[0]):
-            raise CheckpointError(f"chunks of {param} ({by} {group}) do not make a whole tensor")
-        tensors[group][param] = values.to_numpy().reshape(shapes[0])
+    for group, param, shape, pieces in whole_tensors(table, by):
+        tensors[group][param] = np.concatenate(pieces).reshape(shape)
     return tensors
 
 
 def as_model(tensors: dict, network: str, preprocessing: Preprocessing, dtype) -> Model:
-    try:
+    with _fitting():
         return Model.of(network, preprocessing, tensors, dtype)
-    except ValueError as error:
-        raise CheckpointError(f"the tensors do not fit the network: {error}") from None
 
 
 def assemble_model(
@@ -181,10 +233,9 @@ def assemble_state(
     state = TrainingState.start(as_model(slots["value"], network, preprocessing, dtype))
     if step == 0:
         return state
-    for slot, moment in (("m", state.m), ("v", state.v)):
+    _check_moments({slot: {p: t.shape for p, t in own.items()} for slot, own in slots.items()})
+    for slot, moment in zip(MOMENT_SLOTS, (state.m, state.v)):
         for param, view in state.model.tensors(moment).items():
-            if param not in slots[slot] or slots[slot][param].shape != view.shape:
-                raise CheckpointError(f"{param} lacks a fitting optimizer moment '{slot}'")
             view[...] = slots[slot][param]
     return TrainingState(state.model, state.m, state.v, step)
 

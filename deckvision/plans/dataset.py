@@ -6,13 +6,14 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from deckvision.networks.model import Model
+from deckvision.networks.model import Model, ModelSpec
 from deckvision.operators.pictures import decode_images, file_sources, is_usable, load_pictures
 from deckvision.operators.splits import Splits, prepare_splits
 from deckvision.operators.weights import CheckpointError
 from deckvision.presets import Target
 from deckvision.runtime import in_parallel, spread
 from deckvision.sources.checkpoints import CheckpointStore
+from deckvision.sources.stored_models import AnyModel
 from deckvision.sources.tables import read_table
 
 # The models that the data folder's checkpoints are expected to hold.
@@ -23,7 +24,7 @@ RESNET_SMALL = "resnet_small"
 RESNET_BACKBONE = "resnet_backbone"
 
 
-def check_classes(model: Model, name: str, target: Target) -> Model:
+def check_classes[M: ModelSpec](model: M, name: str, target: Target) -> M:
     if model.classes != target.classes:
         raise CheckpointError(
             f"model '{name}' has {model.classes} outputs, but {target.name} needs {target.classes}"
@@ -65,7 +66,13 @@ class Dataset:
         """Every stored three-channel picture, whether the manifest lists it or not."""
         return decode_images(spread(file_sources(self.images), "path")).where(is_usable())
 
-    def model_and_splits(self, name: str, target: Target, dtype=np.float32) -> tuple[Model, Splits]:
+    def fetched_model(self, name: str, dtype=np.float32) -> Model:
+        """The values of a model's best epoch, for jobs that change some of them in memory."""
+        return self.checkpoints.fetch([self.checkpoints.header(name)], dtype)[0]
+
+    def model_and_splits(
+        self, name: str, target: Target, dtype=np.float32
+    ) -> tuple[AnyModel, Splits]:
         """A stored model at its best epoch, and the splits labelled with what it predicts."""
         load = partial(self.checkpoints.load_checkpoint, name, dtype=dtype)
         model, splits = in_parallel(self.spark, load, partial(self.splits, target))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckvision.functions.scores import cross_entropy, percent, top_class
-from deckvision.networks.model import Model
 from deckvision.operators.batching import assign_batches, draw_rows
 from deckvision.operators.evaluation import evaluate
 from deckvision.operators.ordering import index_rows
@@ -18,7 +17,7 @@ from deckvision.operators.pictures import load_pictures, set_aside
 from deckvision.operators.scoring import classify, score_images, score_with_models
 from deckvision.operators.splits import prepare_splits
 from deckvision.operators.vocabulary import ClassNames, stated_names
-from deckvision.operators.weights import CheckpointError, ModelTooLarge
+from deckvision.operators.weights import CheckpointError
 from deckvision.plans.dataset import (
     CARD_SMALL,
     RANK_FULL,
@@ -42,6 +41,7 @@ from deckvision.presets import (
 from deckvision.runtime import broadcasting, cached, in_parallel, local_table, materialize
 from deckvision.sources.checkpoints import CheckpointStore
 from deckvision.sources.outputs import Outputs
+from deckvision.sources.stored_models import AnyModel
 from deckvision.training.samples import staged_samples
 from deckvision.training.statistics import pass_in_training_mode
 
@@ -59,7 +59,7 @@ VALIDATED = (
 
 
 def _write_reports(
-    pictures: DataFrame, model: Model, names: ClassNames, outputs: Outputs
+    pictures: DataFrame, model: AnyModel, names: ClassNames, outputs: Outputs
 ) -> dict[str, DataFrame]:
     columns = "row_id", "path", "status", "label", "pred", "pred_name"
     with broadcasting(pictures.sparkSession, model) as shared:
@@ -143,7 +143,7 @@ def validate_models(
     The number of outputs tells the target; other numbers give the status 'no_target'. Tensors that
     make no model give 'broken', or an error if the model was asked for by name. Every 'ok' model
     gets the tables of ``evaluate_rank_model`` in ``checkpoint_id=<id>``. Pictures are decoded once
-    for each target.
+    for each target. A model's size changes only how it reaches the executors, never its row.
     """
     spark, outputs = store.spark, Outputs(store.spark, output_dir, "evaluate_stored_runs")
     best = [store.header(model_name)] if model_name else store.best_headers().toLocalIterator()
@@ -153,8 +153,8 @@ def validate_models(
             identity = header.model_name, header.checkpoint_id, header.epoch
             try:
                 model = store.model(header)
-            except CheckpointError as error:
-                if model_name or isinstance(error, ModelTooLarge):
+            except CheckpointError:
+                if model_name:
                     raise
                 rows.append((*identity, "broken", *[None] * 6))
                 continue
@@ -174,14 +174,14 @@ def validate_models(
     return local_table(spark, rows, VALIDATED)
 
 
-def _narrow_models(data: Dataset, headers: Sequence[Row], dtype) -> list[Model]:
+def _narrow_models(data: Dataset, headers: Sequence[Row], dtype) -> list[AnyModel]:
     return [
         check_classes(model, header.model_name, NARROW_MODELS[header.model_name].target)
         for header, model in zip(headers, data.checkpoints.models(headers, dtype))
     ]
 
 
-def _best_narrow_models(data: Dataset) -> dict[str, Model]:
+def _best_narrow_models(data: Dataset) -> dict[str, AnyModel]:
     headers = [data.checkpoints.header(name) for name in NARROW_MODELS]
     return dict(zip(NARROW_MODELS, _narrow_models(data, headers, np.float32)))
 
@@ -308,7 +308,8 @@ def sampled_accuracy_estimate(
 
 def _mode_effect(data: Dataset, model_name: str) -> DataFrame:
     preset = NARROW_MODELS[model_name]
-    model, splits = data.model_and_splits(model_name, preset.target, np.float64)
+    model = check_classes(data.fetched_model(model_name, np.float64), model_name, preset.target)
+    splits = data.splits(preset.target)
 
     def answers(scored: DataFrame, kind: str, *kept: str) -> DataFrame:
         logits, label = F.col("logits"), F.col("label")

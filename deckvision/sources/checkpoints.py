@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deckvision.imaging.resize import Preprocessing
-from deckvision.networks.model import Model, TrainingState
+from deckvision.networks.model import Model, ModelSpec, TrainingState
 from deckvision.operators.ordering import top_rows
 from deckvision.operators.weights import (
     WEIGHT_COLUMNS,
     CheckpointError,
+    ModelTooLarge,
     as_model,
     assemble_state,
+    checked_spec,
     collect_tensors,
     state_chunks,
     tensor_summaries,
@@ -38,7 +40,9 @@ from deckvision.runtime import (
     path_exists,
     spread,
 )
+from deckvision.sources.folders import qualify
 from deckvision.sources.outputs import write_parquet
+from deckvision.sources.stored_models import AnyModel, StoredModel
 from deckvision.sources.tables import SCHEMAS
 
 # Headers without the last column stand for models that resize with antialiasing.
@@ -67,7 +71,7 @@ def _blaming(*headers: Row) -> Iterator[None]:
         yield
     except CheckpointError as error:
         named = (f"checkpoint {h.checkpoint_id} of model '{h.model_name}'" for h in headers)
-        raise CheckpointError(f"{', '.join(named)}: {error}") from None
+        raise type(error)(f"{', '.join(named)}: {error}") from None
 
 
 class CheckpointStore:
@@ -121,8 +125,28 @@ class CheckpointStore:
         """One checkpoint's weight table; only its own partition is read."""
         return self.tensors().where(_belongs_to(header)).select(*WEIGHT_COLUMNS)
 
-    def models(self, headers: Sequence[Row], dtype=np.float32) -> list[Model]:
-        """The models of several checkpoints, fetched together."""
+    def spec(self, header: Row, with_moments: bool = False) -> ModelSpec:
+        """The shapes of a checkpoint that is found whole and fitting, without fetching it."""
+        with _blaming(header):
+            inputs = preprocessing_of(header)
+            return checked_spec(self.weights(header), header.network, inputs, with_moments)
+
+    def stored_model(self, header: Row, dtype=np.float32) -> StoredModel:
+        """A checked checkpoint that stays where it is, for the executors to read."""
+        table = f"{self.folder}/checkpoint_tensors.parquet"
+        own = f"{table}/save_id={header.save_id}" if header.save_id else table
+        spec, location = self.spec(header), qualify(self.spark, own)
+        return StoredModel.of(spec, location, checkpoint_id=header.checkpoint_id, dtype=dtype)
+
+    def models(self, headers: Sequence[Row], dtype=np.float32) -> list[AnyModel]:
+        """Models to score with: fetched if they can be broadcast together, else left stored."""
+        try:
+            return self.fetch(headers, dtype)
+        except ModelTooLarge:
+            return [self.stored_model(header, dtype) for header in headers]
+
+    def fetch(self, headers: Sequence[Row], dtype=np.float32) -> list[Model]:
+        """The values of several checkpoints, or ``ModelTooLarge`` if they are too many."""
         wanted = reduce(or_, map(_belongs_to, headers)) & (F.col("slot") == "value")
         with _blaming(*headers):
             tensors = collect_tensors(self.tensors().where(wanted), by="checkpoint_id")
@@ -147,7 +171,7 @@ class CheckpointStore:
         if lot:
             yield lot
 
-    def model(self, header: Row, dtype=np.float32) -> Model:
+    def model(self, header: Row, dtype=np.float32) -> AnyModel:
         return self.models([header], dtype)[0]
 
     def state(self, header: Row, dtype=np.float32) -> TrainingState:
@@ -155,7 +179,9 @@ class CheckpointStore:
             inputs = preprocessing_of(header)
             return assemble_state(self.weights(header), header.network, inputs, header.step, dtype)
 
-    def load_checkpoint(self, model_name: str, epoch: int | None = None, dtype=np.float32) -> Model:
+    def load_checkpoint(
+        self, model_name: str, epoch: int | None = None, dtype=np.float32
+    ) -> AnyModel:
         """A model at its best or at the given epoch, computing in the given precision."""
         return self.model(self.header(model_name, epoch), dtype)
 
@@ -164,39 +190,54 @@ class CheckpointStore:
         for name, table in (("checkpoint_tensors", tensors), ("checkpoints", headers)):
             write_parquet(table.drop("save_id"), f"{self.folder}/{name}.parquet/{save}", PLACE)
 
-    def save_checkpoint(
+    def save_weights(
         self,
         model_name: str,
-        state: TrainingState,
+        spec: ModelSpec,
+        weights: DataFrame,
+        step: int,
         epoch: int,
         accuracy_pct: float | None = None,
         best_before_pct: float | None = None,
     ) -> int:
-        """Save weights, moments and step, with the epoch's accuracy and the best before it.
+        """Save a weight table and its step, with the epoch's accuracy and the best before it.
 
         Returns the new id. Ids grow with time and need no coordination between runs.
         """
         checkpoint_id = (time.time_ns() // 10**6) << 20 | secrets.randbits(20)
-        inputs = state.model.preprocessing
         fields = {
             "checkpoint_id": checkpoint_id,
             "model_name": model_name,
-            "network": state.model.network,
-            "input_side": inputs.side,
-            "is_normalized": inputs.is_normalized,
+            "network": spec.network,
+            "input_side": spec.preprocessing.side,
+            "is_normalized": spec.preprocessing.is_normalized,
             "epoch": epoch,
-            "step": state.step,
+            "step": step,
             "accuracy_pct": accuracy_pct,
             "best_acc": best_before_pct,
             "saved_at": datetime.now(UTC),
-            "antialias": inputs.antialias,
+            "antialias": spec.preprocessing.antialias,
         }
         header = local_table(self.spark, [fields.values()], HEADERS)
         owner = {name: F.lit(fields[name]) for name in ("checkpoint_id", *PLACE)}
-        with broadcasting(self.spark, state) as shared:
-            self._commit(header, state_chunks(shared, self.spark).withColumns(owner))
+        self._commit(header, weights.select(*WEIGHT_COLUMNS).withColumns(owner))
         return checkpoint_id
 
+    def save_checkpoint(
+        self,
+        model_name: str,
+        state: TrainingState,
+        epoch: int,
+        accuracy_pct: float | None = None,
+        best_before_pct: float | None = None,
+    ) -> int:
+        """``save_weights`` for weights, moments and step that are held in memory."""
+        with broadcasting(self.spark, state) as shared:
+            chunks = state_chunks(shared, self.spark)
+            return self.save_weights(
+                model_name, state.model, chunks, state.step, epoch, accuracy_pct, best_before_pct
+            )
+
     def audit(self) -> DataFrame:
         """Every save with a header or tensors: its totals and whether it ``is_complete``."""
         totals = (

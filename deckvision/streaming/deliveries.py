@@ -7,12 +7,12 @@ state. Each keeps its tables and its progress in ``folder``, and goes on from th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckvision.networks.model import Model
 from deckvision.operators.pictures import set_aside
 from deckvision.operators.scoring import predict_files
 from deckvision.operators.vocabulary import ClassNames
 from deckvision.runtime import cached, local_table, spread
 from deckvision.sources.manifests import HEADER_NAMES, bad_lines, good_lines, parse_manifests
+from deckvision.sources.stored_models import AnyModel
 from deckvision.streaming.upserts import CATCH_UP, KeyedTable, LiveTable, start_query
 
 PREDICTIONS = (
@@ -52,7 +52,7 @@ def keep_manifest(
 
 
 def keep_photo_predictions(
-    uploads: DataFrame, model: Model, names: ClassNames, folder: str, trigger: dict = CATCH_UP
+    uploads: DataFrame, model: AnyModel, names: ClassNames, folder: str, trigger: dict = CATCH_UP
 ) -> LiveTable:
     """The prediction for the current upload of each path. Unusable uploads go to quarantine."""
     spark, identity = uploads.sparkSession, ("upload_id", "path", "uploaded_at")

@@ -1,4 +1,5 @@
 import math
+import pickle
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from deckvision.imaging.resize import Preprocessing
 from deckvision.networks.model import TrainingState
 from deckvision.operators import weights
-from deckvision.operators.weights import CheckpointError
+from deckvision.operators.weights import CheckpointError, ModelTooLarge
 from deckvision.plans import checkpoints, evaluation, scoring
 from deckvision.sources.checkpoints import CheckpointStore
+from deckvision.sources.stored_models import StoredModel
 from tests.support import brute_force
 from tests.support.pictures import TINY, random_model
 from tests.support.tables import add_rows, assert_same_rows, copy_tables, records, rows_of
@@ -50,7 +52,8 @@ def test_a_state_comes_back_exactly(spark, out, monkeypatch):
     facts = (header.checkpoint_id, header.epoch, header.accuracy_pct, header.best_acc)
     assert facts == (checkpoint_id, 3, 50, 25)
     loaded = store.state(header)
-    assert loaded.model.is_like(state.model) and loaded.step == 7
+    assert (loaded.model.shapes, loaded.step) == (state.model.shapes, 7)
+    assert loaded.model.preprocessing == state.model.preprocessing
     assert np.array_equal(
         [loaded.model.values, loaded.m, loaded.v], [state.model.values, state.m, state.v]
     )
@@ -76,16 +79,51 @@ def test_models_and_epochs_are_kept_apart(spark, out, stop_before_the_header):
     assert first_value("a") == 4
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, tiny_data, monkeypatch):
+def test_a_model_too_large_to_broadcast_is_never_fetched(spark, tiny_data, monkeypatch):
     monkeypatch.setattr(weights, "MAX_MODEL_VALUES", 1000)
-    with pytest.raises(CheckpointError, match="too many to broadcast"):
-        CheckpointStore(spark, tiny_data).load_checkpoint("card_small")
+    store = CheckpointStore(spark, tiny_data)
+    with pytest.raises(ModelTooLarge, match="model 'rank_full': .* too many to broadcast"):
+        store.fetch([store.header("rank_full")])
+    model = store.load_checkpoint("rank_full")
+    assert isinstance(model, StoredModel) and model.size > 10**6
+    assert len(pickle.dumps(model)) < 2000
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (scoring.score_resnet, "path class_id"),
+        (scoring.backbone_features, "path"),
+        (scoring.feature_maps_valid_split, "row_id layer_no"),
+        (scoring.photo_normalization_effect, "path"),
+        (evaluation.evaluate_stored_runs, "model_name"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_executors_read_a_large_model_themselves(spark, tiny_data, monkeypatch, job, key):
+    wanted = records(job(spark, tiny_data))
+    monkeypatch.setattr(weights, "MAX_MODEL_VALUES", 1000)
+    assert wanted
+    assert_same_rows(job(spark, tiny_data), wanted, key)
+
+
+def test_a_stored_model_reads_only_its_own_save(spark, tmp_path):
+    store = CheckpointStore(spark, str(tmp_path / "runs 100%"))
+    states = [tiny_state(fill) for fill in range(2)]
+    for epoch, state in enumerate(states):
+        store.save_checkpoint("_a/b=1", state, epoch)
+    for epoch, state in enumerate(states):
+        stored = store.stored_model(store.header("_a/b=1", epoch))
+        assert np.array_equal(stored.vectors("value", "v"), [state.model.values, state.v])
+        assert not stored.vectors("no such slot")[0].any()
 
 
 def test_training_cannot_go_on_without_moments(spark, tiny_data):
     store = CheckpointStore(spark, tiny_data)
     with pytest.raises(CheckpointError, match="lacks a fitting optimizer moment"):
         store.state(store.header("rank_full"))
+    with pytest.raises(CheckpointError, match="lacks a fitting optimizer moment"):
+        store.spec(store.header("rank_full"), with_moments=True)
 
 
 @pytest.mark.parametrize(
@@ -114,7 +152,11 @@ def test_jobs_name_a_missing_model(spark, empty_data, job):
     ],
     ids=["chunk", "tensor", "all"],
 )
-def test_jobs_name_damaged_tensors(spark, tiny_data, tmp_path, is_lost, message):
+@pytest.mark.parametrize("limit", [2**27, -1], ids=["fetched", "left stored"])
+def test_jobs_name_damaged_tensors(
+    spark, tiny_data, tmp_path, monkeypatch, is_lost, message, limit
+):
+    monkeypatch.setattr(weights, "MAX_MODEL_VALUES", limit)
     data = copy_tables(tiny_data, tmp_path, "checkpoints", "card_images")
     best = brute_force.best_header(tiny_data, "rank_small")["checkpoint_id"]
     chunks = [c for c in rows_of(tiny_data, "checkpoint_tensors") if c["checkpoint_id"] == best]
