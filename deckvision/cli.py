@@ -24,7 +24,9 @@ from deckvision.sources.manifests import read_manifest
 from deckvision.sources.outputs import Commits, write_table
 from deckvision.training.runs import Run
 
-TRAINING_OPTIONS = "epochs workers sync_every seed patience min_delta restore_best_weights".split()
+TRAINING_OPTIONS = (
+    "epochs workers sync_every warmup_batches momentum seed patience min_delta restore_best_weights"
+).split()
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -155,7 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     argument("--sample-store", help="folder that keeps decoded pictures from run to run")
     argument("--epochs", type=int)
     argument("--workers", type=int, help="1 trains strictly batch after batch")
-    argument("--sync-every", type=int, help="updates per worker between two averages")
+    argument("--sync-every", type=int, help="updates per worker between two merges")
+    argument("--warmup-batches", type=int, help="batches trained for each worker that joins")
+    argument("--momentum", type=float, help="of the merged model; 0 only averages the workers")
     argument("--seed", type=int)
     argument("--patience", type=int, help="epochs without a better test loss before stopping")
     argument("--min-delta", type=float, help="the least gain in test loss that counts")

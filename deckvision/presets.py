@@ -39,10 +39,12 @@ class Preset:
     patience: epochs without a better test loss before training stops; None never stops early.
     restore_best_weights: whether a run that stops early ends with the weights of its lowest test
         loss, or with its last ones.
-    workers: copies of the model that train side by side, each on its share of the batches. Each
-        makes fewer consecutive updates the more there are, so raise it with the size of the set.
-    sync_every: updates that each worker makes before the copies are averaged. They are also
-        averaged at the end of each epoch.
+    workers: copies of the model that train side by side, each on its share of the batches.
+    sync_every: updates that each worker makes before the copies are merged and saved. They are
+        also merged at the end of each epoch.
+    warmup_batches: a run starts with one worker, and gains another for each so many batches that
+        it has trained. With 0, all work from the start.
+    momentum: the share of its last move by which the merged model is carried on; 0 only averages.
 
     What a run learns depends on these settings and on its samples, never on the cluster.
     """
@@ -54,8 +56,10 @@ class Preset:
     optimizer: AdamW
     epochs: int
     batch_size: int
-    workers: int
-    sync_every: int = 512
+    workers: int = 32
+    sync_every: int = 64
+    warmup_batches: int = 64
+    momentum: float = 0.8
     widths: dict[str, int] = field(default_factory=dict)
     patience: int | None = None
     min_delta: float = 0.0
@@ -65,6 +69,14 @@ class Preset:
     def __post_init__(self):
         if min(self.batch_size, self.workers, self.sync_every) < 1 or self.patience == 0:
             raise ValueError("batch_size, workers, sync_every and patience must be at least 1")
+        if self.warmup_batches < 0 or not 0 <= self.momentum < 1:
+            raise ValueError("warmup_batches and momentum must be at least 0, and momentum below 1")
+
+    def workers_after(self, batches: int) -> int:
+        """The workers of a leg that starts when the run has trained this many batches."""
+        if not self.warmup_batches:
+            return self.workers
+        return min(self.workers, 1 + batches // self.warmup_batches)
 
 
 RANK = Preset(
@@ -76,7 +88,6 @@ RANK = Preset(
     optimizer=AdamW(rate=0.001, decay=0.01),
     epochs=20,
     batch_size=32,
-    workers=2,
     patience=10,
 )
 CARD = Preset(
@@ -88,7 +99,6 @@ CARD = Preset(
     optimizer=AdamW(rate=0.001, decay=0.0001),
     epochs=100,
     batch_size=12,
-    workers=4,
 )
 RESNET = Preset(
     name="resnet",
@@ -98,7 +108,6 @@ RESNET = Preset(
     optimizer=AdamW(rate=0.001, decay=0.0),
     epochs=50,
     batch_size=12,
-    workers=4,
 )
 SUIT = replace(
     CARD,
@@ -106,7 +115,6 @@ SUIT = replace(
     target=SUITS_ONLY,
     widths={"conv1": 8, "conv2": 16, "conv3": 16, "lin1": 64, "out": SUITS_ONLY.classes},
     epochs=12,
-    workers=2,
 )
 
 PRESETS = {preset.name: preset for preset in (RANK, CARD, RESNET, SUIT)}

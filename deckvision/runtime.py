@@ -128,26 +128,6 @@ def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     return df.repartition(wanted, F.xxhash64(key))
 
 
-@contextmanager
-def partition_reader(df: DataFrame) -> Iterator[Callable[[range], DataFrame]]:
-    """A function that gives some partitions of ``df`` as a table of their own.
-
-    All such tables read the same shuffle files, which are released on leaving. Lineage is kept, so
-    files that are lost with an executor are made again.
-    """
-    spark, rows = df.sparkSession, df._jdf.javaRDD().rdd()
-
-    def select(partitions: range) -> DataFrame:
-        is_wanted = spark._jvm.PythonUtils.toSeq(list(partitions)).toSet()
-        pruned = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(rows, is_wanted)
-        return DataFrame(spark._jsparkSession.createDataFrame(pruned, df._jdf.schema()), spark)
-
-    try:
-        yield select
-    finally:
-        rows.cleanShuffleDependencies(False)
-
-
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

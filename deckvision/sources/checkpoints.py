@@ -238,6 +238,11 @@ class CheckpointStore:
                 model_name, state.model, chunks, state.step, epoch, accuracy_pct, best_before_pct
             )
 
+    def copy_checkpoint(self, source: "CheckpointStore", header: Row, model_name: str) -> int:
+        """Save a checkpoint of this or another store again, as one of the model ``model_name``."""
+        facts = header.step, header.epoch, header.accuracy_pct, header.best_acc
+        return self.save_weights(model_name, source.spec(header), source.weights(header), *facts)
+
     def audit(self) -> DataFrame:
         """Every save with a header or tensors: its totals and whether it ``is_complete``."""
         totals = (

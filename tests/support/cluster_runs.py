@@ -1,70 +1,52 @@
 """Trains one run in sessions of their own with 4 and with 32 cores, and reads their event logs."""
 
-import json
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 from pyspark.sql import SparkSession
 
+from deckvision.presets import RANK, Preset
+from deckvision.training.blocks import shuffled_blocks
 from deckvision.training.epochs import train_epoch
 from deckvision.training.fit import fit, fresh_start
 from deckvision.training.runs import Run
-from deckvision.training.samples import staged_samples
+from deckvision.training.samples import Samples, staged_samples
 from tests.support.pictures import TINY, tinted_set
-from tests.support.sessions import SHORT_JOBS
+from tests.support.sessions import logged_session, traffic
 
-PRESET = replace(TINY, epochs=2, workers=2, sync_every=2)
+PRESET = replace(RANK, epochs=2, batch_size=8, workers=5, sync_every=2, warmup_batches=2)
 TRAIN_SIZE = 96
 
-
-def session(cores: int) -> SparkSession:
-    events = Path(f"events-{cores}").resolve()
-    events.mkdir()
-    settings = {
-        "spark.default.parallelism": cores,
-        "spark.sql.shuffle.partitions": 4,
-        "spark.ui.enabled": False,
-        "spark.driver.extraJavaOptions": SHORT_JOBS,
-        "spark.python.sql.dataFrameDebugging.enabled": False,
-        "spark.eventLog.enabled": True,
-        "spark.eventLog.dir": events.as_uri(),
-        "spark.eventLog.compress": False,
-        "spark.eventLog.rolling.enabled": False,
-    }
-    return SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+# So narrow that its state is a small part of the samples' 40 KB of pixels.
+NARROW = replace(TINY, widths=dict.fromkeys(TINY.widths, 1) | {"linear": 3})
 
 
 def staged(spark: SparkSession):
     return staged_samples(*tinted_set(spark, train=TRAIN_SIZE, test=16))
 
 
-def rows_moved(cores: int, job_group: str) -> tuple[int, int]:
-    """The rows that a group of jobs shuffled, and those that it wrote to files."""
-    (log,) = Path(f"events-{cores}").glob("local-*")
-    events = list(map(json.loads, log.read_text().splitlines()))
-    jobs = [e for e in events if e["Event"] == "SparkListenerJobStart"]
-    own = [job for job in jobs if job["Properties"].get("spark.jobGroup.id") == job_group]
-    stages = {stage for job in own for stage in job["Stage IDs"]}
-    tasks = [e["Task Metrics"] for e in events if "Task Metrics" in e and e["Stage ID"] in stages]
-    return (
-        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
-        sum(task["Output Metrics"]["Records Written"] for task in tasks),
-    )
+def log_an_epoch(samples: Samples, preset: Preset, run: Run) -> None:
+    start = fresh_start(run.spark, preset)
+    run.begin(start, preset)
+    with shuffled_blocks(samples.split("train"), TRAIN_SIZE, preset.batch_size, 0) as blocks:
+        run.spark.sparkContext.setJobGroup("an epoch", "")
+        train_epoch(blocks, start.spec, run.legs, preset, 0)
 
 
 def main() -> None:
     folder = str(Path("runs").resolve())
-    with session(4) as spark, staged(spark) as samples:
+    with logged_session("small", 4) as spark, staged(spark) as samples:
         start, whole = fresh_start(spark, PRESET), Run(spark, folder, "whole")
-        wanted, history = fit(samples, start, PRESET, whole), whole.completed_epochs()
+        spark.sparkContext.setJobGroup("whole runs", "")
+        wanted, history = fit(samples, start, PRESET, whole).loaded, whole.completed_epochs()
         fit(samples, start, replace(PRESET, epochs=1), Run(spark, folder, "moved"))
-        spark.sparkContext.setJobGroup("three legs", "")
-        train_epoch(samples.split("train"), TRAIN_SIZE, start.state, PRESET, 0)
-    assert rows_moved(4, "three legs") == (TRAIN_SIZE, 0)
-
-    with session(32) as spark, staged(spark) as samples:
-        again, moved = fresh_start(spark, PRESET), Run(spark, folder, "moved")
-        assert np.array_equal(again.state.model.values, start.state.model.values)
-        assert np.array_equal(fit(samples, again, PRESET, moved).values, wanted.values)
+        log_an_epoch(samples, NARROW, Run(spark, folder, "narrow"))
+    assert 0 < traffic("small", "an epoch").shuffled_bytes < 4000
+    assert traffic("small", "whole runs").largest_result_bytes < wanted.values.nbytes / 4
+
+    with logged_session("large", 32) as spark, staged(spark) as samples:
+        moved = Run(spark, folder, "moved")
+        found = fit(samples, fresh_start(spark, PRESET), PRESET, moved).loaded
+        assert np.array_equal(found.values, wanted.values)
         assert np.allclose(moved.completed_epochs(), history)

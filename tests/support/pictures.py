@@ -26,6 +26,7 @@ TINY = replace(
     epochs=4,
     batch_size=8,
     workers=2,
+    warmup_batches=0,
 )
 
 

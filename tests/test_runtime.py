@@ -55,5 +55,5 @@ def test_training_survives_failed_tasks_and_needs_no_install_on_workers(tmp_path
     run_apart("flaky_run", tmp_path)
 
 
-def test_training_ignores_the_cluster_size_and_moves_pixels_once_per_epoch(tmp_path):
+def test_training_ignores_the_cluster_size_and_keeps_pixels_and_weights_in_place(tmp_path):
     run_apart("cluster_runs", tmp_path)

@@ -1,19 +1,22 @@
 """Epochs, reductions and whole runs, on a tiny network and made-up pictures."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from deckvision.networks.model import Gradient, TrainingState
-from deckvision.operators.batching import shuffle_epoch
-from deckvision.operators.weights import CheckpointError
-from deckvision.training import fit, reduction
+from deckvision.networks.model import AdamW, Gradient, TrainingState
+from deckvision.operators.weights import CheckpointError, state_chunks
+from deckvision.presets import RANK
+from deckvision.training import blocks as block_shuffle
+from deckvision.training import fit, outer, reduction
 from deckvision.training.epochs import Measures, train_epoch
-from deckvision.training.runs import Run
+from deckvision.training.runs import Run, Start
 from deckvision.training.samples import staged_samples
 from tests.support import brute_force
+from tests.support.legs import watch_legs
 from tests.support.pictures import TINY, random_model, tinted, tinted_set
 
 TRAIN_SIZE = 61
@@ -28,22 +31,31 @@ def samples(spark):
         yield staged
 
 
-def start_of(preset, dtype=np.float32) -> fit.Start:
-    return fit.Start(
-        TrainingState.start(
-            random_model(preset.network, preset.preprocessing, preset.widths, dtype)
-        )
-    )
+@pytest.fixture(scope="module")
+def blocks(samples):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(block_shuffle, "SHARD_ROWS", 20)
+        with block_shuffle.shuffled_blocks(samples.split("train"), TRAIN_SIZE, 8, 0) as stored:
+            patch.undo()
+            yield stored
 
 
-def shuffled_batches(samples, epoch: int) -> list[tuple[list, np.ndarray]]:
-    shuffled = shuffle_epoch(samples.split("train"), TRAIN_SIZE, TINY.seed, epoch)
-    rows = shuffled.orderBy("ordinal").collect()
-    groups = [rows[start : start + 8] for start in range(0, TRAIN_SIZE - 7, 8)]
-    return [
-        ([tinted(r.label, r.row_id // 7) for r in g], np.array([r.label for r in g]))
-        for g in groups
-    ]
+def state_of(preset) -> TrainingState:
+    model = random_model(preset.network, preset.preprocessing, preset.widths, np.float32)
+    return TrainingState.start(model)
+
+
+def start_of(spark, preset) -> Start:
+    state = state_of(preset)
+    return Start(state.model, state_chunks(spark.sparkContext.broadcast(state), spark))
+
+
+def shares_of(spark, blocks, epoch: int, turns: range, workers: int) -> list[list]:
+    """The batches of each worker in a leg."""
+    dealt = blocks.deal(spark, epoch, turns, workers).selectExpr("spark_partition_id()", "start")
+    rows = dealt.collect()
+    starts = [[start for owner, start in rows if owner == worker] for worker in range(workers)]
+    return [list(blocks.batches(own, epoch)) for own in starts]
 
 
 def train_in_a_loop(state: TrainingState, batches) -> tuple[TrainingState, list]:
@@ -55,8 +67,16 @@ def train_in_a_loop(state: TrainingState, batches) -> tuple[TrainingState, list]
     return state, measures
 
 
-def vector(state: TrainingState) -> np.ndarray:
-    return np.concatenate([state.model.values, state.m, state.v])
+def vectors(state: TrainingState) -> list[np.ndarray]:
+    return [state.model.values, state.m, state.v]
+
+
+def first_epoch(spark, blocks, preset, folder: str):
+    """The values and moments after epoch 0, its measures and the cursor at its end."""
+    run, start = Run(spark, folder, "tiny"), start_of(spark, preset)
+    run.begin(start, preset)
+    model, measures = train_epoch(blocks, start.spec, run.legs, preset, 0)
+    return model.vectors("value", "m", "v"), measures, run.legs.end_of(0).cursor
 
 
 def test_samples_are_numbered_after_unusable_ones_are_set_aside(spark):
@@ -72,38 +92,92 @@ def test_samples_are_numbered_after_unusable_ones_are_set_aside(spark):
     assert not stored.exists()
 
 
-@pytest.mark.parametrize("updates_per_leg", [3, 512])
-def test_one_worker_trains_exactly_batch_after_batch(samples, updates_per_leg):
-    preset = replace(TINY, workers=1, sync_every=updates_per_leg)
-    start = start_of(TINY, np.float64).state
-    wanted, per_batch = train_in_a_loop(start, shuffled_batches(samples, 2))
-    state, measures = train_epoch(samples.split("train"), TRAIN_SIZE, start, preset, 2)
-    assert state.step == wanted.step == 7 and np.allclose(vector(state), vector(wanted), atol=1e-12)
+def test_every_epoch_has_new_batches_and_leaves_out_other_samples(spark, blocks, monkeypatch):
+    monkeypatch.setattr(block_shuffle, "BUFFER_BLOCKS", 3)
+    known = {(tinted(i % 3, i).tobytes(), i % 3): i for i in range(TRAIN_SIZE)}
+    batches, left_out = [], set()
+    for epoch, workers in enumerate([1, 2, 3, 7]):
+        own = [
+            frozenset(known[picture.tobytes(), label] for picture, label in zip(*batch))
+            for share in shares_of(spark, blocks, epoch, range(7), workers)
+            for batch in share
+        ]
+        assert list(map(len, own)) == [8] * 7 and len(frozenset.union(*own)) == 56
+        batches += own
+        left_out.add(frozenset(range(TRAIN_SIZE)).difference(*own))
+    assert len(set(batches)) == 28 and len(left_out) == 4
+    assert np.mean([np.std(list(batch)) for batch in batches]) > 14
+
+
+@pytest.mark.parametrize("legs", [[range(3), range(3, 6), range(6, 7)], [range(7)]], ids=len)
+def test_one_worker_trains_exactly_batch_after_batch(spark, blocks, out, legs):
+    batches = [batch for turns in legs for batch in shares_of(spark, blocks, 0, turns, 1)[0]]
+    wanted, per_batch = train_in_a_loop(state_of(TINY), batches)
+    preset = replace(TINY, workers=1, sync_every=len(legs[0]))
+    found, measures, cursor = first_epoch(spark, blocks, preset, out)
+    assert cursor.step == wanted.step == 7 and np.array_equal(found, vectors(wanted))
     losses, right = zip(*per_batch)
     assert measures == Measures(56, 7, pytest.approx(sum(losses)), sum(right))
 
 
-def test_workers_are_averaged_by_their_updates(samples):
-    start, batches = start_of(TINY, np.float64).state, shuffled_batches(samples, 0)
-    ends = [train_in_a_loop(start, batches[worker::3])[0] for worker in range(3)]
-    state, _ = train_epoch(samples.split("train"), TRAIN_SIZE, start, replace(TINY, workers=3), 0)
-    assert np.allclose(
-        vector(state), np.average([vector(end) for end in ends], 0, [3, 2, 2]), atol=1e-12
-    )
+def test_workers_are_averaged_by_their_updates(spark, blocks, out):
+    shares = shares_of(spark, blocks, 0, range(7), 3)
+    assert sorted(map(len, shares)) == [2, 2, 3]
+    ends = [vectors(train_in_a_loop(state_of(TINY), share)[0]) for share in shares]
+    found, _, _ = first_epoch(spark, blocks, replace(TINY, workers=3), out)
+    assert np.array_equal(found, np.average(ends, 0, list(map(len, shares))).astype(np.float32))
 
 
-def test_workers_start_each_leg_from_their_average(samples):
-    wanted = start = start_of(TINY, np.float64).state
-    batches = shuffled_batches(samples, 0)
-    for leg in (batches[:4], batches[4:]):
-        shares = [leg[0::2], leg[1::2]]
-        ends = [train_in_a_loop(wanted, share)[0] for share in shares]
-        mean = np.average(list(map(vector, ends)), 0, list(map(len, shares)))
-        values, m, v = np.split(mean, 3)
-        wanted = TrainingState(replace(wanted.model, values=values), m, v, wanted.step + 2)
-    preset = replace(TINY, workers=2, sync_every=2)
-    state, _ = train_epoch(samples.split("train"), TRAIN_SIZE, start, preset, 0)
-    assert state.step == 4 and np.allclose(vector(state), vector(wanted), atol=1e-12)
+@pytest.mark.parametrize("momentum", [0, 0.6])
+@pytest.mark.parametrize(
+    ("settings", "legs"),
+    [
+        ({"workers": 3, "sync_every": 1, "warmup_batches": 1}, [(1, 1), (2, 2), (3, 3), (1, 1)]),
+        ({"workers": 2, "sync_every": 2}, [(4, 2), (3, 2)]),
+    ],
+    ids=["warming up", "a shorter leg"],
+)
+def test_workers_set_out_ahead_of_their_average(spark, blocks, out, momentum, settings, legs):
+    state, velocity, done, last = state_of(TINY), 0, 0, 0
+    for n_batches, workers in legs:
+        shares = shares_of(spark, blocks, 0, range(done, done := done + n_batches), workers)
+        updates, before = n_batches / workers, state.model.values
+        start = before + min(momentum, 1 - 1 / workers) * updates / max(updates, last) * velocity
+        ahead = replace(state, model=state.model.with_values(start))
+        ends = [vectors(train_in_a_loop(ahead, share)[0]) for share in shares]
+        values, m, v = np.average(ends, 0, list(map(len, shares))).astype(np.float32)
+        moves = [0 * values, values - before, (values - start) / (1 - momentum)]
+        velocity, last = np.median(moves, axis=0), updates
+        step = state.step + max(map(len, shares))
+        state = TrainingState(state.model.with_values(values), m, v, step)
+    found, _, cursor = first_epoch(spark, blocks, replace(TINY, momentum=momentum, **settings), out)
+    assert cursor.step == state.step and np.allclose(found, vectors(state), rtol=1e-5, atol=1e-7)
+
+
+def test_workers_join_as_the_run_trains():
+    assert [RANK.workers_after(n) for n in (0, 63, 64, 192, 1984, 10**9)] == [1, 1, 2, 4, 32, 32]
+    with pytest.raises(ValueError, match="momentum below 1"):
+        replace(RANK, momentum=1)
+
+
+def test_momentum_makes_up_for_the_fewer_updates_of_many_workers(spark, samples, tmp_path):
+    losses = []
+    for momentum in (0, 0.8):
+        preset = replace(TINY, workers=7, momentum=momentum, epochs=8, optimizer=AdamW(0.001))
+        run = Run(spark, str(tmp_path), f"tiny_{momentum}")
+        fit.fit(samples, start_of(spark, preset), preset, run)
+        first, *_, last = run.completed_epochs()
+        losses.append(first.test_loss_sum - last.test_loss_sum)
+    assert losses[1] > 2 * losses[0] > 0
+
+
+def test_the_merge_gives_the_same_bits_in_any_number_of_tasks(spark, blocks, tmp_path, monkeypatch):
+    wide = replace(WITH_DROPOUT, workers=3, widths=WITH_DROPOUT.widths | {"lin1": 1500})
+    whole = first_epoch(spark, blocks, wide, str(tmp_path / "one"))
+    monkeypatch.setattr(outer, "MERGED_BYTES_PER_TASK", 1)
+    divided = first_epoch(spark, blocks, wide, str(tmp_path / "many"))
+    assert len(list(tmp_path.glob("many/legs/tiny/commit=1/*.parquet"))) == 5
+    assert whole[1:] == divided[1:] and all(map(np.array_equal, whole[0], divided[0]))
 
 
 @pytest.mark.parametrize("claimed_bytes", [52, 2**24], ids=["fetched", "summed by executors"])
@@ -124,7 +198,7 @@ def test_vectors_are_summed_over_partitions(spark, monkeypatch, claimed_bytes):
 
 def test_history_and_checkpoints_describe_each_epoch(spark, samples, out):
     run = Run(spark, out, "tiny")
-    fit.fit(samples, start_of(WITH_DROPOUT), WITH_DROPOUT, run)
+    fit.fit(samples, start_of(spark, WITH_DROPOUT), WITH_DROPOUT, run)
     history = run.history().orderBy("epoch").collect()
     assert [row[:3] for row in history] == [(epoch, 56, 16) for epoch in range(4)]
     headers = run.checkpoints.headers().orderBy("epoch").collect()
@@ -155,60 +229,103 @@ def script_test_results(monkeypatch, *results) -> None:
     monkeypatch.setattr(fit, "score_batches", score)
 
 
-@pytest.mark.parametrize(("recovery_seconds", "kept"), [(300, 1), (0, 3)])
-def test_a_stopped_run_ends_like_an_unbroken_one(
-    spark, samples, tmp_path, monkeypatch, recovery_seconds, kept
-):
-    monkeypatch.setattr(fit, "RECOVERY_SECONDS", recovery_seconds)
-    results, start = [(3.0, 4), (2.0, 4), (2.5, 3), (1.0, 8)], start_of(WITH_DROPOUT)
-    whole, broken = (Run(spark, str(tmp_path), name) for name in ("whole", "broken"))
-    script_test_results(monkeypatch, *results, *results[:3], InterruptedError(), *results[kept:])
-    wanted = fit.fit(samples, start, WITH_DROPOUT, whole)
+def test_a_run_stopped_inside_an_epoch_goes_on_from_its_last_leg(spark, samples, out, monkeypatch):
+    preset = replace(WITH_DROPOUT, epochs=2, workers=3, sync_every=1, warmup_batches=1)
+    start, all_legs = start_of(spark, preset), watch_legs(monkeypatch)
+    wanted = fit.fit(samples, start, preset, Run(spark, out, "whole")).vectors(*outer.STATE_SLOTS)
+    assert all_legs == [(0, 0), (0, 1), (0, 3), (0, 6), (1, 0), (1, 3), (1, 6)]
+
+    attempts = []
+    for legs_before_the_stop in (2, 3):
+        attempts.append(watch_legs(monkeypatch, legs_before_the_stop))
+        with pytest.raises(InterruptedError):
+            fit.fit(samples, start, preset, Run(spark, out, "broken"))
+    # A leg that is stopped while it writes leaves files, but no marker.
+    *_, newest = sorted(Path(out).glob("legs/broken/commit=*"))
+    shutil.copytree(newest, newest.with_name("commit=99"), ignore=shutil.ignore_patterns("_SUC*"))
+    attempts.append(watch_legs(monkeypatch))
+    found = fit.fit(samples, start, preset, Run(spark, out, "broken")).vectors(*outer.STATE_SLOTS)
+    assert attempts == [all_legs[:2], all_legs[2:5], all_legs[5:]]
+    assert all(map(np.array_equal, found, wanted))
+    histories = [Run(spark, out, name).history().collect() for name in ("whole", "broken")]
+    assert histories[0] == histories[1]
+
+
+def test_part_of_an_epoch_does_not_count_once_the_set_has_changed(spark, samples, out, monkeypatch):
+    preset, start = replace(TINY, epochs=1, sync_every=2), start_of(spark, TINY)
+    watch_legs(monkeypatch, stop_before=1)
+    with pytest.raises(InterruptedError):
+        fit.fit(samples, start, preset, Run(spark, out, "tiny"))
+    begun, run = watch_legs(monkeypatch), Run(spark, out, "tiny")
+    with staged_samples(*tinted_set(spark, train=20, test=8)) as fewer:
+        fit.fit(fewer, start, preset, run)
+    assert begun == [(0, 0)] and run.history().first().train_n == 16
+
+
+def test_a_stopped_run_ends_like_an_unbroken_one(spark, samples, out, monkeypatch):
+    results, start = [(3.0, 4), (2.0, 4), (2.5, 3), (1.0, 8)], start_of(spark, WITH_DROPOUT)
+    script_test_results(monkeypatch, *results, *results[:2], InterruptedError(), *results[2:])
+    whole = Run(spark, out, "whole")
+    wanted = fit.fit(samples, start, WITH_DROPOUT, whole).loaded.values
     with pytest.raises(InterruptedError):
-        fit.fit(samples, start, WITH_DROPOUT, broken)
-    assert len(broken.completed_epochs()) == kept
+        fit.fit(samples, start, WITH_DROPOUT, Run(spark, out, "broken"))
+    assert len(Run(spark, out, "broken").completed_epochs()) == 2
+    trained_again = watch_legs(monkeypatch)
     for _ in range(2):
-        assert np.array_equal(fit.fit(samples, start, WITH_DROPOUT, broken).values, wanted.values)
+        broken = Run(spark, out, "broken")
+        assert np.array_equal(fit.fit(samples, start, WITH_DROPOUT, broken).loaded.values, wanted)
         assert broken.history().collect() == whole.history().collect()
+    assert trained_again == [] and broken.checkpoints.headers().count() == 4
     with pytest.raises(CheckpointError, match="begun with another network"):
-        fit.fit(samples, start_of(TINY), TINY, broken)
-    with pytest.raises(CheckpointError, match="with settings {'workers': 2, 'sync_every': 512"):
+        fit.fit(samples, start_of(spark, TINY), TINY, broken)
+    with pytest.raises(CheckpointError, match="with settings .*'workers': 2, 'sync_every': 64"):
         fit.fit(samples, start, replace(WITH_DROPOUT, workers=3), broken)
 
 
+def test_a_run_without_its_legs_goes_on_from_a_checkpoint(spark, samples, tmp_path, monkeypatch):
+    script_test_results(monkeypatch, (3.0, 4), (2.0, 5), (2.5, 3), (2.5, 3), (1.0, 8))
+    start, first, second = start_of(spark, TINY), str(tmp_path / "a"), str(tmp_path / "b")
+    fit.fit(samples, start, replace(TINY, epochs=3), Run(spark, first, "tiny"))
+    shutil.copytree(first, second, ignore=shutil.ignore_patterns("legs"))
+    begun, run = watch_legs(monkeypatch), Run(spark, second, "tiny")
+    fit.fit(samples, start, TINY, run)
+    assert begun == [(2, 0), (3, 0)] and run.legs.end_of(3).cursor[:3] == (3, 16, 28)
+    assert [row.epoch for row in run.history().collect()] == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize("restore", [True, False])
 def test_an_early_stop_restores_the_lowest_loss_if_asked(spark, samples, out, monkeypatch, restore):
-    preset = replace(TINY, epochs=20, patience=2, restore_best_weights=restore)
-    start = start_of(TINY)
-    run = Run(spark, out, "tiny")
-    trained = []
+    preset = replace(TINY, epochs=20, patience=2, restore_best_weights=restore, sync_every=2)
+    run, trained = Run(spark, out, "tiny"), []
 
     def recorded(*arguments):
-        trained.append(train_epoch(*arguments))
-        return trained[-1]
+        model, measures = train_epoch(*arguments)
+        trained.append(*model.vectors("value"))
+        return model, measures
 
     monkeypatch.setattr(fit, "train_epoch", recorded)
     script_test_results(monkeypatch, (2.0, 8), (1.0, 4), (1.5, 12), (1.5, 4))
-    model = fit.fit(samples, start, preset, run)
+    model = fit.fit(samples, start_of(spark, TINY), preset, run).loaded
     assert len(trained) == 4
     assert [row.counter for row in run.history().orderBy("epoch").collect()] == [0, 0, 1, 2]
-    assert np.array_equal(model.values, trained[1 if restore else 3][0].model.values)
+    assert np.array_equal(model.values, trained[1 if restore else 3])
     if restore:
         assert np.array_equal(model.values, run.checkpoints.load_checkpoint("tiny_restored").values)
     assert run.best_header().epoch == 2
+    kept = [leg.cursor.epoch for leg in Run(spark, out, "tiny").legs.newest_first()]
+    assert kept == [3, 1] and len(list(Path(out, "legs/tiny").iterdir())) == 2
 
 
 def test_a_run_stuck_at_zero_has_no_best_epoch(spark, samples, out, monkeypatch):
     script_test_results(monkeypatch, (1.0, 0))
     run = Run(spark, out, "tiny")
-    fit.fit(samples, start_of(TINY), replace(TINY, epochs=1), run)
+    fit.fit(samples, start_of(spark, TINY), replace(TINY, epochs=1), run)
     with pytest.raises(CheckpointError, match="none of its epochs scored above 0%"):
         run.best_header()
 
 
 @pytest.mark.parametrize(("batch_size", "split"), [(20, "test"), (62, "train")])
 def test_a_split_without_a_batch_is_an_error(spark, samples, out, batch_size, split):
+    preset = replace(TINY, batch_size=batch_size)
     with pytest.raises(ValueError, match=f"the {split} split has .* too few for a batch"):
-        fit.fit(
-            samples, start_of(TINY), replace(TINY, batch_size=batch_size), Run(spark, out, "tiny")
-        )
+        fit.fit(samples, start_of(spark, TINY), preset, Run(spark, out, "tiny"))
