@@ -1,7 +1,8 @@
 """Jobs that run stored models over pictures: logits, features, feature maps and predictions.
 
 Jobs whose result is the numbers themselves compute in double precision; those that only want
-the winning class use single precision, which is about twice as fast.
+the winning class use single precision, which is about twice as fast. ``store`` names a checkpoint
+store to take the model from instead of the data folder, such as a run's or a fine-tuning's folder.
 """
 
 from collections.abc import Sequence
@@ -40,30 +41,31 @@ Photos = str | Sequence[str] | None
 LIKELY_LAST_ROWS = 64
 
 
-def _all_logits(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    data = Dataset(spark, data_dir)
+def _all_logits(data: Dataset, model_name: str) -> DataFrame:
     model = data.checkpoints.load_checkpoint(model_name, dtype=np.float64)
     scored = score_images(data.all_pictures(), model)
     return scored.select("path", F.posexplode("logits").alias("class_id", "logit"))
 
 
 def score_strided_cnn(
-    spark: SparkSession, data_dir: str, model_name: str = RANK_SMALL
+    spark: SparkSession, data_dir: str, model_name: str = RANK_SMALL, store: str | None = None
 ) -> DataFrame:
     """The rank logits of the four-convolution network for every stored picture."""
-    return _all_logits(spark, data_dir, model_name)
+    return _all_logits(Dataset(spark, data_dir, store), model_name)
 
 
 def score_batchnorm_cnn(
-    spark: SparkSession, data_dir: str, model_name: str = CARD_SMALL
+    spark: SparkSession, data_dir: str, model_name: str = CARD_SMALL, store: str | None = None
 ) -> DataFrame:
     """The full-card logits of the batch-norm network for every stored picture."""
-    return _all_logits(spark, data_dir, model_name)
+    return _all_logits(Dataset(spark, data_dir, store), model_name)
 
 
-def score_resnet(spark: SparkSession, data_dir: str, model_name: str = RESNET_SMALL) -> DataFrame:
+def score_resnet(
+    spark: SparkSession, data_dir: str, model_name: str = RESNET_SMALL, store: str | None = None
+) -> DataFrame:
     """The rank logits of the 50-layer residual network for every stored picture."""
-    return _all_logits(spark, data_dir, model_name)
+    return _all_logits(Dataset(spark, data_dir, store), model_name)
 
 
 def backbone_features(
@@ -129,27 +131,39 @@ def _predict_photos(data: Dataset, model_name: str, target: Target, output_dir,
 
 
 def predict_photos_rank(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, photos: Photos = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    photos: Photos = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Name the rank in each photo with the full-size rank network, and write ``predictions``.
 
     The photos are the current upload of each path, or the folder or list of files ``photos``.
     """
-    return _predict_photos(Dataset(spark, data_dir), RANK_FULL, RANKS, output_dir, photos)
+    return _predict_photos(Dataset(spark, data_dir, store), RANK_FULL, RANKS, output_dir, photos)
 
 
 def predict_photos_card(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, photos: Photos = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    photos: Photos = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Like ``predict_photos_rank``, naming the full card with the batch-norm network."""
-    return _predict_photos(Dataset(spark, data_dir), CARD_SMALL, CARDS, output_dir, photos)
+    return _predict_photos(Dataset(spark, data_dir, store), CARD_SMALL, CARDS, output_dir, photos)
 
 
 def predict_photos_resnet(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, photos: Photos = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    photos: Photos = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Like ``predict_photos_rank``, with the fine-tuned residual network."""
-    return _predict_photos(Dataset(spark, data_dir), RESNET_SMALL, RANKS, output_dir, photos)
+    return _predict_photos(Dataset(spark, data_dir, store), RESNET_SMALL, RANKS, output_dir, photos)
 
 
 def photo_normalization_effect(spark: SparkSession, data_dir: str) -> DataFrame:
