@@ -1,23 +1,14 @@
 """PNG and JPEG decoding inside the executors' JVMs, by Java's ImageIO.
 
 Spark's image source uses the same decoder, but reads only files and skips some of them.
-``PictureDecoder.java`` offers it for binary columns. It is compiled on first use by Janino, which
-comes with Spark, so the package needs neither a build step nor a JDK.
+``PictureDecoder.java`` offers it for binary columns.
 """
 
-import threading
-import uuid
-import weakref
-import zipfile
-from importlib import resources
-
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, SparkSession
 
-DECODED = "file_format string, height int, width int, channels int, pixels binary"
+from deckvision.jvm import new_instance
 
-_decoders = weakref.WeakKeyDictionary()
-_building = threading.Lock()
+DECODED = "file_format string, height int, width int, channels int, pixels binary"
 
 
 def decoded(path: Column, content: Column) -> Column:
@@ -27,21 +18,5 @@ def decoded(path: Column, content: Column) -> Column:
     a palette gives its colours. A picture that does not fit in memory is an error naming ``path``.
     """
     context = SparkSession.active().sparkContext
-    with _building:
-        if context not in _decoders:
-            _decoders[context] = _build_decoder(context)
-    return Column(_decoders[context].apply(context._jvm.PythonUtils.toSeq([path._jc, content._jc])))
-
-
-def _build_decoder(context: SparkContext):
-    """Compile the decoder, have Spark serve it to the executors, and wrap it as a Java UDF."""
-    jvm = context._jvm
-    compiler = jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook((resources.files(__package__) / "PictureDecoder.java").read_text())
-    jar = f"{SparkFiles.getRootDirectory()}/picture-decoder-{uuid.uuid4().hex}.jar"
-    with zipfile.ZipFile(jar, "x") as archive:
-        for name, code in compiler.getBytecodes().items():
-            archive.writestr(f"{name.replace('.', '/')}.class", bytes(code))
-    context._jsc.addJar(jar)
-    decoder = compiler.getClassLoader().loadClass(f"{__package__}.PictureDecoder").newInstance()
-    return decoder.asFunction(DECODED)
+    decoder = new_instance(context, __package__, "PictureDecoder").asFunction(DECODED)
+    return Column(decoder.apply(context._jvm.PythonUtils.toSeq([path._jc, content._jc])))

@@ -1,11 +1,13 @@
 """Picture files as a table, listed and read by executors.
 
 Spark's own file sources skip empty files and names that start with '_' or '.', and read glob
-characters in names as patterns. A labelled set must account for every file, so listing and
-reading go through Arrow's file systems (local, HDFS, S3, GCS) instead.
+characters in names as patterns. A labelled set must account for every file, so it is listed here,
+and read through Arrow's file systems (local, HDFS, S3, GCS, Azure).
 """
 
-from collections.abc import Iterator, Sequence
+import io
+import os
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, reduce
 from itertools import batched
 
@@ -15,17 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deckvision.jvm import new_instance
 from deckvision.runtime import cores, hadoop_path, local_table, map_batches, materialize
 
-ENTRY_SCHEMA = "location string, is_folder boolean, n_bytes bigint, modified_us bigint"
-ENTRIES_PER_BATCH = 10_000
+ENTRY, DETAILS = "location string, is_folder boolean", "n_bytes bigint, modified_us bigint"
+PAGE_ROWS = 10_000
 FILES_PER_TASK = 2_000
 
 # A task that reads files hands them on whenever they reach this size.
 READ_BATCH_BYTES = 16 * 2**20
 
-# Hadoop's URI schemes that Arrow knows under another name.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# A text file is read in ranges of this size, each by a task of its own.
+RANGE_BYTES = 32 * 2**20
+
+# Hadoop's URI schemes that Arrow can open, and its names for them.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -47,32 +62,45 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return filesystem, f"{base.rstrip('/')}/{path}"
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def entries():
-        for batch in batches:
-            for folder in batch["location"].to_pylist():
-                filesystem, path = resolve(folder)
-                for info in filesystem.get_file_info(fs.FileSelector(path)):
-                    yield {
-                        "location": f"{folder}/{info.base_name}",
-                        "is_folder": info.type == fs.FileType.Directory,
-                        "n_bytes": info.size or 0,
-                        "modified_us": (info.mtime_ns or 0) // 1000,
-                    }
+def name_pages(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of mounted folders, a page at a time. No file is opened or measured."""
 
-    return (pa.RecordBatch.from_pylist(rows) for rows in batched(entries(), ENTRIES_PER_BATCH))
+    def entries() -> Iterator[dict]:
+        for folder in (folder for batch in folders for folder in batch["location"].to_pylist()):
+            with os.scandir(resolve(folder)[1]) as found:
+                for entry in found:
+                    yield {"location": f"{folder}/{entry.name}", "is_folder": entry.is_dir()}
 
+    return map(pa.RecordBatch.from_pylist, batched(entries(), PAGE_ROWS))
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder: relative ``path``, ``location``, ``n_bytes``, ``modified_at``.
 
-    Each level of the tree is one Spark job over that level's folders. The files are then dealt
-    out by name, so a folder that holds most of them is still read by all executors.
-    """
-    root = qualify(spark, folder)
+def _details(locations: pa.Array) -> pa.Array:
+    def of_file(location: str) -> tuple | None:
+        filesystem, path = resolve(location)
+        info = filesystem.get_file_info(path)
+        return (info.size, info.mtime_ns // 1000) if info.is_file else None
+
+    kind = pa.struct([("n_bytes", pa.int64()), ("modified_us", pa.int64())])
+    return pa.array(map(of_file, locations.to_pylist()), kind)
+
+
+def _mounted_entries(folders: DataFrame) -> DataFrame:
+    return map_batches(folders, name_pages, ENTRY)
+
+
+def _remote_entries(folders: DataFrame) -> DataFrame:
+    """Arrow would fetch a remote folder whole. Hadoop's clients page, and include the details."""
+    spark = folders.sparkSession
+    lister = new_instance(spark.sparkContext, __package__, "FolderLister")
+    hadoop = spark._jsc.hadoopConfiguration()
+    return DataFrame(lister.entriesOf(folders._jdf, hadoop, f"{ENTRY}, {DETAILS}"), spark)
+
+
+def _walk(spark: SparkSession, root: str, entries_of: Callable) -> DataFrame:
+    """The entries of all files below a folder, dealt out by name. Each level is one Spark job."""
     folders, levels, total = local_table(spark, [(root,)], "location string"), [], 0
     while True:
-        entries = materialize(map_batches(folders, _list_folders, ENTRY_SCHEMA))
+        entries = materialize(entries_of(folders))
         found, subfolders = entries.agg(F.count("*"), F.count_if("is_folder")).first()
         levels.append(entries)
         total += found - subfolders
@@ -81,13 +109,30 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         folders = entries.where("is_folder").select("location")
         folders = folders.repartition(min(subfolders, cores(spark)), "location")
     files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
-    files = files.select(
+    return files.repartition(max(cores(spark), total // FILES_PER_TASK), "location")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder: relative ``path``, ``location``, ``n_bytes``, ``modified_at``.
+
+    A folder's names are streamed page by page into the shared folder, so it may hold any number.
+    File systems hand them out through one cursor, but all that follows is spread over the cluster.
+    Files of a mounted folder are measured there, and only if a job asks for their size or time;
+    both are null for a file that has gone since.
+    """
+    root = qualify(spark, folder)
+    if root.startswith("file:"):
+        details = F.arrow_udf(_details, DETAILS)("location").alias("details")
+        named = _walk(spark, root, _mounted_entries)
+        files = named.select("location", details).select("location", "details.*")
+    else:
+        files = _walk(spark, root, _remote_entries)
+    return files.select(
         F.substr("location", F.lit(len(root) + 2)).alias("path"),
         "location",
         "n_bytes",
         F.timestamp_micros("modified_us").alias("modified_at"),
     )
-    return files.repartition(max(cores(spark), total // FILES_PER_TASK), "path")
 
 
 def find_files(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
@@ -102,19 +147,25 @@ def with_content(files: DataFrame) -> DataFrame:
     """Replace ``location`` by the file's ``content``, unless the table already has that."""
     if "content" in files.columns:
         return files
+    return add_content(files, "location", lambda: _read_file)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def add_content(rows: DataFrame, address: str, new_reader: Callable[[], Callable]) -> DataFrame:
+    """Replace the column ``address`` by ``content``: what each task's own reader gives for it."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = new_reader()
         for batch in batches:
-            rest, held, size = batch.drop_columns("location"), [], 0
-            for location in batch["location"].to_pylist():
-                held.append(_read_file(location))
-                size += len(held[-1] or b"")
+            rest, held, size = batch.drop_columns(address), [], 0
+            for content in map(read, batch[address].to_pylist()):
+                held.append(content)
+                size += len(content or b"")
                 if size >= READ_BATCH_BYTES or len(held) == len(rest):
                     yield rest[: len(held)].append_column("content", pa.array(held, pa.binary()))
                     rest, held, size = rest[len(held) :], [], 0
 
-    schema = StructType([*files.drop("location").schema]).add("content", "binary")
-    return map_batches(files, read, schema)
+    schema = StructType([*rows.drop(address).schema]).add("content", "binary")
+    return map_batches(rows, fill, schema)
 
 
 def _read_file(location: str | None) -> bytes | None:
@@ -127,3 +178,40 @@ def _read_file(location: str | None) -> bytes | None:
             return stream.readall()
     except FileNotFoundError:
         return None
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """``path``, byte ``offset`` and ``line`` without its line feed, for each line of listed files.
+
+    Files are cut into byte ranges, and a line belongs to the range in which it starts.
+    """
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("n_bytes") - 1, F.lit(RANGE_BYTES))
+    cut = files.where("n_bytes > 0").select("path", "location", F.explode(starts).alias("start"))
+    ranges = materialize(cut.withColumn("stop", F.col("start") + RANGE_BYTES))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (
+            {"path": row["path"], "offset": offset, "line": line}
+            for batch in batches
+            for row in batch.to_pylist()
+            for offset, line in lines_in_range(row["location"], row["start"], row["stop"])
+        )
+        return map(pa.RecordBatch.from_pylist, batched(lines, PAGE_ROWS))
+
+    n_ranges, n_files = ranges.agg(F.count("*"), F.count_if(F.col("start") == 0)).first()
+    for_files = min(n_files, max(cores(files.sparkSession), n_files // FILES_PER_TASK))
+    dealt = ranges.repartition(max(n_ranges - n_files + for_files, 1))
+    lines = map_batches(dealt, read, "path string, offset bigint, line binary")
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
+def lines_in_range(location: str, start: int, stop: int) -> Iterator[tuple[int, bytes]]:
+    """The offset and the whole of each line that starts in a range of a file, inside a task."""
+    filesystem, path = resolve(location)
+    with io.BufferedReader(filesystem.open_input_file(path), 2**20) as file:
+        offset = 0
+        if start:
+            offset = file.seek(start - 1) + len(file.readline(stop - start + 1))
+        while offset < stop and (line := file.readline()):
+            yield offset, line.removesuffix(b"\n")
+            offset += len(line)

@@ -9,8 +9,8 @@ from deckvision.functions.arrays import computed_once
 from deckvision.functions.csv import csv_fields
 from deckvision.operators.joins import lookup
 from deckvision.operators.ordering import index_rows
-from deckvision.runtime import hadoop_path, local_table
-from deckvision.sources.folders import list_files, qualify, with_content
+from deckvision.runtime import hadoop_path, local_table, materialize
+from deckvision.sources.folders import list_files, qualify, read_lines
 
 # The manifest's columns and the names that they have in a CSV header.
 HEADER_NAMES = {
@@ -21,6 +21,7 @@ HEADER_NAMES = {
     "data_set": "data set",
 }
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
+LISTED = "path string, location string, n_bytes bigint"
 CLASS_INDEX = r"\A[0-9]{1,9}\z"
 
 
@@ -93,22 +94,31 @@ def read_manifest_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_name`` is the path relative to the folder. Spark's text source reads a file in splits,
     so it can be of any size. The files that this source skips, such as those whose name starts
-    with '_' or '.', are read whole.
+    with '_' or '.', are read in byte ranges likewise.
     """
     filesystem, location = hadoop_path(spark, path)
-    if filesystem.getFileStatus(location).isDirectory():
-        root, files = location, list_files(spark, path).select("path", "location")
+    if (status := filesystem.getFileStatus(location)).isDirectory():
+        root, files = location, list_files(spark, path)
     else:
-        only = [(location.getName(), qualify(spark, path))]
-        root, files = location.getParent(), local_table(spark, only, "path string, location string")
+        only = [(location.getName(), qualify(spark, path), status.getLen())]
+        root, files = location.getParent(), local_table(spark, only, LISTED)
     lines = _scan_lines(spark, path, root.toUri().getPath().rstrip("/"))
+    scanned = lines.where(F.col("line_no") == 1).select(F.col("file_name").alias("path"))
+    skipped = materialize(files.join(scanned, "path", "left_anti"))
+    if not skipped.isEmpty():
+        lines = lines.union(_numbered(read_lines(skipped), ["offset"]))
     headers = lines.where(F.col("line_no") == 1)
     layouts = _with_layout(headers, F.col("raw_line")).select("file_name", "layout")
-    records = lookup(lines.where(_is_record()), layouts, ["file_name"])
+    return _parse_lines(lookup(lines.where(_is_record()), layouts, ["file_name"]))
 
-    skipped = files.withColumnRenamed("path", "file_name").join(headers, "file_name", "left_anti")
-    whole = with_content(skipped).withColumn("content", F.col("content").cast("string"))
-    return _parse_lines(records).unionByName(parse_manifests(whole))
+
+def _numbered(lines: DataFrame, order: list[str]) -> DataFrame:
+    """``file_name``, ``line_no`` and ``raw_line`` from each ``line`` of a ``path``."""
+    return index_rows(lines, order, by=["path"]).select(
+        F.col("path").alias("file_name"),
+        (F.col("ordinal") + 1).alias("line_no"),
+        F.regexp_replace("line", r"\r\z", "").alias("raw_line"),
+    )
 
 
 def _scan_lines(spark: SparkSession, path: str, root: str) -> DataFrame:
@@ -116,13 +126,12 @@ def _scan_lines(spark: SparkSession, path: str, root: str) -> DataFrame:
     escaped = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     scanned = spark.read.text(literal, lineSep="\n", recursiveFileLookup=True).select(
-        F.substr(absolute, F.lit(len(root) + 2)).alias("file_name"),
+        F.substr(absolute, F.lit(len(root) + 2)).alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_order"),
-        F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
+        F.col("value").alias("line"),
     )
-    lines = index_rows(scanned, ["split_start", "scan_order"], by=["file_name"])
-    return lines.select("file_name", (F.col("ordinal") + 1).alias("line_no"), "raw_line")
+    return _numbered(scanned, ["split_start", "scan_order"])
 
 
 def good_lines(lines: DataFrame) -> DataFrame:

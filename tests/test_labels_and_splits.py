@@ -17,6 +17,7 @@ from deckvision.plans import (
 )
 from deckvision.presets import CARDS, RANKS
 from deckvision.runtime import local_table
+from deckvision.sources import folders
 from deckvision.sources.manifests import read_manifest, read_manifest_lines
 from deckvision.sources.tables import SCHEMAS, read_table
 from tests.support import odd_tables
@@ -161,3 +162,30 @@ def test_one_large_csv_file_keeps_its_order_across_splits(spark, tmp_path: Path)
     manifest = read_manifest(session, str(tmp_path / "a+b%20.csv")).collect()
     paths = sorted((row.row_id, row.filepaths) for row in manifest)
     assert paths == [(i, f"{i}.png") for i in range(5000)]
+
+
+@pytest.mark.parametrize("ending", [b"", b"\n"])
+def test_byte_ranges_of_any_size_share_out_the_lines(tmp_path, ending):
+    content = "\nab\r\n\n\ntrèfle and a long line\nx".encode() + ending
+    (tmp_path / "_lines").write_bytes(content)
+    for size in range(1, len(content) + 1):
+        found = [
+            pair
+            for start in range(0, len(content), size)
+            for pair in folders.lines_in_range(f"file://{tmp_path}/_lines", start, start + size)
+        ]
+        assert [line for _, line in found] == content.removesuffix(b"\n").split(b"\n")
+        assert all(content.startswith(line, offset) for offset, line in found)
+
+
+def test_a_large_skipped_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "RANGE_BYTES", 9000)
+    records = ["" if i % 9 == 0 else f"1,{i} é.png,ace of clubs,ace,train" for i in range(2, 5000)]
+    content = "\r\n".join(["\ufeff" + odd_tables.HEADER, *records]).encode()
+    root = write_files(tmp_path, {"_cards.csv": content, "cards.csv": content})
+    readers = folders.read_lines(folders.list_files(spark, root).where("path = '_cards.csv'"))
+    assert readers.selectExpr("spark_partition_id()").distinct().count() == -(-len(content) // 9000)
+    found = read_manifest_lines(spark, root).select("file_name", "line_no", "filepaths").collect()
+    numbers = [i for i in range(2, 5000) if i % 9]
+    names = "_cards.csv", "cards.csv"
+    assert sorted(found) == [(name, i, f"{i} é.png") for name in names for i in numbers]
