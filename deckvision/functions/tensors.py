@@ -5,6 +5,7 @@ a time. ``channel_means(normalize(resize(to_tensor())))`` sends only its result
 """
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from deckvision.imaging import resize as resizing
+from deckvision.imaging.resize import Preprocessing
 from deckvision.runtime import ship_package
 
 TENSOR = "struct<shape: array<int>, data: array<double>>"
@@ -127,31 +129,62 @@ def channel_means(tensor: Column) -> Column:
     return _map_tensors(mean_plane, tensor)
 
 
-def floats_and_moments(tensor: Column) -> Column:
-    """A struct of the ``tensor`` in 32-bit floats, as networks take it, and its ``moments``:
-    per channel, the means of v, v * v, v * row and v * column."""
+def _resize_into(target: np.ndarray, pixels: np.ndarray, how: Preprocessing) -> np.ndarray:
+    """Fill a tensor of 32-bit floats with a picture, and return the moments of its channels.
+
+    The tensor is the product ``down @ across``. Its moments follow from these two small factors,
+    so they have double precision although the large product has not.
+    """
+    planes, side = resizing.to_planes(pixels, np.float64), how.side
+    # Resizing takes weighted means, so normalizing before it gives the same values as after it.
+    if how.is_normalized:
+        planes = (planes - resizing.NORMAL_MEAN) / resizing.NORMAL_STD
+    across = planes @ resizing.axis_weights(planes.shape[2], side, how.antialias, planes.dtype)
+    down = resizing.axis_weights(planes.shape[1], side, how.antialias, planes.dtype).T
+    np.matmul(down.astype(np.float32), across.astype(np.float32), out=target)
+    places, columns = np.arange(side, dtype=float), down.sum(axis=0) @ across
+    squares = np.einsum("cij,cij->c", down.T @ down @ across, across)
+    totals = columns.sum(axis=1), squares, (places @ down @ across).sum(axis=1), columns @ places
+    return np.array(totals) / side**2
+
+
+def _floats_and_moments(pictures: list[np.ndarray | None], how: Preprocessing) -> pa.StructArray:
+    channels = np.array([0 if pixels is None else pixels.shape[2] for pixels in pictures])
+    offsets = np.cumsum([0, *channels], dtype=np.int32)
+    planes = np.empty((offsets[-1], how.side, how.side), "<f4")
+    moments = np.empty((len(MOMENTS), offsets[-1]))
+    for pixels, start, stop in zip(pictures, offsets, offsets[1:]):
+        if pixels is not None:
+            moments[:, start:stop] = _resize_into(planes[start:stop], pixels, how)
+    buffers = [None, pa.py_buffer(offsets * (4 * how.side**2)), pa.py_buffer(planes)]
+    floats = pa.Array.from_buffers(pa.binary(), len(pictures), buffers)
+    shapes = pa.array([(n, how.side, how.side) for n in channels], pa.list_(pa.int32()))
+    is_null, by_channel = pa.array(channels == 0), pa.StructArray.from_arrays(moments, MOMENTS)
+    parts = (
+        pa.StructArray.from_arrays([shapes, floats], ["shape", "float32"], mask=is_null),
+        pa.ListArray.from_arrays(offsets, by_channel, mask=is_null),
+    )
+    return pa.StructArray.from_arrays(parts, ["tensor", "moments"])
+
 
-    def of_tensor(planes):
-        channels, height, width = planes.shape
-        flat = planes.reshape(channels, -1)
-        rows, by_column = planes @ np.ones(width), planes @ np.arange(width, dtype=float)
-        totals = rows.sum(1), np.vecdot(flat, flat), rows @ np.arange(height), by_column.sum(1)
-        return list(zip(*(np.array(totals) / (height * width)).tolist()))
+def floats_and_moments(
+    how: Preprocessing, height="height", width="width", pixels="pixels"
+) -> Column:
+    """From a decoded picture, a struct of the ``tensor`` in 32-bit floats, as networks take it, and
+    its ``moments``: per channel, the means of v, v * v, v * row and v * column.
 
-    def as_floats(planes):
-        return None if planes is None else (planes.shape, planes.astype("<f4").tobytes())
+    It equals ``normalize(resize(to_tensor()))``, but writes each value once, where Arrow sends it.
+    """
+    per_lot = max(1, BATCH_VALUES // how.side**2)
 
     def finished(batches):
-        packed = pa.struct([("shape", pa.list_(pa.int32())), ("float32", pa.binary())])
-        kind = pa.list_(pa.struct([(name, pa.float64()) for name in MOMENTS]))
-        for lot in _lots(_unpack(batches)):
-            moments = [None if planes is None else of_tensor(planes) for planes in lot]
-            parts = pa.array(map(as_floats, lot), packed), pa.array(moments, kind)
-            yield pa.StructArray.from_arrays(parts, ["tensor", "moments"])
+        for batch in batches:
+            for lot in batched(pixel_arrays(*batch.flatten()), per_lot):
+                yield _floats_and_moments(lot, how)
 
     fields = ", ".join(f"{name}: double" for name in MOMENTS)
     result = f"struct<tensor: {FLOAT_TENSOR}, moments: array<struct<{fields}>>>"
-    return _udf(finished, result, tensor)
+    return _udf(finished, result, F.struct(height, width, pixels))
 
 
 def to_numpy(tensor) -> np.ndarray:

@@ -46,6 +46,6 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``salted_join``, but without shuffling the rows if a check finds the table small."""
     copy = local_if_small(table)
-    if copy is table:
-        return salted_join(rows, table, keys)
-    return rows.join(F.broadcast(copy), list(keys), "left")
+    if copy.isLocal():
+        return rows.join(F.broadcast(copy), list(keys), "left")
+    return salted_join(rows, copy, keys)

@@ -30,6 +30,7 @@ from deckvision.runtime import (
     task_count,
 )
 from deckvision.sources.folders import find_files, with_content
+from deckvision.sources.picture_tables import fetch_content, is_addressable, places
 
 PICTURE_COLUMNS = ("height", "width", "pixels")
 
@@ -41,23 +42,31 @@ def attach_images(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each row the columns of the file with its ``path``, and whether it ``has_file``.
 
     Rows that measure small are broadcast to the scan of the files, and only the wanted files move.
-    Otherwise both sides are shuffled once, with hot paths salted, into as many partitions as the
-    files have splits.
+    More rows are joined with hot paths salted, and end in as many partitions as the files have
+    splits. The pictures of a folder or a Parquet table take no part in that join: the wanted ones
+    are read afterwards, by the tasks that need them. Only content that a plan computes, and that
+    can therefore not be looked up, goes through the shuffle.
     """
+    rows = local_if_small(rows)
+    if rows.isLocal():
+        return _attach_to_few(rows, files)
+    tasks, keys = task_count(files), ["path", "_salt"]
+    if is_addressable(files):
+        left, right = salt(rows, places(files), ["path"])
+        located = left.join(right, keys, "left").withColumn("has_file", F.isnotnull("_place"))
+        lacking = F.when(~F.col("has_file"), F.col("path"))
+        return fetch_content(located, tasks, F.xxhash64("_salt", lacking)).drop("_salt")
     present = files.withColumn("has_file", F.lit(True))
-    few = local_if_small(rows)
-    if few is not rows:
-        found = present.join(F.broadcast(few), "path")
-        stored = files.select("path").join(F.broadcast(few.select("path")), "path", "left_semi")
-        lacking = few.join(F.broadcast(stored), "path", "left_anti").withColumn(
-            "has_file", F.lit(False)
-        )
-        joined = lacking.unionByName(found, allowMissingColumns=True)
-        return joined.repartition(cores(rows.sparkSession), F.xxhash64(*rows.columns))
-    partitions, keys = task_count(files), ["path", "_salt"]
-    left, right = (side.repartition(partitions, *keys) for side in salt(rows, present, ["path"]))
-    joined = left.hint("merge").join(right, keys, "left")
-    return joined.drop("_salt").fillna({"has_file": False})
+    left, right = (side.repartition(tasks, *keys) for side in salt(rows, present, ["path"]))
+    return left.hint("merge").join(right, keys, "left").drop("_salt").fillna({"has_file": False})
+
+
+def _attach_to_few(rows: DataFrame, files: DataFrame) -> DataFrame:
+    found = files.join(F.broadcast(rows), "path").withColumn("has_file", F.lit(True))
+    stored = files.select("path").join(F.broadcast(rows.select("path")), "path", "left_semi")
+    lacking = rows.join(F.broadcast(stored), "path", "left_anti")
+    joined = lacking.withColumn("has_file", F.lit(False)).unionByName(found, True)
+    return joined.repartition(cores(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
 def _extended(df: DataFrame, dropped: str, added: str) -> tuple[StructType, pa.Schema]:
@@ -200,12 +209,6 @@ def antialias_effect(pictures: DataFrame, side: int) -> DataFrame:
 
 def images_to_tensors(pictures: DataFrame, preprocessing: Preprocessing) -> DataFrame:
     """Replace ``pixels`` by a network's input ``tensor``, a ``tensors.FLOAT_TENSOR``, and by
-    the ``moments`` of its channels. Both come from one pass.
-
-    Resizing takes weighted means, so normalizing before it gives the same values as after it.
-    """
-    tensor, side = tensors.to_tensor(), preprocessing.side
-    if preprocessing.is_normalized:
-        tensor = tensors.normalize(tensor)
-    made = tensors.floats_and_moments(tensors.resize(tensor, side, side, preprocessing.antialias))
+    the ``moments`` of its channels. Both come from one pass."""
+    made = tensors.floats_and_moments(preprocessing)
     return pictures.withColumn("_made", made).select("*", "_made.*").drop("pixels", "_made")

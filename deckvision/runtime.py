@@ -145,14 +145,17 @@ def is_small(df: DataFrame) -> bool:
 
 
 def local_if_small(df: DataFrame) -> DataFrame:
-    """A copy that needs no more computing if ``df`` measures small, else ``df`` itself."""
-    return df.sparkSession.createDataFrame(df.toArrow(), df.schema) if is_small(df) else df
+    """``df`` computed once: a table that ``isLocal()`` if it measures small, else a stored one."""
+    stored = materialize(df)
+    if is_small(stored):
+        return df.sparkSession.createDataFrame(stored.toArrow(), df.schema)
+    return stored
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` as the side of a join: broadcast if it is found small, shuffled otherwise."""
     copy = local_if_small(df)
-    return df if copy is df else F.broadcast(copy)
+    return F.broadcast(copy) if copy.isLocal() else copy
 
 
 @contextmanager

@@ -15,6 +15,8 @@ from deckvision.operators.pictures import attach_images, current_uploads
 from deckvision.plans.manifests import shuffled_train_batches
 from deckvision.plans.manifests_sql import RANK_SPLITS
 from deckvision.runtime import local_table
+from deckvision.sources import picture_tables
+from deckvision.sources.outputs import write_table
 from deckvision.sources.tables import read_table
 from tests.support.tables import add_rows, assert_same_rows, final_plan, records, rows_of, run_sql
 
@@ -137,7 +139,15 @@ def test_a_table_is_measured_in_bytes_before_it_is_fetched(spark, monkeypatch):
     narrow, wide = (spark.range(3).select(F.lit(bytes(size)).alias("v")) for size in (300, 400))
     assert runtime.local_if_small(narrow).isLocal()
     monkeypatch.setattr(type(wide), "toArrow", None)
-    assert runtime.local_if_small(wide) is wide
+    assert not runtime.local_if_small(wide).isLocal()
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_a_measured_table_is_computed_only_once(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
+    calls = spark.sparkContext.accumulator(0)
+    table = spark.range(10).select(F.udf(lambda _: calls.add(1))("id").alias("v"))
+    assert len(runtime.local_if_small(table).collect()) == calls.value == 10
 
 
 def test_few_rows_are_broadcast_to_their_files(spark, small_data):
@@ -158,15 +168,35 @@ def test_many_rows_meet_their_files_in_as_many_tasks_as_the_bytes_need(
     assert attach_images(files.select("path"), files).rdd.getNumPartitions() == splits > 64
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_only_stored_content_is_looked_up_by_its_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    content = "if(id % 7 = 0, NULL, binary(repeat(string(id), id % 5))) AS content"
+    stored = spark.range(0, 3000, 1, 2).selectExpr("string(id) AS path", content, "id % 2 AS odd")
+    folder = str(tmp_path / "pictures +%20 #1?")
+    stored.write.option("parquet.block.row.count.limit", 170).partitionBy("odd").parquet(folder)
+    files = spark.read.parquet(folder)
+    rows = spark.range(2000).selectExpr("id", "string(nullif(id * id % 3500, 0)) AS path")
+    for table, is_stored in [
+        (files, True),
+        (files.where("odd = 1 AND path LIKE '2%'").select("content", "path"), True),
+        (files.withColumn("content", F.concat("content", "content")), False),
+        (files.union(files).distinct(), False),
+    ]:
+        assert picture_tables.is_addressable(table) == is_stored
+        wanted = rows.join(table.withColumn("has_file", F.lit(True)), "path", "left").fillna(False)
+        assert_same_rows(attach_images(rows, table), wanted, "id")
+
+
+@pytest.mark.parametrize("way", ["broadcast", "shuffled", "looked up"])
 @pytest.mark.parametrize("hot_path", ["'7'", "string(NULL)"])
-def test_a_hot_path_is_decoded_by_all_tasks(spark, monkeypatch, hot_path, broadcast_rows):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
+def test_a_hot_path_is_decoded_by_all_tasks(spark, out, monkeypatch, hot_path, way):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 100_000 if way == "broadcast" else 0)
+    monkeypatch.setattr(picture_tables, "STRETCH_ROWS", 128)
     rows = spark.range(90_000).selectExpr(
         "id AS row_id", f"if(id % 2 = 0, {hot_path}, string(id)) AS path"
     )
     files = spark.range(80_000).selectExpr("string(id) AS path", "binary(string(id)) AS content")
-    joined = attach_images(rows, files)
+    joined = attach_images(rows, write_table(files, out) if way == "looked up" else files)
     assert joined.count() == 90_000
     assert joined.where(
         "has_file <> coalesce(path < 80000, false) OR string(content) <> path"

@@ -1,13 +1,17 @@
 """Picture folders, tensor functions and the sample store."""
 
+import os
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from deckvision.functions import tensors
+from deckvision.imaging.resize import Preprocessing
 from deckvision.operators import pictures
 from deckvision.plans import scoring
 from deckvision.plans.pictures import decode_photo_uploads, describe_image_folder
@@ -56,6 +60,37 @@ def test_a_folder_loses_no_file(spark, folder):
         assert np.array_equal(pixels_of(row), good[row.path])
 
 
+def test_a_flat_folder_is_listed_in_bounded_memory(spark, tmp_path, monkeypatch):
+    names = [f"{i:0100}" for i in range(25_000)]
+    for name in names:
+        (tmp_path / name).touch()
+    listed = folders.list_files(spark, str(tmp_path))
+    assert sorted(listed.select("path", "n_bytes").collect()) == [(name, 0) for name in names]
+    assert listed.rdd.getNumPartitions() >= 12
+    assert "EvalPython" not in final_plan(listed.select("path", "location"))
+
+    monkeypatch.setattr(folders, "PAGE_ROWS", 100)
+    pages = folders.name_pages([pa.record_batch({"location": [f"file://{tmp_path}"]})])
+    tracemalloc.start()
+    n_names, (_, peak) = sum(map(len, pages)), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_names == 25_000 and peak < sum(map(len, names)) / 10
+
+
+def test_a_remote_folder_is_listed_like_a_mounted_one(spark, tmp_path):
+    root = write_files(tmp_path, {name: name.encode() for name in ODD_NAMES[:-1]})
+    for name in ODD_NAMES[:-1]:
+        os.utime(tmp_path / name, (0, 1_000_000 + len(name)))
+    # A view of a local folder stands in for a remote one: only Hadoop's clients can open it.
+    link = "fs.viewfs.mounttable.pictures.link./set"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    mounted, remote = (
+        sorted(folders.list_files(spark, folder).drop("location").collect())
+        for folder in (root, "viewfs://pictures/set")
+    )
+    assert remote == mounted and [row.path for row in remote] == sorted(ODD_NAMES[:-1])
+
+
 def test_strict_reading_names_the_unreadable_file(spark, folder):
     root, _, _ = folder
     assert pictures.read_images(spark, [f"{root}/.hidden"], strict=True).count() == 1
@@ -101,6 +136,22 @@ def test_tensor_functions_run_as_one_python_step(spark):
     assert found.data == pytest.approx(brute_force.tensor(pixels, 4, True).mean(axis=0).ravel())
 
 
+def test_pictures_of_any_shape_become_tensors_with_their_moments(spark):
+    given = [noise(5, 70), None, noise(40, 3, 1), noise(1, 1, 4)]
+    rows = [(str(i), None if p is None else encode_png(p)) for i, p in enumerate(given)]
+    files = local_table(spark, rows, "path string, content binary").coalesce(1)
+    made = pictures.images_to_tensors(pictures.decode_images(files), Preprocessing(16, True))
+    y, x = np.indices((16, 16))
+    for row, pixels in zip(made.collect(), given, strict=True):
+        if pixels is None:
+            assert row.tensor is row.moments is None
+            continue
+        v = brute_force.tensor(pixels, 16, True)
+        assert np.allclose(tensors.to_numpy(row.tensor), v, atol=1e-6)
+        moments = np.mean([v, v * v, v * y, v * x], axis=(2, 3)).T
+        assert np.allclose(row.moments, moments, rtol=0, atol=1e-12)
+
+
 def test_photo_files_are_named_like_uploads(spark, tiny_data, tmp_path):
     uploaded = {
         row.upload_id: row for row in scoring.predict_photos_card(spark, tiny_data).collect()

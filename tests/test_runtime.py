@@ -57,3 +57,7 @@ def test_training_survives_failed_tasks_and_needs_no_install_on_workers(tmp_path
 
 def test_training_ignores_the_cluster_size_and_keeps_pixels_and_weights_in_place(tmp_path):
     run_apart("cluster_runs", tmp_path)
+
+
+def test_many_rows_get_their_pictures_without_shuffling_any(tmp_path):
+    run_apart("large_lookup", tmp_path)
