@@ -1,5 +1,6 @@
 """Operators that turn a text corpus into training data for language models.
 
-They read ``doc_id`` and ``text`` from a table of documents and ignore its other columns, whatever
-their names. ``queries`` applies each of them to the tables of a data folder.
+They read ``doc_id`` and ``text`` from a table of documents, or ``vec_id`` and ``embedding`` from
+one of embeddings, and ignore its other columns, whatever their names. ``queries`` applies each of
+them to the tables of a data folder.
 """

@@ -1,17 +1,22 @@
 """Each operator with its production settings, applied to the whole tables of a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text), each as
-``<name>.parquet``. Vocabularies are read from ``$TOKENIZER_DIR``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``benchmark`` (item_id, text), ``conversations`` (conv_id, turn, role, text) and
+``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Vocabularies are read from
+``$TOKENIZER_DIR``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckvision.llm.chat import format_conversations
+from deckvision.llm.clustering import cluster_vectors
 from deckvision.llm.decontamination import find_contamination
 from deckvision.llm.fertility import apply_quality_rules
+from deckvision.llm.filter_audit import audit_filters, judge_documents
+from deckvision.llm.neighbours import nearest_neighbours
 from deckvision.llm.pieces import encode_documents
+from deckvision.llm.rows import body, doc_id
 from deckvision.llm.secret_examples import starter_findings
 from deckvision.llm.secret_scans import (
     SecretForest,
@@ -20,6 +25,7 @@ from deckvision.llm.secret_scans import (
     train_secret_forest,
 )
 from deckvision.llm.simhash import near_duplicate_groups
+from deckvision.llm.staging import workspace
 from deckvision.llm.suffix_arrays import remove_repeated_bytes
 from deckvision.llm.suffix_trees import remove_repeated_passages
 from deckvision.llm.token_counts import count_tokens
@@ -124,3 +130,58 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     counts = count_tokens(docs, Vocabulary.read(COUNTING_VOCABULARY))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def text_filters() -> dict[str, Column]:
+    """When a text fails: A, it is short; B, it repeats itself; C, it shouts; D, it has markup."""
+    text = body()
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    n_words, n_distinct, n_capitals, n_chars = (
+        count.cast("long")
+        for count in (
+            F.size(words),
+            F.size(F.array_distinct(words)),
+            F.regexp_count(text, F.lit("[A-Z]")),
+            F.length(text),
+        )
+    )
+    return {
+        "A": n_words < 100,
+        "B": 100 * n_distinct < 80 * n_words,
+        "C": 100 * n_capitals > 10 * n_chars,
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``text_filters`` and E, the removal of exact copies, take from each language in every
+    order, and how many of those documents are labelled good or toxic."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    marks = labels.groupBy(doc_id()).agg(
+        F.bool_or(F.col("quality") == 1).alias("good"),
+        F.bool_or(F.col("toxic") == 1).alias("toxic"),
+    )
+    with workspace(docs, "verdicts") as stage:
+        verdicts = judge_documents(docs, F.col("lang"), text_filters(), "E", stage)
+        labelled = verdicts.join(marks, "doc_id", "left")
+        return audit_filters(labelled, list("ABCDE"), ["good", "toxic"], separator="")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest among all embeddings, for each whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among 40 clusters, their inertia, and a digest of its centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), k=40, dimensions=64, seed=2)
+    spelt = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.members.agg(F.try_sum("distance")).scalar().alias("inertia"),
+        F.sha2(spelt, 256).alias("centroid_sha256"),
+    )
+    members = found.members.join(F.broadcast(clusters), "cluster")
+    return members.select(*found.members.columns, *clusters.columns[1:])

@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ SYLLABLES = "ka lo mi ne ru sa te vo zu ché bü ña".split()
 
 # Names that the operators give to columns of their own, and one that needs quoting.
 CLASHING = "variant row_key place fingerprint score ids start runs data found gaps f c a.b".split()
+CLASHING += "digest part fails id A E good vector length pair cluster distance rank".split()
 
 
 def prose(n_words: int, seed: int) -> str:
@@ -42,6 +45,36 @@ def documents(spark: SparkSession, rows: list[tuple], schema: str = "") -> DataF
     return table.coalesce(3).withColumns(dict.fromkeys(CLASHING, F.lit("other")))
 
 
+def embeddings(spark: SparkSession, rows: list[tuple], kind: str = "float") -> DataFrame:
+    """(vec_id, embedding) in a few partitions, among clashing columns."""
+    table = local_table(spark, rows, f"vec_id bigint, embedding array<{kind}>")
+    return table.coalesce(3).withColumns(dict.fromkeys(CLASHING, F.lit("other")))
+
+
+def unusable_vectors(length: int) -> list[tuple]:
+    """Rows that no operator on embeddings takes. Their ids are divisible by 50."""
+    faults = [None, float("nan"), float("inf"), float("-inf")]
+    vectors = [None, [], *([1.0] * (length - 1) + [fault] for fault in faults)]
+    return [(5000 + 50 * number, vector) for number, vector in enumerate(vectors)]
+
+
+def saved(folder: Path, **tables: DataFrame) -> str:
+    """A data folder with these tables."""
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def sql_rows(folder: str, sql: str, *tables: str) -> list[tuple]:
+    """What DuckDB returns over these tables of a data folder, without their clashing columns."""
+    with duckdb.connect() as connection:
+        for name in tables:
+            path = Path(folder, f"{name}.parquet")
+            table = connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
+            table.select(*(c for c in table.columns if c not in CLASHING)).create_view(name)
+        return connection.sql(sql).fetchall()
+
+
 def tally(rows, *columns: str) -> Counter:
     """How often each row occurs; a DataFrame is reduced to the given columns first."""
     if isinstance(rows, DataFrame):
