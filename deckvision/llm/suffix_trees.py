@@ -84,7 +84,8 @@ def remove_repeated_passages(
 
     Null and empty texts have no words, and long ones are searched whole. Rows with the same id
     take nothing from each other, and each gets its result. A row with a null id neither loses
-    words nor takes any from others. An empty table gives no rows.
+    words nor takes any from others. Other columns are ignored, whatever their names. An empty table
+    gives no rows.
     """
     if min_words < 1 or group_suffixes < 1:
         raise ValueError("min_words and group_suffixes must be positive")
@@ -196,6 +197,10 @@ class _Suffixes:
         hashes = rolling_hashes(self.words.hashes, n_words)[self.first_words[chosen]]
         return scramble(hashes).view(np.int64)
 
+    def first_words_of(self, chosen: np.ndarray, n_words: int) -> list[bytes]:
+        words, first = self.words, self.first_words[chosen]
+        return excerpts(words.data, words.starts[first], words.stops[first + n_words - 1])
+
     def spell(self, chosen: np.ndarray, depth: int, is_leaf: np.ndarray) -> list[bytes]:
         """The word before each suffix, and its first ``depth`` words.
 
@@ -347,16 +352,19 @@ def _order_leaves(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _crowded_node_repeats(stretches: DataFrame, plan: Broadcast, stage: Stage) -> DataFrame:
     """A crowded prefix of ``min_words`` words is itself a deep node, with more leaves than a task
-    should hold. They stay rows, and an aggregate finds the node's first document."""
+    should hold. They stay rows, and an aggregate finds the node's first document. Hashes only
+    send a suffix this way; its node is told by the words themselves."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in map(_Suffixes, by_bytes(batches)):
-            prefixes, below = plan.value.descend(suffixes)
-            yield pa.record_batch(_columns(suffixes.origins[below]) | {"node": prefixes[below]})
-
-    leaves = stage(map_batches(stretches, find, "doc_id long, variant int, start int, node long"))
-    firsts = leaves.groupBy("node").agg(F.min("doc_id").alias("first"))
-    later = leaves.join(firsts, "node").where(F.col("first") < F.col("doc_id"))
+            _, below = plan.value.descend(suffixes)
+            nodes = pa.array(suffixes.first_words_of(below, plan.value.min_words), pa.binary())
+            yield pa.record_batch(_columns(suffixes.origins[below]) | {"node": nodes})
+
+    leaves = stage(map_batches(stretches, find, "doc_id long, variant int, start int, node binary"))
+    firsts = leaves.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    # The id is part of the key, so the leaves of one node do not meet in one task.
+    later = leaves.join(firsts, ["doc_id", "node"], "anti")
     return later.select(*_ORIGIN.names, F.lit(plan.value.min_words).alias("n_words"))
 
 
