@@ -19,8 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckvision.llm import rows
-from deckvision.llm.arrays import offsets_of, owners, ranges, run_offsets, sums
-from deckvision.llm.batches import Memo, Words, by_bytes, expand, lists, struct
+from deckvision.llm.arrays import (
+    offsets_of,
+    owners,
+    ranges,
+    rolling_hashes,
+    run_offsets,
+    scramble,
+    span_hashes,
+    sums,
+)
+from deckvision.llm.batches import Memo, Words, by_bytes, byte_view, expand, lists, struct
 from deckvision.llm.staging import store
 from deckvision.llm.vocabularies import Vocabulary
 from deckvision.runtime import map_batches
@@ -37,9 +46,12 @@ ENTROPY_STRETCH = 128
 # texts hardly differ; a floor above a language's own spread would let junk through.
 LEAST_REACH = {"chars_per_token": 0.4, "byte_fallback_share": 0.05, "token_entropy": 0.05}
 
+# Near copies are told by the smallest hash of their shingles of five words, under this many hashes.
+SHINGLE_WORDS, MIN_HASHES = 5, 4
+
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MEASURED = (
-    "doc_id long, lang string, digest long, script string, "
+    "doc_id long, lang string, digest long, min_hashes array<long>, script string, "
     f"{', '.join(f'{name} long' for name in _COUNTS)}, "
     f"fertility array<struct<{', '.join(f'{name}: double' for name in LEAST_REACH)}>>"
 )
@@ -52,7 +64,7 @@ class QualityRules:
 
     A band reaches ``band_spreads`` interquartile ranges to either side of the median of all
     distinct texts that pass the base rules. A language or script needs ``min_band_docs`` of them to
-    have bands.
+    have bands of its own.
     """
 
     min_words: int = 50
@@ -64,13 +76,15 @@ class QualityRules:
 def apply_quality_rules(
     docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The columns of ``measure_texts`` with base_failed, outside_bands (the names of the measures
-    that reject the text) and kept, for each row of ``docs``.
-
-    A text is judged by the bands of its ``lang``. If that is null, missing or too rare, those of
-    its script count, and if the script is too rare as well, the base rules alone. Null and empty
-    texts fail the base rules. Copies of a text count once towards a band, but each gets a row, as
-    do null ids. A value on a band's edge is inside. An empty table gives no rows.
+    """The columns of ``measure_texts`` with base_failed, judged_by, outside_bands (the names of the
+    measures that reject the text) and kept, for each row of ``docs``.
+
+    A text is judged_by the bands of its 'lang'. If that is null, missing or too rare, it is those
+    of its 'script', and if the script is too rare as well, those of the whole 'corpus'. judged_by
+    is null only if no text passes the base rules, which null and empty texts fail; long texts are
+    measured whole. Copies and near copies count once towards a band, but each gets a row, as do
+    null ids. A value on a band's edge is inside. Other columns are ignored, whatever their names.
+    An empty table gives no rows.
     """
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_pct * F.col("n_words")
@@ -87,36 +101,58 @@ def apply_quality_rules(
             for measure, reach in LEAST_REACH.items()
         )
     )
-    judged = measured
-    for group in ("lang", "script"):
-        judged = judged.join(store(_bands(measured, group, readings, rules)), group, "left")
+    scopes = {"lang": F.col("lang"), "script": F.col("script"), "corpus": F.lit("")}
+    bands, judged = store(_bands(measured, scopes, readings, rules)), measured
+    for scope in ("lang", "script"):
+        own = bands.where(F.col("scope") == scope).drop("scope").toDF(scope, f"{scope}_bands")
+        judged = judged.join(own, scope, "left")
+    overall = bands.where("scope = 'corpus'").select("bands").scalar()
+    judged = judged.withColumn("corpus_bands", overall)
+    judged_by = F.coalesce(*(F.when(F.isnotnull(f"{scope}_bands"), scope) for scope in scopes))
 
     def is_outside(reading: Column) -> Column:
-        band = F.coalesce("lang_bands", "script_bands")[reading["measure"]]
+        band = F.coalesce(*(f"{scope}_bands" for scope in scopes))[reading["measure"]]
         return ~reading["value"].between(band["low"], band["high"])
 
     outside = F.transform(F.filter(readings, is_outside), lambda reading: reading["measure"])
-    return judged.select(*measured.columns, outside.alias("outside_bands")).withColumn(
-        "kept", ~F.col("base_failed") & (F.size("outside_bands") == 0)
-    )
+    return judged.select(
+        *measured.columns, judged_by.alias("judged_by"), outside.alias("outside_bands")
+    ).withColumn("kept", ~F.col("base_failed") & (F.size("outside_bands") == 0))
+
 
+def _distinct_texts(measured: DataFrame) -> DataFrame:
+    """One text for each group of copies and near copies within a language.
 
-def _bands(measured: DataFrame, group: str, readings: Column, rules: QualityRules) -> DataFrame:
-    """One row per language or script, with a map from each measure to its (low, high).
+    Of the texts that share a MinHash one goes on, hash after hash. A text whose shingles have a
+    similarity of 0.8 with its group's escapes all of them once in 600 times.
+    """
+    columns = ["digest", "lang", "script", "min_hashes", "fertility"]
+    for number in range(MIN_HASHES):
+        alike = measured.groupBy("lang", F.col("min_hashes")[number])
+        measured = alike.agg(F.min(F.struct(*columns)).alias("one")).select("one.*")
+    return measured
+
+
+def _bands(
+    measured: DataFrame, scopes: dict[str, Column], readings: Column, rules: QualityRules
+) -> DataFrame:
+    """(scope, name, bands), with a map from each measure to its (low, high).
 
     Quartiles come from a histogram of all values in steps of a thousandth, so the largest language
     is counted by many tasks, and the result does not depend on the order of rows. Each distinct
     text counts once; else a much copied one would become a quartile and pull the band over itself.
     """
+    places = (F.struct(F.lit(key).alias("scope"), own.alias("name")) for key, own in scopes.items())
+    group = ["scope", "name", "measure", "least_reach"]
     histogram = (
-        measured.where(~F.col("base_failed") & F.col(group).isNotNull())
-        .select(group, "digest", "fertility")
-        .distinct()
-        .select(group, F.inline(readings))
-        .groupBy(group, "measure", "least_reach", F.round("value", 3).alias("value"))
+        _distinct_texts(measured.where(~F.col("base_failed")))
+        .select(F.inline(F.array(*places)), "fertility")
+        .where(F.col("name").isNotNull())
+        .select("scope", "name", F.inline(readings))
+        .groupBy(*group, F.round("value", 3).alias("value"))
         .count()
     )
-    quartiles = histogram.groupBy(group, "measure", "least_reach").agg(
+    quartiles = histogram.groupBy(*group).agg(
         F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
         F.sum("count").alias("n_docs"),
     )
@@ -124,9 +160,9 @@ def _bands(measured: DataFrame, group: str, readings: Column, rules: QualityRule
     reach = F.greatest((upper - lower) * rules.band_spreads, "least_reach")
     band = F.struct((median - reach).alias("low"), (median + reach).alias("high"))
     return (
-        quartiles.where(F.col("n_docs") >= rules.min_band_docs)
-        .groupBy(group)
-        .agg(F.map_from_entries(F.collect_list(F.struct("measure", band))).alias(f"{group}_bands"))
+        quartiles.where((F.col("n_docs") >= rules.min_band_docs) | (F.col("scope") == "corpus"))
+        .groupBy("scope", "name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", band))).alias("bands"))
     )
 
 
@@ -134,11 +170,11 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
     """One row per row of ``docs``, from its whole text and without a shuffle.
 
     Words are the runs between ASCII white space. Besides doc_id, lang, digest (a 64-bit hash of the
-    text) and the main script: n_words; word_chars, their code points; n_symbols; n_dup_lines, the
-    lines with a word that equal an earlier line; n_repeat_words, the words in 3-word windows that
-    occur twice or more; and fertility, with one entry per vocabulary. There each word is encoded as
-    after a space, and token_entropy runs from 0 (one token over and over) to 1 (no token twice in a
-    stretch).
+    text), min_hashes and the main script: n_words; word_chars, their code points; n_symbols;
+    n_dup_lines, the lines with a word that equal an earlier line; n_repeat_words, the words in
+    3-word windows that occur twice or more; and fertility, with one entry per vocabulary. There
+    each word is encoded as after a space, and token_entropy runs from 0 (one token over and over)
+    to 1 (no token twice in a stretch).
     """
     if not vocabularies:
         raise ValueError("at least one vocabulary is needed")
@@ -153,6 +189,7 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
             entries = {name: np.stack([one[name] for one in each], 1).ravel() for name in each[0]}
             fertility = lists(struct(**entries), np.arange(len(batch) + 1) * len(each))
             known = {name: batch[name] for name in ("doc_id", "lang", "digest")}
+            known["min_hashes"] = _min_hashes(words, batch["digest"].to_numpy())
             script = pa.array(_main_scripts(texts), texts.type)
             yield pa.record_batch(known | {"script": script} | counts | {"fertility": fertility})
 
@@ -160,6 +197,20 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
     return map_batches(texts.withColumn("digest", F.xxhash64("text")), measure, _MEASURED)
 
 
+def _min_hashes(words: Words, digests: np.ndarray) -> pa.Array:
+    """Texts without a shingle get their digest instead."""
+    data, offsets = byte_view(words.distinct)
+    hashed = span_hashes(data, offsets[:-1], offsets[1:])[words.codes]
+    counts = np.maximum(words.counts - SHINGLE_WORDS + 1, 0)
+    shingles = rolling_hashes(hashed, SHINGLE_WORDS)[ranges(words.offsets[:-1], counts)]
+    found = np.repeat(digests[:, None], MIN_HASHES, axis=1)
+    for column in found.T:
+        shingles = scramble(shingles)
+        least = np.minimum.reduceat(shingles, offsets_of(counts)[:-1][counts > 0])
+        column[counts > 0] = least.view(np.int64)
+    return lists(found.ravel(), np.arange(len(found) + 1) * MIN_HASHES)
+
+
 def _base_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     raw = texts.cast(pa.large_binary()).to_pylist()
     lines = (list(filter(bytes.strip, text.split(b"\n"))) for text in raw)

@@ -6,9 +6,16 @@ from collections import Counter
 from itertools import batched
 from math import log2
 
+import numpy as np
 import pytest
-
-from deckvision.llm.fertility import ENTROPY_STRETCH, apply_quality_rules, measure_texts
+from pyspark.sql import functions as F
+
+from deckvision.llm.fertility import (
+    ENTROPY_STRETCH,
+    LEAST_REACH,
+    apply_quality_rules,
+    measure_texts,
+)
 from deckvision.llm.queries import FERTILITY_VOCABULARIES, quality_verdicts, read_table
 from deckvision.llm.vocabularies import Vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, tally
@@ -35,9 +42,10 @@ def test_base_counts(spark, vocabularies):
     texts = ["a\n \na\n \na \n<#>", "a b c", "a b c", half, half + " x"]
     rows = odd_rows() + list(enumerate(texts))
     found = apply_quality_rules(documents(spark, rows), vocabularies)
-    columns = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    columns = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
     counts = [(doc_id, *plain_counts(text or "")) for doc_id, text in rows]
-    assert tally(found, "doc_id", *columns) == tally((*row, not row[-1]) for row in counts)
+    assert tally(found, "doc_id", *columns) == tally(counts)
+    assert found.where("kept <> (NOT base_failed AND size(outside_bands) = 0)").isEmpty()
 
 
 def test_fertility_is_that_of_the_whole_text(spark, vocabularies):
@@ -75,10 +83,21 @@ def test_bands_reject_junk_and_differ_by_language(spark, vocabularies):
     verdicts = apply_quality_rules(documents(spark, rows, "lang string"), vocabularies)
     rejected = {row.doc_id: row.outside_bands for row in verdicts.where("NOT kept").collect()}
     assert rejected.keys() == {200, 201, 202, 203}
+    scopes = [row.judged_by for row in verdicts.where("doc_id >= 201").orderBy("doc_id").collect()]
+    assert scopes == ["lang", "script", "script", "lang", "script", "corpus"]
     assert f"{vocabularies[0].name}:byte_fallback_share" in rejected[200]
     assert f"{vocabularies[0].name}:token_entropy" in rejected[202]
 
 
+def test_a_rare_script_is_judged_by_the_whole_corpus(spark, vocabularies):
+    rng = random.Random(0)
+    junk = " ".join("".join(rng.choices("жщыьэюяф", k=4)) for _ in range(100))
+    rows = [(i, prose(80, i)) for i in range(9)] + [(9, junk)]
+    verdicts = apply_quality_rules(documents(spark, rows), vocabularies)
+    wanted = [(i, "corpus", i < 9) for i in range(10)]
+    assert tally(verdicts, "doc_id", "judged_by", "kept") == tally(wanted)
+
+
 @pytest.mark.parametrize("n_copies", [20, 60])
 def test_copies_of_junk_do_not_move_the_bands(spark, vocabularies, n_copies):
     # The junk is made up for the test. One text of it fills a third, or most, of the table.
@@ -91,13 +110,41 @@ def test_copies_of_junk_do_not_move_the_bands(spark, vocabularies, n_copies):
     assert tally(verdicts, "doc_id", "base_failed", "kept") == tally(wanted)
 
 
-def test_bands_reject_the_labelled_junk_that_passes_the_base_rules(spark, small_data):
-    verdicts = quality_verdicts(spark, small_data).where("NOT base_failed")
-    labels = read_table(spark, small_data, "labels")
-    counts = tally(verdicts.join(labels, "doc_id"), "quality", "kept")
+def test_bands_agree_with_plain_quartiles(spark, vocabularies, monkeypatch):
+    # Without a least reach, the share of raw bytes has the band from 0 to 0: all lie on its edge.
+    monkeypatch.setitem(LEAST_REACH, "byte_fallback_share", 0.0)
+    texts = [prose(90, i).replace(" ", " | ", 4 * max(i - 66, 0)) for i in range(80)]
+    rows = [(i, text, ["xx", "yy"][i % 2]) for i, text in enumerate(texts)]
+    found = apply_quality_rules(documents(spark, rows, "lang string"), vocabularies[:1]).collect()
+    for lang in ("xx", "yy"):
+        own = [row for row in found if row.lang == lang]
+        values = np.array([row.fertility[0] for row in own])
+        lower, median, upper = np.percentile(values.round(3), [25, 50, 75], axis=0)
+        is_outside = abs(values - median) > np.maximum(5 * (upper - lower), [*LEAST_REACH.values()])
+        assert [len(row.outside_bands) for row in own] == is_outside.sum(axis=1).tolist()
+        assert is_outside.any() and not is_outside[:, 1].any()
+
+
+def assert_follows_the_labels(spark, data_dir: str, verdicts) -> None:
+    labels = read_table(spark, data_dir, "labels")
+    counts = tally(verdicts.where("NOT base_failed").join(labels, "doc_id"), "quality", "kept")
     bad, good = (counts[q, False] / (counts[q, False] + counts[q, True]) for q in (0, 1))
     assert bad > 0.95 and good < 0.01
 
 
+def test_labelled_junk_is_rejected_even_beside_many_near_copies(spark, small_data, vocabularies):
+    verdicts, docs = quality_verdicts(spark, small_data), read_table(spark, small_data, "documents")
+    assert_follows_the_labels(spark, small_data, verdicts)
+    rejected = docs.join(verdicts.where("NOT base_failed AND NOT kept"), "doc_id", "semi")
+    junk = rejected.where("lang = 'en'").orderBy("doc_id").first().text
+    for n_copies in (docs.count() // 2, docs.count() * 3 // 2):
+        numbered = F.concat_ws(" ", F.lit(junk), "id")
+        copies = spark.range(-n_copies, 0).select("id", numbered, F.lit("en"))
+        table = docs.select("doc_id", "text", "lang").union(copies)
+        verdicts = apply_quality_rules(table, vocabularies)
+        assert_follows_the_labels(spark, small_data, verdicts)
+        assert verdicts.where("doc_id < 0 AND kept").isEmpty()
+
+
 def test_an_empty_table_gives_no_rows(spark, vocabularies):
     assert apply_quality_rules(documents(spark, []), vocabularies).collect() == []
