@@ -4,27 +4,34 @@ Documents and test items are joined on seeds, their shared runs of ``min_match``
 seeds could cover enough of an item, the pair is tiled: the longest matches are marked first, and
 no term is used twice. Tiles may lie in any order, so an item is still found when its sentences
 are swapped or other text is put between them.
+
+An item's commonest seeds, such as those of a question template, are left out of the join as long
+as they together cover too little of it. A leak must then share one of the others, so none is lost.
 """
 
+import logging
 from bisect import bisect_left
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckvision.llm import rows
-from deckvision.llm.arrays import merge_spans, owners, ranges, rolling_hashes, run_offsets, sums
-from deckvision.llm.batches import by_bytes
-from deckvision.llm.staging import store, workspace
+from deckvision.llm.arrays import merge_spans, offsets_of, owners, ranges, rolling_hashes, sums
+from deckvision.llm.batches import by_bytes, text_function
+from deckvision.llm.staging import Stage, store, workspace
 from deckvision.llm.terms import hashed_terms
+from deckvision.operators.joins import salt
 from deckvision.runtime import broadcasting, map_batches
 
+log = logging.getLogger(__name__)
+
 
 class Tile(NamedTuple):
     """A stretch that a document and an item share, counted in terms from 0."""
@@ -46,33 +53,37 @@ def find_contamination(
     benchmark: DataFrame,
     min_match: int = 4,
     min_coverage: float = 0.6,
-    block_bytes: int = 8 * 2**20,
+    broadcast_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """(doc_id, variant, item_id, coverage, tiles) for each document and item of ``benchmark``
     (item_id, text) whose tiles cover at least ``min_coverage`` of the item's terms.
 
-    Case and punctuation are ignored. The corpus is not shuffled: the items go to it in blocks of
-    about ``block_bytes``, with one scan for each block.
+    Case and punctuation are ignored. Items of up to ``broadcast_bytes`` in all are sent to one scan
+    of the corpus. More are joined with its seeds by a shuffle, and a second scan fetches the texts
+    to tile. The result is the same.
 
-    Null and empty texts match nothing, nor do items shorter than ``min_match`` terms; long texts
-    are searched whole. Among equally long matches the earliest is marked first. A repeated
-    document row is reported each time, a repeated item row once, and null ids like any other.
-    If either table is empty there are no rows.
+    Null and empty texts match nothing, and long ones are searched whole. Items shorter than
+    ``min_match`` terms can hold no tile; ``unsearchable_items`` lists them, and a warning counts
+    them. Among equally long matches the earliest is marked first. A repeated document row is
+    reported each time, a repeated item row once, and null ids like any other. Other columns are
+    ignored, whatever their names. If either table is empty there are no rows.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+    if n_short := unsearchable_items(benchmark, min_match).count():
+        log.warning("%d benchmark items have under %d terms and are not sought", n_short, min_match)
     items = benchmark.select("item_id", rows.body().alias("text"))
-    items = items.withColumn("digest", F.sha2("text", 256))
+    items, texts = items.withColumn("digest", F.sha2("text", 256)), rows.keyed_texts(docs)
+    rule = _Rule(min_match, min_coverage)
     with workspace(docs, "tiling") as stage:
         distinct = stage(items.select("digest", "text").distinct())
         n_bytes = distinct.agg(F.sum(F.octet_length("text") + F.length("digest"))).first()[0]
-        n_blocks = -(-(n_bytes or 1) // block_bytes)
-        found = []
-        for number in range(n_blocks):
-            block = distinct.where(F.pmod(F.xxhash64("digest"), F.lit(n_blocks)) == number)
-            with broadcasting(docs.sparkSession, _SeedIndex(block.toArrow(), min_match)) as index:
-                found.append(stage(_match_block(rows.keyed_texts(docs), index, min_coverage)))
-        named = reduce(DataFrame.union, found).join(items.drop("text").distinct(), "digest")
+        if (n_bytes or 0) <= broadcast_bytes:
+            with broadcasting(docs.sparkSession, _SeedIndex(distinct.toArrow(), rule)) as index:
+                found = stage(_match_in_scan(texts, index))
+        else:
+            found = stage(_match_by_shuffle(texts, distinct, rule, stage))
+        named = found.join(items.drop("text").distinct(), "digest")
         return store(named.select(*rows.KEY, "item_id", "coverage", "tiles"))
 
 
@@ -83,60 +94,155 @@ def decontaminate(
     return rows.without(docs, find_contamination(docs, benchmark, min_match, min_coverage))
 
 
-def _match_block(texts: DataFrame, index, min_coverage: float) -> DataFrame:
+def unsearchable_items(benchmark: DataFrame, min_match: int = 4) -> DataFrame:
+    """(item_id, n_terms) of the items that are too short to tell a leak from chance."""
+    n_terms = text_function(lambda texts: pa.array(np.diff(hashed_terms(texts)[1])), "long")
+    counted = benchmark.select("item_id", n_terms(rows.body()).alias("n_terms"))
+    return counted.where(F.col("n_terms") < min_match)
+
+
+class _Rule(NamedTuple):
+    min_match: int
+    min_coverage: float
+
+    def judge(self, text: np.ndarray, pattern: np.ndarray) -> tuple[float, list[Tile]] | None:
+        """The coverage and the tiles of a pair that is a leak."""
+        tiles = tile(text, pattern, self.min_match)
+        coverage = sum(one.length for one in tiles) / len(pattern)
+        return (coverage, tiles) if coverage >= self.min_coverage else None
+
+    def rare_seeds(self, lengths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For items of these lengths, whose seeds occur ``counts`` times among all items: which
+        seeds are joined on, and how many terms of each item the other seeds cover."""
+        offsets, (item, places) = offsets_of(lengths), _seed_places(lengths, self.min_match)
+        commonest = np.zeros(offsets[-1], np.int64)
+        for step in range(self.min_match):
+            commonest[places + step] = np.maximum(commonest[places + step], counts)
+        owner = owners(lengths)
+        is_too_few = ranges(1, lengths) / lengths[owner] < self.min_coverage
+        descending = np.append(commonest[np.lexsort((-commonest, owner))], 0)
+        limits = descending[offsets[:-1] + sums(is_too_few, offsets)]
+        return counts <= limits[item], sums(commonest > limits[owner], offsets)
+
+
+def _seed_places(lengths: np.ndarray, min_match: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first term of each seed, in texts that lie end to end."""
+    n_seeds = np.maximum(lengths - min_match + 1, 0)
+    return owners(n_seeds), ranges(offsets_of(lengths)[:-1], n_seeds)
+
+
+class _Seeded:
+    """A batch of texts as hashed terms, with the ``seeds`` at ``places`` and their ``owners``."""
+
+    def __init__(self, texts: pa.Array, min_match: int):
+        terms, self.offsets = hashed_terms(texts)
+        self.terms, self.lengths = terms[:, 1].copy(), np.diff(self.offsets)
+        self.owners, self.places = _seed_places(self.lengths, min_match)
+        self.seeds = rolling_hashes(self.terms, min_match)[self.places].view(np.int64)
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.terms[self.offsets[row] : self.offsets[row + 1]]
+
+
+def _as_matches(batch: pa.RecordBatch, matches: list[tuple]) -> pa.RecordBatch:
+    """Rows of ``_MATCHES`` from (row of the batch, digest, coverage, tiles)."""
+    row, digest, coverage, tiles = map(list, zip(*matches, strict=True))
+    keys = {name: batch[name].take(row) for name in rows.KEY}
+    found = {"digest": pa.array(digest, batch["text"].type), "coverage": coverage}
+    return pa.record_batch(keys | found | {"tiles": pa.array(tiles, _TILES)})
+
+
+def _match_in_scan(texts: DataFrame, index: Broadcast) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
-            if matches := list(index.value.matches(batch["text"], min_coverage)):
-                row, digest, coverage, tiles = map(list, zip(*matches, strict=True))
-                keys = {name: batch[name].take(row) for name in rows.KEY}
-                found = {"digest": pa.array(digest, batch["text"].type), "coverage": coverage}
-                yield pa.record_batch(keys | found | {"tiles": pa.array(tiles, _TILES)})
+            if matches := list(index.value.matches(batch["text"])):
+                yield _as_matches(batch, matches)
 
     return map_batches(texts, match, _MATCHES)
 
 
 class _SeedIndex:
-    """A block of items, with the places at which each seed occurs in them."""
-
-    def __init__(self, items: pa.Table, min_match: int):
-        terms, self.offsets = hashed_terms(items["text"].combine_chunks())
-        self.terms, self.min_match = terms[:, 1].copy(), min_match
-        self.digests = items["digest"].to_pylist()
-        self.lengths = np.diff(self.offsets)
-        n_seeds = np.maximum(self.lengths - min_match + 1, 0)
-        places = ranges(self.offsets[:-1], n_seeds)
-        seeds = rolling_hashes(self.terms, min_match)[places]
-        order = np.argsort(seeds)
-        self.places, self.items = places[order], owners(n_seeds)[order]
-        distinct, firsts = np.unique(seeds[order], return_index=True)
-        self.seeds, self.postings = pd.Index(distinct), np.append(firsts, len(order))
-
-    def matches(
-        self, texts: pa.Array, min_coverage: float
-    ) -> Iterator[tuple[int, str, float, list[Tile]]]:
-        terms, offsets = hashed_terms(texts)
-        terms = terms[:, 1]
-        seeds = self.seeds.get_indexer(rolling_hashes(terms, self.min_match))
-        hits = np.flatnonzero(seeds >= 0)
-        first = np.searchsorted(hits, offsets[:-1])
-        last = np.searchsorted(hits, offsets[1:] - self.min_match, "right")
-        for row in np.flatnonzero(first < last).tolist():
-            for item in self._promising(seeds[hits[first[row] : last[row]]], min_coverage):
-                pattern = self.terms[self.offsets[item] : self.offsets[item + 1]]
-                tiles = tile(terms[offsets[row] : offsets[row + 1]], pattern, self.min_match)
-                coverage = sum(one.length for one in tiles) / len(pattern)
-                if coverage >= min_coverage:
-                    yield row, self.digests[item], coverage, tiles
-
-    def _promising(self, seeds: np.ndarray, min_coverage: float) -> list[int]:
-        """The items that these seeds cover well enough. Tiles cannot cover more than seeds do."""
-        seeds = np.unique(seeds)
-        found = ranges(self.postings[seeds], self.postings[seeds + 1] - self.postings[seeds])
-        places = self.places[found]
-        items, starts, stops = merge_spans(self.items[found], places, places + self.min_match)
-        runs = run_offsets(items)
-        items = items[runs[:-1]]
-        return items[sums(stops - starts, runs) / self.lengths[items] >= min_coverage].tolist()
+    """All items, with the places at which each of their rare seeds occurs in them."""
+
+    def __init__(self, items: pa.Table, rule: _Rule):
+        self.rule, self.digests = rule, items["digest"].to_pylist()
+        self.items = _Seeded(items["text"].combine_chunks(), rule.min_match)
+        _, kinds, counts = np.unique(self.items.seeds, return_inverse=True, return_counts=True)
+        is_rare, self.n_common = rule.rare_seeds(self.items.lengths, counts[kinds])
+        self.entries = np.flatnonzero(is_rare)[np.argsort(self.items.seeds[is_rare])]
+        distinct, firsts = np.unique(self.items.seeds[self.entries], return_index=True)
+        self.seeds, self.postings = pd.Index(distinct), np.append(firsts, len(self.entries))
+
+    def matches(self, texts: pa.Array) -> Iterator[tuple[int, str, float, list[Tile]]]:
+        docs = _Seeded(texts, self.rule.min_match)
+        seeds = self.seeds.get_indexer(docs.seeds)
+        hit_rows, firsts = np.unique(docs.owners[seeds >= 0], return_index=True)
+        for row, own in zip(hit_rows.tolist(), np.split(seeds[seeds >= 0], firsts[1:])):
+            for item in self._promising(np.unique(own)):
+                if leak := self.rule.judge(docs[row], self.items[item]):
+                    yield row, self.digests[item], *leak
+
+    def _promising(self, seeds: np.ndarray) -> list[int]:
+        """The items that these seeds cover well enough if all their common ones are shared too.
+        Tiles cannot cover more than seeds do."""
+        sizes = self.postings[seeds + 1] - self.postings[seeds]
+        found = self.entries[ranges(self.postings[seeds], sizes)]
+        owner, places = self.items.owners[found], self.items.places[found]
+        owner, starts, stops = merge_spans(owner, places, places + self.rule.min_match)
+        items, firsts = np.unique(owner, return_index=True)
+        covered = np.add.reduceat(stops - starts, firsts) + self.n_common[items]
+        return items[covered / self.items.lengths[items] >= self.rule.min_coverage].tolist()
+
+
+def _match_by_shuffle(texts: DataFrame, items: DataFrame, rule: _Rule, stage: Stage) -> DataFrame:
+    """What ``_SeedIndex`` does, as joins. Seeds and items that many documents have are salted."""
+
+    def joined(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+        many, few = salt(many, few, [key])
+        return many.join(few, [key, "_salt"]).drop("_salt")
+
+    def rare_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_seeds = batch["seeds"].value_lengths().to_numpy().astype(np.int64)
+            _, seeds, counts = (field.to_numpy() for field in batch["seeds"].flatten().flatten())
+            is_rare, n_common = rule.rare_seeds(lengths := n_seeds + rule.min_match - 1, counts)
+            item = owners(n_seeds)[is_rare]
+            found = {"digest": batch["digest"].take(item), "seed": seeds[is_rare]}
+            yield pa.record_batch(found | {"n_terms": lengths[item], "n_common": n_common[item]})
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(by_bytes(batches), "item"):
+            docs, patterns = (_Seeded(batch[name], rule.min_match) for name in ("text", "item"))
+            leaks = ((row, rule.judge(docs[row], patterns[row])) for row in range(len(batch)))
+            if found := [(row, batch["digest"][row].as_py(), *leak) for row, leak in leaks if leak]:
+                yield _as_matches(batch, found)
+
+    all_seeds = stage(_seed_rows(items, rule.min_match))
+    counted = joined(all_seeds, all_seeds.groupBy("seed").count(), "seed")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "seed", "count"))).alias("seeds")
+    schema = "digest string, seed long, n_terms long, n_common long"
+    wanted = map_batches(counted.groupBy("digest").agg(in_order), rare_seeds, schema)
+
+    shared = joined(stage(_seed_rows(texts, rule.min_match).drop("place")), stage(wanted), "seed")
+    hits = shared.groupBy(F.struct(*rows.KEY).alias("key"), "digest", "n_terms", "n_common").count()
+    most = (F.col("n_common") + F.col("count") * rule.min_match) / F.col("n_terms")
+    promising = stage(hits.where(most >= rule.min_coverage).select("key", "digest"))
+    pairs = stage(joined(promising, items.withColumnRenamed("text", "item"), "digest"))
+    return map_batches(texts.join(pairs, F.struct(*rows.KEY) == F.col("key")), match, _MATCHES)
+
+
+def _seed_rows(texts: DataFrame, min_match: int) -> DataFrame:
+    """The other columns with each ``seed`` of their text, and its ``place`` there."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            seeded = _Seeded(batch["text"], min_match)
+            places = seeded.places - seeded.offsets[seeded.owners]
+            keys = batch.drop_columns("text").take(seeded.owners)
+            yield keys.append_column("seed", seeded.seeds).append_column("place", places)
+
+    keys = texts.drop("text").schema.toDDL()
+    return map_batches(texts, explode, f"{keys}, seed long, place long")
 
 
 def tile(text: np.ndarray, pattern: np.ndarray, min_match: int) -> list[Tile]:
