@@ -29,7 +29,8 @@ START = ""
 _ORDER = ["is_unnumbered", "turn", "role", "text"]
 _FORMATTED = (
     "conv_id long, page long, messages array<struct<role: string, content: string>>, text string, "
-    "n_merged long, n_relabelled long, n_inserted long, cost long"
+    "n_merged long, n_relabelled long, n_inserted long, cost long, continues_message boolean, "
+    "is_last_page boolean"
 )
 
 
@@ -83,7 +84,9 @@ def format_conversations(
 
     There is one row for each conversation and page of ``page_turns`` turns: conv_id, page from 0,
     messages, text, n_merged, n_relabelled, n_inserted and cost. The pages' texts in order give the
-    whole text, and a page's first message may continue the last one of the page before.
+    whole text, up to the one that is_last_page. Merged turns can make a message of any length, so
+    one may span pages: continues_message marks a page whose first message goes on from the last
+    one of the page before, after the template's joiner.
 
     Roles are read without case and outer blanks; null and unknown ones are relabelled. A null text
     is empty, and a long one is kept whole. Repeated rows count once. Turns with the same number
@@ -201,6 +204,8 @@ def _format(page: dict, automaton: "_Automaton", template: ChatTemplate) -> dict
         "cost": n_merged * rules.merge_cost
         + n_relabelled * rules.relabel_cost
         + n_inserted * rules.insert_cost,
+        "continues_message": automaton.fillers[page["entry"]][path[0]] is None,
+        "is_last_page": page["exit"] is None,
     }
 
 
