@@ -73,13 +73,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) for each row of ``docs``, without a shuffle. Only the text is looked at.
 
     Null and empty texts score like any text without a margin, and long texts are read to their
-    end. Repeated rows and null ids pass through as they are. An empty table gives no rows.
+    end. Repeated rows and null ids pass through as they are. An empty table gives no rows. Other
+    columns are ignored, whatever their names.
     """
     return docs.select(rows.doc_id(), model.score(rows.body()).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    """The rows of ``docs`` that score below ``threshold``, with all their columns. A score
+    at the threshold is toxic."""
     return docs.where(model.score(rows.body()) < threshold)
 
 
@@ -164,7 +166,7 @@ def _uses(examples: DataFrame) -> DataFrame:
 def _typical_terms(examples: DataFrame, stage: Stage) -> pd.DataFrame:
     """(left_out, toxic, code, evidence) for what is typical of a kind when a fold is left out.
 
-    The strongest come first, and no more are fetched than the dictionaries could hold.
+    All are fetched: they come from the bounded sample, and the trainer chooses among them.
     """
 
     def without(fold: int) -> Column:
@@ -187,8 +189,6 @@ def _typical_terms(examples: DataFrame, stage: Stage) -> pd.DataFrame:
     return (
         counted.where(F.greatest(*rates) > TYPICAL_RATIO * F.least(*rates))
         .where(evidence >= min(EVIDENCE_LEVELS))
-        .orderBy(evidence.desc(), "left_out", "code")
-        .limit((FOLDS + 1) * 2 * DICTIONARY_BYTES // 8)
         .select("left_out", kind.alias("toxic"), "code", evidence.alias("evidence"))
         .toArrow()
         .to_pandas()
