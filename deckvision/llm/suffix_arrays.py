@@ -37,6 +37,9 @@ TASK_BYTES = 24 * 2**20
 # Fragments are sorted in lots of this size, unless one anchor has more.
 _LOT_BYTES = 2**18
 
+# However small a task's share is, an anchor with this many fragments is not worth splitting.
+_FEW_FRAGMENTS = 128
+
 # A piece of a document: ``data`` starts at its byte ``base``.
 _PIECE = [*rows.KEY, "base"]
 _CUT = "struct<removed_spans: array<struct<start: int, stop: int>>, kept: binary>"
@@ -50,11 +53,11 @@ def remove_repeated_bytes(
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that also starts anywhere
     else, in the same document or another; no copy stays. Spans are maximal, count bytes from 0 and
     exclude their stop. kept is binary, since a span can end inside a character. The fragments of
-    an anchor are split further if they hold more than ``group_bytes``.
+    an anchor are split further if they hold more than ``group_bytes`` or than a task's fair share.
 
     Null texts are empty, and long ones are searched whole. Each row is a document of its own, so a
     repeated row is a copy like any other. A row with a null id is left whole and is not compared.
-    An empty table gives no rows.
+    Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -88,23 +91,43 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, group_bytes: int, stage:
     whole string, under which only equal ones can meet.
     """
     fragments = stage(_fragments(pieces, min_bytes, max(min_bytes // 6, 1), stage))
-    is_crowded = F.col("anchor_bytes") > group_bytes
+    limit = min(group_bytes, max(_fair_share(fragments, min_bytes), _FEW_FRAGMENTS * min_bytes))
+    is_crowded = F.col("anchor_bytes") > limit
     ready, spans = [], []
-    for anchor_length in (min_bytes - min_bytes // 2, min_bytes - min_bytes // 8, min_bytes):
+    for longer in (min_bytes - min_bytes // 2, min_bytes - min_bytes // 8, min_bytes, None):
         if fragments.where(is_crowded).isEmpty():
             break
         ready.append(fragments.where(~is_crowded))
-        crowded = fragments.where(is_crowded).withColumn("digest", F.unhex(F.sha2("data", 256)))
-        one = F.min(F.struct(*_PIECE, "data")).alias("one")
-        distinct = stage(crowded.groupBy("digest").agg(one, F.count("*").alias("copies")))
-        stop = (F.col("base") + F.length("data")).alias("stop")
-        whole = crowded.select("digest", *rows.KEY, F.col("base").alias("start"), stop)
-        spans.append(whole.join(distinct.where("copies > 1"), "digest", "semi").drop("digest"))
-        fragments = stage(_fragments(distinct.select("one.*"), min_bytes, anchor_length, stage))
-    spans.append(_sort_and_compare(reduce(DataFrame.union, ready, fragments), min_bytes))
+        fragments, copies = _collapse_copies(fragments.where(is_crowded), stage)
+        spans.append(copies)
+        if longer:
+            pieces = fragments.select(*_PIECE, "data")
+            fragments = stage(_fragments(pieces, min_bytes, longer, stage))
+    spans.append(_sort_and_compare(reduce(DataFrame.unionByName, ready, fragments), min_bytes))
     return reduce(DataFrame.unionByName, spans)
 
 
+def _fair_share(fragments: DataFrame, min_bytes: int) -> int:
+    """The bytes up to which an anchor has neither more rows nor more bytes than a task's share.
+
+    That holds because every fragment has ``min_bytes`` at least.
+    """
+    n_tasks = int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fragments.count() // n_tasks * min_bytes
+
+
+def _collapse_copies(fragments: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """One of each set of equal fragments, and the spans of all that have an equal."""
+    digested = fragments.withColumn("digest", F.unhex(F.sha2("data", 256)))
+    one = F.min(F.struct(*fragments.columns)).alias("one")
+    distinct = stage(digested.groupBy("digest").agg(one, F.count("*").alias("copies")))
+    # The place is part of the key, so the copies of one fragment do not meet in one task.
+    singles = distinct.where("copies = 1").select("digest", "one.*")
+    copies = digested.join(singles, [*_PIECE, "digest"], "anti")
+    spans = copies.selectExpr(*rows.KEY, "base AS start", "base + n_bytes AS stop")
+    return distinct.select("one.*"), spans
+
+
 def _fragments(pieces: DataFrame, min_bytes: int, anchor_length: int, stage: Stage) -> DataFrame:
     """The parts of ``pieces`` whose anchor recurs, as pieces with their anchor and its bytes."""
 

@@ -2,17 +2,19 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
-import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from deckvision.llm import queries, suffix_trees
+from deckvision.llm import queries, suffix_arrays, suffix_trees
 from deckvision.llm.queries_sql import REPEATED_PASSAGES
 from deckvision.llm.suffix_arrays import remove_repeated_bytes
 from deckvision.llm.suffix_trees import remove_repeated_passages
 from deckvision.runtime import local_table
-from tests.llm.corpus import documents, odd_rows, prose, tally
+from tests.llm.corpus import documents, odd_rows, prose, saved, sql_rows, tally
 
 
 def repetitive_rows() -> list[tuple]:
@@ -74,6 +76,16 @@ def test_passages_of_earlier_documents_go(
     assert results(found) == tally(wanted)
 
 
+def test_a_crowded_passage_takes_nothing_from_another_with_its_hash(spark):
+    # These two words are made up so that their hashes collide.
+    endings = ['R}"\x7f[\x7f_', "b\x1b\x03i\x00\x11\x03J"]
+    assert len(set(suffix_trees._Words(pa.array(endings)).hashes)) == 1
+    common, other = (f"{prose(12, 0)} {ending}" for ending in endings)
+    docs = documents(spark, list(enumerate([common] * 50 + [other] * 2)))
+    found = remove_repeated_passages(docs, 13, group_suffixes=40).orderBy("doc_id").collect()
+    assert [row.n_removed for row in found] == [0] + [13] * 49 + [0, 13]
+
+
 def test_prefixes_grow_until_groups_fit(spark):
     texts = [f"the the {prose(12, seed)}" if seed % 3 else prose(14, -1) for seed in range(3000)]
     schema = "doc_id long, variant int, start int, n_windows int, text string"
@@ -84,9 +96,7 @@ def test_prefixes_grow_until_groups_fit(spark):
     assert sizes.pop(-1) == 2000 and max(sizes.values()) < 800
 
 
-@pytest.mark.parametrize(("min_bytes", "group_bytes"), [(400, 2**21), (48, 2**21), (48, 600)])
-def test_every_copy_of_a_long_string_goes(spark, min_bytes, group_bytes):
-    rows = repetitive_rows()
+def plain_byte_removal(rows: list[tuple], min_bytes: int) -> list[tuple]:
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     counts = Counter(w for i, data in encoded if i is not None for w in windows(data, min_bytes))
     wanted = []
@@ -94,8 +104,39 @@ def test_every_copy_of_a_long_string_goes(spark, min_bytes, group_bytes):
         covered = coverage(data, min_bytes, lambda w: doc_id is not None and counts[w] > 1)
         kept = bytes(byte for byte, is_gone in zip(data, covered) if not is_gone)
         wanted.append((doc_id, len(data), sum(covered), spans_of(covered), kept))
-    found = remove_repeated_bytes(documents(spark, rows), min_bytes, group_bytes)
-    assert results(found) == tally(wanted)
+    return wanted
+
+
+@pytest.mark.parametrize("group_bytes", [2**21, 600])
+def test_every_copy_of_a_long_string_goes(spark, group_bytes):
+    found = remove_repeated_bytes(documents(spark, repetitive_rows()), 48, group_bytes)
+    assert results(found) == tally(plain_byte_removal(repetitive_rows(), 48))
+
+
+def test_repeated_bytes_agree_with_brute_force(spark, tmp_path):
+    shared = sha256().hexdigest().join(map(str, range(9)))
+    edges = [f"({shared[:400]})", f"[{shared[:400]}]", f"<{shared[:399]}>"]
+    rows = repetitive_rows() + list(enumerate(edges, 3000))
+    wanted = [
+        (*counts, len(spans), sha256(kept).hexdigest())
+        for *counts, spans, kept in plain_byte_removal(rows, 400)
+    ]
+    assert [row[2] for row in wanted[-3:]] == [400, 400, 0]
+    found = queries.repeated_bytes(spark, saved(tmp_path, documents=documents(spark, rows)))
+    assert tally(found) == tally(wanted)
+
+
+def test_the_copies_of_a_text_are_not_sorted_in_one_task(spark, monkeypatch):
+    sort, largest = suffix_arrays._sort_and_compare, []
+
+    def watched(fragments, min_bytes):
+        largest.append(fragments.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0)
+        return sort(fragments, min_bytes)
+
+    monkeypatch.setattr(suffix_arrays, "_sort_and_compare", watched)
+    rows = [(i, prose(30, i if i % 3 else 0)) for i in range(900)]
+    found = remove_repeated_bytes(documents(spark, rows), 96)
+    assert results(found) == tally(plain_byte_removal(rows, 96)) and largest[0] < 300
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
@@ -104,7 +145,5 @@ def test_an_empty_table_gives_no_rows(spark, remove):
 
 
 def test_repeated_passages_agree_with_sql(spark, small_data):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
-        wanted = connection.sql(REPEATED_PASSAGES).fetchall()
+    wanted = sql_rows(small_data, REPEATED_PASSAGES, "documents")
     assert tally(queries.repeated_passages(spark, small_data)) == tally(wanted)
