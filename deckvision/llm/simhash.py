@@ -41,7 +41,8 @@ def near_duplicate_groups(
 
     Null and empty texts have fingerprint 0 and link like any other; long texts count whole. Rows
     that share an id are each placed by their own text. A null id links too but comes last, so
-    component_id is null only among null ids. An empty table gives no rows.
+    component_id is null only among null ids. Other columns are ignored, whatever their names. An
+    empty table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance < 32:
         raise ValueError("shingle_words must be positive, and max_distance from 0 to 31")
@@ -72,16 +73,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each group, with all its columns: that of the smallest doc_id.
 
-    Of rows that agree in id and text, the one whose other columns sort first as JSON stays.
+    Of rows that agree in id and text, the one whose other columns sort first as JSON stays. Only
+    such rows are ranked; all other losers are found on narrow keys and dropped by an anti-join.
     """
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    counted = groups.groupBy(*rows.KEY, "is_first").count()
+    affected = store(counted.where("NOT is_first OR count > 1"))
+    plain, repeated = rows.without(docs, affected), affected.where("is_first")
+    if repeated.isEmpty():
+        return plain
     others = F.struct(*(rows.column(name) for name in docs.columns if name != "text"))
     key, place = rows.unused_name(docs, "row_key"), rows.unused_name(docs, "place")
-    numbered = docs.withColumn(key, rows.row_key()).withColumn(
-        place, F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(others)))
-    )
-    wanted = firsts.select(F.struct(*rows.KEY).alias(key)).distinct()
-    return numbered.where(F.col(place) == 1).join(wanted, key, "semi").drop(key, place)
+    wanted = repeated.select(F.struct(*rows.KEY).alias(key))
+    rivals = docs.withColumn(key, rows.row_key()).join(wanted, key, "semi")
+    first = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(others)))
+    return plain.union(rivals.withColumn(place, first).where(F.col(place) == 1).drop(key, place))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:

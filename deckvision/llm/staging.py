@@ -1,15 +1,19 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckvision.runtime import cores, scratch_folder, temporary_folder
+from deckvision.runtime import cores, shared_folder, temporary_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_results_folder: ContextVar[str | None] = ContextVar("results_folder", default=None)
+
 # Computes a DataFrame once and returns the stored table.
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -21,7 +25,7 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     once. A job of several steps then holds the disk of its largest step, not of all together.
     """
     spark = df.sparkSession
-    path = path or scratch_folder(spark, "table")
+    path = path or f"{_results_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     with _releasing_shuffles(spark):
         df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
@@ -48,6 +52,21 @@ def workspace(df: DataFrame, purpose: str, n_files: int | None = None) -> Iterat
         yield lambda table: store(table.coalesce(n_files) if n_files else table, next(paths))
 
 
+@contextmanager
+def discarding_results(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving the tables that operators store for their results inside the block.
+
+    Otherwise these stay in the shared folder, as nothing tells when a result is read no more. So
+    write what is to last to a path of its own before leaving.
+    """
+    with temporary_folder(spark, "results") as folder:
+        outer = _results_folder.set(folder)
+        try:
+            yield
+        finally:
+            _results_folder.reset(outer)
+
+
 def partitions_for(df: DataFrame, amount: int, per_task: int) -> int:
     """Tasks for an ``amount`` of work: one per core, and more as the work grows."""
     return max(cores(df.sparkSession), -(-amount // per_task))

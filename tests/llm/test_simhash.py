@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from deckvision.llm import simhash
+from deckvision.llm import queries, simhash
 from deckvision.llm.components import connected_components
 from deckvision.llm.staging import store
 from deckvision.runtime import local_table
-from tests.llm.corpus import documents, odd_rows, prose, tally
+from tests.llm.corpus import documents, odd_rows, prose, saved, tally
+from tests.support.tables import final_plan
 
 
 def signed(bits: int) -> int:
@@ -43,18 +44,28 @@ def rows_with_copies() -> list[tuple]:
     return edited + [(40, "ONE"), (41, "é"), (42, "É"), (43, prose(60, 1))] + odd_rows()
 
 
-def test_groups_agree_with_all_pairs(spark):
+def test_groups_agree_with_all_pairs(spark, tmp_path):
     rows = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows_with_copies()]
     groups = groups_of({value for _, value in rows}, within(3))
     assert max(map(len, groups)) > 3
     wanted = [
-        (doc_id, value, min(i for i, v in rows if v in group and i is not None))
+        (doc_id, f"{value % 2**64:016x}", min(i for i, v in rows if v in group and i is not None))
         for group in groups
         for doc_id, value in rows
         if value in group
     ]
-    found = simhash.near_duplicate_groups(documents(spark, rows_with_copies()))
-    assert tally(found, "doc_id", "fingerprint", "component_id") == tally(wanted)
+    folder = saved(tmp_path, documents=documents(spark, rows_with_copies()))
+    assert tally(queries.simhash_components(spark, folder)) == tally(wanted)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark, tiny_data):
+    docs = queries.read_table(spark, tiny_data, "documents")
+    plan = final_plan(simhash.drop_near_duplicates(docs))
+    assert "Exchange hashpartitioning" not in plan and "Window" not in plan
 
 
 def test_one_whole_row_of_each_group_stays(spark):
