@@ -53,7 +53,8 @@ def encode_documents(
     is_lossless tells that the ids were decoded again and gave the text. Unlike in the library this
     also holds for a "▁" in the text, which is spelt in bytes. Null and empty texts give no ids,
     and long texts are encoded whole. Rows with the same id, or a null one, draw the same hashes, so
-    a repeated row gets the same ids. An empty table gives no rows.
+    a repeated row gets the same ids. An empty table gives no rows. Other columns are ignored,
+    whatever their names.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")

@@ -18,19 +18,14 @@ from deckvision.llm.neighbours import nearest_neighbours
 from deckvision.llm.pieces import encode_documents
 from deckvision.llm.rows import body, doc_id
 from deckvision.llm.secret_examples import starter_findings
-from deckvision.llm.secret_scans import (
-    SecretForest,
-    corpus_dictionary,
-    scan_secrets,
-    train_secret_forest,
-)
+from deckvision.llm.secret_scans import SecretForest, scan_secrets, train_secret_forest
 from deckvision.llm.simhash import near_duplicate_groups
 from deckvision.llm.staging import workspace
 from deckvision.llm.suffix_arrays import remove_repeated_bytes
 from deckvision.llm.suffix_trees import remove_repeated_passages
 from deckvision.llm.token_counts import count_tokens
 from deckvision.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
-from deckvision.llm.vocabularies import Vocabulary
+from deckvision.llm.vocabularies import Vocabulary, whole_words
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 COUNTING_VOCABULARY = "word_bpe_49k.json"
@@ -86,16 +81,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
-def starter_forest(docs: DataFrame) -> SecretForest:
-    """A forest trained on the starter findings, with the words of ``docs`` as its dictionary."""
-    dictionary = corpus_dictionary(docs)
-    return train_secret_forest(starter_findings(docs.sparkSession, dictionary), dictionary)
+def starter_forest(spark: SparkSession) -> SecretForest:
+    """A forest trained on the starter findings. Its dictionary is that of a public vocabulary, so
+    a document's verdicts do not depend on the rest of the table."""
+    dictionary = whole_words(Vocabulary.read(PIECE_VOCABULARY))
+    return train_secret_forest(starter_findings(spark, dictionary), dictionary)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every string in the documents that could be a credential, with the forest's verdict."""
     docs = read_table(spark, data_dir, "documents")
-    return scan_secrets(docs, starter_forest(docs), path="source")
+    return scan_secrets(docs, starter_forest(spark), path="source")
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +105,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=400)
     n_spans = F.size("removed_spans").cast("long").alias("n_spans")
     digest = F.sha2("kept", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest, "removed_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +118,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabularies = [Vocabulary.read(name) for name in FERTILITY_VOCABULARIES]
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"), vocabularies)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "fertility", "outside_bands")
+    reasons = ["fertility", "judged_by", "outside_bands"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", *reasons)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

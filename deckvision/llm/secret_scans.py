@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,7 +89,8 @@ def scan_secrets(
 
     Null and empty texts have no candidates, long ones are scanned whole, and a null path is
     empty. The candidates of a repeated row are listed once; null ids are reported as null. An
-    empty table gives no rows. Only the findings are shuffled, to add up their positions.
+    empty table gives no rows. Other columns are ignored, whatever their names. Only the findings
+    are shuffled, to add up their positions.
     """
     place = _path_sql(path)
     found = docs.select(
@@ -130,13 +131,6 @@ def redact_secrets(
     return docs.withColumn("text", F.expr(redacted))
 
 
-def corpus_dictionary(docs: DataFrame, size: int = 5000) -> list[str]:
-    """The ``size`` most frequent words of 3 to 15 small ASCII letters in all of ``docs``."""
-    words = F.regexp_extract_all(rows.body(), F.lit(r"(?<!\S)[a-z]{3,15}+(?!\S)"), 0)
-    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
-
-
 def train_secret_forest(
     findings: DataFrame,
     dictionary: Sequence[str],
@@ -173,9 +167,13 @@ def train_secret_forest(
         if examples.select("label").distinct().count() < 2:
             raise ValueError("training needs both true and false findings")
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-        printed = [tree.toDebugString for tree in learner.fit(vectors).trees]
-    trees = [_tree_sql(iter(tree.splitlines()[1:]), names) for tree in printed]
-    return SecretForest(f"({' + '.join(trees)}) / {n_trees}D", tuple(dictionary))
+        return SecretForest(votes_sql(learner.fit(vectors), names), tuple(dictionary))
+
+
+def votes_sql(forest: RandomForestClassificationModel, names: list[str]) -> str:
+    """SQL for the share of trees that predict 1 from a struct ``f`` of the features ``names``."""
+    trees = [_tree_sql(iter(tree.toDebugString.splitlines()[1:]), names) for tree in forest.trees]
+    return f"({' + '.join(trees)}) / {len(trees)}D"
 
 
 def _tree_sql(lines: Iterator[str], names: list[str]) -> str:

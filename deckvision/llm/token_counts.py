@@ -43,6 +43,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The count is the library's for the whole text, without added special tokens, truncation or
     padding. Null and empty texts count 0. Repeated rows and null ids pass through as they are,
     and an empty table gives no rows. Only a stretch with no safe boundary is encoded in one piece.
+    Other columns are ignored, whatever their names.
     """
     return docs.select(
         rows.doc_id(),

@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -41,6 +42,16 @@ class Vocabulary:
         return _LOADERS[Path(self.name).suffix](self.content)
 
 
+def whole_words(vocabulary: Vocabulary) -> list[str]:
+    """The runs of three or more small ASCII letters that a .model has as one piece after a space.
+    Its training made pieces of what is frequent, so these are the common words and stems."""
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content)
+    pieces = map(library.id_to_piece, range(len(library)))
+    return [piece[1:] for piece in pieces if re.fullmatch("▁[a-z]{3,}", piece)]
+
+
 def _load_json(content: bytes) -> Tokenizer:
     import tokenizers
 

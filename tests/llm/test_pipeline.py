@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from deckvision import runtime
 from deckvision.llm import queries, staging
 from deckvision.llm.pieces import decode_pieces
 from deckvision.llm.vocabularies import Vocabulary
@@ -42,10 +43,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data):
     assert tally(decoded) == tally((row.doc_id, row.text or "") for row in kept)
 
 
-def test_an_empty_corpus_gives_no_rows(spark, tiny_data, tmp_path):
+def test_an_empty_corpus_leaves_one_empty_table(spark, tiny_data, tmp_path, monkeypatch):
     data = copy_tables(tiny_data, tmp_path, "labels", "benchmark")
     documents(spark, [], OTHER_COLUMNS).write.parquet(f"{data}/documents.parquet")
+    for module in (runtime, staging):
+        monkeypatch.setattr(module, "shared_folder", lambda _: str(tmp_path / "shared"))
     assert corpus_pipeline.run(spark, data).collect() == []
+    assert len(list((tmp_path / "shared").iterdir())) == 1
 
 
 def test_a_workspace_leaves_neither_tables_nor_settings_behind(spark):

@@ -1,16 +1,21 @@
 """Secret scans. Every credential here is made up for the test from a seeded generator."""
 
 import random
+import re
 import string
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from deckvision.llm import secret_scans
+from deckvision.llm import queries, secret_scans
 from deckvision.llm.secret_examples import starter_findings
 from deckvision.llm.secret_scans import PLACEHOLDER, redact_secrets, scan_secrets
+from deckvision.llm.vocabularies import Vocabulary, whole_words
 from tests.llm.corpus import documents, odd_rows, prose, tally
-from tests.support.tables import final_plan
+from tests.support.tables import final_plan, rows_of
 
 DICTIONARY = "user name file path read write value table default manager account service".split()
 
@@ -121,6 +126,36 @@ def test_training_needs_both_verdicts(spark):
         secret_scans.train_secret_forest(starter_findings(spark, [], 20).where("is_secret"), [])
 
 
-def test_the_dictionary_holds_the_most_frequent_words(spark):
-    docs = documents(spark, [(1, "two one two\nthree a Two two2"), (2, None), (3, "three two zed")])
-    assert secret_scans.corpus_dictionary(docs, 3) == ["two", "three", "one"]
+def test_the_dictionary_holds_common_words():
+    words = whole_words(Vocabulary.read(queries.PIECE_VOCABULARY))
+    assert set(DICTIONARY) < set(words) and len(set(words)) == len(words)
+
+
+def test_the_sql_votes_like_the_fitted_trees(spark):
+    drawn = spark.range(400).selectExpr(*(f"hash(id, '{n}') / 2e9 AS {n}" for n in "xyz"))
+    examples = drawn.selectExpr("*", "double(x * y > z / 3) AS label")
+    vectors = VectorAssembler(inputCols=list("xyz"), outputCol="features").transform(examples)
+    fitted = RandomForestClassifier(numTrees=3, maxDepth=6, seed=0).fit(vectors)
+    votes = F.expr(secret_scans.votes_sql(fitted, list("xyz")))
+    found = vectors.withColumn("f", F.struct(*"xyz")).select("features", votes).take(150)
+    trees = fitted.trees
+    assert all(share == np.mean([tree.predict(row) for tree in trees]) for row, share in found)
+    assert len({share for _, share in found}) == 4
+
+
+def test_a_vote_at_the_threshold_is_a_secret_and_an_empty_table_has_none(spark):
+    undecided, docs = secret_scans.SecretForest("0.5D", ()), documents(spark, [(1, f"a {HEX}")])
+    assert scan_secrets(docs, undecided).first().is_secret
+    assert redact_secrets(docs, undecided).first().text == f"a {PLACEHOLDER}"
+    assert scan_secrets(documents(spark, []), undecided).collect() == []
+
+
+def test_the_query_flags_the_tokens_of_the_test_tables_and_nothing_else(spark, small_data):
+    wanted = [
+        (row["doc_id"], found.start(1), 40)
+        for row in rows_of(small_data, "documents")
+        for found in re.finditer(r'(?i)token\s+=\s+"([0-9a-f]{40})"', row["text"] or "")
+    ]
+    findings = queries.secret_findings(spark, small_data).collect()
+    assert tally(row[:3] for row in findings if row.is_secret) == tally(wanted)
+    assert len(findings) > 2 * len(wanted) > 0

@@ -10,12 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from deckvision.llm import pieces, token_counts
+from deckvision.llm import pieces, queries, token_counts
 from deckvision.llm.arrays import scramble
 from deckvision.llm.queries import COUNTING_VOCABULARY, PIECE_VOCABULARY
 from deckvision.llm.vocabularies import Vocabulary
 from deckvision.runtime import local_table
-from tests.llm.corpus import documents, odd_rows, prose, tally
+from tests.llm.corpus import documents, odd_rows, prose, saved, tally
 
 ODD_BITS = [*" \n\t\r'sé1.<İΣ日́  　\U0001d11e", "  ", "the", "ing", "<|endoftext|>"]
 VOCABULARIES = [COUNTING_VOCABULARY, PIECE_VOCABULARY, "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"]
@@ -144,3 +144,15 @@ def test_every_row_is_counted_whole(spark):
 @pytest.mark.parametrize("operator", [token_counts.count_tokens, pieces.encode_documents])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark, []), read(PIECE_VOCABULARY)).collect() == []
+
+
+def test_the_queries_count_and_encode_whole_texts(spark, tmp_path):
+    rows = odd_rows(3000) + [(1, " the" * 2048), (2, " the" * 2049)]
+    folder, texts = saved(tmp_path, documents=documents(spark, rows)), [t or "" for _, t in rows]
+    counts = list(map(len, load(COUNTING_VOCABULARY).encode(texts)))
+    wanted = [(row[0], len(t.encode()), n, n > 2048) for row, t, n in zip(rows, texts, counts)]
+    assert counts[-2:] == [2048, 2049]
+    assert tally(queries.token_counts(spark, folder)) == tally(wanted)
+    decoded = pieces.decode_pieces(F.col("ids"), read(PIECE_VOCABULARY))
+    found = queries.piece_encodings(spark, folder).select("doc_id", decoded, "is_lossless")
+    assert tally(found) == tally((doc_id, text or "", True) for doc_id, text in rows)
