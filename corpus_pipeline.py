@@ -14,40 +14,59 @@ from deckvision.llm.pieces import encode_documents
 from deckvision.llm.rows import unused_name
 from deckvision.llm.secret_scans import redact_secrets
 from deckvision.llm.simhash import drop_near_duplicates
-from deckvision.llm.staging import store, workspace
+from deckvision.llm.staging import discarding_results, store
 from deckvision.llm.toxicity import drop_toxic
 from deckvision.llm.vocabularies import Vocabulary
+from deckvision.runtime import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that score as toxic. Null and empty texts are scored like harmless ones, and
-    repeated rows share their fate."""
+    """Drop the rows that score as toxic, as one at the threshold does.
+
+    Null and empty texts are scored like harmless ones, long ones to their end, and repeated rows
+    share their fate. Other columns pass through, whatever their names. An empty table stays empty.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest doc_id of each group. Repeated rows are copies too, and all
-    texts without words form one group."""
+    """Keep the row with the smallest doc_id of each group; a null id comes last.
+
+    Repeated rows are copies too, long texts count whole, and null and empty ones form one group.
+    Other columns pass through, whatever their names. An empty table stays empty.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold most of a benchmark item. Null and empty texts stay."""
+    """Drop the rows that hold three fifths or more of a benchmark item.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows share their fate.
+    Other columns pass through, whatever their names. An empty table stays empty.
+    """
     return decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder. Every row stays, and n_chars moves by as much as its
-    text does; nulls stay null."""
+    """Replace each secret by a placeholder. The column ``source`` serves as a document's path.
+
+    Every row stays, also a repeated one, and n_chars moves by as much as its text does. Nulls stay
+    null, long texts are scanned whole, and a tied vote counts as a secret. Other columns pass
+    through, whatever their names. An empty table stays empty.
+    """
     before = unused_name(docs, "length_before")
     measured = docs.withColumn(before, F.length("text"))
-    redacted = redact_secrets(measured, queries.starter_forest(docs), path="source")
+    redacted = redact_secrets(measured, queries.starter_forest(spark), path="source")
     change = F.coalesce(F.length("text") - F.col(before), F.lit(0))
     return redacted.withColumn("n_chars", F.col("n_chars") + change).drop(before)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, ids, n_tokens, is_lossless) for each row. Null and empty texts give no ids."""
+    """(doc_id, ids, n_tokens, is_lossless) for each row, the same for repeated ones.
+
+    Null and empty texts give no ids, and long ones are encoded whole. Other columns are dropped,
+    whatever their names. An empty table gives no rows.
+    """
     return encode_documents(docs, Vocabulary.read(queries.PIECE_VOCABULARY), queries.MERGE_DROPOUT)
 
 
@@ -68,7 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = queries.read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with workspace(docs, "corpus") as stage:
+    with discarding_results(spark):
         for _, apply in filters:
-            docs = stage(apply(spark, docs, sf_dir))
-        return store(last(spark, docs, sf_dir))
+            docs = store(apply(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir), scratch_folder(spark, "tokens"))
