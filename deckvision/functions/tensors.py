@@ -5,7 +5,8 @@ a time. ``channel_means(normalize(resize(to_tensor())))`` sends only its result
 """
 
 from collections.abc import Callable, Iterator
-from itertools import batched
+from functools import lru_cache
+from itertools import batched, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -129,22 +130,33 @@ def channel_means(tensor: Column) -> Column:
     return _map_tensors(mean_plane, tensor)
 
 
+@lru_cache(maxsize=256)
+def _row_weights(n_rows: int, how: Preprocessing) -> tuple[np.ndarray, np.ndarray, list]:
+    """For a resize of ``n_rows``: its matrix, each row's weight in the sums of v and of v * row,
+    and by their distance, the weight of two rows' product in the sum of v * v."""
+    weights = resizing.axis_weights(n_rows, how.side, how.antialias, np.dtype(float))
+    pairs = (weights @ weights.T) * (2 - np.eye(n_rows))
+    bands = takewhile(np.any, (pairs.diagonal(distance).copy() for distance in range(n_rows)))
+    linear = np.array([weights.sum(axis=1), weights @ np.arange(how.side)])
+    return weights.T.astype(np.float32, order="C"), linear, list(bands)
+
+
 def _resize_into(target: np.ndarray, pixels: np.ndarray, how: Preprocessing) -> np.ndarray:
     """Fill a tensor of 32-bit floats with a picture, and return the moments of its channels.
 
-    The tensor is the product ``down @ across``. Its moments follow from these two small factors,
-    so they have double precision although the large product has not.
+    The picture is resized across and then down. The moments follow from what lies in between, so
+    they have double precision although the larger, second product has not.
     """
     planes, side = resizing.to_planes(pixels, np.float64), how.side
     # Resizing takes weighted means, so normalizing before it gives the same values as after it.
     if how.is_normalized:
         planes = (planes - resizing.NORMAL_MEAN) / resizing.NORMAL_STD
     across = planes @ resizing.axis_weights(planes.shape[2], side, how.antialias, planes.dtype)
-    down = resizing.axis_weights(planes.shape[1], side, how.antialias, planes.dtype).T
-    np.matmul(down.astype(np.float32), across.astype(np.float32), out=target)
-    places, columns = np.arange(side, dtype=float), down.sum(axis=0) @ across
-    squares = np.einsum("cij,cij->c", down.T @ down @ across, across)
-    totals = columns.sum(axis=1), squares, (places @ down @ across).sum(axis=1), columns @ places
+    down, linear, bands = _row_weights(len(pixels), how)
+    np.matmul(down, across.astype(np.float32), out=target)
+    plain, by_row = (linear @ across).swapaxes(0, 1)
+    squares = sum(np.vecdot(across[:, : len(b)], across[:, -len(b) :]) @ b for b in bands)
+    totals = plain.sum(axis=1), squares, by_row.sum(axis=1), plain @ np.arange(side, dtype=float)
     return np.array(totals) / side**2
 
 
