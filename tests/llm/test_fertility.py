@@ -113,7 +113,7 @@ def test_copies_of_junk_do_not_move_the_bands(spark, vocabularies, n_copies):
 def test_bands_agree_with_plain_quartiles(spark, vocabularies, monkeypatch):
     # Without a least reach, the share of raw bytes has the band from 0 to 0: all lie on its edge.
     monkeypatch.setitem(LEAST_REACH, "byte_fallback_share", 0.0)
-    texts = [prose(90, i).replace(" ", " | ", 4 * max(i - 66, 0)) for i in range(80)]
+    texts = [prose(90, i).replace(" ", " | | | | ", 9 * max(i - 70, 0)) for i in range(80)]
     rows = [(i, text, ["xx", "yy"][i % 2]) for i, text in enumerate(texts)]
     found = apply_quality_rules(documents(spark, rows, "lang string"), vocabularies[:1]).collect()
     for lang in ("xx", "yy"):
