@@ -15,7 +15,7 @@ from deckvision.training.samples import Samples, staged_samples
 from tests.support.pictures import TINY, tinted_set
 from tests.support.sessions import logged_session, traffic
 
-PRESET = replace(RANK, epochs=2, batch_size=8, workers=5, sync_every=2, warmup_batches=2)
+PRESET = replace(RANK, epochs=2, batch_size=8, workers=7, sync_every=2, warmup_batches=2)
 TRAIN_SIZE = 96
 
 # So narrow that its state is a small part of the samples' 40 KB of pixels.

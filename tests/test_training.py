@@ -52,8 +52,7 @@ def start_of(spark, preset) -> Start:
 
 def shares_of(spark, blocks, epoch: int, turns: range, workers: int) -> list[list]:
     """The batches of each worker in a leg."""
-    dealt = blocks.deal(spark, epoch, turns, workers).selectExpr("spark_partition_id()", "start")
-    rows = dealt.collect()
+    rows = blocks.deal(spark.range(workers).toDF("worker"), workers, epoch, turns).collect()
     starts = [[start for owner, start in rows if owner == worker] for worker in range(workers)]
     return [list(blocks.batches(own, epoch)) for own in starts]
 
