@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deckvision.jvm import new_instance
-from deckvision.runtime import cores, hadoop_path, local_table, map_batches, materialize
+from deckvision.runtime import (
+    cores,
+    hadoop_path,
+    local_table,
+    map_batches,
+    materialize,
+    ship_package,
+)
 
 ENTRY, DETAILS = "location string, is_folder boolean", "n_bytes bigint, modified_us bigint"
 PAGE_ROWS = 10_000
@@ -122,6 +129,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = qualify(spark, folder)
     if root.startswith("file:"):
+        ship_package(spark)
         details = F.arrow_udf(_details, DETAILS)("location").alias("details")
         named = _walk(spark, root, _mounted_entries)
         files = named.select("location", details).select("location", "details.*")

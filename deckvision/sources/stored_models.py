@@ -45,8 +45,10 @@ class StoredModel(ModelSpec):
         )
         sizes = {slot: self.size if slot == "value" else self.trained_size for slot in slots}
         vectors = {slot: np.zeros(size, self.dtype) for slot, size in sizes.items()}
+        views = {slot: self.tensors(vector) for slot, vector in vectors.items()}
         for slot, param, _, pieces in whole_tensors(chunks, by="slot"):
-            np.concatenate(pieces, out=vectors[slot][self.spans[param]])
+            if param in views[slot]:
+                np.concatenate(pieces, out=views[slot][param].ravel())
         return list(vectors.values())
 
     @cached_property
