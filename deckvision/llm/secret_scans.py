@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckvision.llm import rows
-from deckvision.llm.staging import workspace
+from deckvision.llm.staging import setting, workspace
 
 PLACEHOLDER = "[REDACTED]"
 CONTEXT_CHARS = 48
@@ -163,7 +163,10 @@ def train_secret_forest(
         numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=seed
     )
     with workspace(findings, "forest") as stage:
-        examples = stage(described).coalesce(1)
+        # Findings that are written as SQL overflow a single generated method. Spark would take
+        # hundreds of megabytes on its driver to find that out, and then do without it anyway.
+        with setting(findings.sparkSession, "spark.sql.codegen.wholeStage", "false"):
+            examples = stage(described).coalesce(1)
         if examples.select("label").distinct().count() < 2:
             raise ValueError("training needs both true and false findings")
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)

@@ -26,22 +26,23 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = path or f"{_results_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    with _releasing_shuffles(spark):
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
         df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Only whoever turned the setting on turns it off, so parallel jobs cannot leave it on."""
-    is_off = spark.conf.get(_RELEASE_SHUFFLES).lower() == "false"
-    if is_off:
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting until leaving. Only whoever changed it changes it back, so parallel jobs
+    cannot leave it changed."""
+    before = spark.conf.get(name)
+    if before != value:
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if is_off:
-            spark.conf.set(_RELEASE_SHUFFLES, "false")
+        if before != value:
+            spark.conf.set(name, before)
 
 
 @contextmanager
