@@ -7,6 +7,7 @@ and redacting run in the JVM, inside the scan of the documents.
 """
 
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -190,6 +191,16 @@ def _tree_sql(lines: Iterator[str], names: list[str]) -> str:
     return f"IF(f.{names[int(feature)]} <= {bound}D, {low}, {_tree_sql(lines, names)})"
 
 
+def _is_among(word: str, words: set[str], n_buckets: int = 512) -> str:
+    """SQL for whether a run of letters is one of ``words``. They are hashed into one literal, as an
+    IN list would make each of them a node of the plan."""
+    buckets = [[] for _ in range(n_buckets)]
+    for known in sorted(filter(str.isalpha, words)):
+        buckets[zlib.crc32(known.encode()) % n_buckets].append(known)
+    table = f"split({quoted(' '.join(map(','.join, buckets)))}, ' ')"
+    return f"find_in_set({word}, {table}[int(crc32({word}) % {n_buckets})]) > 0"
+
+
 def _features(dictionary: Sequence[str]) -> dict[str, str]:
     """SQL for each feature of a candidate ``c`` (value, before, after, path)."""
 
@@ -201,8 +212,8 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
 
     before, after = f"right(c.before, {CONTEXT_CHARS})", f"left(c.after, {CONTEXT_CHARS})"
     words = f"regexp_extract_all(c.value, {quoted('[A-Z]?[a-z]{2,}|[A-Z]{3,}(?![a-z])')}, 0)"
-    known = ", ".join(map(quoted, sorted({*dictionary, *CREDENTIAL_WORDS, *STAND_IN_WORDS})))
-    covered = f"length(array_join(filter({words}, word -> lower(word) IN ({known})), ''))"
+    is_known = _is_among("lower(word)", {*dictionary, *CREDENTIAL_WORDS, *STAND_IN_WORDS})
+    covered = f"length(array_join(filter({words}, word -> {is_known}), ''))"
     named = r"(?i)WORD(?:s|_?\d+)?\W{1,8}\z|://[^\s/]+:\z"
     after_password = has(before, named, PASSWORD_WORDS)
     # Credential words have everyday senses too: "the secret: nobody knows", or "key=len".

@@ -126,9 +126,12 @@ def test_training_needs_both_verdicts(spark):
         secret_scans.train_secret_forest(starter_findings(spark, [], 20).where("is_secret"), [])
 
 
-def test_the_dictionary_holds_common_words():
+def test_the_dictionary_holds_common_words(spark):
     words = whole_words(Vocabulary.read(queries.PIECE_VOCABULARY))
     assert set(DICTIONARY) < set(words) and len(set(words)) == len(words)
+    docs = documents(spark, list(enumerate([*words, "qzx", "userr"])))
+    unknown = docs.where(f"NOT {secret_scans._is_among('text', set(words))}")
+    assert sorted(row.text for row in unknown.collect()) == ["qzx", "userr"]
 
 
 def test_the_sql_votes_like_the_fitted_trees(spark):
