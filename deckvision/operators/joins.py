@@ -1,8 +1,11 @@
-"""Left joins that stay balanced when one key holds a large share of the rows."""
+"""Left joins that stay balanced when one key holds a large share of the rows, and a filter that
+keeps rows without a partner out of their shuffle."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckvision.runtime import local_if_small
@@ -12,15 +15,42 @@ HOT_KEYS = 1024
 ROWS_PER_SALT = 128
 MAX_SALTS = 8192
 
+# A Bloom filter is a table of numbered 64-bit words, so these are 32 MiB of values to broadcast.
+MAX_FILTER_WORDS = 2**21
+KEYS_PER_WORD = 4
+MAX_BITS_PER_KEY = 5
+
+
+def _key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal keys of different types hash differently, so both sides hash them in one type.
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
+def likely_partners(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``table`` whose key is among ``rows``, and a few others. It is not shuffled.
+
+    Each key sets some bits in one word of a Bloom filter (Putze et al. 2007), which is broadcast to
+    the table. Up to 8 million rows, under 1% of the others pass. Beyond that the filter stops
+    growing and more of them pass, about half at 100 million rows.
+    """
+    n_rows, digest = max(rows.count(), 1), _key_digest(rows, keys)
+    n_words = min(math.ceil(n_rows / KEYS_PER_WORD), MAX_FILTER_WORDS)
+    n_bits = min(math.ceil(math.log(2) * 64 * n_words / n_rows), MAX_BITS_PER_KEY)
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(n_bits))
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    word = F.shiftrightunsigned(digest, 6 * n_bits) % n_words
+    words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), passes, "left_semi")
+
 
 def salt(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` to join on beside the keys.
 
     The rows of a hot key are dealt over many salts, and the table's row is repeated for each.
     """
-    # Equal keys of different types hash differently, so both sides hash them in one type.
-    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    digest = F.xxhash64(*typed).alias("_digest")
+    digest = _key_digest(rows, keys).alias("_digest")
     counts = rows.groupBy(digest).count().where(f"count > {ROWS_PER_SALT}")
     hottest = counts.orderBy(F.desc("count"), "_digest").limit(HOT_KEYS)
     hot = hottest.selectExpr(

@@ -20,7 +20,7 @@ from deckvision.functions.arrays import computed_once
 from deckvision.imaging.codec import decoded
 from deckvision.imaging.resize import Preprocessing
 from deckvision.networks.architectures import COLOUR_CHANNELS
-from deckvision.operators.joins import salt
+from deckvision.operators.joins import likely_partners, salt
 from deckvision.runtime import (
     broadcast_if_small,
     cores,
@@ -44,8 +44,9 @@ def attach_images(rows: DataFrame, files: DataFrame) -> DataFrame:
     Rows that measure small are broadcast to the scan of the files, and only the wanted files move.
     More rows are joined with hot paths salted, and end in as many partitions as the files have
     splits. The pictures of a folder or a Parquet table take no part in that join: the wanted ones
-    are read afterwards, by the tasks that need them. Only content that a plan computes, and that
-    can therefore not be looked up, goes through the shuffle.
+    are read afterwards, by the tasks that need them. Content that cannot be looked up, because a
+    plan computes it or only Spark can open its source, goes through the shuffle. A Bloom filter of
+    the rows' paths drops unwanted files before it.
     """
     rows = local_if_small(rows)
     if rows.isLocal():
@@ -56,7 +57,7 @@ def attach_images(rows: DataFrame, files: DataFrame) -> DataFrame:
         located = left.join(right, keys, "left").withColumn("has_file", F.isnotnull("_place"))
         lacking = F.when(~F.col("has_file"), F.col("path"))
         return fetch_content(located, tasks, F.xxhash64("_salt", lacking)).drop("_salt")
-    present = files.withColumn("has_file", F.lit(True))
+    present = likely_partners(rows, files, ["path"]).withColumn("has_file", F.lit(True))
     left, right = (side.repartition(tasks, *keys) for side in salt(rows, present, ["path"]))
     return left.hint("merge").join(right, keys, "left").drop("_salt").fillna({"has_file": False})
 

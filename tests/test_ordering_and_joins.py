@@ -134,6 +134,26 @@ def test_lookup_is_a_left_join_at_any_size(spark, monkeypatch, broadcast_rows):
     assert ("_salt" in final_plan(found)) == (broadcast_rows == 10)
 
 
+@pytest.mark.parametrize(("max_words", "most_others"), [(2**21, 0.01), (42, 0.6), (1, 1)])
+def test_a_bloom_filter_of_any_size_loses_no_partner(spark, monkeypatch, max_words, most_others):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
+    rows = spark.range(2000).selectExpr("id * 10 AS key")
+    table = spark.range(20_000).selectExpr("int(id) AS key", "-id AS value")
+    passed = joins.likely_partners(rows, table, ["key"])
+    assert passed.columns == table.columns
+    keys = [row.key for row in passed.collect()]
+    assert sorted(key for key in keys if key % 10 == 0) == list(range(0, 20_000, 10))
+    assert len(keys) - 2000 <= most_others * 18_000
+
+
+def test_a_bloom_filter_takes_nulls_repeated_keys_and_no_rows(spark):
+    keys = [("a", 1), ("a", 1), ("a", None), (None, 2), ("", 0)]
+    table = local_table(spark, keys, "name string, number int")
+    passed = joins.likely_partners(table, table, table.columns)
+    assert Counter(map(tuple, passed.collect())) == Counter(keys)
+    assert joins.likely_partners(table.limit(0), table, table.columns).isEmpty()
+
+
 def test_a_table_is_measured_in_bytes_before_it_is_fetched(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
     narrow, wide = (spark.range(3).select(F.lit(bytes(size)).alias("v")) for size in (300, 400))

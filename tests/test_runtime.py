@@ -59,5 +59,5 @@ def test_training_ignores_the_cluster_size_and_keeps_pixels_and_weights_in_place
     run_apart("cluster_runs", tmp_path)
 
 
-def test_many_rows_get_their_pictures_without_shuffling_any(tmp_path):
+def test_many_rows_get_their_pictures_without_shuffling_the_others(tmp_path):
     run_apart("large_lookup", tmp_path)
