@@ -21,6 +21,7 @@ from deckvision.llm import rows
 from deckvision.llm.arrays import run_offsets
 from deckvision.llm.batches import text_function, whole_groups
 from deckvision.llm.components import connected_components
+from deckvision.llm.hot_keys import join_totals
 from deckvision.llm.staging import Stage, partitions_for, store, workspace
 from deckvision.runtime import map_batches
 
@@ -49,10 +50,12 @@ def near_duplicate_groups(
     hashed = fingerprint(rows.body(), shingle_words).alias("fingerprint")
     prints = store(docs.select(rows.doc_id(), rows.variant(), hashed))
     seniority = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *rows.KEY)
-    n_files = partitions_for(docs, prints.count(), ROWS_PER_FILE)
+    n_rows = prints.count()
+    n_files = partitions_for(docs, n_rows, ROWS_PER_FILE)
     with workspace(docs, "simhash", n_files) as stage:
         # Copies of a fingerprint, however many, are one node from here on.
-        nodes = stage(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
+        totals = F.min(seniority).alias("first"), F.count("*").alias("count")
+        nodes = stage(prints.groupBy("fingerprint").agg(*totals))
         links = link_fingerprints(nodes.select("fingerprint"), max_distance, bucket_size, stage)
         roots = connected_components(links, stage).withColumnRenamed("node", "fingerprint")
         placed = nodes.join(roots, "fingerprint", "left").withColumn(
@@ -60,7 +63,7 @@ def near_duplicate_groups(
         )
         firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
         groups = store(placed.drop("first").join(firsts, "root").drop("root").coalesce(n_files))
-    return prints.join(groups, "fingerprint").select(
+    return join_totals(prints, groups, "fingerprint", n_rows).select(
         *rows.KEY,
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
