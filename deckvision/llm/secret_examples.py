@@ -94,13 +94,20 @@ def starter_findings(
         f"CASE WHEN context IN ('password', 'lookup') THEN mark || {line_end} "
         f"WHEN context = 'sentence' THEN ' ' ELSE {usual} END"
     )
-    return drawn.selectExpr(
+    findings = _settled(drawn).selectExpr(
         f"{by('form', _values(chance))} AS value",
         f"three || {pause} || {by('context', _contexts(chance))} AS before",
         f"{closing} || IF(context = 'remarked_stand_in', '# ' || stand_in, one) AS after",
         f"{by('place', folders)} || '/' || three || {word('.py', '.yml', '.md', '')} AS path",
         "boolean(kind) AS is_secret",
     )
+    return _settled(findings)
+
+
+def _settled(df: DataFrame) -> DataFrame:
+    """``df`` behind a generator, which no filter is pushed through. One that were would take a copy
+    of a column's expression for each use, and so of the whole dictionary for each word."""
+    return df.selectExpr("inline(array(struct(*)))")
 
 
 def _values(chance: _Chance) -> dict[str, str]:

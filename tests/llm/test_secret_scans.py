@@ -134,6 +134,12 @@ def test_the_dictionary_holds_common_words(spark):
     assert sorted(row.text for row in unknown.collect()) == ["qzx", "userr"]
 
 
+def test_a_filter_on_the_starter_findings_does_not_copy_the_dictionary(spark):
+    findings = starter_findings(spark, DICTIONARY).where("length(value) > 0")
+    plan = findings._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("manager") <= 3
+
+
 def test_the_sql_votes_like_the_fitted_trees(spark):
     drawn = spark.range(400).selectExpr(*(f"hash(id, '{n}') / 2e9 AS {n}" for n in "xyz"))
     examples = drawn.selectExpr("*", "double(x * y > z / 3) AS label")
