@@ -54,6 +54,11 @@ def shape_text(shape: Column) -> Column:
     return F.array_join(shape.cast("array<string>"), "x")
 
 
+def layer_name(param: Column) -> Column:
+    """'layer1.0.conv1' for 'layer1.0.conv1.weight'."""
+    return F.regexp_replace(param, r"\.[^.]*\z", "")
+
+
 def shapes_table(spark: SparkSession, shapes: Shapes) -> DataFrame:
     return local_table(spark, shapes.items(), "param string, shape array<int>")
 
@@ -66,7 +71,7 @@ def init_weights(shapes: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFr
     place, so the result does not depend on how the chunks are divided among tasks.
     """
     shape, param = F.col("shape"), F.col("param")
-    layer = Window.partitionBy(*by, F.regexp_replace(param, r"\.[^.]*\z", ""))
+    layer = Window.partitionBy(*by, layer_name(param))
     fan_in = F.max(F.when(F.size(shape) > 1, shape_size(F.slice(shape, 2, F.size(shape)))))
     tensors = shapes.withColumns(
         {"bound": 1 / F.sqrt(fan_in.over(layer)), "size": shape_size(shape)}
@@ -102,6 +107,46 @@ def replace_head(weights: DataFrame, head: str, classes: int, seed: int) -> Data
     return values.where(~in_head).union(init_weights(shapes, seed).select(*WEIGHT_COLUMNS))
 
 
+def tensor_chunks(slot: str, tensors: dict[str, np.ndarray]) -> Iterator[dict]:
+    """The rows of a weight table for tensors that are held in memory."""
+    for param, tensor in tensors.items():
+        flat = tensor.ravel()
+        for number, start in enumerate(range(0, len(flat), CHUNK_VALUES)):
+            values = flat[start : start + CHUNK_VALUES]
+            yield dict(zip(WEIGHT_COLUMNS, (param, slot, tensor.shape, number, values)))
+
+
+def replace_tensors(weights: DataFrame, tensors: dict[str, np.ndarray]) -> DataFrame:
+    """A weight table with new values and no moments for a few tensors. The others pass through."""
+    floats = {param: tensor.astype(np.float32) for param, tensor in tensors.items()}
+    rows = map(dict.values, tensor_chunks("value", floats))
+    kept = weights.where(~F.col("param").isin(list(tensors))).select(*WEIGHT_COLUMNS)
+    return kept.union(local_table(weights.sparkSession, rows, WEIGHTS).coalesce(1))
+
+
+def aligned_pieces(weights: DataFrame) -> DataFrame:
+    """A weight table renumbered into chunks of ``CHUNK_VALUES``, however its writer had cut it.
+
+    A chunk may then consist of several rows, which follow each other by ``piece_no``.
+    """
+    key, size = ["slot", "param", "chunk_no"], F.size("vals")
+    so_far = Window.partitionBy("slot", "param").orderBy("chunk_no")
+    sizes = weights.select(*key, size.alias("size"))
+    starts = sizes.select(*key, (F.sum("size").over(so_far) - F.col("size")).alias("start"))
+    touched = f"sequence(start DIV {CHUNK_VALUES}, (start + size(vals) - 1) DIV {CHUNK_VALUES})"
+    placed = weights.where(size > 0).join(starts, key).withColumn("to", F.explode(F.expr(touched)))
+    edge = (F.col("to") * CHUNK_VALUES - F.col("start")).cast("int")
+    first = F.greatest(edge, F.lit(0))
+    return placed.select(
+        "param",
+        "slot",
+        "shape",
+        F.col("to").cast("int").alias("chunk_no"),
+        F.slice("vals", first + 1, edge + CHUNK_VALUES - first).alias("vals"),
+        F.col("chunk_no").alias("piece_no"),
+    )
+
+
 def tensor_summaries(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per tensor: ``shape``, ``n_values``, whether it ``is_whole``, and two checksums.
 
@@ -248,10 +293,8 @@ def state_chunks(shared_state, spark: SparkSession) -> DataFrame:
     def chunks(state: TrainingState) -> Iterator[dict]:
         slots = {"value": state.model.values} | ({"m": state.m, "v": state.v} if state.step else {})
         for slot, vector in slots.items():
-            for param, tensor in state.model.tensors(vector.astype(np.float32, copy=False)).items():
-                for number, start in enumerate(range(0, tensor.size, CHUNK_VALUES)):
-                    values = tensor.ravel()[start : start + CHUNK_VALUES]
-                    yield dict(zip(WEIGHT_COLUMNS, (param, slot, tensor.shape, number, values)))
+            floats = vector.astype(np.float32, copy=False)
+            yield from tensor_chunks(slot, state.model.tensors(floats))
 
     def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in (task for batch in batches for task in batch["id"].to_pylist()):

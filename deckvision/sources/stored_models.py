@@ -1,11 +1,12 @@
 """Models that stay in their weight table. Only the table's address is sent to the executors."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow.parquet as pq
 
+from deckvision.networks.architectures import check_shapes
 from deckvision.networks.model import Model, ModelSpec
 from deckvision.operators.weights import WEIGHT_COLUMNS, whole_tensors
 from deckvision.sources.folders import resolve
@@ -17,12 +18,14 @@ class StoredModel(ModelSpec):
     worker can hold. Scoring takes it wherever it takes a ``Model``.
 
     ``location`` is the qualified path of a weight table. If that holds several checkpoints,
-    ``checkpoint_id`` says which one is meant.
+    ``checkpoint_id`` says which one is meant. The ``changed`` tensors travel with the address, and
+    stand in for the stored ones of their names, which lose their moments.
     """
 
     location: str
     checkpoint_id: int | None = None
     dtype: type = np.float32
+    changed: dict[str, np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spec: ModelSpec, location: str, **options) -> "StoredModel":
@@ -47,8 +50,11 @@ class StoredModel(ModelSpec):
         vectors = {slot: np.zeros(size, self.dtype) for slot, size in sizes.items()}
         views = {slot: self.tensors(vector) for slot, vector in vectors.items()}
         for slot, param, _, pieces in whole_tensors(chunks, by="slot"):
-            if param in views[slot]:
+            if param in views[slot] and param not in self.changed:
                 np.concatenate(pieces, out=views[slot][param].ravel())
+        if "value" in slots:
+            for param, tensor in self.changed.items():
+                views["value"][param][...] = tensor
         return list(vectors.values())
 
     @cached_property
@@ -58,3 +64,16 @@ class StoredModel(ModelSpec):
 
 
 AnyModel = Model | StoredModel
+
+
+def with_tensors(model: AnyModel, tensors: dict[str, np.ndarray]) -> AnyModel:
+    """The model with a few tensors replaced, or a ValueError if they do not fit its network.
+
+    The given model is left as it is, and a stored one is not read.
+    """
+    if isinstance(model, Model):
+        weights = model.weights | tensors
+        return Model.of(model.network, model.preprocessing, weights, model.values.dtype)
+    shapes = model.shapes | {param: tensor.shape for param, tensor in tensors.items()}
+    check_shapes(model.network, model.preprocessing.side, shapes)
+    return replace(model, shapes=shapes, changed=model.changed | tensors)

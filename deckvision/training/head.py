@@ -2,13 +2,12 @@
 
 import logging
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckvision.networks.model import Model
-
 log = logging.getLogger(__name__)
 
 PENALTY = 1e-3
@@ -49,10 +48,9 @@ def predict_with_head(features: DataFrame, head: LogisticRegressionModel) -> Dat
     return predicted.select(*kept, F.col("prediction").cast("int").alias("pred"))
 
 
-def with_head(backbone: Model, head: LogisticRegressionModel) -> Model:
-    """One model of the unchanged backbone and the fitted layer."""
-    tensors = backbone.weights | {
-        f"{backbone.head}.weight": head.coefficientMatrix.toArray(),
-        f"{backbone.head}.bias": head.interceptVector.toArray(),
+def head_tensors(head: LogisticRegressionModel, layer: str) -> dict[str, np.ndarray]:
+    """The fitted values as the tensors of a dense layer of this name."""
+    return {
+        f"{layer}.weight": head.coefficientMatrix.toArray(),
+        f"{layer}.bias": head.interceptVector.toArray(),
     }
-    return Model.of(backbone.network, backbone.preprocessing, tensors, backbone.values.dtype)

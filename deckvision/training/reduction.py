@@ -1,70 +1,113 @@
-"""Summing model-sized vectors over the partitions of a table."""
+"""Adding up the tasks' gradients, and applying the optimizer where the sums arrive.
+
+Adam treats every weight by itself, so its state can be divided among the executors (Rajbhandari
+et al. 2020). One shuffle brings together a chunk's values, its moments and each task's gradient for
+it. No process holds the whole of the moments, and nothing of a model's size is fetched.
+"""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from deckvision.networks.model import AdamW, ModelSpec, TrainingState, is_trained
+from deckvision.operators.weights import MOMENT_SLOTS, tensor_chunks
 from deckvision.runtime import map_batches
 
-Vectors = dict[str, np.ndarray]
-
-SLICES = "name string, slice_no bigint, task bigint, dtype string, data binary"
-SLICE_ORDER = ("name", "slice_no", "task")
-MAX_SLICE_BYTES = 2**20
-
-# The most that any one process adds up. The more tasks there are, the finer vectors are sliced.
-MAX_SUMMED_BYTES = 64 * 2**20
-
-
-def _row(name: str, slice_no: int, task: int, values: np.ndarray) -> pa.RecordBatch:
-    row = {"name": name, "slice_no": slice_no, "task": task, "dtype": values.dtype.name}
-    return pa.RecordBatch.from_pylist([row | {"data": values.tobytes()}])
-
-
-def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray]]:
-    """The sum of each slice in sorted rows, holding one slice at a time."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for key, parts in groupby(rows, key=lambda row: (row["name"], row["slice_no"], row["dtype"])):
-        name, slice_no, dtype = key
-        total = np.frombuffer(next(parts)["data"], dtype).astype(np.float64)
-        for part in parts:
-            total += np.frombuffer(part["data"], dtype)
-        yield name, slice_no, total.astype(dtype)
-
-
-def sum_over_partitions(
-    df: DataFrame,
-    compute: Callable[[Iterator[pa.RecordBatch]], Vectors],
+# One row per task and chunk; the task's number is its piece_no.
+TERMS = "param string, chunk_no bigint, sums binary, piece_no bigint, n bigint, loss_sum double"
+
+# A weight table in double precision. Only the values of trained tensors have the last three.
+UPDATED = (
+    "param string, slot string, shape array<int>, chunk_no int, vals array<double>, "
+    "loss double, gradient_squares double, change_squares double"
+)
+
+CHUNK_KEY = ("param", "chunk_no")
+CHUNKS_PER_BATCH = 64
+SUMMED_BYTES_PER_TASK = 64 * 2**20
+
+
+def terms(spec: ModelSpec, sums: np.ndarray, n: int, loss_sum: float) -> Iterator[pa.RecordBatch]:
+    """A task's rows of ``TERMS``. ``sums`` is laid out like the model's values, and holds the sums
+    over ``n`` samples of the gradient and of the running statistics that their batches reached."""
+    tallies = {"piece_no": TaskContext.get().partitionId(), "n": n, "loss_sum": loss_sum}
+    rows = (
+        {"param": row["param"], "chunk_no": row["chunk_no"], "sums": row["vals"].tobytes()}
+        | tallies
+        for row in tensor_chunks("sums", spec.tensors(sums))
+    )
+    return map(pa.RecordBatch.from_pylist, batched(rows, CHUNKS_PER_BATCH))
+
+
+def _updated_chunk(
+    param: str, rows: Iterator[dict], spec: ModelSpec, optimizer: AdamW, step: int
+) -> list[dict]:
+    """A chunk's slots after the update, from its terms and the pieces of its state."""
+    pieces, total, n, loss_sum = defaultdict(list), 0.0, 0, 0.0
+    for row in rows:
+        if row["sums"] is None:
+            pieces[row["slot"]].append(row["vals"].values.to_numpy())
+        else:
+            total += np.frombuffer(row["sums"])
+            n, loss_sum = n + row["n"], loss_sum + row["loss_sum"]
+    mean = total / n
+    if not is_trained(param):
+        return [{"slot": "value", "vals": mean}]
+    held = {slot: np.concatenate(own, dtype=np.float64) for slot, own in pieces.items()}
+    values = held["value"].copy()
+    moments = [held.get(slot, np.zeros(len(values))) for slot in MOMENT_SLOTS]
+    optimizer.update(TrainingState(spec.with_values(values), *moments, step), mean)
+    measures = {
+        "loss": loss_sum / n,
+        "gradient_squares": np.square(mean).sum(),
+        "change_squares": np.square(values - held["value"]).sum(),
+    }
+    others = ({"slot": slot, "vals": moment} for slot, moment in zip(MOMENT_SLOTS, moments))
+    return [{"slot": "value", "vals": values} | measures, *others]
+
+
+def apply_gradients(
+    gradients: DataFrame,
     tasks: int,
-    bytes_per_task: int,
-) -> Vectors:
-    """Run ``compute`` on each of the ``tasks`` partitions and add up the vectors of equal name.
-
-    Unless they are small all together, slices of the vectors are summed on the executors and
-    only one copy is fetched. Terms are added in task order, so a repeated job gives the same bits.
+    pieces: DataFrame,
+    model: ModelSpec,
+    optimizer: AdamW,
+    step: int,
+) -> DataFrame:
+    """The ``UPDATED`` table after one update along the mean of the ``TERMS`` of so many ``tasks``.
+
+    ``pieces`` is the state after ``step`` updates, cut as by ``aligned_pieces``; moments that it
+    lacks are zero. Running statistics become the mean of their terms. Terms are added in task
+    order and one at a time, so the bits do not depend on how the chunks are divided among tasks.
     """
-    slice_bytes = min(MAX_SLICE_BYTES, MAX_SUMMED_BYTES // tasks)
-    reducers = math.ceil(tasks * bytes_per_task / MAX_SUMMED_BYTES)
-
-    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for name, vector in compute(batches).items():
-            size = math.ceil(slice_bytes / vector.itemsize)
-            for slice_no, start in enumerate(range(0, len(vector), size)):
-                yield _row(name, slice_no, task, vector[start : start + size])
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_row(name, slice_no, 0, total) for name, slice_no, total in _totals(batches))
-
-    slices = map_batches(df, sliced, SLICES)
-    if reducers > 1:
-        by_slice = slices.repartition(reducers, "name", "slice_no")
-        slices = map_batches(by_slice.sortWithinPartitions(*SLICE_ORDER), summed, SLICES)
-    fetched = slices.toArrow().sort_by([(name, "ascending") for name in SLICE_ORDER])
-    vectors = groupby(_totals(fetched.to_batches()), key=lambda total: total[0])
-    return {name: np.concatenate([total[2] for total in totals]) for name, totals in vectors}
+    spec = ModelSpec(model.network, model.preprocessing, model.shapes)
+    schema = to_arrow_schema(StructType.fromDDL(UPDATED))
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            row | {"vals": values}
+            for batch in batches
+            for row, values in zip(batch.drop_columns("vals").to_pylist(), batch["vals"])
+        )
+        records = (
+            {"param": param, "shape": spec.shapes[param], "chunk_no": number} | slot
+            for (param, number), own in groupby(rows, itemgetter(*CHUNK_KEY))
+            for slot in _updated_chunk(param, own, spec, optimizer, step)
+        )
+        for lot in batched(records, CHUNKS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(lot, schema)
+
+    n_bytes = 8 * spec.size * (tasks + 1 + len(MOMENT_SLOTS))
+    state = pieces.select(*CHUNK_KEY, "piece_no", "slot", "vals")
+    both = gradients.unionByName(state, allowMissingColumns=True)
+    dealt = both.repartition(math.ceil(n_bytes / SUMMED_BYTES_PER_TASK), *CHUNK_KEY)
+    return map_batches(dealt.sortWithinPartitions(*CHUNK_KEY, "piece_no"), update, UPDATED)

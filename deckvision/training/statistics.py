@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckvision.networks.layers import NORM_MOMENTUM, BatchNorm, Pass
-from deckvision.networks.model import Model
+from deckvision.networks.model import is_trained
 from deckvision.operators.batching import assign_batches
 from deckvision.operators.pictures import PICTURE_COLUMNS, pictures_in
 from deckvision.operators.scoring import stack_size
 from deckvision.runtime import broadcasting, local_table, map_batches, materialize, task_count
+from deckvision.sources.stored_models import AnyModel, with_tensors
 
 STATISTICS = "layer string, channel int, n_values bigint, running_mean double, running_var double"
 
@@ -23,7 +24,7 @@ def channel_statistics(pictures: DataFrame, shared: Broadcast, layer: str) -> Da
     """Count, mean and unbiased variance of each channel entering a broadcast model's layer."""
 
     def power_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared.value.loaded
         (channels,) = model.shapes[f"{layer}.weight"]
         n, total, squares = np.zeros(channels, np.int64), np.zeros(channels), np.zeros(channels)
         arrays = (pixels for batch in batches for pixels in pictures_in(batch))
@@ -49,30 +50,33 @@ def channel_statistics(pictures: DataFrame, shared: Broadcast, layer: str) -> Da
     )
 
 
-def refresh_statistics(pictures: DataFrame, model: Model) -> tuple[Model, DataFrame]:
-    """A copy of the model whose batch norms describe these pictures, and the new statistics.
+def refresh_statistics(
+    pictures: DataFrame, model: AnyModel
+) -> tuple[dict[str, np.ndarray], DataFrame]:
+    """The running statistics that describe these pictures, as named tensors and as a table.
 
     There is one pass per batch norm, since each sees the earlier ones' new statistics. Without
-    pictures, nothing changes and the table is empty.
+    pictures, both are empty.
     """
     norms = [layer.name for layer in model.chain.layers if isinstance(layer, BatchNorm)]
     if len(norms) != sum(param.endswith(".running_mean") for param in model.shapes):
         raise ValueError(f"the {model.network} network has batch norms inside branches")
-    spark, model, found = pictures.sparkSession, model.copy(), []
+    spark, tensors, found = pictures.sparkSession, {}, []
     pictures = pictures.select(*PICTURE_COLUMNS)
     for layer in norms:
-        with broadcasting(spark, model) as shared:
-            rows = channel_statistics(pictures, shared, layer).collect()
-        for row in rows:
-            for statistic in ("running_mean", "running_var"):
-                model.weights[f"{layer}.{statistic}"][row.channel] = row[statistic]
+        with broadcasting(spark, with_tensors(model, tensors)) as shared:
+            rows = sorted(channel_statistics(pictures, shared, layer).collect())
+        if not rows:
+            break
+        for statistic in ("running_mean", "running_var"):
+            tensors[f"{layer}.{statistic}"] = np.array([row[statistic] for row in rows])
         found += rows
-    return model, local_table(spark, found, STATISTICS).coalesce(1)
+    return tensors, local_table(spark, found, STATISTICS).coalesce(1)
 
 
 def pass_in_training_mode(
-    samples: DataFrame, n: int, size: int, model: Model
-) -> tuple[DataFrame, Model]:
+    samples: DataFrame, n: int, size: int, model: AnyModel
+) -> tuple[DataFrame, AnyModel]:
     """``row_id``, ``label`` and ``logits`` for the complete batches of ``n`` numbered samples when
     batch norms use each batch's own statistics, and the model that this pass leaves behind.
 
@@ -81,7 +85,8 @@ def pass_in_training_mode(
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value.copy()
+        stored = shared.value.loaded
+        own = stored.copy()
         running, training = own.values[own.trained_size :], Pass(own.weights, gradients={})
         rows = (
             pair
@@ -90,7 +95,8 @@ def pass_in_training_mode(
         )
         for group in batched(rows, size):
             keys, pictures = zip(*group)
-            running.fill(0)
+            # What remains of the stored statistics comes in with the first batch.
+            running[:] = stored.values[own.trained_size :] if keys[0]["batch_no"] == 0 else 0
             logits = own.chain.apply(own.inputs(pictures), training)[0].T.tolist()
             # The batch's first row carries what the batch adds to the running statistics.
             moves = [running.tolist()] + [[]] * (len(keys) - 1)
@@ -107,11 +113,14 @@ def pass_in_training_mode(
     with broadcasting(samples.sparkSession, model) as shared:
         passed = materialize(map_batches(dealt, score, schema))
 
-    n_batches, moved = n // size, model.copy()
-    running = moved.values[moved.trained_size :]
-    running *= (1 - NORM_MOMENTUM) ** n_batches
-    weight = F.pow(F.lit(1 - NORM_MOMENTUM), n_batches - 1 - F.col("batch_no"))
+    weight = F.pow(F.lit(1 - NORM_MOMENTUM), n // size - 1 - F.col("batch_no"))
     moves = passed.select("batch_no", F.posexplode("moves"))
-    for place, move in moves.groupBy("pos").agg(F.sum(weight * F.col("col"))).collect():
-        running[place] += move
-    return passed.select("row_id", F.col("label").cast("int"), "logits"), moved
+    totals = sorted(moves.groupBy("pos").agg(F.sum(weight * F.col("col"))).collect())
+    running, first = np.array([total for _, total in totals]), model.trained_size
+    tensors = {
+        param: running[span.start - first : span.stop - first]
+        for param, span in model.spans.items()
+        if totals and not is_trained(param)
+    }
+    answers = passed.select("row_id", F.col("label").cast("int"), "logits")
+    return answers, with_tensors(model, tensors)

@@ -1,9 +1,15 @@
-"""Exact data-parallel training: all samples contribute to one gradient, then one update is made."""
+"""Exact data-parallel training: all samples contribute to one gradient, then one update is made.
+
+An update is one Spark query, from one weight table to the next:
+
+    batches -> a gradient per task -> shuffle by chunk, with the state -> optimizer -> write
+
+Of its result, only the loss and two norms per layer are fetched.
+"""
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import nullcontext
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,11 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckvision.networks.architectures import layer_of
-from deckvision.networks.model import AdamW, Gradient, Model, TrainingState
+from deckvision.networks.model import AdamW, Gradient
+from deckvision.operators.weights import MOMENT_SLOTS, WEIGHT_COLUMNS, aligned_pieces, layer_name
 from deckvision.presets import TRAIN, Preset
-from deckvision.runtime import broadcasting, cached, cores, local_table
-from deckvision.training.reduction import Vectors, sum_over_partitions
+from deckvision.runtime import (
+    broadcasting,
+    cached,
+    cores,
+    local_table,
+    map_batches,
+    temporary_folder,
+)
+from deckvision.sources.folders import qualify
+from deckvision.sources.outputs import write_table
+from deckvision.sources.stored_models import AnyModel, StoredModel
+from deckvision.training.reduction import TERMS, apply_gradients, terms
 from deckvision.training.samples import SAMPLE_COLUMNS, Samples, minibatches
 
 # Every task returns a whole gradient, so tasks are made long; but one is also what a lost
@@ -62,79 +78,87 @@ def interleaved_batches(samples: DataFrame, n: int, size: int) -> Batches:
 
 
 @dataclass(frozen=True)
-class Step:
-    """The state after an update, the mean loss before it, and Euclidean norms per layer."""
+class State:
+    """A model to compute with, and the table of its values and moments after ``step`` updates."""
 
-    state: TrainingState
-    loss: float
-    gradient_norms: dict[str, float]
-    change_norms: dict[str, float]
+    model: AnyModel
+    table: DataFrame
+    step: int
+    has_even_chunks: bool = False
 
+    def pieces(self) -> DataFrame:
+        """The table as the optimizer takes it. Before the first update, moments do not count."""
+        slots = ["value", *MOMENT_SLOTS] if self.step else ["value"]
+        own = self.table.where(F.col("slot").isin(slots))
+        return own.withColumn("piece_no", F.lit(0)) if self.has_even_chunks else aligned_pieces(own)
 
-def _layer_norms(model: Model, vector: np.ndarray) -> dict[str, float]:
-    squares = defaultdict(float)
-    for param, tensor in model.tensors(vector).items():
-        squares[layer_of(param)] += float(np.vdot(tensor, tensor))
-    return {layer: math.sqrt(total) for layer, total in squares.items()}
+    def weights(self) -> DataFrame:
+        """The table in the 32-bit floats of a checkpoint."""
+        floats = self.table.withColumn("vals", F.col("vals").cast("array<float>"))
+        return floats.select(*WEIGHT_COLUMNS)
 
 
-def synchronous_step(batches: Batches, start: TrainingState, optimizer: AdamW) -> Step:
+def synchronous_step(
+    batches: Batches, start: State, optimizer: AdamW, path: str
+) -> tuple[State, DataFrame]:
     """One update along the gradient of the mean cross-entropy over all samples, without dropout.
 
+    Returns the new state, written to ``path`` in double precision, and for each ``layer`` the mean
+    ``loss`` before the update and the Euclidean ``gradient_norm`` and ``change_norm``.
+
     Batch norms use each batch's own statistics, and their running statistics move once, towards
     the mean over the batches. The number of tasks changes nothing but the order of a sum.
     """
 
-    def differentiate(rows: Iterator[pa.RecordBatch]) -> Vectors:
-        stored = shared.value
+    def differentiate(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = shared.value.loaded
         gradient, trained = Gradient(stored.copy()), stored.trained_size
         running = gradient.model.values[trained:]
-        sums = {
-            "gradient": np.zeros(trained),
-            "running": np.zeros(len(running)),
-            "tally": np.zeros(2),
-        }
+        sums, n, loss_sum = np.zeros(stored.size), 0, 0.0
         for pictures, labels in minibatches(rows, size):
             running[:] = stored.values[trained:]
             loss, _ = gradient.compute(pictures, labels)
-            sums["gradient"] += gradient.vector * len(labels)
-            sums["running"] += running * len(labels)
-            sums["tally"] += len(labels), loss * len(labels)
-        return sums
-
-    size, model = batches.size, start.model
-    with broadcasting(batches.rows.sparkSession, model) as shared:
-        sums = sum_over_partitions(
-            batches.rows, differentiate, batches.tasks, 8 * model.values.size
-        )
-    n, loss_sum = sums["tally"].tolist()
-    gradient = (sums["gradient"] / n).astype(model.values.dtype)
-    state = optimizer.update(start.copy(), gradient)
-    change = (state.model.values - model.values)[: len(gradient)]
-    if "running" in sums:
-        state.model.values[len(gradient) :] = sums["running"] / n
-    return Step(state, loss_sum / n, _layer_norms(model, gradient), _layer_norms(model, change))
-
-
+            sums[:trained] += gradient.vector * len(labels)
+            sums[trained:] += running * len(labels)
+            n, loss_sum = n + len(labels), loss_sum + loss * len(labels)
+        return terms(stored, sums, n, loss_sum)
+
+    spark, size, model = batches.rows.sparkSession, batches.size, start.model
+    with broadcasting(spark, model) as shared:
+        parts = map_batches(batches.rows, differentiate, TERMS)
+        table = apply_gradients(parts, batches.tasks, start.pieces(), model, optimizer, start.step)
+        updated = write_table(table, path)
+    report = updated.groupBy(layer_name(F.col("param")).alias("layer")).agg(
+        F.max("loss").alias("loss"),
+        F.sqrt(F.sum("gradient_squares")).alias("gradient_norm"),
+        F.sqrt(F.sum("change_squares")).alias("change_norm"),
+    )
+    reached = StoredModel.of(model, qualify(spark, path), dtype=np.float64)
+    return State(reached, updated, start.step + 1, has_even_chunks=True), report
+
+
+@contextmanager
 def train_synchronously(
-    samples: Samples, state: TrainingState, preset: Preset, updates: int
-) -> tuple[TrainingState, DataFrame]:
+    samples: Samples, state: State, preset: Preset, updates: int
+) -> Iterator[tuple[State, DataFrame]]:
     """Make updates over the whole train split, and report each layer by layer.
 
-    Batch norms need complete batches. Without them, batches only cut up the sum, and every sample
-    takes part. If there is nothing to train on, the state stays and the report is empty.
+    The last state lies in the shared folder until leaving; each earlier one goes once the next is
+    written. Batch norms need complete batches. Without them, batches only cut up the sum, and every
+    sample takes part. If there is nothing to train on, the state stays and the report is empty.
     """
     train, n, size = samples.split(TRAIN), samples.size(TRAIN), preset.batch_size
-    has_norms = state.model.trained_size < state.model.values.size
+    spark, has_norms = train.sparkSession, state.model.trained_size < state.model.size
+    if n < (size if has_norms else 1):
+        yield state, local_table(spark, [], STEP_REPORT)
+        return
+    batches = (interleaved_batches if has_norms else consecutive_batches)(train, n, size)
     report = []
-    if n >= (size if has_norms else 1):
-        batches = (interleaved_batches if has_norms else consecutive_batches)(train, n, size)
-        with cached(batches.rows) if updates > 1 else nullcontext():
-            for number in range(1, updates + 1):
-                step = synchronous_step(batches, state, preset.optimizer)
-                state = step.state
-                report += [
-                    (number, layer, n, n // size, step.loss, norm, step.change_norms[layer])
-                    for layer, norm in step.gradient_norms.items()
-                ]
-    return state, local_table(train.sparkSession, report, STEP_REPORT).coalesce(1)
+    with cached(batches.rows) if updates > 1 else nullcontext(), ExitStack() as newest:
+        for number in range(1, updates + 1):
+            with newest.pop_all():
+                path = f"{newest.enter_context(temporary_folder(spark, 'update'))}/state"
+                state, layers = synchronous_step(batches, state, preset.optimizer, path)
+            for layer, *measures in sorted(layers.collect()):
+                report.append((number, layer, n, n // size, *measures))
+        yield state, local_table(spark, report, STEP_REPORT).coalesce(1)

@@ -1,4 +1,4 @@
-"""Epochs, reductions and whole runs, on a tiny network and made-up pictures."""
+"""Epochs and whole runs, on a tiny network and made-up pictures."""
 
 import shutil
 from dataclasses import replace
@@ -11,7 +11,7 @@ from deckvision.networks.model import AdamW, Gradient, TrainingState
 from deckvision.operators.weights import CheckpointError, state_chunks
 from deckvision.presets import RANK
 from deckvision.training import blocks as block_shuffle
-from deckvision.training import fit, outer, reduction
+from deckvision.training import fit, outer
 from deckvision.training.epochs import Measures, train_epoch
 from deckvision.training.runs import Run, Start
 from deckvision.training.samples import staged_samples
@@ -180,22 +180,6 @@ def test_the_merge_gives_the_same_bits_in_any_number_of_tasks(spark, blocks, tmp
     assert whole[1:] == divided[1:] and all(map(np.array_equal, whole[0], divided[0]))
 
 
-@pytest.mark.parametrize("claimed_bytes", [52, 2**24], ids=["fetched", "summed by executors"])
-def test_vectors_are_summed_over_partitions(spark, monkeypatch, claimed_bytes):
-    monkeypatch.setattr(reduction, "MAX_SLICE_BYTES", 16)
-
-    def compute(batches):
-        total = sum(sum(batch["id"].to_pylist()) for batch in batches)
-        return {"long": np.arange(11, dtype=np.float32) * total, "short": np.ones(1)}
-
-    sums = reduction.sum_over_partitions(
-        spark.range(100, numPartitions=13), compute, 13, claimed_bytes
-    )
-    assert sums["long"].dtype == np.float32
-    assert sums["long"].tolist() == [4950 * i for i in range(11)]
-    assert sums["short"].tolist() == [13]
-
-
 def test_history_and_checkpoints_describe_each_epoch(spark, samples, out):
     run = Run(spark, out, "tiny")
     fit.fit(samples, start_of(spark, WITH_DROPOUT), WITH_DROPOUT, run)
