@@ -2,7 +2,8 @@
 
 The suffix tree of the corpus, over words, is never whole in one place:
 
-1. Anchors rule out the suffixes that cannot share enough words with another document.
+1. Anchors rule out the suffixes that cannot share enough words with another document. Of equal
+   stretches of text among the rest, the first stands for all.
 2. Prefixes are counted, and lengthened wherever too many suffixes start with them.
 3. The suffixes go to memory-sized groups by these prefixes, and each group builds its subtrees.
 4. Deep internal nodes that cannot be extended to the left are the maximal repeats.
@@ -105,14 +106,16 @@ def _repeat_masks(texts: DataFrame, min_words: int, group_suffixes: int, stage:
     with workspace(texts, "anchors") as briefly:
         runs = briefly(_word_runs(texts, min_words))
         wanted, n_windows = stage(_shared_runs(runs)), _count_windows(runs)
-    stretches = stage(_stretches(texts, wanted, min_words))
+    with workspace(texts, "stretches") as briefly:
+        distinct, copies = _part_copies(_stretches(texts, wanted, min_words), briefly)
+        stretches = stage(distinct)
+        masks = [stage(_as_masks(_whole_repeats(copies, min_words), min_words))]
     n_suffixes = _count_windows(stretches)
     plan = _plan_prefixes(stretches, min_words, n_suffixes, group_suffixes)
 
     corpora = n_suffixes * (min_words + LOOKAHEAD + 1) / n_windows
     n_waves = min(int(np.ceil(corpora / WAVE_CORPORA)), plan.n_groups)
     n_tasks = partitions_for(texts, plan.n_groups // n_waves, 4)
-    masks = []
     with broadcasting(texts.sparkSession, plan) as shared:
         for wave in range(n_waves):
             blocks = _deal_suffixes(stretches, shared, wave, n_waves).repartition(n_tasks, "group")
@@ -180,6 +183,29 @@ def _stretches(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame
     return map_batches(texts.join(wanted, rows.KEY), extract, schema)
 
 
+def _part_copies(stretches: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The stretches that no earlier document has whole, and their later copies, told by SHA-256.
+
+    A copy would only put a leaf beside each of the first one's, and change no node's first
+    document. So it stays out of the trees, which grow with the distinct text alone.
+    """
+    named = stage(stretches.withColumn("digest", F.unhex(F.sha2("text", 256))))
+    firsts = stage(named.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    # The id is part of the key, so the copies of one stretch do not meet in one task.
+    key = ["doc_id", "digest"]
+    return named.join(firsts, key, "semi").drop("digest"), named.join(firsts, key, "anti")
+
+
+def _whole_repeats(stretches: DataFrame, min_words: int) -> DataFrame:
+    """Stretches that are repeats from end to end, in parts whose windows fit one mask."""
+    edges = f"sequence(start - start % {_MASK_WORDS}, start + n_windows - 1, {_MASK_WORDS})"
+    parts = stretches.withColumn("edge", F.explode(F.expr(edges)))
+    start = F.greatest("start", "edge")
+    stop = F.least(F.col("start") + F.col("n_windows"), F.col("edge") + _MASK_WORDS)
+    n_words = stop - start + min_words - 1
+    return parts.select(*rows.KEY, start.alias("start"), n_words.alias("n_words"))
+
+
 class _Suffixes:
     """The suffixes of a batch of stretches that have at least ``min_words`` words."""
 

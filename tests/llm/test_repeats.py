@@ -76,14 +76,38 @@ def test_passages_of_earlier_documents_go(
     assert results(found) == tally(wanted)
 
 
-def test_a_crowded_passage_takes_nothing_from_another_with_its_hash(spark):
+@pytest.fixture
+def plans(monkeypatch) -> list[tuple]:
+    """For each removal of passages: the suffixes in its trees, and whether a node was crowded."""
+    made, plan_prefixes = [], suffix_trees._plan_prefixes
+
+    def watched(stretches, min_words, n_suffixes, group_suffixes):
+        plan = plan_prefixes(stretches, min_words, n_suffixes, group_suffixes)
+        made.append((n_suffixes, plan.has_crowded_nodes))
+        return plan
+
+    monkeypatch.setattr(suffix_trees, "_plan_prefixes", watched)
+    return made
+
+
+def test_later_copies_go_whole_and_add_no_suffixes(spark, plans):
+    words = [f"w{number}" for number in range(212)]
+    rows = [(doc_id, " \n"[doc_id % 2].join(words)) for doc_id in range(300)]
+    found = remove_repeated_passages(documents(spark, [*rows, (0, "\t".join(words))]))
+    assert [row.n_removed for row in sorted(found.collect())] == [0, 0] + [212] * 299
+    assert plans == [(2 * 200, False)]
+
+
+def test_a_crowded_passage_takes_nothing_from_another_with_its_hash(spark, plans):
     # These two words are made up so that their hashes collide.
     endings = ['R}"\x7f[\x7f_', "b\x1b\x03i\x00\x11\x03J"]
     assert len(set(suffix_trees._Words(pa.array(endings)).hashes)) == 1
     common, other = (f"{prose(12, 0)} {ending}" for ending in endings)
-    docs = documents(spark, list(enumerate([common] * 50 + [other] * 2)))
+    longer = [f"{common} w{number}" for number in range(50)]
+    docs = documents(spark, list(enumerate([common] * 50 + longer * 2 + [other] * 2)))
     found = remove_repeated_passages(docs, 13, group_suffixes=40).orderBy("doc_id").collect()
-    assert [row.n_removed for row in found] == [0] + [13] * 49 + [0, 13]
+    assert [row.n_removed for row in found] == [0] + [13] * 99 + [14] * 50 + [0, 13]
+    assert plans == [(102, True)]
 
 
 def test_prefixes_grow_until_groups_fit(spark):
