@@ -247,3 +247,19 @@ class TestSampleStore:
         assert load(rows, files) == first
         plan = final_plan(SampleStore(spark, out).read().where(F.col("split") == "test"))
         assert "= test)], PushedFilters" in plan and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("is_normalized", [False, True])
+def test_tensors_are_compressed_without_losing_a_bit(spark, is_normalized):
+    how = Preprocessing(256, is_normalized)
+    given = [noise(4, 4).repeat(12, axis=0).repeat(9, axis=1), noise(300, 270)]
+    rows = [(*pixels.shape[:2], pixels.tobytes()) for pixels in given]
+    decoded = local_table(spark, rows, "height int, width int, pixels binary").coalesce(1)
+    made = [row.tensor for row in pictures.images_to_tensors(decoded, how).collect()]
+    wanted = np.empty((3, 256, 256), "<f4")
+    for tensor, pixels in zip(made, given, strict=True):
+        tensors._resize_into(wanted, pixels, how)
+        assert tensors.to_numpy(tensor).tobytes() == wanted.tobytes()
+    assert len(made[0][1]) < wanted.nbytes / 10
+    plain = {"shape": wanted.shape, "float32": wanted.tobytes()}
+    assert np.array_equal(tensors.to_numpy(plain), wanted)
