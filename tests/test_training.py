@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from deckvision import runtime
 from deckvision.networks.model import AdamW, Gradient, TrainingState
 from deckvision.operators.weights import CheckpointError, state_chunks
 from deckvision.presets import RANK
@@ -313,3 +314,18 @@ def test_a_split_without_a_batch_is_an_error(spark, samples, out, batch_size, sp
     preset = replace(TINY, batch_size=batch_size)
     with pytest.raises(ValueError, match=f"the {split} split has .* too few for a batch"):
         fit.fit(samples, start_of(spark, TINY), preset, Run(spark, out, "tiny"))
+
+
+def test_workers_beyond_the_cores_share_tasks_in_every_leg(spark, blocks, tmp_path, monkeypatch):
+    preset, tasks = replace(TINY, workers=4, sync_every=1), []
+    wanted = first_epoch(spark, blocks, preset, str(tmp_path / "apart"))
+
+    def counted(dealt, *arguments):
+        tasks.append(dealt.rdd.getNumPartitions())
+        return runtime.map_batches(dealt, *arguments)
+
+    monkeypatch.setattr("deckvision.training.epochs.cores", lambda _: 2)
+    monkeypatch.setattr("deckvision.training.epochs.map_batches", counted)
+    found = first_epoch(spark, blocks, preset, str(tmp_path / "shared"))
+    assert tasks == [2, 2]
+    assert found[1:] == wanted[1:] and np.array_equal(found[0], wanted[0])
