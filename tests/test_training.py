@@ -329,3 +329,9 @@ def test_workers_beyond_the_cores_share_tasks_in_every_leg(spark, blocks, tmp_pa
     found = first_epoch(spark, blocks, preset, str(tmp_path / "shared"))
     assert tasks == [2, 2]
     assert found[1:] == wanted[1:] and np.array_equal(found[0], wanted[0])
+
+
+def test_a_shard_is_not_looked_up_again_for_every_block(blocks, monkeypatch):
+    wanted = [labels.tolist() for _, labels in blocks.batches([0, 24, 48], 0)]
+    monkeypatch.setattr(block_shuffle, "fs", None)
+    assert [labels.tolist() for _, labels in blocks.batches([0, 24, 48], 0)] == wanted
