@@ -23,9 +23,9 @@ from deckvision.networks.architectures import COLOUR_CHANNELS
 from deckvision.operators.joins import likely_partners, salt
 from deckvision.runtime import (
     broadcast_if_small,
-    cores,
     local_if_small,
     map_batches,
+    picture_tasks,
     spread,
     task_count,
 )
@@ -42,16 +42,18 @@ def attach_images(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each row the columns of the file with its ``path``, and whether it ``has_file``.
 
     Rows that measure small are broadcast to the scan of the files, and only the wanted files move.
-    More rows are joined with hot paths salted, and end in as many partitions as the files have
-    splits. The pictures of a folder or a Parquet table take no part in that join: the wanted ones
-    are read afterwards, by the tasks that need them. Content that cannot be looked up, because a
-    plan computes it or only Spark can open its source, goes through the shuffle. A Bloom filter of
-    the rows' paths drops unwanted files before it.
+    More rows are joined with hot paths salted. The pictures of a folder or a Parquet table take no
+    part in that join: the wanted ones are read afterwards, by the tasks that need them. Content
+    that cannot be looked up, because a plan computes it or only Spark can open its source, goes
+    through the shuffle. A Bloom filter of the rows' paths drops unwanted files before it.
+
+    The partitions grow in number with the rows, and after a join also with the files' splits.
     """
     rows = local_if_small(rows)
+    tasks = picture_tasks(rows.sparkSession, rows.count())
     if rows.isLocal():
-        return _attach_to_few(rows, files)
-    tasks, keys = task_count(files), ["path", "_salt"]
+        return _attach_to_few(rows, files, tasks)
+    tasks, keys = max(tasks, task_count(files)), ["path", "_salt"]
     if is_addressable(files):
         left, right = salt(rows, places(files), ["path"])
         located = left.join(right, keys, "left").withColumn("has_file", F.isnotnull("_place"))
@@ -62,12 +64,12 @@ def attach_images(rows: DataFrame, files: DataFrame) -> DataFrame:
     return left.hint("merge").join(right, keys, "left").drop("_salt").fillna({"has_file": False})
 
 
-def _attach_to_few(rows: DataFrame, files: DataFrame) -> DataFrame:
+def _attach_to_few(rows: DataFrame, files: DataFrame, tasks: int) -> DataFrame:
     found = files.join(F.broadcast(rows), "path").withColumn("has_file", F.lit(True))
     stored = files.select("path").join(F.broadcast(rows.select("path")), "path", "left_semi")
     lacking = rows.join(F.broadcast(stored), "path", "left_anti")
     joined = lacking.withColumn("has_file", F.lit(False)).unionByName(found, True)
-    return joined.repartition(cores(rows.sparkSession), F.xxhash64(*rows.columns))
+    return joined.repartition(tasks, F.xxhash64(*rows.columns))
 
 
 def _extended(df: DataFrame, dropped: str, added: str) -> tuple[StructType, pa.Schema]:

@@ -227,3 +227,15 @@ def test_a_hot_path_is_decoded_by_all_tasks(spark, out, monkeypatch, hot_path, w
 def test_a_small_table_of_uploads_is_scored_by_all_tasks(spark, small_data):
     uploads = current_uploads(read_table(spark, small_data, "photo_uploads"))
     assert uploads.rdd.getNumPartitions() == runtime.cores(spark)
+
+
+@pytest.mark.parametrize("way", ["broadcast", "shuffled", "looked up"])
+def test_more_pictures_get_more_tasks_however_small_their_table(spark, out, monkeypatch, way):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 100_000 if way == "broadcast" else 0)
+    monkeypatch.setattr(runtime, "PICTURES_PER_TASK", 200)
+    n_rows = 800 * runtime.cores(spark)
+    rows = spark.range(n_rows).selectExpr("id AS row_id", "string(id) AS path")
+    files = rows.selectExpr("path", "binary(path) AS content")
+    joined = attach_images(rows, write_table(files, out) if way == "looked up" else files)
+    sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert sizes.total() == n_rows and max(sizes.values()) < 300
