@@ -50,7 +50,8 @@ def attach_images(rows: DataFrame, files: DataFrame) -> DataFrame:
     The partitions grow in number with the rows, and after a join also with the files' splits.
     """
     rows = local_if_small(rows)
-    tasks = picture_tasks(rows.sparkSession, rows.count())
+    n_rows = rows.count()
+    tasks = picture_tasks(rows.sparkSession, n_rows)
     if rows.isLocal():
         return _attach_to_few(rows, files, tasks)
     tasks, keys = max(tasks, task_count(files)), ["path", "_salt"]
@@ -58,7 +59,7 @@ def attach_images(rows: DataFrame, files: DataFrame) -> DataFrame:
         left, right = salt(rows, places(files), ["path"])
         located = left.join(right, keys, "left").withColumn("has_file", F.isnotnull("_place"))
         lacking = F.when(~F.col("has_file"), F.col("path"))
-        return fetch_content(located, tasks, F.xxhash64("_salt", lacking)).drop("_salt")
+        return fetch_content(located, n_rows, tasks, F.xxhash64("_salt", lacking)).drop("_salt")
     present = likely_partners(rows, files, ["path"]).withColumn("has_file", F.lit(True))
     left, right = (side.repartition(tasks, *keys) for side in salt(rows, present, ["path"]))
     return left.hint("merge").join(right, keys, "left").drop("_salt").fillna({"has_file": False})

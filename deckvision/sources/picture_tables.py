@@ -13,9 +13,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deckvision.runtime import picture_tasks
 from deckvision.sources.folders import ARROW_SCHEMES, add_content, resolve
 
-# A task takes the rows of one split of a file, or of this many of them if the pictures are tiny.
+# A task reads one stretch of the table, with about this many wanted rows at most.
 STRETCH_ROWS = 4096
 
 # A row group is streamed, so a task holds this many of its pictures and one buffer.
@@ -42,23 +43,19 @@ def is_addressable(files: DataFrame) -> bool:
 def places(files: DataFrame) -> DataFrame:
     """An addressable table with the ``_place`` of each ``content`` instead of the content."""
     stored = files.metadataColumn("_metadata")
-    place = F.struct(
-        stored.file_path.alias("file"),
-        stored.row_index.alias("row"),
-        stored.file_block_start.alias("split"),
-    )
+    place = F.struct(stored.file_path.alias("file"), stored.row_index.alias("row"))
     return files.withColumn("_place", place).drop("content")
 
 
-def fetch_content(rows: DataFrame, tasks: int, salt: Column) -> DataFrame:
+def fetch_content(rows: DataFrame, n_rows: int, min_tasks: int, salt: Column) -> DataFrame:
     """Replace ``_place`` by the ``content`` there, or by null.
 
-    Rows of one stretch go to different tasks if their ``salt`` differs. Rows without a place are
-    spread by it alone.
+    The stretches hold equally many of the rows, wherever in the table these lie. Rows with the
+    same place, or with none, can go to different tasks if their ``salt`` differs.
     """
-    place = F.col("_place")
-    stretch = place.file, place.split, F.floor(place.row / STRETCH_ROWS)
-    dealt = rows.repartition(tasks, *stretch, salt).sortWithinPartitions(place.file, place.row)
+    tasks = max(min_tasks, picture_tasks(rows.sparkSession, n_rows, STRETCH_ROWS))
+    place = "_place.file", "_place.row"
+    dealt = rows.repartitionByRange(tasks, *place, salt).sortWithinPartitions(*place)
     return add_content(dealt, "_place", _ForwardReader)
 
 

@@ -239,3 +239,12 @@ def test_more_pictures_get_more_tasks_however_small_their_table(spark, out, monk
     joined = attach_images(rows, write_table(files, out) if way == "looked up" else files)
     sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert sizes.total() == n_rows and max(sizes.values()) < 300
+
+
+def test_pictures_that_lie_together_in_their_table_are_read_by_all_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    named = spark.range(0, 20_000, 1, 1).selectExpr("id AS row_id", "string(id) AS path")
+    files = write_table(named.selectExpr("path", "binary(path) AS content"), out)
+    joined = attach_images(named.where("row_id < 4000"), files)
+    assert joined.where("string(content) = path").count() == 4000
+    assert largest_share(joined) < 1.5 * fair_share(spark)
