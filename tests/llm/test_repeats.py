@@ -163,6 +163,23 @@ def test_the_copies_of_a_text_are_not_sorted_in_one_task(spark, monkeypatch):
     assert results(found) == tally(plain_byte_removal(rows, 96)) and largest[0] < 300
 
 
+def test_near_copies_are_not_cut_into_one_fragment_per_string(spark, monkeypatch):
+    cut, sizes = suffix_arrays._fragments, []
+
+    def watched(*arguments):
+        fragments = cut(*arguments)
+        sizes.append(fragments.count())
+        return fragments
+
+    monkeypatch.setattr(suffix_arrays, "_fragments", watched)
+    rng, common = random.Random(0), prose(120, 0)[:520]
+    rows = [(i, f"{rng.getrandbits(32):x} {common} {rng.getrandbits(32):x}") for i in range(900)]
+    rows += rows[:3]
+    found = remove_repeated_bytes(documents(spark, rows), 400, group_bytes=20_000)
+    assert results(found) == tally(plain_byte_removal(rows, 400))
+    assert len(sizes) > 1 and max(sizes) < 3 * sizes[0], sizes
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_an_empty_table_gives_no_rows(spark, remove):
     assert remove(documents(spark, [])).collect() == []
