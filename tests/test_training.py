@@ -335,3 +335,12 @@ def test_a_shard_is_not_looked_up_again_for_every_block(blocks, monkeypatch):
     wanted = [labels.tolist() for _, labels in blocks.batches([0, 24, 48], 0)]
     monkeypatch.setattr(block_shuffle, "fs", None)
     assert [labels.tolist() for _, labels in blocks.batches([0, 24, 48], 0)] == wanted
+
+
+def test_more_samples_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "PICTURES_PER_TASK", 4)
+    size = 12 * runtime.cores(spark)
+    with staged_samples(*tinted_set(spark, train=size, test=0)) as staged:
+        assert len(staged.table.inputFiles()) == size // 4
+        ordered = staged.split("train").orderBy("row_id").collect()
+        assert [row.ordinal for row in ordered] == list(range(size))
