@@ -344,3 +344,18 @@ def test_more_samples_are_sorted_by_more_tasks(spark, monkeypatch):
         assert len(staged.table.inputFiles()) == size // 4
         ordered = staged.split("train").orderBy("row_id").collect()
         assert [row.ordinal for row in ordered] == list(range(size))
+
+
+def test_more_shards_are_written_by_more_tasks(spark, samples, monkeypatch):
+    train, tasks = samples.split("train").coalesce(1), []
+    deal = type(train).repartitionById
+
+    def counted(df, n_tasks, column):
+        tasks.append(n_tasks)
+        return deal(df, n_tasks, column)
+
+    monkeypatch.setattr(runtime, "PICTURES_PER_TASK", 2)
+    monkeypatch.setattr(type(train), "repartitionById", counted)
+    with block_shuffle.shuffled_blocks(train, TRAIN_SIZE, 8, 0) as stored:
+        assert spark.read.parquet(stored.location).count() == TRAIN_SIZE
+    assert tasks[0] >= TRAIN_SIZE / 2
