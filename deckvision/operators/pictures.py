@@ -20,6 +20,7 @@ from deckvision.functions.arrays import computed_once
 from deckvision.imaging.codec import decoded
 from deckvision.imaging.resize import Preprocessing
 from deckvision.networks.architectures import COLOUR_CHANNELS
+from deckvision.networks.memory import reusing_memory
 from deckvision.operators.joins import likely_partners, salt
 from deckvision.runtime import (
     broadcast_if_small,
@@ -147,7 +148,8 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
     newest = F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
     replaced = headers.join(headers.groupBy("path").agg(newest), "upload_id", "left_anti")
     kept = uploads.join(broadcast_if_small(replaced.select("upload_id")), "upload_id", "left_anti")
-    return spread(kept.select("path", "upload_id", "content"), "upload_id", scan=uploads)
+    photos = kept.select("path", "upload_id", "content")
+    return spread(photos, "upload_id", scan=uploads, n_rows=uploads.count())
 
 
 def pictures_in(batch: pa.RecordBatch) -> list[np.ndarray | None]:
@@ -172,6 +174,7 @@ def map_pictures(
     def qualifies(pixels: np.ndarray | None) -> bool:
         return pixels is not None and (pixels.shape[2] == COLOUR_CHANNELS or not colour_only)
 
+    @reusing_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), MEASURED_BATCH_ROWS):

@@ -248,3 +248,11 @@ def test_pictures_that_lie_together_in_their_table_are_read_by_all_tasks(spark,
     joined = attach_images(named.where("row_id < 4000"), files)
     assert joined.where("string(content) = path").count() == 4000
     assert largest_share(joined) < 1.5 * fair_share(spark)
+
+
+def test_more_uploads_are_scored_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "PICTURES_PER_TASK", 100)
+    columns = "id AS upload_id", "string(id) AS path", "id AS uploaded_at", "binary('') AS content"
+    uploads = current_uploads(spark.range(300 * runtime.cores(spark)).selectExpr(*columns))
+    assert uploads.rdd.getNumPartitions() == 3 * runtime.cores(spark)
+    assert uploads.count() == 300 * runtime.cores(spark)
