@@ -17,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckvision.networks.memory import reusing_memory
 from deckvision.networks.model import AdamW, Gradient
 from deckvision.operators.weights import MOMENT_SLOTS, WEIGHT_COLUMNS, aligned_pieces, layer_name
 from deckvision.presets import TRAIN, Preset
 from deckvision.runtime import (
     broadcasting,
     cached,
-    cores,
     local_table,
     map_batches,
+    picture_tasks,
     temporary_folder,
 )
 from deckvision.sources.folders import qualify
@@ -54,7 +55,7 @@ class Batches:
 
 
 def _deal(samples: DataFrame, size: int, batches: int) -> Batches:
-    wanted = max(cores(samples.sparkSession), math.ceil(batches / MAX_BATCHES_PER_TASK))
+    wanted = picture_tasks(samples.sparkSession, batches * size, MAX_BATCHES_PER_TASK * size)
     tasks = min(batches, wanted)
     dealt = samples.repartitionById(tasks, (F.col("batch_no") % tasks).cast("int"))
     ordered = dealt.sortWithinPartitions("batch_no", "ordinal")
@@ -110,6 +111,7 @@ def synchronous_step(
     the mean over the batches. The number of tasks changes nothing but the order of a sum.
     """
 
+    @reusing_memory
     def differentiate(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored = shared.value.loaded
         gradient, trained = Gradient(stored.copy()), stored.trained_size

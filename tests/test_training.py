@@ -16,6 +16,7 @@ from deckvision.training import fit, outer
 from deckvision.training.epochs import Measures, train_epoch
 from deckvision.training.runs import Run, Start
 from deckvision.training.samples import staged_samples
+from deckvision.training.synchronous import consecutive_batches
 from tests.support import brute_force
 from tests.support.legs import watch_legs
 from tests.support.pictures import TINY, random_model, tinted, tinted_set
@@ -359,3 +360,11 @@ def test_more_shards_are_written_by_more_tasks(spark, samples, monkeypatch):
     with block_shuffle.shuffled_blocks(train, TRAIN_SIZE, 8, 0) as stored:
         assert spark.read.parquet(stored.location).count() == TRAIN_SIZE
     assert tasks[0] >= TRAIN_SIZE / 2
+
+
+def test_a_synchronous_update_gives_every_core_as_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("deckvision.training.synchronous.MAX_BATCHES_PER_TASK", 10)
+    n = 80 * (runtime.cores(spark) + 1)
+    columns = "id AS ordinal", "0 AS label", "1 AS height", "1 AS width", "binary('rgb') AS pixels"
+    batches = consecutive_batches(spark.range(n).selectExpr(*columns), n, 8)
+    assert batches.tasks == 2 * runtime.cores(spark) and batches.rows.count() == n
