@@ -19,7 +19,7 @@ from deckvision.training.samples import staged_samples
 from deckvision.training.synchronous import consecutive_batches
 from tests.support import brute_force
 from tests.support.legs import watch_legs
-from tests.support.pictures import TINY, random_model, tinted, tinted_set
+from tests.support.pictures import TINY, noise, random_model, tinted, tinted_set
 
 TRAIN_SIZE = 61
 WITH_DROPOUT = replace(
@@ -338,6 +338,19 @@ def test_a_shard_is_not_looked_up_again_for_every_block(blocks, monkeypatch):
     assert [labels.tolist() for _, labels in blocks.batches([0, 24, 48], 0)] == wanted
 
 
+def test_samples_of_any_size_come_back_whole_from_a_single_column(spark):
+    shapes = {0: (1, 1), 12: (300, 2), 52: (3, 700), 70_000: (24, 31)}
+    wanted = {label: noise(*shape, seed=label) for label, shape in shapes.items()}
+    rows = [(i, label, *shapes[label], wanted[label].tobytes()) for i, label in enumerate(shapes)]
+    columns = "ordinal bigint, label bigint, height int, width int, pixels binary"
+    train = runtime.local_table(spark, rows, columns)
+    with block_shuffle.shuffled_blocks(train, 4, 4, 0) as stored:
+        ((pictures, labels),) = stored.batches([3], 0)
+        assert len(spark.read.parquet(f"{stored.location}/shard=0").columns) == 1
+    assert sorted(labels) == list(shapes)
+    assert all(np.array_equal(found, wanted[label]) for found, label in zip(pictures, labels))
+
+
 def test_more_samples_are_sorted_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(runtime, "PICTURES_PER_TASK", 4)
     size = 12 * runtime.cores(spark)
